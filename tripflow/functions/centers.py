@@ -1,4 +1,8 @@
-"""Distances to cluster centres, as expressions that need neither a join nor a shuffle."""
+"""Distances to cluster centres, as expressions that need neither a join nor a shuffle.
+
+They are written as SQL text because k-means rebuilds them at every step, and text reaches the JVM
+in a single call.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -11,17 +15,9 @@ from tripflow.schemas import COORDINATES
 Point = tuple[float, ...]
 Centers = Mapping[int, Point]
 
-# Up to this many centre coordinates are unrolled into generated code; more are looped over.
-MAX_UNROLLED_TERMS = 128
-_NEAREST = "struct<sq_distance: double, cluster_id: bigint>"
-
-
-def _double(value: float) -> str:
-    return f"double('{float(value)!r}')"
-
 
 def _sq_distance(point: Point, features: Sequence[str]) -> str:
-    gaps = (f"(`{name}` - {_double(value)})" for name, value in zip(features, point, strict=True))
+    gaps = (f"(`{name}` - {float(at)!r}D)" for name, at in zip(features, point, strict=True))
     return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
@@ -30,32 +26,21 @@ def sq_distance_to(point: Point, features: Sequence[str] = COORDINATES) -> Colum
     return F.expr(_sq_distance(point, features))
 
 
-def _unrolled_candidates(centers: Centers, features: Sequence[str]) -> str:
-    candidates = (
-        f"struct({_sq_distance(point, features)}, {cluster_id}L)"
-        for cluster_id, point in centers.items()
-    )
-    return f"array({', '.join(candidates)})"
+def sq_distances(centers: Centers, features: Sequence[str] = COORDINATES) -> Column:
+    """The squared distance to each centre in order of id; null unless all features are finite."""
+    if not centers:
+        return F.lit(None).cast("array<double>")
+    distances = ", ".join(_sq_distance(centers[key], features) for key in sorted(centers))
+    return F.when(is_finite(*features), F.expr(f"array({distances})"))
 
 
-def _looped_candidates(centers: Centers, features: Sequence[str]) -> str:
-    table = ", ".join(
-        f"named_struct('id', {cluster_id}L, 'point', array({', '.join(map(_double, point))}))"
-        for cluster_id, point in centers.items()
-    )
-    gaps = (f"(`{name}` - center.point[{axis}])" for axis, name in enumerate(features))
-    sq_distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
-    return f"transform(array({table}), center -> struct({sq_distance}, center.id))"
+def nearest_id(distances: Column, centers: Centers) -> Column:
+    """The id of the centre with the least of ``sq_distances``. The lowest id wins a tie."""
+    ids = F.expr(f"array({', '.join(f'{key:d}L' for key in sorted(centers))})")
+    place = F.array_position(distances, F.array_min(distances)).cast("int")
+    return F.get(ids.cast("array<bigint>"), place - 1)
 
 
 def nearest_center(centers: Centers, features: Sequence[str] = COORDINATES) -> Column:
-    """The ``sq_distance`` and ``cluster_id`` of the nearest centre; the lowest id wins a tie.
-
-    The struct is null unless all features are finite. The expression is written as SQL text
-    because k-means rebuilds it at every step, and text reaches the JVM in a single call.
-    """
-    if not centers:
-        return F.lit(None).cast(_NEAREST)
-    unrolled = len(centers) * len(features) <= MAX_UNROLLED_TERMS
-    candidates = (_unrolled_candidates if unrolled else _looped_candidates)(centers, features)
-    return F.when(is_finite(*features), F.array_min(F.expr(candidates)).cast(_NEAREST))
+    """The id of the centre nearest to the feature columns; null unless they are all finite."""
+    return nearest_id(sq_distances(centers, features), centers)

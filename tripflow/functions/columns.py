@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
-from operator import and_
+from operator import and_, getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def field_at(value: Column, path: Iterable[str]) -> Column:
+    """The field of nested structs that a path of names leads to."""
+    return reduce(getitem, path, value)
+
+
 def lookup(table: Mapping, key: ColumnOrName) -> Column:
     """The value that a small Python mapping holds for ``key``, null if it holds none."""
     if not table:

@@ -1,35 +1,39 @@
-"""Strict reading and lossless editing of JSON text, in the JVM.
+"""Inspecting, editing and writing JSON text without losing any of it, in the JVM.
 
-Left alone, Spark's JSON functions accept text after the value and quoted ``"NaN"`` as a number,
-and they write NaN in quotes. Messages here follow other rules: a value is exactly one object,
-``NaN`` and ``Infinity`` are numbers only when bare, and of a repeated key the last counts.
+Left alone, Spark's JSON functions accept text after the value and write NaN in quotes. Messages
+here follow other rules: a value is exactly one object, ``NaN`` and ``Infinity`` are numbers only
+when bare, and of a repeated key the last counts.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
-from tripflow.functions.columns import all_of, bind
-from tripflow.schemas import DOUBLE, TEXT, struct
+from tripflow.functions.columns import bind, field_at
+from tripflow.schemas import DOUBLE, field_paths
 
-# A token that no sender can know. It is parsed as the list item after the value, and only
-# turns up in that place if the value was complete and nothing followed it.
-_MARK = f"m{uuid.uuid4().hex[:12]}"
-_PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+# A token that no sender can know. Placed right behind a value, it only reaches the parser's
+# output if the value was complete and nothing followed it.
+END_MARK = f"m{uuid.uuid4().hex[:12]}"
+STRICT_QUOTES = {"allowSingleQuotes": "false"}
 
+_WHITE_SPACE = " \t\r\n"
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _ZERO = r"-?0(?:\.0+)?(?:[eE][+-]?\d+)?"
 _EMPTY_VALUE = rf'\A{_SPACE}(?:null|false|{_ZERO}|""|\[{_SPACE}\]|\{{{_SPACE}\}}){_SPACE}\z'
+# Spark also reads +Infinity and INF. This finds them outside strings.
 _NONSTANDARD_INFINITY = rf'\A(?:{_STRING}|[^"I]++|(?<!\+)In)*+I'
+# Everything up to the next number outside strings, then that number.
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\dNI-]++)*+)([\dNI-][\w.+-]*+)'
 
 
 def keep_last_of_repeated_keys(spark: SparkSession) -> None:
-    """Let variants take objects with a repeated key. The parsers below need this of a session."""
+    """Let variants take objects with a repeated key. ``object_tree`` needs this of a session."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
@@ -42,13 +46,13 @@ def object_tree(text: Column) -> Column:
     """The text as a variant if it is valid UTF-8 and exactly one JSON object, else null."""
 
     def sole_item(items: Column) -> Column:
-        return F.when(F.get(items, 1).try_cast("string") == _MARK, F.get(items, 0))
+        return F.when(F.get(items, 1).try_cast("string") == END_MARK, F.get(items, 0))
 
-    listed = F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))
+    listed = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
     plausible = (
-        F.is_valid_utf8(text) & text.rlike(rf"\A{_SPACE}\{{") & ~text.rlike(_NONSTANDARD_INFINITY)
+        text.rlike(rf"\A{_SPACE}\{{") & F.is_valid_utf8(text) & ~text.rlike(_NONSTANDARD_INFINITY)
     )
-    return F.when(plausible, bind(F.from_json(listed, "array<variant>", _PARSER_OPTIONS), sole_item))
+    return F.when(plausible, bind(F.from_json(listed, "array<variant>", STRICT_QUOTES), sole_item))
 
 
 def member(tree: Column, *path: str) -> Column:
@@ -69,109 +73,64 @@ def json_type(value: Column) -> Column:
     return bind(F.lower(F.substring_index(F.schema_of_variant(value), "<", 1)), json_name)
 
 
-def _declared_fields(
-    schema: T.StructType, parent: tuple[str, ...] = ()
-) -> Iterator[tuple[tuple[str, ...], T.DataType]]:
-    for field in schema:
-        path = (*parent, field.name)
-        yield path, field.dataType
-        if isinstance(field.dataType, T.StructType):
-            yield from _declared_fields(field.dataType, path)
+def top_level_keys(text: Column) -> Column:
+    """The keys of a well-formed object. Unlike ``json_object_keys``, this reads past a NaN."""
+    return F.map_keys(F.from_json(text, "map<string, string>"))
 
 
-def _number_paths(schema: T.StructType) -> list[tuple[str, ...]]:
-    return [path for path, data_type in _declared_fields(schema) if data_type == DOUBLE]
-
-
-def _field_at(value: Column, path: tuple[str, ...]) -> Column:
-    for name in path:
-        value = value[name]
-    return value
-
-
-def _parse_plain(text: Column, schema: T.StructType) -> Column:
-    """One typed pass. Null for every error, and for non-finite numbers, which may be quoted."""
-
-    def if_clean(envelope: Column) -> Column:
-        value, end = F.get(envelope[_MARK], 0), F.get(envelope[_MARK], 1)
-        sizes = [F.abs(_field_at(value, path)) for path in _number_paths(schema)]
-        all_finite = F.greatest(F.lit(0.0), *sizes) < float("inf")
-        clean = envelope["corrupt"].isNull() & end[_MARK] & all_finite
-        return F.when(clean, value.dropFields(_MARK))
-
-    items = T.ArrayType(struct(schema, {_MARK: T.BooleanType()}))
-    enveloped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
-    envelope = F.from_json(enveloped, struct({_MARK: items}, corrupt=TEXT), _PARSER_OPTIONS)
-    return bind(envelope, if_clean)
-
-
-def _parse_checking_types(text: Column, schema: T.StructType) -> Column:
-    """Parse to a variant, which knows each value's JSON type. About three times the work."""
-
-    def if_typed_as_declared(tree: Column) -> Column:
-        as_declared = all_of(
-            F.coalesce(json_type(member(tree, *path)), F.lit("null")).isin(
-                "null", "number" if data_type == DOUBLE else "object"
-            )
-            for path, data_type in _declared_fields(schema)
-            if data_type != TEXT
-        )
-        return F.when(as_declared, tree.try_cast(schema))
-
-    return bind(object_tree(text), if_typed_as_declared)
-
-
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """The text as a struct of text, number and object fields; null unless it is well-formed.
+def has_only_declared_keys(text: Column, parsed: Column, schema: StructType) -> Column:
+    """A cheap test that, when true, proves that no key of the text is repeated or undeclared.
 
-    Well-formed text is valid UTF-8 and exactly one non-empty JSON object in which every declared
-    number and object is of that type, null or absent. Undeclared keys are ignored.
+    Every key is followed by a colon, so there is no room for such a key if the declared keys
+    account for all colons of the text.
     """
-    return F.when(
-        F.is_valid_utf8(text) & ~is_empty_value(text),
-        F.coalesce(_parse_plain(text, schema), _parse_checking_types(text, schema)),
-    )
-
+    paths = list(field_paths(schema))
+    uses = Counter(path[-1] for path in paths)
 
-def has_only_declared_keys(text: Column, parsed: Column, schema: T.StructType) -> Column:
-    """A cheap test that, when true, proves that no key of the text is repeated or undeclared.
+    def is_present(path: tuple[str, ...]) -> Column:
+        has_value = field_at(parsed, path).isNotNull()
+        return has_value | text.contains(f'"{path[-1]}":') if uses[path[-1]] == 1 else has_value
 
-    Every key is followed by a colon, so there is no room for such a key if the text has no more
-    colons than the parsed struct has values.
-    """
     colons = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
-    values = F.array(*(_field_at(parsed, path).isNotNull() for path, _ in _declared_fields(schema)))
-    return colons == F.size(F.array_remove(values, False))
+    return colons == sum(is_present(path).cast("int") for path in paths)
 
 
 def quoted(text: Column) -> Column:
     """Text as a JSON string."""
-    return F.regexp_extract(F.to_json(F.array(text)), r"(?s)\[(.*)\]", 1)
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
 def append_members(text: Column, members: Mapping[str, Column]) -> Column:
     """Add members to the end of a non-empty JSON object, where they override earlier ones.
 
-    Each value is a number or JSON text. The result is null if any of them is.
+    Each value is a number, a boolean or JSON text. The result is null if any of them is, or if
+    the text does not end in a closing brace.
     """
-    parts = [F.regexp_replace(text, rf"\}}{_SPACE}\z", "")]
+    tail = F.substring_index(text, "}", -1)
+    unclosed = F.substring(text.cast("binary"), 1, F.octet_length(text) - F.octet_length(tail) - 1)
+    parts = [unclosed.cast("string")]
     for key, value in members.items():
         parts += [F.lit(f',"{key}":'), value.cast("string")]
-    return F.concat(*parts, F.lit("}"))
+    return F.when(F.btrim(tail, F.lit(_WHITE_SPACE)) == "", F.concat(*parts, F.lit("}")))
 
 
 def canonical_json(text: Column, *path: str) -> Column:
     """A well-formed object, or the part under ``path``, rewritten with each key once.
 
-    Numbers pass through the parser disguised as strings, so they keep every digit and NaN stays
-    bare.
+    Numbers pass through the parser as marked strings, so they keep every digit and NaN stays bare.
     """
-    tree = object_tree(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"'))
-    return F.regexp_replace(F.to_json(member(tree, *path)), f'"{_MARK}([^"]++)"', "$1")
+    tree = bind(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{END_MARK}$2"'), object_tree)
+    return F.regexp_replace(F.to_json(member(tree, *path)), f'"{END_MARK}([^"]++)"', "$1")
 
 
-def to_json_text(value: Column, schema: T.StructType) -> Column:
+def to_json_text(value: Column, schema: StructType) -> Column:
     """A struct as one line of JSON, with nulls kept and NaN and Infinity bare."""
-    numbers = "|".join(sorted({path[-1] for path in _number_paths(schema)}))
     text = F.to_json(value, {"ignoreNullFields": "false"})
-    return F.regexp_replace(text, f':"(?<="(?:{numbers})":")(NaN|-?Infinity)"', ":$1")
+    numbers = [path for path, data_type in field_paths(schema).items() if data_type == DOUBLE]
+    if not numbers:
+        return text
+    names = "|".join(sorted({path[-1] for path in numbers}))
+    unquoted = F.regexp_replace(text, f':"(?<="(?:{names})":")(NaN|-?Infinity)"', ":$1")
+    # NaN is ordered above infinity, so one comparison finds the rows that need unquoting.
+    largest = F.greatest(F.lit(0.0), *(F.abs(field_at(value, path)) for path in numbers))
+    return F.when(largest < float("inf"), text).otherwise(unquoted)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.centers import Centers, nearest_center
+from tripflow.functions.centers import Centers, nearest_id, sq_distances
 from tripflow.schemas import CENTER, COORDINATES
 from tripflow.workspace import collect_small, small_table
 
-MAX_CENTERS = 10_000
+MAX_CENTERS = 1_000
 
 
 def collect_centers(table: DataFrame) -> Centers:
@@ -27,15 +27,11 @@ def with_cluster(
     trips: DataFrame, centers: Centers, features: Sequence[str] = COORDINATES
 ) -> DataFrame:
     """Add ``cluster_id``, ``sq_distance`` and ``center_distance``, null without finite features."""
-    nearest = F.col("nearest")
-    return (
-        trips.withColumn("nearest", nearest_center(centers, features))
-        .withColumns(
-            {
-                "cluster_id": nearest["cluster_id"],
-                "sq_distance": nearest["sq_distance"],
-                "center_distance": F.sqrt(nearest["sq_distance"]),
-            }
-        )
-        .drop("nearest")
-    )
+    distances = F.col("sq_distances")
+    nearest = {
+        "cluster_id": nearest_id(distances, centers),
+        "sq_distance": F.array_min(distances),
+        "center_distance": F.sqrt(F.array_min(distances)),
+    }
+    measured = trips.withColumn("sq_distances", sq_distances(centers, features))
+    return measured.withColumns(nearest).drop("sq_distances")

@@ -1,24 +1,14 @@
-"""From raw JSON to typed columns, with a verdict for every row.
-
-The decoding expressions are large and never change, so each is built once, not for every batch.
-"""
-
-from functools import cache
+"""From raw messages and archive objects to typed columns, with a verdict for every row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow import schemas
-from tripflow.functions.columns import all_of, bind, evaluated_once
-from tripflow.functions.json_text import (
-    is_empty_value,
-    keep_last_of_repeated_keys,
-    member,
-    object_tree,
-    parse_object,
-)
+from tripflow.functions.columns import all_of, evaluated_once
+from tripflow.functions.json_text import is_empty_value, top_level_keys
 from tripflow.functions.times import parse_stamp
 from tripflow.operators.documents import flatten_points
+from tripflow.operators.parsing import with_parsed
 from tripflow.schemas import CLIENT, COORDINATES, DRIVER, RECORD_KEY
 
 VALID = "valid"
@@ -27,6 +17,20 @@ MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
 STATUSES = (VALID, SKIPPED, MALFORMED, MISSING_FIELD)
 
+# Where each flat column lies in a message.
+_REQUEST_FIELDS = {
+    "confort": "confort",
+    "prix_base_per_km": "prix_base_per_km",
+    "client_lat": f"{CLIENT}.latitude",
+    "client_lon": f"{CLIENT}.logitude",
+    "driver_lat": f"{DRIVER}.latitude",
+    "driver_lon": f"{DRIVER}.logitude",
+    "client_nom": f"{CLIENT}.nomclient",
+    "client_phone": f"{CLIENT}.telephoneClient",
+    "driver_nom": f"{DRIVER}.nomDriver",
+    "driver_phone": f"{DRIVER}.telephoneDriver",
+}
+_RESULT_FIELDS = _REQUEST_FIELDS | {"distance_km": "distance_km", "travel_cost": "travel_cost"}
 _ARCHIVED_DOCUMENT = schemas.struct(schemas.DOCUMENT, agent_timestamp=schemas.TEXT)
 
 
@@ -45,56 +49,13 @@ def message_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
-def _request_fields(message: Column) -> dict[str, Column]:
-    client, driver = message[CLIENT], message[DRIVER]
-    return {
-        "confort": message["confort"],
-        "prix_base_per_km": message["prix_base_per_km"],
-        "client_lat": client["latitude"],
-        "client_lon": client["logitude"],
-        "driver_lat": driver["latitude"],
-        "driver_lon": driver["logitude"],
-        "client_nom": client["nomclient"],
-        "client_phone": client["telephoneClient"],
-        "driver_nom": driver["nomDriver"],
-        "driver_phone": driver["telephoneDriver"],
-    }
-
-
-def _unreadable_status() -> Column:
-    return F.when(is_empty_value(message_text()), SKIPPED).otherwise(MALFORMED)
-
-
-@cache
-def _judged_request() -> Column:
-    def with_status(message: Column) -> Column:
-        fields = _request_fields(message)
-        has_numbers = all_of(fields[name].isNotNull() for name in ("prix_base_per_km", *COORDINATES))
-        # A struct cannot tell a null from an absent key, so those few rows are parsed again.
-        has_comfort_key = (
-            fields["confort"].isNotNull() | member(object_tree(message_text()), "confort").isNotNull()
-        )
-        status = (
-            F.when(message.isNull(), _unreadable_status())
-            .when(has_numbers & has_comfort_key, VALID)
-            .otherwise(MISSING_FIELD)
-        )
-        return F.struct(status.alias("status"), message.alias("message"))
-
-    return evaluated_once(bind(parse_object(message_text(), schemas.REQUEST), with_status))
+def _flat(fields: dict[str, str]) -> dict[str, Column]:
+    return {name: F.col(f"message.{path}") for name, path in fields.items()}
 
 
-@cache
-def _parsed_result() -> Column:
-    return evaluated_once(parse_object(message_text(), schemas.RESULT))
-
-
-@cache
-def _parsed_document() -> Column:
-    def with_time(document: Column) -> Column:
-        return document.withField("agent_timestamp", parse_stamp(document["agent_timestamp"]))
-
-    return evaluated_once(bind(parse_object(F.col("body"), _ARCHIVED_DOCUMENT), with_time))
+def _status_if_unreadable() -> Column:
+    unreadable = F.when(is_empty_value(message_text()), SKIPPED).otherwise(MALFORMED)
+    return F.when(F.col("message").isNull(), unreadable)
 
 
 def decode_requests(records: DataFrame) -> DataFrame:
@@ -104,31 +65,31 @@ def decode_requests(records: DataFrame) -> DataFrame:
     four coordinates. A well-formed request without them has a missing field, a JSON value that
     carries nothing is skipped, and all else is malformed.
     """
-    keep_last_of_repeated_keys(records.sparkSession)
-    judged = records.withColumn("judged", _judged_request()).select(*records.columns, "judged.*")
-    return judged.withColumns(_request_fields(F.col("message")))
+    fields = _flat(_REQUEST_FIELDS)
+    has_numbers = all_of(fields[name].isNotNull() for name in ("prix_base_per_km", *COORDINATES))
+    # A struct cannot tell a null from an absent key, so those few rows are looked at again.
+    has_key = F.array_contains(top_level_keys(message_text()), "confort")
+    complete = has_numbers & (fields["confort"].isNotNull() | has_key)
+    status = _status_if_unreadable().when(complete, VALID).otherwise(MISSING_FIELD)
+    parsed = with_parsed(records, "msg_value", schemas.REQUEST, "message")
+    return parsed.withColumns({"status": status, **fields})
 
 
 def decode_results(records: DataFrame) -> DataFrame:
     """Add ``status`` and the message's fields to priced records. No field is required of them."""
-    keep_last_of_repeated_keys(records.sparkSession)
-    message = F.col("message")
-    return records.withColumn("message", _parsed_result()).withColumns(
-        {
-            "status": F.when(message.isNull(), _unreadable_status()).otherwise(VALID),
-            **_request_fields(message),
-            "distance_km": message["distance_km"],
-            "travel_cost": message["travel_cost"],
-        }
-    )
+    status = _status_if_unreadable().otherwise(VALID)
+    parsed = with_parsed(records, "msg_value", schemas.RESULT, "message")
+    return parsed.withColumns({"status": status, **_flat(_RESULT_FIELDS)})
 
 
 def decode_uploads(uploads: DataFrame) -> DataFrame:
     """Add ``status`` and the document's columns to archive uploads. Only the stamp is required."""
-    keep_last_of_repeated_keys(uploads.sparkSession)
-    status = F.when(F.col("document.agent_timestamp").isNull(), MALFORMED).otherwise(VALID)
-    parsed = uploads.withColumn("document", _parsed_document())
-    return parsed.select(*uploads.columns, status.alias("status"), "document.*")
+    parsed = with_parsed(uploads, "body", _ARCHIVED_DOCUMENT, "document")
+    return (
+        parsed.select(*uploads.columns, "document.*")
+        .withColumn("agent_timestamp", evaluated_once(parse_stamp("agent_timestamp")))
+        .withColumn("status", F.when(F.isnull("agent_timestamp"), MALFORMED).otherwise(VALID))
+    )
 
 
 def once_per_record(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -142,7 +103,13 @@ def once_per_record(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 def result_trips(records: DataFrame) -> DataFrame:
     """The well-formed rows of the result topic, redeliveries included."""
-    return decode_results(records).where(is_valid())
+    return decode_results(records).where(F.col("message").isNotNull())
+
+
+def published_trips(records: DataFrame) -> DataFrame:
+    """The fields of results that pricing itself wrote, which need no checking."""
+    message = F.from_json(message_text(), schemas.RESULT)
+    return records.withColumn("message", message).withColumns(_flat(_RESULT_FIELDS))
 
 
 def archived_trips(uploads: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.centers import Centers, Point, nearest_center
+from tripflow.functions.centers import Centers, Point
+from tripflow.operators.clusters import with_cluster
 from tripflow.schemas import COORDINATES
 from tripflow.workspace import cached
 
@@ -43,9 +44,9 @@ def gather_members(
 ) -> dict[int, Members]:
     """Give every point to its nearest centre. Centres that get none are left out."""
     clusters = (
-        points.withColumn("nearest", nearest_center(centers, features))
-        .groupBy("nearest.cluster_id")
-        .agg(F.count("*"), F.sum("nearest.sq_distance"), *map(F.avg, features))
+        with_cluster(points, centers, features)
+        .groupBy("cluster_id")
+        .agg(F.count("*"), F.sum("sq_distance"), *map(F.avg, features))
     )
     return {
         cluster_id: Members(count, tuple(mean), sq_error)
@@ -87,10 +88,10 @@ def _farthest_point(points: DataFrame, centers: Centers, features: Sequence[str]
     """The point farthest from its centre, among clusters of more than one distinct point."""
     point = F.array(*features)
     clusters = (
-        points.withColumn("nearest", nearest_center(centers, features))
-        .groupBy("nearest.cluster_id")
+        with_cluster(points, centers, features)
+        .groupBy("cluster_id")
         .agg(
-            F.max(F.struct("nearest.sq_distance", point.alias("point"))).alias("farthest"),
+            F.max(F.struct("sq_distance", point.alias("point"))).alias("farthest"),
             (F.min(point) != F.max(point)).alias("mixed"),
         )
     )

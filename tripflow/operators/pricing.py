@@ -13,7 +13,7 @@ from tripflow.functions.numbers import is_finite, money_sum
 from tripflow.functions.text import fold_label, folded_label
 from tripflow.functions.times import utc_day
 from tripflow.operators.decoding import decode_requests, is_valid, message_text, once_per_record
-from tripflow.schemas import COORDINATES, REQUEST
+from tripflow.schemas import COORDINATES, RECORD_KEY, REQUEST, RESULT
 
 HALF_CENT = 0.005
 
@@ -34,24 +34,38 @@ def price_requests(records: DataFrame) -> DataFrame:
 
 
 @cache
-def result_message() -> Column:
-    """The JSON text that a priced request is published as: all that was sent, plus its price.
+def _is_plain_request() -> Column:
+    return has_only_declared_keys(message_text(), F.col("message"), REQUEST)
 
-    Most requests just get the two numbers appended. Those that might repeat a key, or bring a
-    price of their own, are rewritten so that only the last value of each key remains.
-    """
+
+@cache
+def _result_text() -> Column:
     numbers = {name: F.col(name) for name in ("distance_km", "travel_cost")}
-    priced = append_members(message_text(), numbers)
-    plain = has_only_declared_keys(message_text(), F.col("message"), REQUEST)
-    return F.when(plain, priced).otherwise(canonical_json(priced))
+    appended = append_members(message_text(), numbers)
+    return F.when(is_valid(), F.when(F.col("plain"), appended).otherwise(canonical_json(appended)))
+
+
+def with_result(priced: DataFrame) -> DataFrame:
+    """Add ``result``, the JSON that a valid request is published as, and its ``top_keys``.
+
+    It holds all that was sent, plus distance and fare. Most requests just get the two numbers
+    appended. Those that might repeat a key, or bring a fare of their own, are rewritten so that
+    only the last value of each key remains.
+    """
+    usual_keys = ",".join(sorted(RESULT.names))
+    found_keys = F.array_join(F.sort_array(top_level_keys(F.col("result"))), ",")
+    return (
+        priced.withColumn("plain", _is_plain_request())
+        .withColumn("result", _result_text())
+        .withColumn("top_keys", F.when(F.col("plain"), usual_keys).otherwise(found_keys))
+    )
 
 
 def pricing_outcomes(records: DataFrame) -> DataFrame:
     """One row per record, whose ``msg_value`` is the result if it is valid and unchanged if not."""
-    value = F.when(is_valid(), result_message().cast("binary")).otherwise(F.col("msg_value"))
-    return once_per_record(
-        price_requests(records), "msg_time", "status", "travel_cost", value.alias("msg_value")
-    )
+    priced = with_result(price_requests(once_per_record(records, "msg_time", "msg_value")))
+    value = F.coalesce(F.col("result").cast("binary"), "msg_value").alias("msg_value")
+    return priced.select(*RECORD_KEY, "msg_time", "status", "travel_cost", value)
 
 
 def multiplier_usage(records: DataFrame) -> DataFrame:

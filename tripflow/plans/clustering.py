@@ -44,12 +44,8 @@ def segment_archive(
 
 def relabel(trips: DataFrame, old: Centers, new: Centers) -> DataFrame:
     """Add each trip's ``old_cluster_id`` and ``new_cluster_id``."""
-    return trips.withColumns(
-        {
-            "old_cluster_id": nearest_center(old)["cluster_id"],
-            "new_cluster_id": nearest_center(new)["cluster_id"],
-        }
-    )
+    labels = {"old_cluster_id": nearest_center(old), "new_cluster_id": nearest_center(new)}
+    return trips.withColumns(labels)
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from tripflow.operators.decoding import (
     is_valid,
     message_text,
     once_per_record,
+    published_trips,
     rejected_records,
-    result_trips,
 )
 from tripflow.operators.repair import repair_requests
 from tripflow.operators.topic_health import content_id, group_positions, is_unread
@@ -93,9 +93,9 @@ def load_request_files(
         .groupBy(content_id("line_text").alias("record_id"), "line_text")
         .agg(F.count("*").alias("copies"), F.min("file_name").alias("file_name"))
     )
-    priced = pricing.price_requests(lines.withColumn("msg_value", F.col("line_text").cast("binary")))
-    message = F.when(is_valid(), pricing.result_message()).alias("message")
-    columns = ["status", "confort", "distance_km", "travel_cost", message]
+    requests = lines.withColumn("msg_value", F.col("line_text").cast("binary"))
+    priced = pricing.with_result(pricing.price_requests(requests))
+    columns = ["status", "confort", "distance_km", "travel_cost", F.col("result").alias("message")]
     with cached(priced.select(*lines.columns, *columns)) as outcomes:
         loaded.append_new(outcomes.where(is_valid()))
         quarantine.append_new(rejected_records(outcomes))
@@ -119,7 +119,7 @@ def price_trips(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Price every request of the source topic, and return what the result log then holds."""
     results, quarantine = pricing_outputs(spark, output_folder(spark, output_dir))
     run_pricing(read_table(spark, data_dir, "ride_requests"), results, quarantine)
-    return result_trips(results.read()).select(*PRICED_COLUMNS)
+    return published_trips(results.read()).select(*PRICED_COLUMNS)
 
 
 def price_from_committed_offsets(
@@ -162,18 +162,15 @@ def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None
     quarantine_rejects(read_table(spark, data_dir, "ride_requests"), quarantine)
     replay_quarantine(quarantine, results)
     recovered = results.read().join(quarantine.read(), RECORD_KEY, "left_semi")
-    return result_trips(recovered).select(*PRICED_COLUMNS)
+    return published_trips(recovered).select(*PRICED_COLUMNS)
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON message of every valid request as it is published, with its top-level keys."""
-    priced = pricing.price_requests(read_table(spark, data_dir, "ride_requests")).where(is_valid())
-    messages = priced.select(
-        *RECORD_KEY, "distance_km", "travel_cost", pricing.result_message().alias("message")
-    )
-    keys = F.sort_array(F.map_keys(F.from_json("message", "map<string, string>")))
-    top_keys = F.array_join(keys, ",").alias("top_keys")
-    return once_per_record(messages, "distance_km", "travel_cost", top_keys, "message")
+    records = once_per_record(read_table(spark, data_dir, "ride_requests"), "msg_value")
+    priced = pricing.with_result(pricing.price_requests(records).where(is_valid()))
+    message = F.col("result").alias("message")
+    return priced.select(*RECORD_KEY, "distance_km", "travel_cost", "top_keys", message)
 
 
 def comfort_multiplier_usage(spark: SparkSession, data_dir: str) -> DataFrame:

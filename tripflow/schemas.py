@@ -19,6 +19,17 @@ def struct(*parts: T.StructType | dict[str, T.DataType], **fields: T.DataType) -
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 
+def field_paths(schema: T.StructType) -> dict[tuple[str, ...], T.DataType]:
+    """The type of every field at any depth, by the path of names that leads to it."""
+    paths = {}
+    for field in schema:
+        paths[(field.name,)] = field.dataType
+        if isinstance(field.dataType, T.StructType):
+            inner = field_paths(field.dataType)
+            paths |= {(field.name, *path): data_type for path, data_type in inner.items()}
+    return paths
+
+
 # The wire format of the two topics. Its spellings ("logitude", "confort") are what senders write.
 CLIENT = "properties-client"
 DRIVER = "properties-driver"

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.numbers import money_sum
 from tripflow.functions.times import utc_day
-from tripflow.operators.decoding import decode_uploads, is_valid, result_trips
+from tripflow.operators.decoding import decode_uploads, is_valid, published_trips
 from tripflow.operators.documents import flatten_points
 from tripflow.operators.topic_health import content_id
 from tripflow.plans.archive import unreadable_uploads
@@ -122,7 +122,7 @@ def stream_price_trips(spark: SparkSession, data_dir: str, output_dir: str | Non
     start = partial(start_pricing, results=results, quarantine=quarantine)
     replay_topic(spark, data_dir, "ride_requests", start)
     people = ["client_nom", "client_phone", "driver_nom", "driver_phone"]
-    published = result_trips(results.read())
+    published = published_trips(results.read())
     return published.select(*RECORD_KEY, "confort", *people, "distance_km", "travel_cost")
 
 
