@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.fares import COMFORT_MULTIPLIERS, comfort_multiplier, trip_fare
 from tripflow.functions.geo import haversine_km
-from tripflow.functions.json_text import append_members, canonical_json, has_only_declared_keys
+from tripflow.functions.json_text import (
+    append_members,
+    canonical_json,
+    has_only_declared_keys,
+    top_level_keys,
+)
 from tripflow.functions.numbers import is_finite, money_sum
 from tripflow.functions.text import fold_label, folded_label
 from tripflow.functions.times import utc_day
