@@ -1,10 +1,12 @@
-"""Finding queries by name."""
+"""Finding jobs and queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from tripflow import jobs
 from tripflow.plans import (
     archive,
     clustering,
@@ -36,13 +38,23 @@ QUERY_MODULES = (
 )
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of ``QUERY_MODULES`` that takes a session and a folder of input tables."""
+def _functions_taking(modules: Iterable[ModuleType], *first: str) -> dict[str, Callable]:
     return {
         name: function
-        for module in QUERY_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and not name.startswith("_")
+        and tuple(inspect.signature(function).parameters)[: len(first)] == first
     }
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every function of ``QUERY_MODULES`` that takes a session and a folder of input tables."""
+    return _functions_taking(QUERY_MODULES, "spark", "data_dir")
+
+
+def all_jobs() -> dict[str, Callable]:
+    """Every entry point of ``tripflow.jobs``."""
+    return _functions_taking([jobs], "spark")

@@ -9,38 +9,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripflow.functions.numbers import is_finite
-from tripflow.schemas import COORDINATES
-
 Point = tuple[float, ...]
 Centers = Mapping[int, Point]
 
 
-def _sq_distance(point: Point, features: Sequence[str]) -> str:
-    gaps = (f"(`{name}` - {float(at)!r}D)" for name, at in zip(features, point, strict=True))
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-
-def sq_distance_to(point: Point, features: Sequence[str] = COORDINATES) -> Column:
+def sq_distance_to(point: Point, features: Sequence[str]) -> Column:
     """The squared Euclidean distance from the feature columns to a fixed point."""
-    return F.expr(_sq_distance(point, features))
-
-
-def sq_distances(centers: Centers, features: Sequence[str] = COORDINATES) -> Column:
-    """The squared distance to each centre in order of id; null unless all features are finite."""
-    if not centers:
-        return F.lit(None).cast("array<double>")
-    distances = ", ".join(_sq_distance(centers[key], features) for key in sorted(centers))
-    return F.when(is_finite(*features), F.expr(f"array({distances})"))
-
-
-def nearest_id(distances: Column, centers: Centers) -> Column:
-    """The id of the centre with the least of ``sq_distances``. The lowest id wins a tie."""
-    ids = F.expr(f"array({', '.join(f'{key:d}L' for key in sorted(centers))})")
-    place = F.array_position(distances, F.array_min(distances)).cast("int")
-    return F.get(ids.cast("array<bigint>"), place - 1)
+    gaps = (f"(`{name}` - {float(at)!r}D)" for name, at in zip(features, point, strict=True))
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
-def nearest_center(centers: Centers, features: Sequence[str] = COORDINATES) -> Column:
-    """The id of the centre nearest to the feature columns; null unless they are all finite."""
-    return nearest_id(sq_distances(centers, features), centers)
+def id_at_distance(distance: str, distances: Mapping[int, str]) -> Column:
+    """The lowest id whose column in ``distances`` equals the column ``distance``."""
+    branches = " ".join(f"WHEN `{distances[key]}` THEN {key:d}L" for key in sorted(distances))
+    return F.expr(f"CASE `{distance}` {branches} END" if branches else "CAST(NULL AS BIGINT)")

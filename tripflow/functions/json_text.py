@@ -23,13 +23,21 @@ STRICT_QUOTES = {"allowSingleQuotes": "false"}
 
 _WHITE_SPACE = " \t\r\n"
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _ZERO = r"-?0(?:\.0+)?(?:[eE][+-]?\d+)?"
 _EMPTY_VALUE = rf'\A{_SPACE}(?:null|false|{_ZERO}|""|\[{_SPACE}\]|\{{{_SPACE}\}}){_SPACE}\z'
 # Spark also reads +Infinity and INF. This finds them outside strings.
 _NONSTANDARD_INFINITY = rf'\A(?:{_STRING}|[^"I]++|(?<!\+)In)*+I'
 # Everything up to the next number outside strings, then that number.
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\dNI-]++)*+)([\dNI-][\w.+-]*+)'
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_LEGAL_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
+_LEGAL_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|NaN|-?Infinity)"
+# Everything up to the next member that is a string or a number, then that member's value.
+_NEXT_SCALAR = (
+    rf'\G([^":]*+(?:(?:{_STRING}|:(?={_SPACE}[{{\[tfn]))[^":]*+)*+)'
+    rf"(?:(:){_SPACE}{_LEGAL_STRING}|:{_SPACE}{_LEGAL_NUMBER})"
+)
 
 
 def keep_last_of_repeated_keys(spark: SparkSession) -> None:
@@ -73,6 +81,20 @@ def json_type(value: Column) -> Column:
     return bind(F.lower(F.substring_index(F.schema_of_variant(value), "<", 1)), json_name)
 
 
+def outline(text: Column) -> Column:
+    """The text with each string member reduced to ``":"`` and each number member to ``""``.
+
+    The outline is valid JSON exactly if the text is, and has the same keys. Messages differ, but
+    their outlines are few, so it pays to count by outline first and parse only those.
+    """
+    return F.when(F.is_valid_utf8(text), F.regexp_replace(text, _NEXT_SCALAR, '$1:"$2"'))
+
+
+def outlined_type(value: Column) -> Column:
+    """The JSON type that a member of an ``outline`` had in the text."""
+    return F.when(value.try_cast("string") == "", "number").otherwise(json_type(value))
+
+
 def top_level_keys(text: Column) -> Column:
     """The keys of a well-formed object. Unlike ``json_object_keys``, this reads past a NaN."""
     return F.map_keys(F.from_json(text, "map<string, string>"))

@@ -1,6 +1,7 @@
 """Arithmetic on numbers that may be null, NaN or infinite."""
 
 import sys
+from collections.abc import Iterable
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) <= _LARGEST, value)
 
 
+def smallest(values: Iterable[ColumnOrName]) -> Column:
+    """The least of any number of doubles, passing over nulls; null if none is left."""
+    nothing = F.lit(None).cast("double")
+    return F.least(nothing, nothing, *values)
+
+
 def money_sum(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """The sum of the finite amounts in a group or a window, null if there are none.
 

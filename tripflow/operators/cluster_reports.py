@@ -3,15 +3,15 @@
 import math
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tripflow.functions.centers import Centers, sq_distance_to
+from tripflow.functions.centers import Centers
 from tripflow.functions.columns import evaluated_once, lookup
 from tripflow.functions.geo import on_globe
-from tripflow.functions.numbers import finite, is_finite
+from tripflow.functions.numbers import finite, is_finite, smallest
 from tripflow.functions.times import hour_of_day
-from tripflow.operators.clusters import with_cluster
+from tripflow.operators.clusters import with_cluster, with_sq_distances
 from tripflow.operators.ordering import values_at_places
 from tripflow.schemas import COORDINATES, DOUBLE, LONG, struct
 from tripflow.workspace import small_table
@@ -19,22 +19,21 @@ from tripflow.workspace import small_table
 _QUALITY = struct(cluster_id=LONG, trips=LONG, spread=DOUBLE, davies_bouldin=DOUBLE, silhouette=DOUBLE)
 
 
-def _mean_silhouettes(placed: DataFrame, clusters: list) -> dict[int, float]:
-    """The mean squared distance from a point to a cluster's points is its squared distance to
-    their mean plus their variance, so no pair of trips is ever formed.
+def _mean_silhouettes(placed: DataFrame, clusters: list[Row]) -> dict[int, float]:
+    """Each cluster's mean silhouette, without forming any pair of trips.
+
+    The mean squared distance from a point to a cluster's points is its squared distance to their
+    mean plus their variance.
     """
-    own_distances, other_distances = [], []
+    measured, to_mean = with_sq_distances(placed, {row.cluster_id: row.mean for row in clusters})
+    own, others = [], []
     for cluster in clusters:
-        distance = sq_distance_to(cluster.mean) + sum(cluster.variances)
+        distance = F.col(to_mean[cluster.cluster_id]) + sum(cluster.variances)
         is_own = F.col("cluster_id") == cluster.cluster_id
-        other_distances.append(F.when(~is_own, distance))
+        others.append(F.when(~is_own, distance))
         if cluster.trips > 1:
-            own_distances.append(F.when(is_own, distance * (cluster.trips / (cluster.trips - 1))))
-    distances = placed.select(
-        "cluster_id",
-        F.coalesce(*own_distances, F.lit(None).cast(DOUBLE)).alias("own"),
-        F.array_min(F.array(*other_distances)).alias("other"),
-    )
+            own.append(F.when(is_own, distance * (cluster.trips / (cluster.trips - 1))))
+    distances = measured.withColumns({"own": smallest(own), "other": smallest(others)})
     score = F.try_divide(F.col("other") - F.col("own"), F.greatest("own", "other"))
     return dict(distances.groupBy("cluster_id").agg(F.avg(F.coalesce(score, F.lit(0.0)))).collect())
 

@@ -1,11 +1,13 @@
 """Giving trips to the nearest of a set of cluster centres."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.centers import Centers, nearest_id, sq_distances
+from tripflow.functions.centers import Centers, id_at_distance, sq_distance_to
+from tripflow.functions.numbers import smallest
 from tripflow.schemas import CENTER, COORDINATES
 from tripflow.workspace import collect_small, small_table
 
@@ -23,15 +25,35 @@ def centers_frame(spark: SparkSession, centers: Centers) -> DataFrame:
     return small_table(spark, ((key, *point) for key, point in centers.items()), CENTER)
 
 
+def with_sq_distances(
+    trips: DataFrame, centers: Centers, features: Sequence[str] = COORDINATES
+) -> tuple[DataFrame, dict[int, str]]:
+    """Add a column of squared distances for each centre, and name those columns by centre.
+
+    Also adds ``measurable``, which says whether all features are finite. Nulls become NaN first:
+    without null checks the generated code is half the size, and small enough for the JIT compiler.
+    """
+    axes = {f"axis_{n}": F.coalesce(name, F.lit(math.nan)) for n, name in enumerate(features)}
+    names = {key: f"sq_distance_{n}" for n, key in enumerate(centers)}
+    distances = {name: sq_distance_to(centers[key], list(axes)) for key, name in names.items()}
+    # NaN is ordered above infinity, so one comparison covers both.
+    measurable = F.greatest(F.lit(0.0), *map(F.abs, axes)) < math.inf
+    measured = trips.withColumns(axes).withColumns({"measurable": measurable, **distances})
+    return measured.drop(*axes), names
+
+
 def with_cluster(
     trips: DataFrame, centers: Centers, features: Sequence[str] = COORDINATES
 ) -> DataFrame:
-    """Add ``cluster_id``, ``sq_distance`` and ``center_distance``, null without finite features."""
-    distances = F.col("sq_distances")
+    """Add ``cluster_id``, ``sq_distance`` and ``center_distance``, null without finite features.
+
+    The lowest id wins a tie.
+    """
+    measured, distances = with_sq_distances(trips, centers, features)
+    least = F.when(F.col("measurable"), smallest(distances.values()))
     nearest = {
-        "cluster_id": nearest_id(distances, centers),
-        "sq_distance": F.array_min(distances),
-        "center_distance": F.sqrt(F.array_min(distances)),
+        "cluster_id": id_at_distance("sq_distance", distances),
+        "center_distance": F.sqrt("sq_distance"),
     }
-    measured = trips.withColumn("sq_distances", sq_distances(centers, features))
-    return measured.withColumns(nearest).drop("sq_distances")
+    placed = measured.withColumn("sq_distance", least).withColumns(nearest)
+    return placed.drop("measurable", *distances.values())

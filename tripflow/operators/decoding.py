@@ -101,6 +101,15 @@ def once_per_record(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*RECORD_KEY, *columns).distinct()
 
 
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Raw records without their redeliveries.
+
+    Jobs that keep most of a message call this before decoding, which spares parsing the copies.
+    Jobs that keep little decode first, and shuffle only that with ``once_per_record``.
+    """
+    return once_per_record(records, "msg_time", "msg_value")
+
+
 def result_trips(records: DataFrame) -> DataFrame:
     """The well-formed rows of the result topic, redeliveries included."""
     return decode_results(records).where(F.col("message").isNotNull())
@@ -118,10 +127,15 @@ def archived_trips(uploads: DataFrame) -> DataFrame:
 
 
 def rejected_bytes() -> Column:
-    """``msg_value`` for rejected rows only, so that the bytes of the others are not shuffled."""
+    """``msg_value`` for rejected rows only, so that the bytes of the others are not carried on."""
     return F.when(is_rejected(), F.col("msg_value")).alias("msg_value")
 
 
+def unreadable_body() -> Column:
+    """``body`` for the uploads that hold no document only, for the same reason."""
+    return F.when(~is_valid(), F.col("body"))
+
+
 def rejected_records(decoded: DataFrame) -> DataFrame:
     """The rejected rows as a quarantine holds them."""
     return decoded.where(is_rejected()).withColumnRenamed("status", "reason")

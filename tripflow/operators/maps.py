@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.centers import Centers
+from tripflow.functions.columns import evaluated_once
 from tripflow.functions.geo import EARTH_RADIUS_KM, grid_cell, haversine_km, map_tile, on_globe
-from tripflow.functions.numbers import finite, merged_trips_and_revenue, trips_and_revenue
+from tripflow.functions.numbers import (
+    finite,
+    merged_trips_and_revenue,
+    money_sum,
+    trips_and_revenue,
+)
+from tripflow.operators.clusters import centers_frame
 from tripflow.operators.ordering import top_in_group, with_running_totals
-from tripflow.schemas import DOUBLE, INT, LONG, struct
+from tripflow.schemas import DOUBLE, LONG, struct
 from tripflow.workspace import small_table
 
 FINE_CELLS_PER_DEGREE = 128
@@ -85,39 +92,62 @@ def _latitude_bands(lat: float, reach_km: float) -> range:
     return range(math.floor(true_lat - reach), math.floor(true_lat + reach) + 1)
 
 
-def catchments(
-    trips: DataFrame, centers: Centers, radii_km: Sequence[int] = (10, 50, 100)
-) -> DataFrame:
-    """Trips, distinct clients and revenue within each radius of each centre's client point.
+def _near_centers(trips: DataFrame, centers: Centers, reach_km: float) -> DataFrame:
+    """Each trip once for every centre within reach, with its ``cluster_id`` and distance ``km``.
 
-    A trip is measured only against the centres that can reach its band of latitude.
+    A trip is measured only against the centres that can reach its band of latitude. The table of
+    bands is broadcast: it has a few rows for each centre, and the number of centres is checked.
     """
-    spark = trips.sparkSession
-    reachable = small_table(
-        spark,
+    bands = small_table(
+        trips.sparkSession,
         (
             (band, cluster_id, lat, lon)
             for cluster_id, (lat, lon, *_) in centers.items()
-            for band in _latitude_bands(lat, max(radii_km))
+            for band in _latitude_bands(lat, reach_km)
         ),
         struct(band=LONG, cluster_id=LONG, center_lat=DOUBLE, center_lon=DOUBLE),
     )
-    area = struct(cluster_id=LONG, radius_km=INT)
-    caught = (
+    km = haversine_km("client_lat", "client_lon", "center_lat", "center_lon")
+    return (
         trips.where(on_globe("client"))
         .withColumn("band", F.floor("client_lat"))
-        .join(F.broadcast(reachable), "band")
-        .withColumn("km", haversine_km("client_lat", "client_lon", "center_lat", "center_lon"))
-        .withColumn("radius_km", F.explode(F.lit(list(radii_km))))
-        .where(F.col("km") <= F.col("radius_km"))
-        .groupBy(area.names)
-        .agg(*trips_and_revenue(), F.count_distinct("client_nom").alias("clients"))
+        .join(F.broadcast(bands), "band")
+        .withColumn("km", evaluated_once(km))
+        .where(F.col("km") <= reach_km)
     )
-    areas = small_table(spark, ((key, radius) for key in centers for radius in radii_km), area)
+
+
+def catchments(
+    trips: DataFrame, centers: Centers, radii_km: Sequence[int] = (10, 50, 100)
+) -> DataFrame:
+    """Trips, distinct clients and revenue within each radius of each centre's client point.
+
+    The radii are columns until the end, so the shuffle has one row for each centre and client.
+    """
+    by_client, by_center = [], []
+    for radius in radii_km:
+        within, count, earned = F.col("km") <= radius, f"trips_{radius}", f"revenue_{radius}"
+        by_client += [
+            F.count_if(within).alias(count),
+            money_sum(F.when(within, F.col("travel_cost"))).alias(earned),
+        ]
+        by_center.append(
+            F.struct(
+                F.lit(radius).alias("radius_km"),
+                F.coalesce(F.sum(count), F.lit(0)).alias("trips"),
+                F.count(F.when(F.col(count) > 0, F.col("client_nom"))).alias("clients"),
+                money_sum(earned).alias("revenue_eur"),
+            )
+        )
+    every_center = centers_frame(trips.sparkSession, centers).select("cluster_id")
     return (
-        areas.join(caught, area.names, "left")
-        .fillna({"trips": 0, "clients": 0})
-        .select(*area.names, "trips", "clients", "revenue_eur")
+        _near_centers(trips, centers, max(radii_km))
+        .groupBy("cluster_id", "client_nom")
+        .agg(*by_client)
+        .unionByName(every_center, allowMissingColumns=True)
+        .groupBy("cluster_id")
+        .agg(F.array(*by_center).alias("radii"))
+        .select("cluster_id", F.inline("radii"))
     )
 
 

@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tripflow.functions.columns import all_of, bind, evaluated_once
 from tripflow.functions.json_text import (
@@ -20,7 +20,7 @@ from tripflow.functions.json_text import (
     member,
     object_tree,
 )
-from tripflow.schemas import DOUBLE, TEXT, field_paths, struct
+from tripflow.schemas import BOOLEAN, DOUBLE, TEXT, field_paths, struct
 
 _CORRUPT = "corrupt"
 _QUICK_OPTIONS = STRICT_QUOTES | {
@@ -32,7 +32,7 @@ _QUICK_OPTIONS = STRICT_QUOTES | {
 def _quick_pass(text: Column, schema: StructType) -> Column:
     """The end mark comes out as a field only if the last brace closes a non-empty first object."""
     marked = F.when(F.is_valid_utf8(text), append_members(text, {END_MARK: F.lit(True)}))
-    fields = struct(schema, {END_MARK: BooleanType(), _CORRUPT: TEXT})
+    fields = struct(schema, {END_MARK: BOOLEAN, _CORRUPT: TEXT})
     return F.from_json(marked, fields, _QUICK_OPTIONS)
 
 

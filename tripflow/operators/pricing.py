@@ -17,7 +17,13 @@ from tripflow.functions.json_text import (
 from tripflow.functions.numbers import is_finite, money_sum
 from tripflow.functions.text import fold_label, folded_label
 from tripflow.functions.times import utc_day
-from tripflow.operators.decoding import decode_requests, is_valid, message_text, once_per_record
+from tripflow.operators.decoding import (
+    decode_requests,
+    distinct_records,
+    is_valid,
+    message_text,
+    once_per_record,
+)
 from tripflow.schemas import COORDINATES, RECORD_KEY, REQUEST, RESULT
 
 HALF_CENT = 0.005
@@ -68,7 +74,7 @@ def with_result(priced: DataFrame) -> DataFrame:
 
 def pricing_outcomes(records: DataFrame) -> DataFrame:
     """One row per record, whose ``msg_value`` is the result if it is valid and unchanged if not."""
-    priced = with_result(price_requests(once_per_record(records, "msg_time", "msg_value")))
+    priced = with_result(price_requests(distinct_records(records)))
     value = F.coalesce(F.col("result").cast("binary"), "msg_value").alias("msg_value")
     return priced.select(*RECORD_KEY, "msg_time", "status", "travel_cost", value)
 

@@ -12,6 +12,7 @@ from tripflow.operators.decoding import decode_uploads, is_valid
 from tripflow.operators.ordering import with_running_totals
 from tripflow.operators.skew import with_group_totals
 from tripflow.schemas import LONG, TRIP_COLUMNS
+from tripflow.workspace import materialize
 
 _CONTENT = tuple(name for name in TRIP_COLUMNS if name != "agent_timestamp")
 
@@ -74,15 +75,17 @@ def unstored_documents(archived: DataFrame, stored: DataFrame) -> DataFrame:
 
 def overwritten_uploads(uploads: DataFrame) -> DataFrame:
     """The uploads that a later one of the same name replaces, and whether their body survives."""
-    digests = decode_uploads(uploads).select(
-        "upload_id",
-        "object_name",
-        "uploaded_at",
-        F.unhex(F.sha2("body", 256)).alias("digest"),
-        F.when(is_valid(), finite("travel_cost")).alias("travel_cost"),
+    digests = materialize(
+        decode_uploads(uploads).select(
+            "upload_id",
+            "object_name",
+            "uploaded_at",
+            F.unhex(F.sha2("body", 256)).alias("digest"),
+            F.when(is_valid(), finite("travel_cost")).alias("travel_cost"),
+        )
     )
     latest = {"survivor": (F.max, F.struct("uploaded_at", "upload_id"))}
-    named = with_group_totals(digests, "object_name", latest, spread_by="upload_id")
+    named = materialize(with_group_totals(digests, "object_name", latest, spread_by="upload_id"))
     survives = F.col("upload_id") == F.col("survivor.upload_id")
     any_survives = {"copy_survives": (F.max, survives)}
     judged = with_group_totals(named, "digest", any_survives, spread_by="upload_id")

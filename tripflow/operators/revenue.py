@@ -1,6 +1,7 @@
 """Revenue reports. Each aggregates within tasks first, so a dominant group costs no more."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,12 @@ def hourly_revenue(trips: DataFrame, time: str = "agent_timestamp") -> DataFrame
     return trips.groupBy(hour, "cluster_id", "confort").agg(*trips_and_revenue())
 
 
+def as_hourly_rows(trips: DataFrame) -> DataFrame:
+    """Each trip from a topic as a row of the hourly table, ready to be merged with others."""
+    own_totals = {"trips": F.lit(1), "revenue_eur": F.col("travel_cost")}
+    return trips.withColumns({"window_start": hour_start("msg_time"), **own_totals})
+
+
 def last_trip_day(trips: DataFrame) -> DataFrame:
     """One row: the ``latest_day`` on which a trip was landed, null if none was."""
     return trips.select(utc_day(F.max("agent_timestamp")).alias("latest_day"))
@@ -87,21 +94,28 @@ def cluster_comfort_revenue(trips: DataFrame, centers: Centers) -> DataFrame:
 def dashboard_cube(trips: DataFrame, centers: Centers) -> DataFrame:
     """Trips, exact distinct clients and revenue for every subset of day, cluster and comfort.
 
-    The cube multiplies its input by eight, so it is fed per-client totals rather than trips.
+    ``cube`` with a distinct count would shuffle eight rows for each trip. Here trips are totalled
+    by client first, and each client's totals are brought together before they are multiplied, so
+    the clients of a cell are told apart in place and only the cells themselves are shuffled.
     """
     flags = {"trip_date": "all_days", "cluster_id": "all_clusters", "confort": "all_comforts"}
-    per_client = (
+    subsets = (
+        F.struct(*(F.lit(is_summed).alias(flag) for flag, is_summed in zip(flags.values(), choice)))
+        for choice in product((False, True), repeat=len(flags))
+    )
+    cell = [*flags.values(), *flags]
+    return (
         with_cluster(trips, centers)
         .withColumn("trip_date", utc_day("agent_timestamp"))
         .groupBy(*flags, "client_nom")
         .agg(*trips_and_revenue())
+        .repartition("client_nom")
+        .select("*", F.inline(F.array(*subsets)))
+        .withColumns({name: F.when(~F.col(flag), F.col(name)) for name, flag in flags.items()})
+        .groupBy(*cell)
+        .agg(*merged_trips_and_revenue(), F.count_distinct("client_nom").alias("clients"))
+        .select(*cell, "trips", "clients", "revenue_eur")
     )
-    cube = per_client.cube(*flags).agg(
-        *((F.grouping(dimension) == 1).alias(flag) for dimension, flag in flags.items()),
-        *merged_trips_and_revenue(),
-        F.count_distinct("client_nom").alias("clients"),
-    )
-    return cube.select(*flags.values(), *flags, "trips", "clients", "revenue_eur")
 
 
 def daily_trend(trips: DataFrame, centers: Centers) -> DataFrame:
@@ -109,14 +123,21 @@ def daily_trend(trips: DataFrame, centers: Centers) -> DataFrame:
     calendar = every_period(trips, DAY_SECONDS).select(
         F.explode(F.lit(list(centers)).cast("array<bigint>")).alias("cluster_id"),
         utc_day("window_start").alias("trip_date"),
+        F.lit(0.0).alias("travel_cost"),
+        F.lit(True).alias("listed"),
     )
-    earned = (
-        with_cluster(trips, centers)
-        .groupBy("cluster_id", utc_day("agent_timestamp").alias("trip_date"))
-        .agg(money_sum("travel_cost").alias("revenue_eur"))
+    earned = with_cluster(trips, centers).select(
+        "cluster_id", utc_day("agent_timestamp").alias("trip_date"), "travel_cost"
+    )
+    # An entry of no cost stands for each day of the calendar, so one grouping fills the gaps.
+    daily = (
+        earned.unionByName(calendar, allowMissingColumns=True)
+        .groupBy("cluster_id", "trip_date")
+        .agg(money_sum("travel_cost").alias("revenue_eur"), F.max("listed").alias("listed"))
+        .where("listed")
+        .drop("listed")
     )
     days = Window.partitionBy("cluster_id").orderBy("trip_date")
-    daily = calendar.join(earned, ["cluster_id", "trip_date"], "left").fillna({"revenue_eur": 0.0})
     return daily.withColumns(
         {
             "revenue_7d": money_sum("revenue_eur", over=days.rowsBetween(-6, 0)),

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.centers import Centers, Point
@@ -52,9 +52,14 @@ class Scaling:
     @classmethod
     def measure(cls, trips: DataFrame, features: Sequence[str] = FEATURES) -> "Scaling":
         """The scaling of the given feature columns over all ``trips``."""
+
+        def deviation(name: str) -> Column:
+            # Merging partial results can leave a trace of rounding where nothing varies.
+            return F.when(F.min(name) < F.max(name), F.stddev_samp(name))
+
         statistics = (
             F.array(*(F.coalesce(statistic(name), F.lit(0.0)) for name in features))
-            for statistic in (F.avg, F.stddev_samp)
+            for statistic in (F.avg, deviation)
         )
         means, deviations = trips.select(*statistics).first()
         return cls(tuple(features), tuple(means), tuple(deviations))

@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.columns import bind, evaluated_once, lookup
-from tripflow.functions.json_text import json_type, keep_last_of_repeated_keys, object_tree
+from tripflow.functions.columns import bind, lookup
+from tripflow.functions.json_text import (
+    keep_last_of_repeated_keys,
+    object_tree,
+    outline,
+    outlined_type,
+)
 from tripflow.functions.times import HOUR_SECONDS, SECOND_MICROS, hour_start, period_number
 from tripflow.operators.decoding import STATUSES, decode_requests, message_text, once_per_record
 from tripflow.schemas import RECORD_KEY
@@ -39,13 +44,13 @@ def collapse_resends(records: DataFrame) -> DataFrame:
 
 
 def _typed_paths(tree: Column) -> Column:
-    """The distinct (key_path, json_type) pairs in the top two levels of an object."""
+    """The distinct (key_path, json_type) pairs in the top two levels of an object's outline."""
 
     def members(value: Column) -> Column:
         return F.coalesce(F.map_entries(value.try_cast(_MEMBERS)), F.array())
 
     def typed(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("key_path"), json_type(value).alias("json_type"))
+        return F.struct(path.alias("key_path"), outlined_type(value).alias("json_type"))
 
     def with_children(outer: Column) -> Column:
         children = F.transform(
@@ -61,21 +66,20 @@ def _typed_paths(tree: Column) -> Column:
 def field_census(records: DataFrame) -> DataFrame:
     """Every key path and JSON type in the objects of each ``topic_name``, with its share.
 
-    Records are first counted by shape, the list of their paths and types. Senders use few
-    shapes, so only those are expanded into paths, not every record.
+    Senders use few layouts, so records are counted by outline and only the outlines are parsed.
     """
     keep_last_of_repeated_keys(records.sparkSession)
-    shape = evaluated_once(bind(object_tree(message_text()), _typed_paths))
-    objects = records.withColumn("shape", shape).where(F.col("shape").isNotNull())
-    shapes = materialize(
-        once_per_record(objects, "topic_name", "msg_time", "shape")
-        .groupBy("topic_name", "shape")
+    outlines = (
+        once_per_record(records, "topic_name", "msg_time", outline(message_text()).alias("outline"))
+        .groupBy("topic_name", "outline")
         .agg(
             F.count("*").alias("records"),
             F.min("msg_time").alias("first_seen"),
             F.max("msg_time").alias("last_seen"),
         )
     )
+    shape = bind(object_tree(F.col("outline")), _typed_paths)
+    shapes = materialize(outlines.withColumn("shape", shape)).where(F.col("shape").isNotNull())
     topics = shapes.groupBy("topic_name").agg(F.sum("records").alias("records"))
     sizes = topics.select(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
     return (

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tripflow.functions import times
 from tripflow.functions.json_text import append_members, quoted
 from tripflow.functions.numbers import money_sum
-from tripflow.operators.decoding import archived_trips, decode_uploads, is_valid
+from tripflow.operators.decoding import archived_trips, decode_uploads, is_valid, unreadable_body
 from tripflow.operators.documents import flatten_points
 from tripflow.operators.reconciliation import overwritten_uploads
 from tripflow.schemas import TEXT, TRIP_COLUMNS, struct
 from tripflow.sources import stores
-from tripflow.sources.inputs import read_table
-from tripflow.sources.tables import AppendTable, VersionedTable
-from tripflow.workspace import cached, output_folder
+from tripflow.sources.inputs import read_spread, read_table
+from tripflow.sources.tables import AppendTable, Draft, VersionedTable
+from tripflow.workspace import cached, fan_out, output_folder
 
 ARCHIVE_VIEW = "archived_rides"
 
@@ -36,10 +36,19 @@ def expose_archive(uploads: DataFrame, unreadable: AppendTable, view: str = ARCH
     return table
 
 
+def load_uploads(uploads: DataFrame, warehouse: AppendTable, unreadable: AppendTable) -> None:
+    """Add each upload to a warehouse table once, under its document's day, or else set it aside."""
+    fan_out(
+        decode_uploads(uploads).withColumn("body", unreadable_body()),
+        lambda decoded: warehouse.append_new(decoded.where(is_valid())),
+        lambda decoded: unreadable.append_new(decoded.where(~is_valid())),
+    )
+
+
 def _compacted_line() -> Column:
     """An object's own text on one line, unknown keys and all, plus the upload it came from."""
     # Well-formed JSON has raw line breaks only between tokens, where a space does as well.
-    one_line = F.regexp_replace("body", r"[\r\n]", " ")
+    one_line = F.replace(F.replace("body", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
     origin = {
         "upload_id": F.col("upload_id"),
         "object_name": quoted(F.col("object_name")),
@@ -51,31 +60,65 @@ def _compacted_line() -> Column:
 def compact_archive(uploads: DataFrame, compacted: VersionedTable, unreadable: AppendTable) -> None:
     """Pack one-document objects into daily JSON-lines files, replacing the days they fall on.
 
-    The new files are read back and counted first, and take effect only if no object is missing.
+    What was written is counted first, and the new files take effect only if no object is missing.
     """
-    with cached(decode_uploads(uploads).select(*uploads.columns, "status", "agent_timestamp")) as rows:
+    line = F.when(is_valid(), _compacted_line())
+    rows = decode_uploads(uploads).withColumns({"json_line": line, "body": unreadable_body()})
+
+    def pack(rows: DataFrame) -> tuple[Draft, int]:
+        draft = compacted.stage(rows.where(is_valid()))
+        return draft, compacted.read_draft(draft).count()
+
+    def set_aside(rows: DataFrame) -> int:
         broken = rows.where(~is_valid())
-        draft = compacted.stage(rows.where(is_valid()).withColumn("json_line", _compacted_line()))
         unreadable.append_new(broken)
-        expected = rows.where(is_valid()).count()
-    written = compacted.read_draft(draft).where(F.col("agent_timestamp").isNotNull()).count()
-    if written != expected:
-        raise CountMismatchError(f"read {expected} documents but wrote {written}")
+        stored = unreadable.read(unreadable.parts_of(broken))
+        return stored.join(broken, "upload_id", "left_semi").count()
+
+    (draft, packed), aside, objects = fan_out(
+        rows.select(*uploads.columns, "status", "agent_timestamp", "json_line"),
+        pack,
+        set_aside,
+        lambda rows: rows.count(),
+    )
+    if packed + aside != objects:
+        raise CountMismatchError(f"read {objects} objects, but packed {packed} and set {aside} aside")
     compacted.publish(draft, replacing=draft.parts)
 
 
+def manifest(compacted: VersionedTable) -> DataFrame:
+    """What each daily folder of a compacted archive holds, as read from its files."""
+    return (
+        compacted.read()
+        .groupBy("trip_date")
+        .agg(
+            F.count("*").alias("documents"),
+            F.count_if(times.utc_day("uploaded_at") > F.col("trip_date")).alias("late_uploads"),
+            F.min("agent_timestamp").alias("first_stamp"),
+            F.max("agent_timestamp").alias("last_stamp"),
+            money_sum("travel_cost").alias("revenue_eur"),
+        )
+    )
+
+
+def export_rides(rides: DataFrame, archive: AppendTable) -> None:
+    """Write to a JSON archive the rides of a warehouse table that it does not hold yet."""
+    # A warehouse table lies in order of landing, so a first export needs no shuffle at all.
+    archive.append(archive.missing(rides), regroup=archive.exists())
+
+
 def archive_external_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The archive's well-formed documents as a table, also known to SQL as ``archived_rides``."""
     unreadable = unreadable_uploads(spark, output_folder(spark, output_dir))
-    return expose_archive(read_table(spark, data_dir, "ride_archive"), unreadable)
+    return expose_archive(read_spread(spark, data_dir, "ride_archive"), unreadable)
 
 
 def archive_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the warehouse table to a JSON archive, and return the rides as read back from it."""
     archive = stores.json_archive(spark, f"{output_folder(spark, output_dir)}/exported_rides")
-    archive.append_new(read_table(spark, data_dir, "rides"))
+    export_rides(read_spread(spark, data_dir, "rides", stores.BY_TRIP_DATE.value()), archive)
     as_written = spark.read.schema(struct(archive.layout.schema, agent_timestamp=TEXT))
     rides = as_written.json(archive.path).withColumnRenamed("agent_timestamp", "stamp_text")
     rides = flatten_points(rides).withColumn("agent_timestamp", times.parse_stamp("stamp_text"))
@@ -87,24 +130,14 @@ def archive_compaction(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Compact the archive into daily folders, and return the manifest of what each one holds."""
     root = output_folder(spark, output_dir)
     compacted = stores.compacted_archive(spark, f"{root}/compacted_archive")
-    uploads = read_table(spark, data_dir, "ride_archive")
+    uploads = read_spread(spark, data_dir, "ride_archive")
     compact_archive(uploads, compacted, unreadable_uploads(spark, root))
-    return (
-        compacted.read()
-        .groupBy("trip_date")
-        .agg(
-            F.count("*").alias("documents"),
-            F.count_if(times.utc_day("uploaded_at") > F.col("trip_date")).alias("late_uploads"),
-            F.min("agent_timestamp").alias("first_stamp"),
-            F.max("agent_timestamp").alias("last_stamp"),
-            money_sum("travel_cost").alias("revenue_eur"),
-        )
-    )
+    return manifest(compacted)
 
 
 def archive_overwritten_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that an archive without versions loses to a later one of the same name."""
-    return overwritten_uploads(read_table(spark, data_dir, "ride_archive"))
+    return overwritten_uploads(read_spread(spark, data_dir, "ride_archive"))
 
 
 def object_label(spark: SparkSession, data_dir: str) -> DataFrame:

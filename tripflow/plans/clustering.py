@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.centers import Centers, nearest_center
+from tripflow.functions.centers import Centers
 from tripflow.functions.geo import on_globe
 from tripflow.functions.numbers import merged_trips_and_revenue, trips_and_revenue
 from tripflow.operators import cluster_reports, kmeans, segments
@@ -15,10 +15,10 @@ from tripflow.operators.revenue import hourly_revenue
 from tripflow.operators.segments import FEATURES, SEGMENTS, Scaling, SegmentModel
 from tripflow.schemas import CENTER, COORDINATES, DOUBLE, LONG, RIDE_ID, struct
 from tripflow.sources import models, stores
-from tripflow.sources.inputs import read_centers, read_table, read_trips
+from tripflow.sources.inputs import read_centers, read_spread, read_trips
 from tripflow.sources.layouts import Layout
 from tripflow.sources.tables import VersionedTable
-from tripflow.workspace import cached, output_folder, small_table
+from tripflow.workspace import cached, output_folder, side_by_side, small_table
 
 _RELABELLED = Layout(
     struct(RIDE_ID, old_cluster_id=LONG, new_cluster_id=LONG, travel_cost=DOUBLE), ["ride_id"]
@@ -29,23 +29,36 @@ def _positions(trips: DataFrame) -> DataFrame:
     return trips.where(on_globe("client", "driver")).select(*COORDINATES)
 
 
-def segment_archive(
-    uploads: DataFrame, model_path: str, hourly: VersionedTable, k: int = SEGMENTS
-) -> SegmentModel:
-    """Learn trip segments from the archive, save the model, and write hourly revenue by segment."""
+def segment_archive(uploads: DataFrame, root: str, k: int = SEGMENTS) -> DataFrame:
+    """Learn trip segments from the archive; report revenue by segment and comfort, with centres.
+
+    The model and the hourly revenue by segment are saved under ``root``.
+    """
+    spark = uploads.sparkSession
+    hourly = stores.revenue_table(spark, f"{root}/segment_revenue")
     columns = ["agent_timestamp", "confort", "travel_cost", *FEATURES]
     with cached(segments.with_features(archived_trips(uploads)).select(columns)) as trips:
         model = SegmentModel.train(trips, k)
-        models.save_model(uploads.sparkSession, model_path, model)
-        # Segments are numbered afresh by each model, so no day of an earlier one may remain.
-        hourly.replace_all(hourly_revenue(model.label(trips)))
-    return model
+        side_by_side(
+            spark,
+            lambda: models.save_model(spark, f"{root}/segment_model", model),
+            # Segments are numbered afresh by each model, so no day of an earlier one may remain.
+            lambda: hourly.replace_all(hourly_revenue(model.label(trips))),
+        )
+    centers = small_table(
+        spark,
+        ((key, *model.scaling.restore(point)) for key, point in model.centers.items()),
+        struct({"cluster_id": LONG}, {f"center_{name}": DOUBLE for name in FEATURES}),
+    )
+    totals = hourly.read().groupBy("cluster_id", "confort").agg(*merged_trips_and_revenue())
+    return totals.join(centers, "cluster_id")
 
 
 def relabel(trips: DataFrame, old: Centers, new: Centers) -> DataFrame:
     """Add each trip's ``old_cluster_id`` and ``new_cluster_id``."""
-    labels = {"old_cluster_id": nearest_center(old), "new_cluster_id": nearest_center(new)}
-    return trips.withColumns(labels)
+    for name, centers in (("old_cluster_id", old), ("new_cluster_id", new)):
+        trips = with_cluster(trips, centers).withColumnRenamed("cluster_id", name)
+    return trips
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,18 +93,9 @@ def kmeans_train(
 def segment_archive_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn eight segments from the archive; report revenue by segment and comfort, with centres."""
-    root = output_folder(spark, output_dir)
-    hourly = stores.revenue_table(spark, f"{root}/segment_revenue")
-    uploads = read_table(spark, data_dir, "ride_archive")
-    model = segment_archive(uploads, f"{root}/segment_model", hourly)
-    centers = small_table(
-        spark,
-        ((key, *model.scaling.restore(point)) for key, point in model.centers.items()),
-        struct({"cluster_id": LONG}, {f"center_{name}": DOUBLE for name in FEATURES}),
-    )
-    totals = hourly.read().groupBy("cluster_id", "confort").agg(*merged_trips_and_revenue())
-    return totals.join(centers, "cluster_id")
+    """Learn eight segments from the archive, and report revenue by segment and comfort class."""
+    uploads = read_spread(spark, data_dir, "ride_archive")
+    return segment_archive(uploads, output_folder(spark, output_dir))
 
 
 def kmeans_lloyd(
@@ -121,7 +125,7 @@ def cluster_refresh(
     """Retrain the centres on the archive, relabel all rides, and show what changes cluster."""
     root = output_folder(spark, output_dir)
     old = read_centers(spark, data_dir)
-    with cached(_positions(archived_trips(read_table(spark, data_dir, "ride_archive")))) as points:
+    with cached(_positions(archived_trips(read_spread(spark, data_dir, "ride_archive")))) as points:
         new = kmeans.refine_centers(points, old, steps)
     for name, centers in (("old_centers", old), ("new_centers", new)):
         stores.centers_table(spark, f"{root}/{name}").replace_all(centers_frame(spark, centers))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.decoding import (
     decode_results,
+    distinct_records,
     is_valid,
-    once_per_record,
     rejected_bytes,
     rejected_records,
     result_trips,
@@ -19,7 +19,7 @@ from tripflow.schemas import RECORD_KEY, TRIP_COLUMNS
 from tripflow.sources.inputs import read_table
 from tripflow.sources.stores import TripStores
 from tripflow.sources.tables import AppendTable, VersionedTable
-from tripflow.workspace import cached, materialize, output_folder
+from tripflow.workspace import fan_out, materialize, output_folder
 
 Stamp = Callable[[], Column]
 _CAUGHT_UP_TO = "index_version"
@@ -36,10 +36,14 @@ def message_stamp() -> Column:
 
 
 def landing_outcomes(decoded: DataFrame, stamp: Stamp) -> DataFrame:
-    """One row per decoded record: its document, and its original bytes only if it is rejected."""
-    fields = [name for name in TRIP_COLUMNS if name != "agent_timestamp"]
-    records = once_per_record(decoded, "msg_time", "status", rejected_bytes(), *fields)
-    return records.select(*RECORD_KEY, "msg_time", "status", "msg_value", *document_columns(stamp()))
+    """Each decoded record's document, and its original bytes only if it is rejected."""
+    document = document_columns(stamp())
+    return decoded.select(*RECORD_KEY, "msg_time", "status", rejected_bytes(), *document)
+
+
+def result_outcomes(results: DataFrame, stamp: Stamp) -> DataFrame:
+    """``landing_outcomes`` of the result topic, one for each record."""
+    return landing_outcomes(decode_results(distinct_records(results)), stamp)
 
 
 def store_documents(documents: DataFrame, stores: TripStores) -> None:
@@ -47,7 +51,7 @@ def store_documents(documents: DataFrame, stores: TripStores) -> None:
 
     The index is written first and decides what is new. The other stores are then filled from
     what the index has gained, so they hold the same stamps even if a retry reads the clock anew.
-    The warehouse comes last and notes, atomically with its rows, how far the two have caught up.
+    The warehouse is published last and notes, with its rows, how far the two have caught up.
     """
     caught_up_to = stores.warehouse.snapshot().notes.get(_CAUGHT_UP_TO, 0)
     broke_off = stores.index.snapshot().version > caught_up_to
@@ -56,41 +60,42 @@ def store_documents(documents: DataFrame, stores: TripStores) -> None:
     if indexed_up_to == caught_up_to:
         return
 
-    gained = stores.index.read(after_version=caught_up_to)
+    def lacking(store: AppendTable, rows: DataFrame) -> DataFrame:
+        return store.missing(rows) if broke_off else rows
 
-    def lacking(store: AppendTable) -> DataFrame:
-        return store.missing(gained) if broke_off else gained
-
-    stores.archive.append(lacking(stores.archive))
-    stores.warehouse.append(lacking(stores.warehouse), notes={_CAUGHT_UP_TO: indexed_up_to})
+    gained = stores.index.read(after_version=caught_up_to)
+    draft = stores.warehouse.stage(lacking(stores.warehouse, gained))
+    by_day = stores.warehouse.read_draft(draft)
+    stores.archive.append(lacking(stores.archive, by_day), regroup=broke_off)
+    stores.warehouse.publish(draft, notes={_CAUGHT_UP_TO: indexed_up_to})
 
 
 def run_landing(results: DataFrame, stores: TripStores, stamp: Stamp = clock_stamp) -> None:
     """Land every well-formed priced message once, and quarantine the malformed ones."""
-    with cached(landing_outcomes(decode_results(results), stamp)) as outcomes:
-        store_documents(outcomes.where(is_valid()), stores)
-        stores.quarantine.append_new(rejected_records(outcomes))
+    fan_out(
+        result_outcomes(results, stamp),
+        lambda outcomes: store_documents(outcomes.where(is_valid()), stores),
+        lambda outcomes: stores.quarantine.append_new(rejected_records(outcomes)),
+    )
 
 
 def upsert_index(
     results: DataFrame, index: VersionedTable, quarantine: AppendTable, stamp: Stamp = clock_stamp
 ) -> DataFrame:
-    """Put documents in the index in place of those with their keys; return each ``change_kind``."""
-    with cached(landing_outcomes(decode_results(results), stamp)) as outcomes:
-        documents = outcomes.where(is_valid())
-        replaced = index.read(index.parts_of(documents)).select(
-            *RECORD_KEY, F.lit("replaced").alias("change_kind")
-        )
-        changes = materialize(documents.select(RECORD_KEY).join(replaced, RECORD_KEY, "left"))
-        quarantine.append_new(rejected_records(outcomes))
-        index.upsert(documents)
-    return changes.fillna({"change_kind": "inserted"})
+    """Put documents in the index in place of those with their keys, and return those keys."""
+    keys, *_ = fan_out(
+        result_outcomes(results, stamp),
+        lambda outcomes: materialize(outcomes.where(is_valid()).select(RECORD_KEY)),
+        lambda outcomes: index.upsert(outcomes.where(is_valid())),
+        lambda outcomes: quarantine.append_new(rejected_records(outcomes)),
+    )
+    return keys
 
 
 def flatten_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip that each well-formed priced message would be landed as, without landing it."""
-    trips = result_trips(read_table(spark, data_dir, "ride_results"))
-    return once_per_record(trips.withColumn("agent_timestamp", message_stamp()), *TRIP_COLUMNS)
+    trips = result_trips(distinct_records(read_table(spark, data_dir, "ride_results")))
+    return trips.withColumn("agent_timestamp", message_stamp()).select(*RECORD_KEY, *TRIP_COLUMNS)
 
 
 def land_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,6 +111,16 @@ def index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     if not stores.index.exists():
         stores.index.append(read_table(spark, data_dir, "ride_index"))
     results = read_table(spark, data_dir, "ride_results")
-    changes = upsert_index(results, stores.index, stores.quarantine, message_stamp)
-    documents = stores.index.read().join(changes, RECORD_KEY, "left").fillna({"change_kind": "kept"})
-    return flatten_points(documents).select(*RECORD_KEY, "change_kind", *TRIP_COLUMNS)
+    before = stores.index.read().select(*RECORD_KEY, F.lit(True).alias("was_indexed"))
+    upserted = upsert_index(results, stores.index, stores.quarantine, message_stamp)
+    change_kind = (
+        F.when(F.isnull("was_sent"), "kept")
+        .when(F.isnull("was_indexed"), "inserted")
+        .otherwise("replaced")
+    )
+    return (
+        flatten_points(stores.index.read())
+        .join(upserted.withColumn("was_sent", F.lit(True)), RECORD_KEY, "left")
+        .join(before, RECORD_KEY, "left")
+        .select(*RECORD_KEY, change_kind.alias("change_kind"), *TRIP_COLUMNS)
+    )

@@ -1,5 +1,7 @@
 """Pricing: from requests on the source topic, or in files, to priced messages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,6 @@ from tripflow.operators import pricing
 from tripflow.operators.decoding import (
     decode_requests,
     is_valid,
-    message_text,
     once_per_record,
     published_trips,
     rejected_records,
@@ -17,11 +18,11 @@ from tripflow.operators.repair import repair_requests
 from tripflow.operators.topic_health import content_id, group_positions, is_unread
 from tripflow.schemas import COMMITTED_OFFSET, DOUBLE, INT, LONG, RECORD_KEY, struct
 from tripflow.sources import stores
-from tripflow.sources.inputs import read_table
+from tripflow.sources.inputs import read_spread, read_table
 from tripflow.sources.json_files import read_request_lines
 from tripflow.sources.tables import AppendTable, VersionedTable
 from tripflow.sources.topics import FolderTopic, Topic
-from tripflow.workspace import cached, collect_small, output_folder, small_table
+from tripflow.workspace import cached, collect_small, fan_out, output_folder, small_table
 
 PRICED_COLUMNS = (*RECORD_KEY, "confort", "prix_base_per_km", "distance_km", "travel_cost")
 _PROGRESS = struct(
@@ -40,15 +41,26 @@ def pricing_outputs(spark: SparkSession, root: str) -> tuple[FolderTopic, Append
     return FolderTopic(spark, f"{root}/results"), quarantine
 
 
-def _route(outcomes: DataFrame, results: Topic, quarantine: AppendTable) -> None:
-    results.publish(outcomes.where(is_valid()))
-    quarantine.append_new(rejected_records(outcomes))
+def _routes(results: Topic, quarantine: AppendTable) -> list[Callable[[DataFrame], None]]:
+    return [
+        lambda outcomes: results.publish(outcomes.where(is_valid())),
+        lambda outcomes: quarantine.append_new(rejected_records(outcomes)),
+    ]
 
 
 def run_pricing(requests: DataFrame, results: Topic, quarantine: AppendTable) -> None:
     """Publish every valid request with its distance and fare, and quarantine the rejected ones."""
-    with cached(pricing.pricing_outcomes(requests)) as outcomes:
-        _route(outcomes, results, quarantine)
+    fan_out(pricing.pricing_outcomes(requests), *_routes(results, quarantine))
+
+
+def _progress_by_partition(outcomes: DataFrame) -> dict[int, tuple]:
+    partitions = outcomes.groupBy("msg_partition").agg(
+        F.count("*").alias("records"),
+        F.count_if(is_valid()).alias("priced"),
+        money_sum(F.when(is_valid(), F.col("travel_cost"))).alias("revenue_eur"),
+        (F.max("msg_offset") + 1).alias("next_offset"),
+    )
+    return {row[0]: row[1:] for row in collect_small(partitions, "topic partitions")}
 
 
 def price_backlog(
@@ -65,15 +77,8 @@ def price_backlog(
     """
     commits = collect_small(offsets.read(), "committed offsets")
     start = group_positions(commits, group)
-    with cached(pricing.pricing_outcomes(requests.where(is_unread(start)))) as outcomes:
-        _route(outcomes, results, quarantine)
-        by_partition = outcomes.groupBy("msg_partition").agg(
-            F.count("*").alias("records"),
-            F.count_if(is_valid()).alias("priced"),
-            money_sum(F.when(is_valid(), F.col("travel_cost"))).alias("revenue_eur"),
-            (F.max("msg_offset") + 1).alias("next_offset"),
-        )
-        read = {row[0]: row[1:] for row in collect_small(by_partition, "topic partitions")}
+    backlog = pricing.pricing_outcomes(requests.where(is_unread(start)))
+    read, *_ = fan_out(backlog, _progress_by_partition, *_routes(results, quarantine))
 
     progress = {partition: (0, 0, None, offset) for partition, offset in start.items()} | read
     others = [commit for commit in commits if commit.group_name != group]
@@ -87,18 +92,21 @@ def price_backlog(
 def load_request_files(
     spark: SparkSession, folder: str, loaded: AppendTable, quarantine: AppendTable
 ) -> None:
-    """Price the distinct lines of JSON-lines files. A line that was loaded before is passed over."""
+    """Price the distinct lines of JSON-lines files, but not blank ones or those loaded before."""
     lines = (
         read_request_lines(spark, folder)
+        .where(F.col("line_text").rlike(r"\S"))
         .groupBy(content_id("line_text").alias("record_id"), "line_text")
         .agg(F.count("*").alias("copies"), F.min("file_name").alias("file_name"))
     )
     requests = lines.withColumn("msg_value", F.col("line_text").cast("binary"))
     priced = pricing.with_result(pricing.price_requests(requests))
     columns = ["status", "confort", "distance_km", "travel_cost", F.col("result").alias("message")]
-    with cached(priced.select(*lines.columns, *columns)) as outcomes:
-        loaded.append_new(outcomes.where(is_valid()))
-        quarantine.append_new(rejected_records(outcomes))
+    fan_out(
+        priced.select(*lines.columns, *columns),
+        lambda outcomes: loaded.append_new(outcomes.where(is_valid())),
+        lambda outcomes: quarantine.append_new(rejected_records(outcomes)),
+    )
 
 
 def quarantine_rejects(requests: DataFrame, quarantine: AppendTable) -> None:
@@ -108,18 +116,22 @@ def quarantine_rejects(requests: DataFrame, quarantine: AppendTable) -> None:
         quarantine.append_new(records)
 
 
-def replay_quarantine(quarantine: AppendTable, results: Topic) -> None:
-    """Repair, price and publish what can be saved. The quarantine stays as the record of rejects."""
-    outcomes = pricing.pricing_outcomes(repair_requests(quarantine.read()))
-    with cached(outcomes.where(is_valid())) as recovered:
-        results.publish(recovered)
+def replay_quarantine(quarantine: AppendTable, results: Topic, recovered: AppendTable) -> None:
+    """Repair, price and publish what can be saved, and list it in ``recovered``.
+
+    The quarantine keeps its history. What is still in it is ``recovered.missing(quarantine.read())``.
+    """
+    outcomes = pricing.pricing_outcomes(repair_requests(recovered.missing(quarantine.read())))
+    with cached(outcomes.where(is_valid())) as mended:
+        results.publish(mended)
+        recovered.append(mended)
 
 
 def price_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price every request of the source topic, and return what the result log then holds."""
     results, quarantine = pricing_outputs(spark, output_folder(spark, output_dir))
     run_pricing(read_table(spark, data_dir, "ride_requests"), results, quarantine)
-    return published_trips(results.read()).select(*PRICED_COLUMNS)
+    return published_trips(results.published()).select(*PRICED_COLUMNS)
 
 
 def price_from_committed_offsets(
@@ -151,18 +163,22 @@ def load_initial_requests(
 def decode_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the requests that cannot be priced, and list them with their reasons."""
     _, quarantine = pricing_outputs(spark, output_folder(spark, output_dir))
-    quarantine_rejects(read_table(spark, data_dir, "ride_requests"), quarantine)
+    quarantine_rejects(read_spread(spark, data_dir, "ride_requests"), quarantine)
     size = F.octet_length("msg_value").cast(LONG).alias("value_bytes")
     return quarantine.read().select(*RECORD_KEY, "msg_time", "reason", size)
 
 
-def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Recover and price the rejects that have only quoted numbers or a respelled longitude."""
-    results, quarantine = pricing_outputs(spark, output_folder(spark, output_dir))
-    quarantine_rejects(read_table(spark, data_dir, "ride_requests"), quarantine)
-    replay_quarantine(quarantine, results)
-    recovered = results.read().join(quarantine.read(), RECORD_KEY, "left_semi")
-    return published_trips(recovered).select(*PRICED_COLUMNS)
+    root = output_folder(spark, output_dir)
+    results, quarantine = pricing_outputs(spark, root)
+    recovered = stores.recovered_records(spark, f"{root}/recovered_requests")
+    quarantine_rejects(read_spread(spark, data_dir, "ride_requests"), quarantine)
+    replay_quarantine(quarantine, results, recovered)
+    published = results.published().join(recovered.read(), RECORD_KEY, "left_semi")
+    return published_trips(published).select(*PRICED_COLUMNS)
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,4 +191,4 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comfort_multiplier_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which comfort labels senders use, which fall to the default multiplier, and what they earn."""
-    return pricing.multiplier_usage(read_table(spark, data_dir, "ride_requests"))
+    return pricing.multiplier_usage(read_spread(spark, data_dir, "ride_requests"))

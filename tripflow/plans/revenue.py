@@ -10,7 +10,7 @@ from tripflow.functions.numbers import merged_trips_and_revenue, money_sum
 from tripflow.operators import revenue
 from tripflow.operators.clusters import with_cluster
 from tripflow.operators.decoding import (
-    archived_trips,
+    distinct_records,
     is_valid,
     once_per_record,
     rejected_records,
@@ -18,17 +18,40 @@ from tripflow.operators.decoding import (
 )
 from tripflow.operators.documents import flatten_points
 from tripflow.operators.pricing import price_requests
+from tripflow.operators.recency import recent_trips
 from tripflow.plans.landing import landing_outcomes, message_stamp
 from tripflow.plans.pricing import pricing_outputs
-from tripflow.schemas import DATE, HOURLY_REVENUE, LONG, RECORD_ID, REVENUE_KEY, struct
+from tripflow.schemas import (
+    DATE,
+    DOUBLE,
+    HOURLY_REVENUE,
+    LONG,
+    RECORD_ID,
+    REVENUE_KEY,
+    TEXT,
+    TIME,
+    struct,
+)
 from tripflow.sources import stores
-from tripflow.sources.inputs import read_centers, read_table, read_trips
+from tripflow.sources.inputs import read_centers, read_spread, read_table, read_trips
 from tripflow.sources.layouts import Layout
-from tripflow.sources.tables import AppendTable, VersionedTable
-from tripflow.sources.totals import RunningTotals
-from tripflow.workspace import cached, output_folder
-
-_MERGED_REVENUE = Layout(struct(HOURLY_REVENUE, postings=LONG), REVENUE_KEY, stores.BY_WINDOW_DATE)
+from tripflow.sources.tables import VersionedTable
+from tripflow.sources.totals import RunningTotals, Tally
+from tripflow.workspace import fan_out, output_folder
+
+CLUSTERED_RESULT = struct(msg_time=TIME, cluster_id=LONG, confort=TEXT, travel_cost=DOUBLE)
+HOURLY_TALLY = Tally(
+    entry=CLUSTERED_RESULT,
+    layout=stores.HOURLY_LAYOUT,
+    partials=revenue.as_hourly_rows,
+    merge={"trips": F.sum, "revenue_eur": money_sum},
+)
+_MERGED_TALLY = Tally(
+    entry=CLUSTERED_RESULT,
+    layout=Layout(struct(HOURLY_REVENUE, postings=LONG), REVENUE_KEY, stores.BY_WINDOW_DATE),
+    partials=lambda trips: revenue.as_hourly_rows(trips).withColumn("postings", F.lit(0)),
+    merge={**HOURLY_TALLY.merge, "postings": F.sum},
+)
 
 
 def latest_day_report(hourly: VersionedTable) -> DataFrame:
@@ -38,31 +61,40 @@ def latest_day_report(hourly: VersionedTable) -> DataFrame:
     return revenue.day_report(hourly.read([last_day]), day, merged_trips_and_revenue())
 
 
-def rebuild_from_requests(
-    requests: DataFrame,
-    centers: Centers,
-    warehouse: VersionedTable,
-    hourly: VersionedTable,
-    quarantine: AppendTable,
-) -> None:
-    """Price, land and total raw requests in one batch, without a detour through JSON results."""
-    with cached(landing_outcomes(price_requests(requests), message_stamp)) as outcomes:
-        warehouse.append_new(outcomes.where(is_valid()))
-        quarantine.append_new(rejected_records(outcomes))
+def archive_day_report(uploads: DataFrame, postings: DataFrame) -> DataFrame:
+    """Posted revenue by hour, comfort class and cluster, on the last day in the archive."""
+    day = F.lit(revenue.last_trip_day(recent_trips(uploads)).first().latest_day).cast(DATE)
+    return revenue.day_report(postings, day, [money_sum("revenue_eur").alias("revenue_eur")])
+
+
+def rebuild_from_requests(requests: DataFrame, centers: Centers, root: str) -> DataFrame:
+    """Price, land and total raw requests into tables under ``root``, and report the latest day.
+
+    Documents are made straight from the priced columns, without a detour through JSON results.
+    """
+    spark = requests.sparkSession
+    _, quarantine = pricing_outputs(spark, root)
+    warehouse = stores.warehouse_table(spark, f"{root}/rebuilt_warehouse", RECORD_ID)
+    hourly = stores.revenue_table(spark, f"{root}/hourly_revenue")
+    fan_out(
+        landing_outcomes(price_requests(distinct_records(requests)), message_stamp),
+        lambda outcomes: warehouse.append_new(outcomes.where(is_valid())),
+        lambda outcomes: quarantine.append_new(rejected_records(outcomes)),
+    )
     trips = with_cluster(flatten_points(warehouse.read()), centers)
     hourly.replace_parts(revenue.hourly_revenue(trips))
+    return latest_day_report(hourly)
 
 
 def clustered_results(results: DataFrame, centers: Centers) -> DataFrame:
     """One row per well-formed priced record, with just what hourly revenue needs of it."""
     trips = with_cluster(result_trips(results), centers)
-    return once_per_record(trips, "msg_time", "cluster_id", "confort", "travel_cost")
+    return once_per_record(trips, *CLUSTERED_RESULT.names)
 
 
 def merged_revenue(spark: SparkSession, path: str, postings: DataFrame) -> RunningTotals:
     """An hourly revenue table that trips can be folded into. A new one opens with ``postings``."""
-    merge = {"trips": F.sum, "revenue_eur": money_sum, "postings": F.sum}
-    totals = RunningTotals(spark, path, _MERGED_REVENUE, merge)
+    totals = RunningTotals(spark, path, _MERGED_TALLY)
     if not totals.table.exists():
         opening = postings.groupBy(REVENUE_KEY).agg(
             F.lit(0).cast(LONG).alias("trips"),
@@ -74,40 +106,27 @@ def merged_revenue(spark: SparkSession, path: str, postings: DataFrame) -> Runni
 
 
 def merge_results(results: DataFrame, centers: Centers, totals: RunningTotals) -> None:
-    """Fold the priced trips that a ``merged_revenue`` table does not count yet into their hours."""
-
-    def summarize(trips: DataFrame) -> DataFrame:
-        return revenue.hourly_revenue(trips, "msg_time").withColumn("postings", F.lit(0))
-
-    totals.add(clustered_results(results, centers), summarize)
+    """Fold the priced trips that an hourly revenue table does not count yet into their hours."""
+    totals.add(clustered_results(results, centers))
 
 
 def latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day that the daily report covers: the last on which an archived trip was landed."""
-    return revenue.last_trip_day(archived_trips(read_table(spark, data_dir, "ride_archive")))
+    return revenue.last_trip_day(recent_trips(read_table(spark, data_dir, "ride_archive")))
 
 
 def revenue_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report: posted revenue by hour, comfort and cluster on the archive's last day."""
-    day = F.lit(latest_day(spark, data_dir).first().latest_day).cast(DATE)
-    postings = read_table(spark, data_dir, "revenue_postings")
-    return revenue.day_report(postings, day, [money_sum("revenue_eur").alias("revenue_eur")])
+    uploads = read_table(spark, data_dir, "ride_archive")
+    return archive_day_report(uploads, read_table(spark, data_dir, "revenue_postings"))
 
 
 def requests_to_revenue_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild warehouse and hourly revenue from the raw requests, and report the latest day."""
-    root = output_folder(spark, output_dir)
-    hourly = stores.revenue_table(spark, f"{root}/hourly_revenue")
-    rebuild_from_requests(
-        read_table(spark, data_dir, "ride_requests"),
-        read_centers(spark, data_dir),
-        stores.warehouse_table(spark, f"{root}/rebuilt_warehouse", RECORD_ID),
-        hourly,
-        quarantine=pricing_outputs(spark, root)[1],
-    )
-    return latest_day_report(hourly)
+    requests, centers = read_table(spark, data_dir, "ride_requests"), read_centers(spark, data_dir)
+    return rebuild_from_requests(requests, centers, output_folder(spark, output_dir))
 
 
 def revenue_cluster_hour(
@@ -126,7 +145,8 @@ def revenue_table_merge(
     """Fold the result topic into the posted revenue, and show which rows that added or changed."""
     path = f"{output_folder(spark, output_dir)}/merged_revenue"
     totals = merged_revenue(spark, path, read_table(spark, data_dir, "revenue_postings"))
-    merge_results(read_table(spark, data_dir, "ride_results"), read_centers(spark, data_dir), totals)
+    results = read_spread(spark, data_dir, "ride_results")
+    merge_results(results, read_centers(spark, data_dir), totals)
     change_kind = (
         F.when(F.col("trips") == 0, "kept")
         .when(F.col("postings") == 0, "inserted")

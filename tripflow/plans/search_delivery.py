@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.geo import on_globe
 from tripflow.functions.numbers import is_finite
-from tripflow.operators.decoding import result_trips
+from tripflow.operators.decoding import is_valid
 from tripflow.operators.documents import PARTIES, flatten_points
-from tripflow.plans.landing import landing_outcomes, message_stamp
+from tripflow.plans.landing import Stamp, clock_stamp, message_stamp, result_outcomes
 from tripflow.schemas import DOCUMENT, DOUBLE, RECORD_ID, RECORD_KEY, TEXT, struct
 from tripflow.sources.inputs import read_table
 from tripflow.sources.layouts import BY_SEGMENT, JsonLinesLayout, Layout
-from tripflow.sources.search_index import BulkFolder, SearchIndex
+from tripflow.sources.search_index import BulkFolder, HttpIndex, SearchIndex
 from tripflow.sources.tables import AppendTable
 from tripflow.workspace import cached, output_folder
 
@@ -59,30 +59,31 @@ def _index_requests(documents: DataFrame) -> DataFrame:
     )
 
 
-def deliver_documents(documents: DataFrame, index: SearchIndex, receipts: AppendTable) -> None:
-    """Send the documents that have no receipt yet, and keep those that are refused.
+def deliver_results(
+    results: DataFrame, index: SearchIndex, receipts: AppendTable, stamp: Stamp = clock_stamp
+) -> None:
+    """Send the documents of priced messages that have no receipt yet, and keep the refused ones.
 
     Receipts are written last. If the index is down the job fails, and the next run sends the same
     documents under the same ids.
     """
-    refusal = F.col("refusal")
-    with cached(documents):
+    refused = F.col("refusal").isNotNull()
+    with cached(result_outcomes(results, stamp).where(is_valid())) as documents:
         requests = _index_requests(receipts.missing(documents))
-        answered = index.send(requests.where(refusal.isNull()).drop("refusal"))
-        verdicts = answered.unionByName(requests.where(refusal.isNotNull()))
-        receipts.append(verdicts.withColumn("document", F.when(refusal.isNotNull(), F.col("document"))))
+        answered = index.send(requests.where(~refused).drop("refusal"))
+        verdicts = answered.unionByName(requests.where(refused))
+        receipts.append(verdicts.withColumn("document", F.when(refused, F.col("document"))))
 
 
 def index_rejected_documents(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    index: SearchIndex | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_url: str | None = None
 ) -> DataFrame:
-    """Deliver the result topic to a search index, by default as bulk files; list the refused."""
+    """Deliver the result topic to a search index, and list the documents that it refuses.
+
+    Without ``index_url``, the documents that fit the index's field types become bulk files for it.
+    """
     root = output_folder(spark, output_dir)
     receipts = delivery_receipts(spark, f"{root}/delivery_receipts")
-    trips = result_trips(read_table(spark, data_dir, "ride_results"))
-    documents = landing_outcomes(trips, message_stamp)
-    deliver_documents(documents, index or BulkFolder(f"{root}/bulk_files"), receipts)
+    index = HttpIndex(index_url) if index_url else BulkFolder(f"{root}/bulk_files")
+    deliver_results(read_table(spark, data_dir, "ride_results"), index, receipts, message_stamp)
     return refused_documents(receipts)

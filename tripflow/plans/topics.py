@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import topic_health
-from tripflow.operators.decoding import decode_requests, once_per_record
-from tripflow.schemas import COORDINATES
-from tripflow.sources.inputs import read_table
+from tripflow.operators.decoding import decode_requests, distinct_records
+from tripflow.schemas import COORDINATES, RECORD_KEY
+from tripflow.sources.inputs import read_spread, read_table
 from tripflow.workspace import collect_small
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed request as typed columns, including those too incomplete to price."""
-    requests = decode_requests(read_table(spark, data_dir, "ride_requests"))
+    requests = decode_requests(distinct_records(read_table(spark, data_dir, "ride_requests")))
     people = ["client_nom", "client_phone", "driver_nom", "driver_phone"]
-    well_formed = requests.where(F.col("message").isNotNull())
-    return once_per_record(
-        well_formed, "msg_time", "confort", "prix_base_per_km", *COORDINATES, *people
+    return requests.where(F.col("message").isNotNull()).select(
+        *RECORD_KEY, "msg_time", "confort", "prix_base_per_km", *COORDINATES, *people
     )
 
 
@@ -28,7 +27,7 @@ def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and JSON type on either topic, to spot senders that drift from the format."""
     source, result = (
-        read_table(spark, data_dir, table).withColumn("topic_name", F.lit(topic))
+        read_spread(spark, data_dir, table).withColumn("topic_name", F.lit(topic))
         for topic, table in (("source", "ride_requests"), ("result", "ride_results"))
     )
     return topic_health.field_census(source.union(result))
@@ -36,7 +35,7 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intake_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many requests were valid, skipped, malformed or incomplete."""
-    return topic_health.account_for_intake(read_table(spark, data_dir, "ride_requests"))
+    return topic_health.account_for_intake(read_spread(spark, data_dir, "ride_requests"))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

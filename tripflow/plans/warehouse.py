@@ -9,14 +9,15 @@ from tripflow.functions import fares
 from tripflow.functions.geo import haversine_km
 from tripflow.functions.numbers import money_sum
 from tripflow.operators import pricing, reconciliation
-from tripflow.operators.decoding import archived_trips, decode_uploads, is_valid
+from tripflow.operators.decoding import archived_trips, decode_uploads, is_valid, unreadable_body
 from tripflow.operators.documents import document_columns, flatten_points
+from tripflow.operators.recency import recent_trips
 from tripflow.plans.archive import unreadable_uploads
 from tripflow.schemas import COORDINATES, TRIP_COLUMNS
-from tripflow.sources.inputs import read_table, read_trips
-from tripflow.sources.stores import warehouse_table
+from tripflow.sources.inputs import read_spread, read_table, read_trips
+from tripflow.sources.stores import BY_TRIP_DATE, warehouse_table
 from tripflow.sources.tables import AppendTable, VersionedTable
-from tripflow.workspace import cached, materialize, output_folder
+from tripflow.workspace import fan_out, materialize, output_folder
 
 # The tariff under consideration: as the present one, but "high" is taken for "hight".
 PROPOSED_MULTIPLIERS = {"medium": 1.5, "hight": 2.0, "high": 2.0}
@@ -28,12 +29,17 @@ def _rides_table(spark: SparkSession, root: str) -> VersionedTable:
 
 def merge_archive(uploads: DataFrame, warehouse: VersionedTable, unreadable: AppendTable) -> None:
     """Insert each archived document that the warehouse lacks, once, under a new ``ride_id``."""
-    decoded = decode_uploads(uploads).withColumn("body", F.when(~is_valid(), F.col("body")))
-    with cached(decoded):
-        unreadable.append_new(decoded.where(~is_valid()))
+
+    def insert(decoded: DataFrame) -> None:
         archived = flatten_points(decoded.where(is_valid()))
         new = reconciliation.unstored_documents(archived, flatten_points(warehouse.read()))
-    warehouse.append(new.select("ride_id", *document_columns(F.col("agent_timestamp"))))
+        warehouse.append(new.select("ride_id", *document_columns(F.col("agent_timestamp"))))
+
+    fan_out(
+        decode_uploads(uploads).withColumn("body", unreadable_body()),
+        insert,
+        lambda decoded: unreadable.append_new(decoded.where(~is_valid())),
+    )
 
 
 def remove_relandings(rides: DataFrame, cleaned: VersionedTable) -> DataFrame:
@@ -41,11 +47,12 @@ def remove_relandings(rides: DataFrame, cleaned: VersionedTable) -> DataFrame:
 
     ``rides`` may be ``cleaned.read()``, which cleans a table in place.
     """
-    with cached(reconciliation.collapse_relandings(flatten_points(rides))) as trips:
-        report = materialize(
-            trips.select("ride_id", "agent_timestamp", "copies", "last_stamp", "excess_eur")
-        )
-        cleaned.replace_all(trips)
+    reported = ["ride_id", "agent_timestamp", "copies", "last_stamp", "excess_eur"]
+    report, _ = fan_out(
+        reconciliation.collapse_relandings(flatten_points(rides)),
+        lambda trips: materialize(trips.select(reported)),
+        cleaned.replace_all,
+    )
     return report
 
 
@@ -55,7 +62,7 @@ def backfill_fares(rides: DataFrame, updated: VersionedTable) -> DataFrame:
     ``rides`` may be ``updated.read(days)``, which mends those days in place.
     """
     trips = pricing.fill_fares(flatten_points(rides))
-    updated.replace_parts(trips)
+    updated.replace_parts(trips, regroup=False)
     filled = trips.where(F.col("distance_filled") | F.col("cost_filled"))
     return filled.select("ride_id", "distance_km", "travel_cost", "distance_filled", "cost_filled")
 
@@ -74,9 +81,9 @@ def warehouse_merge_archive(
     root = output_folder(spark, output_dir)
     warehouse = _rides_table(spark, root)
     if not warehouse.exists():
-        warehouse.append(read_table(spark, data_dir, "rides"))
+        warehouse.append(read_table(spark, data_dir, "rides"), regroup=False)
     before, version_before = warehouse.read(), warehouse.snapshot().version
-    uploads = read_table(spark, data_dir, "ride_archive")
+    uploads = read_spread(spark, data_dir, "ride_archive")
     merge_archive(uploads, warehouse, unreadable_uploads(spark, root))
     inserted = warehouse.read(after_version=version_before).withColumn("inserted", F.lit(True))
     return (
@@ -100,12 +107,12 @@ def warehouse_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None
 def fare_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill in the missing distances and fares of the warehouse table, and list the rides mended."""
     updated = _rides_table(spark, output_folder(spark, output_dir))
-    return backfill_fares(read_table(spark, data_dir, "rides"), updated)
+    return backfill_fares(read_spread(spark, data_dir, "rides", BY_TRIP_DATE.value()), updated)
 
 
 def archive_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that were lost, doubled or altered between archive and warehouse."""
-    archived = archived_trips(read_table(spark, data_dir, "ride_archive"))
+    archived = archived_trips(read_spread(spark, data_dir, "ride_archive"))
     decoded_once = materialize(archived.select("upload_id", *TRIP_COLUMNS))
     return reconciliation.mismatched_documents(decoded_once, read_trips(spark, data_dir)).select(
         "upload_id", "ride_id", "agent_timestamp", "travel_cost", "archive_copies", "warehouse_copies"
@@ -114,7 +121,7 @@ def archive_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def store_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day in each store, and how far it trails that of the archive."""
-    archived = archived_trips(read_table(spark, data_dir, "ride_archive"))
+    archived = recent_trips(read_table(spark, data_dir, "ride_archive"))
     times = {
         "ride_archive": archived.select("agent_timestamp"),
         "ride_index": read_table(spark, data_dir, "ride_index").select("agent_timestamp"),

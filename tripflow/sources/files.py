@@ -1,8 +1,16 @@
 """Paths on any file system that Spark can reach (HDFS, object stores, local disks)."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader of arriving files that takes at most ``max_files`` to a batch, if that is given."""
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 class Folder:
@@ -35,21 +43,29 @@ class Folder:
         matches = self._files.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def row_groups(self, name: str) -> int | None:
+        """The number of row groups in a Parquet file, or None if the entry is a folder."""
+        status = self._files.getFileStatus(self._path(name))
+        if status.isDirectory():
+            return None
+        input_file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(input_file.fromStatus(status, self._files.getConf()))) as file:
+            return file.getRowGroups().size()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken yet."""
+        if self.exists(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(self._path(new_name).toString())
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._path(name))
-        try:
+        with closing(self._files.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        unfinished = self._path(f"_unfinished-{uuid.uuid4().hex}")
-        stream = self._files.create(unfinished, False)
-        try:
+        unfinished = f"_unfinished-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._path(unfinished), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists(name) or not self._files.rename(unfinished, self._path(name)):
-            raise FileExistsError(self._path(name).toString())
+        self.move(unfinished, name)

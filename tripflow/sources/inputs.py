@@ -1,11 +1,12 @@
 """The standard input tables: one Parquet file or folder each, side by side in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tripflow import schemas
 from tripflow.functions.centers import Centers
 from tripflow.operators.clusters import collect_centers
 from tripflow.operators.documents import flatten_points
+from tripflow.sources.files import Folder
 
 TABLES = {
     "ride_requests": schemas.RECORD,
@@ -25,6 +26,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str, *together: Column) -> DataFrame:
+    """``read_table`` for jobs that work hard on every row before their first shuffle.
+
+    Parquet is split only between row groups, so a lone file with few of them would leave most
+    cores idle. Its rows are dealt out first, keeping those equal in ``together`` in one task.
+    Every other table is read as it lies.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    row_groups = Folder(spark, data_dir).row_groups(f"{name}.parquet")
+    return rows.repartition(cores, *together) if row_groups and 2 * row_groups <= cores else rows
+
+
 def read_trips(spark: SparkSession, data_dir: str, name: str = "rides") -> DataFrame:
     """A table of documents, by default the warehouse table, with four coordinate columns."""
     return flatten_points(read_table(spark, data_dir, name))

@@ -7,6 +7,8 @@ aside with its name and content.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.sources.files import file_stream_reader
+
 
 def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_text`` and ``file_name`` of every line in a file, or in all files of a folder."""
@@ -17,20 +19,20 @@ def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 class ObjectFolder:
-    """An archive with one JSON document to a file, as a feed of uploads (``schemas.UPLOAD``)."""
+    """An archive of JSON files as a feed of uploads (``schemas.UPLOAD``)."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, lines: bool = False):
+        """A file is one document or, with ``lines``, one on each line under a common id."""
         self.spark = spark
         self.path = path
+        self._options = {"wholetext": not lines, "recursiveFileLookup": True}
 
     def read(self) -> DataFrame:
-        return _as_uploads(self.spark.read.text(self.path, wholetext=True, recursiveFileLookup=True))
+        return _as_uploads(self.spark.read.text(self.path, **self._options))
 
     def stream(self, max_intake: int | None = None) -> DataFrame:
-        reader = self.spark.readStream
-        if max_intake:
-            reader = reader.option("maxFilesPerTrigger", max_intake)
-        return _as_uploads(reader.text(self.path, wholetext=True, recursiveFileLookup=True))
+        reader = file_stream_reader(self.spark, max_intake)
+        return _as_uploads(reader.text(self.path, **self._options))
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:

@@ -60,16 +60,21 @@ class Layout:
         """Read the given folders."""
         return reader.schema(self.full_schema).parquet(*paths).select(*self.full_schema.names)
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that lays ``rows`` out in few, large files."""
-        return self._arranged(rows, *self.schema.names).format("parquet")
+    def writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
+        """A writer that lays ``rows`` out in few, large files.
 
-    def _arranged(self, rows: DataFrame, *columns: Column | str) -> DataFrameWriter:
-        if not self.split:
-            return rows.select(*columns).hint("rebalance").write
-        # Unlike repartition, rebalance spreads a very large folder over many tasks.
-        rows = rows.select(*columns, self.split.value().alias(self.split.name))
-        return rows.hint("rebalance", self.split.name).write.partitionBy(self.split.name)
+        That takes a shuffle. Turn ``regroup`` off for rows whose tasks already hold few parts
+        each, such as those read from another table with the same split.
+        """
+        return self._arranged(rows, regroup, *self.schema.names).format("parquet")
+
+    def _arranged(self, rows: DataFrame, regroup: bool, *columns: Column | str) -> DataFrameWriter:
+        folder = [self.split.value().alias(self.split.name)] if self.split else []
+        rows = rows.select(*columns, *folder)
+        if regroup:
+            # Unlike repartition, rebalance spreads a very large folder over many tasks.
+            rows = rows.hint("rebalance", *self.folder_columns)
+        return rows.write.partitionBy(*self.folder_columns)
 
 
 class JsonLinesLayout(Layout):
@@ -92,6 +97,6 @@ class JsonLinesLayout(Layout):
         fields = [stamp_text(n).alias(n) if n in times else F.col(n) for n in self.schema.names]
         return to_json_text(F.struct(*fields), self.schema).alias("json_line")
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
+    def writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
         line = "json_line" if "json_line" in rows.columns else self.json_line()
-        return self._arranged(rows, line).format("text")
+        return self._arranged(rows, regroup, line).format("text")

@@ -21,6 +21,11 @@ def record_quarantine(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, layout)
 
 
+def recovered_records(spark: SparkSession, path: str) -> AppendTable:
+    """The keys of the quarantined records that have since been repaired and published."""
+    return AppendTable(spark, path, Layout(RECORD_ID, RECORD_KEY, BY_SEGMENT))
+
+
 def line_quarantine(spark: SparkSession, path: str) -> AppendTable:
     """Lines of request files that could not be priced, with the reason."""
     schema = struct(record_id=TEXT, file_name=TEXT, copies=LONG, reason=TEXT, line_text=TEXT)

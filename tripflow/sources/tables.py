@@ -1,9 +1,11 @@
 """Output tables that are safe to write again after a retry or a crash.
 
-Neither kind ever deletes or overwrites a file. Each table has one writing job at a time.
+Both kinds are ordinary folders that Spark's own writers fill. Neither ever deletes or overwrites
+a file, and each table has one writing job at a time. A *part* is a value of the split column.
 """
 
 import json
+import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -12,15 +14,14 @@ from pyspark.sql import functions as F
 
 from tripflow.sources.files import Folder
 from tripflow.sources.layouts import Layout
-from tripflow.workspace import collect_small, small_table
+from tripflow.workspace import measure, small_table
 
-MAX_FOLDERS = 1_000_000
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 
 
 class AppendTable:
-    """Ordinary partitioned folders that only ever grow. A *part* is a value of the split column."""
+    """Partitioned folders that only ever grow."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
@@ -38,12 +39,11 @@ class AppendTable:
         return self._load(filter(self._folder.exists, folders))
 
     def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts that ``rows`` belong in."""
+        """The parts that ``rows`` belong in: one short name for each folder, however many rows."""
         if not self.layout.split:
             return [_WHOLE_TABLE]
         part = F.coalesce(self.layout.split.value().cast("string"), F.lit(_NULL_PART))
-        parts = collect_small(rows.select(part).distinct(), "folders", MAX_FOLDERS)
-        return [row[0] for row in parts]
+        return measure(rows.select(part.alias("part")), F.collect_set("part"))[0] or []
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored. Only the keys of the parts they touch are read."""
@@ -52,9 +52,9 @@ class AppendTable:
         key = list(self.layout.key)
         return rows.join(self.read(self.parts_of(rows)).select(key), key, "left_anti")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` without looking at what is stored."""
-        self.layout.writer(rows).mode("append").save(self.path)
+    def append(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Add ``rows`` without looking at what is stored. See ``Layout.writer`` on ``regroup``."""
+        self.layout.writer(rows, regroup).mode("append").save(self.path)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add those of ``rows``, which have distinct keys, that are not stored yet.
@@ -78,8 +78,7 @@ class Snapshot:
     """What a versioned table consists of at one moment."""
 
     version: int = 0
-    parts: dict[str, list[int]] = field(default_factory=dict)  # the versions that hold each part
-    abandoned: list[int] = field(default_factory=list)  # versions begun but never published
+    parts: dict[str, list[str]] = field(default_factory=dict)  # the writes that hold each part
     notes: dict = field(default_factory=dict)  # the writing job's own progress
 
 
@@ -87,21 +86,33 @@ class Snapshot:
 class Draft:
     """Rows that are written but not yet visible."""
 
-    version: int
+    write: str
     parts: list[str]
 
 
+def _version_of(write: str) -> int:
+    return int(write.partition("_")[0])
+
+
+def _snapshot_file(version: int) -> str:
+    return f"_snapshot-{version:010d}.json"
+
+
 class VersionedTable(AppendTable):
     """A table whose every change becomes visible all at once, or not at all.
 
-    Each write goes to a new ``version=N`` folder and then takes effect through one small
-    snapshot file that lists the folders in use. Parts that a write does not touch are not copied.
+    Each write goes to a folder of its own and then takes effect through one small snapshot file
+    that lists the folders in use. Parts that a write does not touch are not copied.
     """
 
+    _latest: Snapshot | None = None
+
     def snapshot(self) -> Snapshot:
-        """The latest published state."""
-        name = self._folder.last_name("_snapshot-*.json")
-        return Snapshot(**json.loads(self._folder.read_text(name))) if name else Snapshot()
+        """The latest published state. The folder is listed only when someone else has changed it."""
+        if self._latest is None or self._folder.exists(_snapshot_file(self._latest.version + 1)):
+            name = self._folder.last_name("_snapshot-*.json")
+            self._latest = Snapshot(**json.loads(self._folder.read_text(name)) if name else {})
+        return self._latest
 
     def exists(self) -> bool:
         return self.snapshot().version > 0
@@ -110,69 +121,73 @@ class VersionedTable(AppendTable):
         """All rows, or those of some parts, or those written after some version."""
         stored = self.snapshot().parts
         return self._load(
-            self._version_folder(version, part)
+            self._write_folder(write, part)
             for part in (stored if parts is None else parts)
-            for version in stored.get(part, [])
-            if version > after_version
+            for write in stored.get(part, [])
+            if _version_of(write) > after_version
         )
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        draft = self.stage(rows)
+    def append(self, rows: DataFrame, regroup: bool = True, notes: Mapping | None = None) -> None:
+        draft = self.stage(rows, regroup)
         if draft.parts or notes:
             self.publish(draft, notes=notes)
 
-    def replace_parts(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+    def replace_parts(
+        self, rows: DataFrame, regroup: bool = True, notes: Mapping | None = None
+    ) -> None:
         """Make ``rows`` the whole content of every part that they touch."""
-        draft = self.stage(rows)
+        draft = self.stage(rows, regroup)
         self.publish(draft, replacing=draft.parts, notes=notes)
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, regroup: bool = True) -> None:
         """Make ``rows``, which may be derived from this very table, its whole content."""
-        self.publish(self.stage(rows), replacing=self.snapshot().parts)
+        self.publish(self.stage(rows, regroup), replacing=self.snapshot().parts)
 
     def upsert(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Insert ``rows``, which have distinct keys, in place of the stored rows with those keys."""
+        """Insert ``rows``, which have distinct keys, in place of stored rows with those keys."""
         key, columns = list(self.layout.key), self.layout.schema.names
-        untouched = self.read(self.parts_of(rows)).join(rows.select(key), key, "left_anti")
-        self.replace_parts(untouched.select(columns).union(rows.select(columns)), notes)
-
-    def stage(self, rows: DataFrame) -> Draft:
-        """Write ``rows`` under a version number that no earlier attempt has used."""
-        last = self._folder.last_name("version=*")
-        begun = int(last.removeprefix("version=")) if last else 0
-        version = max(begun, self.snapshot().version) + 1
-        self.layout.writer(rows).save(f"{self.path}/version={version:010d}")
+        if self.exists():
+            untouched = self.read(self.parts_of(rows)).join(rows.select(key), key, "left_anti")
+            rows = untouched.select(columns).union(rows.select(columns))
+        self.replace_parts(rows, notes=notes)
+
+    def stage(self, rows: DataFrame, regroup: bool = True) -> Draft:
+        """Write ``rows`` as a candidate for the next version."""
+        write = f"{self.snapshot().version + 1:010d}_{uuid.uuid4().hex[:8]}"
+        self.layout.writer(rows, regroup).save(f"{self.path}/write={write}")
         if not self.layout.split:
-            return Draft(version, [_WHOLE_TABLE])
-        folders = self._folder.names(self._version_folder(version, "*"))
-        return Draft(version, [folder.partition("=")[2] for folder in folders])
+            return Draft(write, [_WHOLE_TABLE])
+        folders = self._folder.names(self._write_folder(write, "*"))
+        return Draft(write, [folder.partition("=")[2] for folder in folders])
 
     def read_draft(self, draft: Draft) -> DataFrame:
-        """The staged rows, for checks before they are published."""
-        return self._load(self._version_folder(draft.version, part) for part in draft.parts)
+        """The staged rows, for checks and copies before they are published."""
+        return self._load(self._write_folder(draft.write, part) for part in draft.parts)
 
     def publish(
         self, draft: Draft, replacing: Iterable[str] = (), notes: Mapping | None = None
     ) -> None:
-        """Make a draft visible, hiding the earlier rows of the parts in ``replacing``."""
-        before = self.snapshot()
-        replaced = set(replacing)
-        parts = {part: versions for part, versions in before.parts.items() if part not in replaced}
-        parts |= {part: [*parts.get(part, []), draft.version] for part in draft.parts}
-        abandoned = [*before.abandoned, *range(before.version + 1, draft.version)]
-        after = Snapshot(draft.version, parts, abandoned, {**before.notes, **(notes or {})})
-        self._folder.create_text(f"_snapshot-{after.version:010d}.json", json.dumps(asdict(after)))
+        """Make a draft visible, hiding the earlier rows of the parts in ``replacing``.
+
+        Raises ``FileExistsError`` if another write was published after the draft was begun.
+        """
+        before, replaced = self.snapshot(), set(replacing)
+        parts = {part: writes for part, writes in before.parts.items() if part not in replaced}
+        parts |= {part: [*parts.get(part, []), draft.write] for part in draft.parts}
+        after = Snapshot(_version_of(draft.write), parts, {**before.notes, **(notes or {})})
+        self._folder.create_text(_snapshot_file(after.version), json.dumps(asdict(after)))
+        self._latest = after
 
     def unused_folders(self) -> list[str]:
-        """Version folders that the table no longer needs, for a retention policy to expire."""
+        """Folders of replaced or abandoned writes, for a retention policy to expire."""
         snapshot = self.snapshot()
-        in_use = {version for versions in snapshot.parts.values() for version in versions}
+        in_use = {write for writes in snapshot.parts.values() for write in writes}
+        written = (name.removeprefix("write=") for name in self._folder.names("write=*"))
         return [
-            f"{self.path}/{name}"
-            for name in self._folder.names("version=*")
-            if (version := int(name.removeprefix("version="))) <= snapshot.version
-            and version not in in_use
+            f"{self.path}/write={write}"
+            for write in written
+            if write not in in_use and _version_of(write) <= snapshot.version
         ]
 
-    def _version_folder(self, version: int, part: str) -> str:
-        return f"version={version:010d}/{self._folder_name(part)}"
+    def _write_folder(self, write: str, part: str) -> str:
+        return f"write={write}/{self._folder_name(part)}"

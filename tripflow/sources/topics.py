@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.schemas import RECORD, RECORD_KEY
-from tripflow.sources.files import Folder
+from tripflow.sources.files import Folder, file_stream_reader
 from tripflow.sources.layouts import BY_SEGMENT, Layout
 from tripflow.sources.tables import AppendTable
 
@@ -46,9 +47,7 @@ class FileFeed:
 
     def stream(self, max_intake: int | None = None) -> DataFrame:
         Folder(self.spark, self.path).create()
-        reader = self.spark.readStream.schema(self.schema)
-        if max_intake:
-            reader = reader.option("maxFilesPerTrigger", max_intake)
+        reader = file_stream_reader(self.spark, max_intake).schema(self.schema)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def deliver(self, rows: DataFrame) -> None:
@@ -66,6 +65,10 @@ class FolderTopic(FileFeed):
     def publish(self, records: DataFrame) -> None:
         self._log.append_new(records)
 
+    def published(self) -> DataFrame:
+        """What ``publish`` has stored. Unlike ``read``, this takes an absent folder as empty."""
+        return self._log.read().select(RECORD.names)
+
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:
     """Records as Spark's Kafka writer takes them: no key, and their origin in a header."""
@@ -120,13 +123,12 @@ class KafkaTopic:
         to_kafka_rows(records).write.save(format="kafka", topic=self.name, **self.options)
 
 
-def open_topic(
-    spark: SparkSession, location: str, kafka_options: Mapping[str, str] | None = None
-) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder of that path."""
+def open_topic(spark: SparkSession, location: str) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``, or in a folder."""
     if not location.startswith(KAFKA_SCHEME):
         return FolderTopic(spark, location)
-    servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
-    if not (servers and name):
+    address = urlsplit(location)
+    name = address.path.strip("/")
+    if not (address.netloc and name):
         raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic, got {location!r}")
-    return KafkaTopic(spark, servers, name, kafka_options)
+    return KafkaTopic(spark, address.netloc, name, dict(parse_qsl(address.query)))

@@ -1,66 +1,66 @@
 """Totals that count every topic record exactly once, however late or often it is delivered."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripflow.schemas import LONG, RECORD_ID, RECORD_KEY, struct
+from tripflow.schemas import RECORD_ID, RECORD_KEY, struct
 from tripflow.sources.layouts import BY_SEGMENT, Layout
-from tripflow.sources.tables import AppendTable, VersionedTable
+from tripflow.sources.tables import VersionedTable
 from tripflow.workspace import cached
 
-_COUNTED = Layout(struct(RECORD_ID, counted_in=LONG), RECORD_KEY, BY_SEGMENT)
+_COUNTED_UP_TO = "ledger_version"
+
+
+@dataclass(frozen=True)
+class Tally:
+    """What is added up, and how."""
+
+    entry: StructType  # what is kept of each record
+    layout: Layout  # the table of totals
+    partials: Callable[[DataFrame], DataFrame]  # turns entries into rows of that table
+    merge: Mapping[str, Callable[[str], Column]]  # combines the rows of one key, for each total
 
 
 class RunningTotals:
-    """A versioned table of totals, and a ledger of the records that each version added.
+    """A ledger with one narrow entry for each record, and the totals of all entries.
 
-    A ledger entry only counts once its version is published, so totals and ledger change in one
-    step. Streaming state could do the same only by keeping every key for ever, because no
-    watermark may cut off late records; the ledger is read just for the segments a batch touches.
+    The totals note, in the same commit, which version of the ledger they include, so a job that
+    dies between the two writes catches up on its next batch. Streaming state could recognize
+    redeliveries only by keeping every key for ever, because no watermark may cut off late records.
+    The ledger lies in shared storage instead, and a batch reads just the segments it touches.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        layout: Layout,
-        merge: Mapping[str, Callable[[str], Column]],
-    ):
-        """``merge`` gives, for each total, the aggregate that combines its partial values."""
-        self.table = VersionedTable(spark, f"{path}/totals", layout)
-        self._ledger = AppendTable(spark, f"{path}/counted", _COUNTED)
-        self._merge = merge
+    def __init__(self, spark: SparkSession, path: str, tally: Tally):
+        entries = Layout(struct(RECORD_ID, tally.entry), RECORD_KEY, BY_SEGMENT)
+        self.ledger = VersionedTable(spark, f"{path}/ledger", entries)
+        self.table = VersionedTable(spark, f"{path}/totals", tally.layout)
+        self._tally = tally
+
+    def add(self, entries: DataFrame) -> None:
+        """Count those of the entries, one for each record, that have not been counted before."""
+        with cached(entries):
+            self.ledger.append_new(entries)
+        self.catch_up()
 
-    def uncounted(self, records: DataFrame) -> DataFrame:
-        """The records that the published totals do not include."""
-        if not self._ledger.exists():
-            return records
-        snapshot = self.table.snapshot()
-        version = F.col("counted_in")
-        published = (version <= snapshot.version) & ~version.isin(snapshot.abandoned)
-        counted = self._ledger.read(self._ledger.parts_of(records)).where(published)
-        return records.join(counted.select(RECORD_KEY), RECORD_KEY, "left_anti")
+    def pending(self) -> DataFrame:
+        """The entries of the ledger that the totals do not include yet."""
+        return self.ledger.read(after_version=self._counted_up_to())
 
-    def add(self, records: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> None:
-        """Add ``summarize`` of those of the distinct ``records`` that are not counted yet."""
-        with cached(records):
-            uncounted = self.uncounted(records)
-            self.add_uncounted(uncounted, summarize(uncounted))
+    def catch_up(self) -> None:
+        """Add the pending entries to the parts that they touch. The ledger's notes go with them."""
+        ledger, layout = self.ledger.snapshot(), self.table.layout
+        if ledger.version == self._counted_up_to():
+            return
+        partials = self._tally.partials(self.pending()).select(layout.schema.names)
+        if self.table.exists():
+            stored = self.table.read(self.table.parts_of(partials))
+            partials = partials.union(stored.select(layout.schema.names))
+        merged = [combine(name).alias(name) for name, combine in self._tally.merge.items()]
+        notes = {**ledger.notes, _COUNTED_UP_TO: ledger.version}
+        self.table.replace_parts(partials.groupBy(*layout.key).agg(*merged), notes=notes)
 
-    def add_uncounted(
-        self, records: DataFrame, increments: DataFrame, notes: Mapping | None = None
-    ) -> None:
-        """Add the ``increments`` made from uncounted ``records``, rewriting only their parts."""
-        layout = self.table.layout
-        with cached(increments):
-            parts = self.table.parts_of(increments)
-            if not parts:
-                return
-            columns = layout.schema.names
-            partials = self.table.read(parts).select(columns).union(increments.select(columns))
-            totals = [combine(name).alias(name) for name, combine in self._merge.items()]
-            draft = self.table.stage(partials.groupBy(*layout.key).agg(*totals))
-        self._ledger.append(records.withColumn("counted_in", F.lit(draft.version).cast(LONG)))
-        self.table.publish(draft, replacing=parts, notes=notes)
+    def _counted_up_to(self) -> int:
+        return self.table.snapshot().notes.get(_COUNTED_UP_TO, 0)

@@ -12,14 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.numbers import money_sum
 from tripflow.functions.times import utc_day
-from tripflow.operators.decoding import decode_uploads, is_valid, published_trips
+from tripflow.operators.decoding import published_trips
 from tripflow.operators.documents import flatten_points
 from tripflow.operators.topic_health import content_id
-from tripflow.plans.archive import unreadable_uploads
+from tripflow.plans.archive import load_uploads, unreadable_uploads
 from tripflow.plans.landing import Stamp, clock_stamp, message_stamp, run_landing
 from tripflow.plans.pricing import pricing_outputs, run_pricing
 from tripflow.schemas import BINARY, LONG, RECORD_KEY, TEXT, TIME, TRIP_COLUMNS, UPLOAD_ID, struct
-from tripflow.sources.inputs import read_table
+from tripflow.sources.inputs import read_spread
 from tripflow.sources.layouts import Layout, by_day
 from tripflow.sources.stores import TripStores, warehouse_table
 from tripflow.sources.tables import AppendTable
@@ -106,13 +106,7 @@ def start_archive_loading(
     schedule: Schedule = UNTIL_DRAINED,
 ) -> StreamingQuery:
     """Load each archive upload into the warehouse as it appears, under its document's own day."""
-
-    def load(batch: DataFrame) -> None:
-        decoded = decode_uploads(batch).withColumn("body", F.when(~is_valid(), F.col("body")))
-        with cached(decoded):
-            warehouse.append_new(decoded.where(is_valid()))
-            unreadable.append_new(decoded.where(~is_valid()))
-
+    load = partial(load_uploads, warehouse=warehouse, unreadable=unreadable)
     return start_batches(uploads, load, checkpoint, schedule)
 
 
@@ -122,7 +116,7 @@ def stream_price_trips(spark: SparkSession, data_dir: str, output_dir: str | Non
     start = partial(start_pricing, results=results, quarantine=quarantine)
     replay_topic(spark, data_dir, "ride_requests", start)
     people = ["client_nom", "client_phone", "driver_nom", "driver_phone"]
-    published = published_trips(results.read())
+    published = published_trips(results.published())
     return published.select(*RECORD_KEY, "confort", *people, "distance_km", "travel_cost")
 
 
@@ -182,7 +176,7 @@ def stream_archive_to_warehouse(
     warehouse = warehouse_table(spark, f"{root}/loaded_archive", UPLOAD_ID)
     unreadable = unreadable_uploads(spark, root)
     replay(
-        read_table(spark, data_dir, "ride_archive"),
+        read_spread(spark, data_dir, "ride_archive"),
         partial(start_archive_loading, warehouse=warehouse, unreadable=unreadable),
         position=F.unix_seconds("uploaded_at"),
     )

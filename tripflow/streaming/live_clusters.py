@@ -33,14 +33,21 @@ from tripflow.schemas import (
     TIME,
     struct,
 )
-from tripflow.sources.inputs import read_centers, read_table
+from tripflow.sources.inputs import read_centers, read_spread
 from tripflow.sources.layouts import BY_SEGMENT, Layout
 from tripflow.sources.stores import record_quarantine
 from tripflow.sources.tables import AppendTable, VersionedTable
 from tripflow.sources.topics import Feed
 from tripflow.streaming.replay import replay, replay_topic
 from tripflow.streaming.runner import UNTIL_DRAINED, Schedule, start_batches
-from tripflow.workspace import cached, collect_small, materialize, output_folder, small_table
+from tripflow.workspace import (
+    cached,
+    collect_small,
+    fan_out,
+    materialize,
+    output_folder,
+    small_table,
+)
 
 _TAG = struct(
     msg_time=TIME, cluster_id=LONG, center_distance=DOUBLE, confort=TEXT, travel_cost=DOUBLE
@@ -72,9 +79,11 @@ def start_tagging(
 
     def tag(batch: DataFrame) -> None:
         decoded = with_cluster(decode_results(batch), centers)
-        with cached(once_per_record(decoded, *_TAG.names, "status", rejected_bytes())) as records:
-            tagged.append_new(records.where(is_valid()))
-            quarantine.append_new(rejected_records(records))
+        fan_out(
+            once_per_record(decoded, *_TAG.names, "status", rejected_bytes()),
+            lambda records: tagged.append_new(records.where(is_valid())),
+            lambda records: quarantine.append_new(rejected_records(records)),
+        )
 
     return start_batches(results, tag, checkpoint, schedule)
 
@@ -166,7 +175,7 @@ def stream_kmeans_update(
     """Replay the archived trips in order of day, and return where the centres end up."""
     history = center_history(spark, f"{output_folder(spark, output_dir)}/center_history")
     initial = read_centers(spark, data_dir)
-    archived = archived_trips(read_table(spark, data_dir, "ride_archive"))
+    archived = archived_trips(read_spread(spark, data_dir, "ride_archive"))
     replay(
         materialize(archived.select("agent_timestamp", *COORDINATES)),
         partial(start_center_tracking, initial=initial, history=history),

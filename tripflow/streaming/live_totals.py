@@ -6,6 +6,7 @@ The other jobs revise their totals whenever it comes.
 """
 
 import uuid
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -20,69 +21,111 @@ from tripflow.functions.times import HOUR_SECONDS
 from tripflow.operators.clusters import with_cluster
 from tripflow.operators.decoding import decode_requests, is_valid, once_per_record, result_trips
 from tripflow.operators.maps import CELL, COARSE_CELLS_PER_DEGREE
-from tripflow.operators.revenue import hourly_revenue
-from tripflow.plans.revenue import clustered_results, latest_day_report
+from tripflow.operators.revenue import as_hourly_rows, hourly_revenue
+from tripflow.plans.revenue import (
+    CLUSTERED_RESULT,
+    HOURLY_TALLY,
+    clustered_results,
+    latest_day_report,
+    merge_results,
+)
 from tripflow.schemas import (
+    BOOLEAN,
     DOUBLE,
     HOURLY_REVENUE,
     LONG,
     RECORD_ID,
     RECORD_KEY,
-    REVENUE_KEY,
     TEXT,
     TIME,
     struct,
 )
 from tripflow.sources.inputs import read_centers
 from tripflow.sources.layouts import BY_SEGMENT, Layout
-from tripflow.sources.stores import BY_WINDOW_DATE, HOURLY_LAYOUT
-from tripflow.sources.tables import AppendTable
+from tripflow.sources.stores import BY_WINDOW_DATE
+from tripflow.sources.tables import AppendTable, VersionedTable
 from tripflow.sources.topics import Feed
-from tripflow.sources.totals import RunningTotals
+from tripflow.sources.totals import RunningTotals, Tally
 from tripflow.streaming.replay import replay_topic
 from tripflow.streaming.runner import UNTIL_DRAINED, Schedule, start_batches
-from tripflow.workspace import cached, output_folder
+from tripflow.workspace import cached, measure, output_folder
 
 GRACE = timedelta(minutes=10)
 DEMAND_WINDOW = "60 minutes"
 DEMAND_STEP = "15 minutes"
-
 _CLOSED_BEFORE = "closed_before"
-_BY_COMFORT = Layout(
-    struct(confort=TEXT, trips=LONG, revenue_eur=DOUBLE, total_km=DOUBLE, last_time=TIME),
-    key=["confort"],
+
+
+def _as_comfort_rows(trips: DataFrame) -> DataFrame:
+    return trips.withColumns(
+        {
+            "trips": F.lit(1),
+            "revenue_eur": F.col("travel_cost"),
+            "total_km": finite("distance_km"),
+            "last_time": F.col("msg_time"),
+        }
+    )
+
+
+def _as_demand_rows(requests: DataFrame) -> DataFrame:
+    return requests.select(F.window("msg_time", DEMAND_WINDOW, DEMAND_STEP), *CELL).select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        *CELL,
+        F.lit(1).alias("requests"),
+    )
+
+
+_COMFORT_TALLY = Tally(
+    entry=struct(msg_time=TIME, confort=TEXT, travel_cost=DOUBLE, distance_km=DOUBLE),
+    layout=Layout(
+        struct(confort=TEXT, trips=LONG, revenue_eur=DOUBLE, total_km=DOUBLE, last_time=TIME),
+        key=["confort"],
+    ),
+    partials=_as_comfort_rows,
+    merge={"trips": F.sum, "revenue_eur": money_sum, "total_km": F.sum, "last_time": F.max},
 )
-_DEMAND = Layout(
-    struct(window_start=TIME, window_end=TIME, cell_lat=LONG, cell_lon=LONG, requests=LONG),
-    key=["window_start", "window_end", *CELL],
-    split=BY_WINDOW_DATE,
+_DEMAND_TALLY = Tally(
+    entry=struct(msg_time=TIME, cell_lat=LONG, cell_lon=LONG),
+    layout=Layout(
+        struct(window_start=TIME, window_end=TIME, cell_lat=LONG, cell_lon=LONG, requests=LONG),
+        key=["window_start", "window_end", *CELL],
+        split=BY_WINDOW_DATE,
+    ),
+    partials=_as_demand_rows,
+    merge={"requests": F.sum},
 )
-_CORRECTIONS = Layout(
-    struct(RECORD_ID, msg_time=TIME, cluster_id=LONG, confort=TEXT, travel_cost=DOUBLE),
-    key=RECORD_KEY,
-    split=BY_SEGMENT,
+_ON_TIME_TALLY = replace(
+    HOURLY_TALLY,
+    entry=struct(CLUSTERED_RESULT, late=BOOLEAN),
+    partials=lambda trips: as_hourly_rows(trips.where(~F.col("late"))),
 )
 
 
 def hourly_totals(spark: SparkSession, path: str) -> RunningTotals:
     """Revenue by hour, cluster and comfort class. ``latest_day_report`` reads its ``table``."""
-    return RunningTotals(spark, path, HOURLY_LAYOUT, {"trips": F.sum, "revenue_eur": money_sum})
+    return RunningTotals(spark, path, HOURLY_TALLY)
+
+
+def on_time_totals(spark: SparkSession, path: str) -> RunningTotals:
+    """As ``hourly_totals``, but of the trips that arrived while their hour was open."""
+    return RunningTotals(spark, path, _ON_TIME_TALLY)
 
 
 def comfort_totals(spark: SparkSession, path: str) -> RunningTotals:
     """Trips, revenue, distance and latest time by comfort class."""
-    merge = {"trips": F.sum, "revenue_eur": money_sum, "total_km": F.sum, "last_time": F.max}
-    return RunningTotals(spark, path, _BY_COMFORT, merge)
+    return RunningTotals(spark, path, _COMFORT_TALLY)
 
 
 def demand_totals(spark: SparkSession, path: str) -> RunningTotals:
     """Requests by sliding window and map cell."""
-    return RunningTotals(spark, path, _DEMAND, {"requests": F.sum})
+    return RunningTotals(spark, path, _DEMAND_TALLY)
 
 
 def corrections_table(spark: SparkSession, path: str) -> AppendTable:
     """The trips that arrived after their hour had been reported."""
-    return AppendTable(spark, path, _CORRECTIONS)
+    layout = Layout(struct(RECORD_ID, CLUSTERED_RESULT), RECORD_KEY, BY_SEGMENT)
+    return AppendTable(spark, path, layout)
 
 
 def start_closed_hours(
@@ -123,10 +166,7 @@ def start_hourly_revenue(
     schedule: Schedule = UNTIL_DRAINED,
 ) -> StreamingQuery:
     """Keep ``hourly_totals`` up to date, revising past hours however late their trips come."""
-
-    def add(batch: DataFrame) -> None:
-        totals.add(clustered_results(batch, centers), partial(hourly_revenue, time="msg_time"))
-
+    add = partial(merge_results, centers=centers, totals=totals)
     return start_batches(results, add, checkpoint, schedule)
 
 
@@ -135,16 +175,8 @@ def start_comfort_revenue(
 ) -> StreamingQuery:
     """Keep ``comfort_totals`` up to date, publishing them after every batch."""
 
-    def summarize(trips: DataFrame) -> DataFrame:
-        return trips.groupBy("confort").agg(
-            *trips_and_revenue(),
-            F.sum(finite("distance_km")).alias("total_km"),
-            F.max("msg_time").alias("last_time"),
-        )
-
     def add(batch: DataFrame) -> None:
-        facts = ["msg_time", "confort", "travel_cost", "distance_km"]
-        totals.add(once_per_record(result_trips(batch), *facts), summarize)
+        totals.add(once_per_record(result_trips(batch), *_COMFORT_TALLY.entry.names))
 
     return start_batches(results, add, checkpoint, schedule)
 
@@ -158,30 +190,29 @@ def start_demand_map(
 ) -> StreamingQuery:
     """Keep ``demand_totals`` up to date: valid requests per cell over the hour to each quarter."""
 
-    def summarize(located: DataFrame) -> DataFrame:
-        # Counting by step first means that counts, not requests, are copied into four windows.
-        steps = located.groupBy(F.window("msg_time", DEMAND_STEP), *CELL).count()
-        return (
-            steps.select(F.col("window.start").alias("step"), *CELL, "count")
-            .groupBy(F.window("step", DEMAND_WINDOW, DEMAND_STEP), *CELL)
-            .agg(F.sum("count").alias("requests"))
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        )
-
     def add(batch: DataFrame) -> None:
         valid = decode_requests(batch).where(is_valid() & on_globe("client"))
-        located = once_per_record(valid, "msg_time", *grid_cell("client", cells_per_degree))
-        totals.add(located, summarize)
+        totals.add(once_per_record(valid, "msg_time", *grid_cell("client", cells_per_degree)))
 
     return start_batches(requests, add, checkpoint, schedule)
 
 
-def is_reported(totals: RunningTotals, time: str) -> Column:
-    """Whether ``start_late_routing`` has closed the hour of ``time``, which then never changes."""
-    closed_before = totals.table.snapshot().notes.get(_CLOSED_BEFORE)
+def is_closed(table: VersionedTable, time: str) -> Column:
+    """Whether, by a table of ``start_late_routing``, the hour of ``time`` can no longer change."""
+    closed_before = table.snapshot().notes.get(_CLOSED_BEFORE)
     return F.lit(False) if closed_before is None else F.unix_seconds(time) < closed_before
 
 
+def _closing_notes(trips: DataFrame, ledger: VersionedTable, grace: timedelta) -> dict:
+    """The note that closes the hours which ``trips`` are ``grace`` past, if any are still open."""
+    [latest] = measure(trips.select("msg_time"), F.max(F.unix_seconds("msg_time")))
+    if latest is None:
+        return {}
+    closing = (latest - grace // timedelta(seconds=1)) // HOUR_SECONDS * HOUR_SECONDS
+    closed_before = ledger.snapshot().notes.get(_CLOSED_BEFORE)
+    return {_CLOSED_BEFORE: closing} if closed_before is None or closing > closed_before else {}
+
+
 def start_late_routing(
     results: Feed,
     checkpoint: str,
@@ -191,24 +222,19 @@ def start_late_routing(
     grace: timedelta = GRACE,
     schedule: Schedule = UNTIL_DRAINED,
 ) -> StreamingQuery:
-    """Add trips to ``hourly_totals`` while their hour is open, and to ``corrections`` afterwards.
+    """Add trips to ``on_time_totals`` while their hour is open, and to ``corrections`` afterwards.
 
-    A watermark would drop the late ones unseen, so the closing time is kept with the totals and
-    moves in the same commit. Every trip ends up in exactly one of the two tables.
+    A watermark would drop the late ones unseen. Here a trip is judged once, when it enters the
+    ledger, and the closing time moves in the same commit, so it ends up in exactly one table.
     """
 
     def route(batch: DataFrame) -> None:
-        with cached(clustered_results(batch, centers)) as trips:
-            uncounted, late = totals.uncounted(trips), is_reported(totals, "msg_time")
-            corrections.append_new(uncounted.where(late))
-            latest = trips.where(~late).select(F.max(F.unix_seconds("msg_time"))).first()[0]
-            if latest is None:
-                return
-            closing = (latest - grace // timedelta(seconds=1)) // HOUR_SECONDS * HOUR_SECONDS
-            closed_before = max(closing, totals.table.snapshot().notes.get(_CLOSED_BEFORE, closing))
-            on_time = uncounted.where(~late)
-            increments = hourly_revenue(on_time, "msg_time")
-            totals.add_uncounted(on_time, increments, notes={_CLOSED_BEFORE: closed_before})
+        ledger = totals.ledger
+        trips = clustered_results(batch, centers).withColumn("late", is_closed(ledger, "msg_time"))
+        with cached(trips):
+            ledger.append(ledger.missing(trips), notes=_closing_notes(trips, ledger, grace))
+        corrections.append_new(totals.pending().where("late"))
+        totals.catch_up()
 
     return start_batches(results, route, checkpoint, schedule)
 
@@ -248,7 +274,7 @@ def stream_trip_grid(spark: SparkSession, data_dir: str, output_dir: str | None
     """Replay the source topic into the live demand map, and return all of its windows."""
     totals = demand_totals(spark, f"{output_folder(spark, output_dir)}/live_demand")
     replay_topic(spark, data_dir, "ride_requests", partial(start_demand_map, totals=totals), runs=3)
-    return totals.table.read().select(_DEMAND.schema.names)
+    return totals.table.read().select(_DEMAND_TALLY.layout.schema.names)
 
 
 def stream_late_record_routing(
@@ -260,12 +286,12 @@ def stream_late_record_routing(
     trips that came after their hour had closed. Together they account for every trip.
     """
     root = output_folder(spark, output_dir)
-    totals = hourly_totals(spark, f"{root}/reported_revenue")
+    totals = on_time_totals(spark, f"{root}/reported_revenue")
     corrections = corrections_table(spark, f"{root}/corrections")
     centers = read_centers(spark, data_dir)
     start = partial(start_late_routing, centers=centers, totals=totals, corrections=corrections)
     replay_topic(spark, data_dir, "ride_results", start, runs=3)
-    route = F.when(is_reported(totals, "window_start"), "reported").otherwise("open")
+    route = F.when(is_closed(totals.table, "window_start"), "reported").otherwise("open")
     counted = totals.table.read().select(*HOURLY_REVENUE.names, route.alias("route"))
     late = hourly_revenue(corrections.read(), "msg_time").withColumn("route", F.lit("correction"))
     return counted.unionByName(late)

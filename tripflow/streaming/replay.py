@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.columns import lookup
-from tripflow.sources.inputs import read_table
+from tripflow.sources.files import Folder
+from tripflow.sources.inputs import read_spread
 from tripflow.sources.topics import Feed, FileFeed
 from tripflow.workspace import collect_small, output_folder
 
@@ -19,15 +20,14 @@ from tripflow.workspace import collect_small, output_folder
 StartJob = Callable[[Feed, str], StreamingQuery]
 
 
-def cut_into_instalments(rows: DataFrame, count: int, position: Column, lane: Column) -> list[DataFrame]:
-    """Cut the range of ``position`` in each lane into ``count`` equal stretches."""
+def _instalment(rows: DataFrame, count: int, position: Column, lane: Column) -> Column:
+    """Which of ``count`` equal stretches of its lane's range of ``position`` a row lies in."""
     position = position.cast("double")
     ends = rows.groupBy(lane.alias("lane")).agg(F.min(position), F.max(position))
     ranges = collect_small(ends, "topic partitions")
     start = lookup({key: low for key, low, _ in ranges}, lane)
     length = lookup({key: high - low + 1 for key, low, high in ranges}, lane)
-    number = F.least(F.floor((position - start) / length * count), F.lit(count - 1))
-    return [rows.where(number == instalment) for instalment in range(count)]
+    return F.least(F.floor((position - start) / length * count), F.lit(count - 1))
 
 
 def replay(
@@ -35,17 +35,21 @@ def replay(
 ) -> None:
     """Feed ``rows`` to a job by rising ``position``, over several runs on one checkpoint."""
     spark = rows.sparkSession
-    lane = F.lit("all") if lane is None else lane
-    folder = output_folder(spark)
-    feed = FileFeed(spark, f"{folder}/feed", rows.schema)
-    for instalment in cut_into_instalments(rows, runs, position, lane):
-        feed.deliver(instalment)
-        start(feed, f"{folder}/checkpoint").awaitTermination()
+    path = output_folder(spark)
+    instalment = _instalment(rows, runs, position, F.lit("all") if lane is None else lane)
+    rows.withColumn("run", instalment).write.partitionBy("run").parquet(f"{path}/waiting")
+
+    folder, feed = Folder(spark, path), FileFeed(spark, f"{path}/feed", rows.schema)
+    Folder(spark, feed.path).create()
+    for run in range(runs):
+        if folder.exists(f"waiting/run={run}"):
+            folder.move(f"waiting/run={run}", f"feed/{run}")
+        start(feed, f"{path}/checkpoint").awaitTermination()
 
 
 def replay_topic(
     spark: SparkSession, data_dir: str, table: str, start: StartJob, runs: int = 2
 ) -> None:
     """Replay a stored topic, with all of its partitions advancing side by side."""
-    records = read_table(spark, data_dir, table)
+    records = read_spread(spark, data_dir, table)
     replay(records, start, F.col("msg_offset"), lane=F.col("msg_partition"), runs=runs)
