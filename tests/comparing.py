@@ -2,6 +2,7 @@
 
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -61,8 +62,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """Assert that a result has the columns and rows of a DuckDB statement."""
     expected = run_sql(sql, data_dir)
-    assert actual.columns == expected.column_names
-    assert_rows(actual, tuples(expected))
+    assert actual.column_names == expected.column_names
+    assert_rows(tuples(actual), tuples(expected))
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The files with rows in them anywhere under a folder."""
+    files = folder.rglob("part-*")
+    return {path for path in files if path.suffix != ".parquet" or pq.read_metadata(path).num_rows}

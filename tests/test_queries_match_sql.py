@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,11 +18,25 @@ def statement_of(query) -> str | None:
     return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
-STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if statement_of(query)]
+STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
-@pytest.mark.parametrize("query", STATED)
+@pytest.fixture(scope="module")
+def results(request, spark, generated, awkward, empty):
+    """The selected cases, started a few at a time: one small query cannot keep the cores busy."""
+    folders = {"generated": generated, "awkward": awkward, "empty": empty}
+
+    def run(name: str, tables: str):
+        return folders[tables], STATED[name](spark, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    threads = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): threads.submit(run, **case) for case in cases}
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["generated", "awkward", "empty"])
-def test_query_matches_its_statement(spark, request, tables, query):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), statement_of(query), data_dir)
+def test_query_matches_its_statement(results, tables, name):
+    data_dir, rows = results[name, tables].result()
+    assert_matches_sql(rows, statement_of(STATED[name]), data_dir)
