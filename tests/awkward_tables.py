@@ -38,6 +38,7 @@ TIMES = [
     at(days=8),
     at(days=8, hours=1, minutes=10),
 ]
+POSTED_HOURS = [at(), at(days=9), at(days=9, minutes=5), at(days=10), None]
 
 
 def odd_values(good: dict) -> list[str | bytes | None]:
@@ -48,12 +49,13 @@ def odd_values(good: dict) -> list[str | bytes | None]:
     def with_price(price: str) -> str:
         return text.replace('"prix_base_per_km": 2', f'"prix_base_per_km": {price}')
 
-    prices = ['"2"', '"2,5"', '"-2.5"', '"2."', '" 2"', '"2\\n"', '"NaN"', '""', "true", "[2]", "02"]
-    prices += ["NaN", "Infinity", "-Infinity", "+Infinity", "+INF", "nan", "2e0", "null", "{}"]
+    prices = ['"2"', '"2,5"', '"-2.5"', '"2."', '" 2"', '"2\\n"', '"NaN"', '""', "true", "[2]"]
+    prices += ["NaN", "Infinity", "-Infinity", "+Infinity", "+INF", "nan", "2e0", "02", "null", "{}"]
     return [
         *[None, "", "  ", "not json", "17", "true", '"text"', f"[{text}]", text[:-1]],
         *["null", " false", "0", "-0.0", "0e3", '""', "[ ]", "\n{\t}\r"],
-        *[f"{text} sent", f"{text}{text}", f"{text},{text}", f"{text}]", f'{text},"x":1', text + "}"],
+        *[f"{text} sent", f"{text}{text}", f"{text},{text}", f"{text}]"],
+        *[f'{text},"x":1', text + "}"],
         *["﻿" + text, "\x0c" + text, text.replace('"', "'"), text[:-1] + ",}"],
         text.encode().replace(b"Ada", b"Ad\xe9"),
         text.replace("Ada", "A\tda"),
@@ -82,7 +84,7 @@ def _topic(pick: random.Random, messages: list) -> list[dict]:
     pick.shuffle(messages)
     # These offsets run across a boundary between segments, and between blocks of a segment.
     records = [
-        record(2**22 - 100 + number * 2, value, pick.choice(TIMES), partition=pick.choice([0, 0, 3]))
+        record(2**22 - 100 + number * 2, value, pick.choice(TIMES), pick.choice([0, 0, 3]))
         for number, value in enumerate(messages)
     ]
     resent = [row | {"msg_offset": row["msg_offset"] + 301} for row in pick.sample(records, 15)]
@@ -148,8 +150,8 @@ def build() -> dict[str, list[dict]]:
         "ride_requests": _topic(pick, [*requests, *odd_values(request())]),
         "ride_results": ride_results,
         "request_lines": [
-            {"line_id": number, "file_name": pick.choice(["a.json", "_b c.json"]), "line_text": line}
-            for number, line in enumerate([*map(json.dumps, requests * 2), *odd_values(request())])
+            {"line_id": n, "file_name": pick.choice(["a.json", "_b c.json"]), "line_text": line}
+            for n, line in enumerate([*map(json.dumps, requests * 2), *odd_values(request())])
             if isinstance(line, str) and "\n" not in line
         ],
         "rides": [
@@ -163,7 +165,7 @@ def build() -> dict[str, list[dict]]:
         "ride_archive": _archive(pick, landed),
         "revenue_postings": [
             {
-                "window_start": pick.choice([at(), at(days=9), at(days=9, minutes=5), at(days=10), None]),
+                "window_start": pick.choice(POSTED_HOURS),
                 "cluster_id": pick.choice([1, 2, None]),
                 "confort": pick.choice(LABELS[-3:] + LABELS[:1]),
                 "revenue_eur": pick.choice(COSTS),

@@ -29,6 +29,11 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(row.values()) for row in dicts(table)]
 
 
+def offsets_in(records: DataFrame) -> list[int]:
+    """The offsets of some records, in order and with their repeats."""
+    return sorted(row.msg_offset for row in records.collect())
+
+
 def stored_rows(data_dir: str, table: str) -> list[dict]:
     """The rows of an input table, read without Spark."""
     return dicts(pq.read_table(f"{data_dir}/{table}.parquet"))

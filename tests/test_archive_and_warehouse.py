@@ -47,7 +47,8 @@ def test_compaction_replaces_days_and_keeps_unknown_keys(spark, uploads, unreada
     compacted = stores.compacted_archive(spark, str(tmp_path / "packed"))
     archive.compact_archive(uploads, compacted, unreadable)
     [second_day] = [path for path in data_files(tmp_path / "packed") if "03-09" in str(path)]
-    assert {json.loads(line).get("lot") for line in second_day.read_text().splitlines()} == {7, None}
+    lines = second_day.read_text().splitlines()
+    assert {json.loads(line).get("lot") for line in lines} == {7, None}
 
     archive.compact_archive(uploads, compacted, unreadable)
     days = archive.manifest(compacted).select("trip_date", "documents")
@@ -69,7 +70,7 @@ def test_a_second_export_adds_only_new_rides(spark, tmp_path):
     assert_rows(exported.read().select("ride_id"), [(0,), (1,), (2,)])
 
 
-def test_merging_inserts_each_missing_document_once_under_a_new_id(spark, uploads, unreadable, table):
+def test_merging_inserts_missing_documents_once_under_new_ids(spark, uploads, unreadable, table):
     table.append(frame(spark, "rides", [ride(40), ride(41)]))
     for _ in range(2):
         warehouse.merge_archive(uploads, table, unreadable)
@@ -89,7 +90,8 @@ def test_a_second_deduplication_removes_nothing(spark, table):
 
 
 def test_a_second_backfill_fills_nothing(spark, table):
-    rides = [ride(1, travel_cost=NAN), ride(2, travel_cost=1.0), ride(3, travel_cost=None, client=None)]
+    unplaced = ride(3, travel_cost=None, client=None)
+    rides = [ride(1, travel_cost=NAN), ride(2, travel_cost=1.0), unplaced]
     table.append(frame(spark, "rides", rides))
     assert [warehouse.backfill_fares(table.read(), table).count() for _ in range(2)] == [1, 0]
     assert_rows(table.read().select("ride_id", "travel_cost"), [(1, 27.07), (2, 1.0), (3, None)])
@@ -120,7 +122,7 @@ def test_daily_reports_are_in_order_of_hour(spark, generated, query):
         ('{"agent\\u005ftimestamp": "2025-03-20T00:00:00"}', 20),
         ('{"agent_timestamp": "2025-03-\\u00320T00:00:00"}', 20),
         ('{"agent_timestamp": "2025-03-20T00:00:00", "was": {"agent_timestamp": "2024"}}', 20),
-        ('{"agent_timestamp": "2025-03-20T00:00:00", "agent_timestamp": "2025-03-01T00:00:00"}', 10),
+        ('{"agent_timestamp": "2025-03-20", "agent_timestamp": "2025-03-01T00:00:00"}', 10),
         ('{"agent_timestamp": "2025-03-20T00:00:00", "travel_cost": "1"}', 10),
     ],
 )

@@ -23,7 +23,7 @@ SPLINTERS = [*'{}[]":,\\ \t\n-+.0e9', "null", "true", "NaN", "Infinity", '"x":1,
 def damaged(tmp_path_factory) -> str:
     """Made-up requests, each corrupted on purpose by a random edit or two."""
     pick = random.Random(11)
-    seeds = [value for value in odd_values(request()) if isinstance(value, str) and len(value) < 999]
+    seeds = [text for text in odd_values(request()) if isinstance(text, str) and len(text) < 999]
     values = []
     for _ in range(6_000):
         text = pick.choice([json.dumps(request()), pick.choice(seeds)])
@@ -85,9 +85,9 @@ def test_fares_follow_the_tariff(spark, generated):
         km = plain_python.distance_km(*((at["latitude"], at["logitude"]) for at in parties))
         multiplier = {"medium": 1.5, "hight": 2}.get(message["confort"], 1)
         fare = message["prix_base_per_km"] * km * multiplier
-        if not math.isnan(fare):
-            assert row["distance_km"] == round(row["distance_km"], 2) == pytest.approx(km, abs=0.006)
-            assert row["travel_cost"] == round(row["travel_cost"], 2) == pytest.approx(fare, abs=0.007)
+        for name, exact in (("distance_km", km), ("travel_cost", fare)):
+            assert row[name] == pytest.approx(exact, abs=0.006, nan_ok=True)
+            assert math.isnan(exact) or row[name] == round(row[name], 2)
 
 
 def test_drift_report_counts_every_path_and_type(spark, data_dir):

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.comparing import assert_rows, data_files
+from tests.comparing import assert_rows, data_files, offsets_in
 from tests.failures import outage
 from tests.samples import ABSENT, frame, record, request, topic
 from tripflow.plans import pricing
@@ -26,10 +26,6 @@ def outputs(spark, tmp_path):
     return pricing.pricing_outputs(spark, str(tmp_path))
 
 
-def offsets_in(rows) -> list[int]:
-    return sorted(row.msg_offset for row in rows.collect())
-
-
 def test_requests_are_published_skipped_or_quarantined_with_their_bytes(spark, outputs):
     results, quarantine = outputs
     pricing.run_pricing(topic(spark, RECORDS * 2), results, quarantine)

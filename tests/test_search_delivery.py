@@ -76,7 +76,11 @@ def test_refused_documents_are_kept_and_nothing_is_sent_twice(spark, tmp_path):
     refused = search_delivery.refused_documents(receipts)
     assert_rows(
         refused.select("msg_offset", "refusal"),
-        [(1, '"no vans"'), (2, "travel_cost: not finite"), (3, "client_location: not on the globe")],
+        [
+            (1, '"no vans"'),
+            (2, "travel_cost: not finite"),
+            (3, "client_location: not on the globe"),
+        ],
     )
     assert json.loads(refused.where("msg_offset = 1").first().document)["confort"] == "van"
 

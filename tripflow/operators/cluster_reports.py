@@ -16,7 +16,9 @@ from tripflow.operators.ordering import values_at_places
 from tripflow.schemas import COORDINATES, DOUBLE, LONG, struct
 from tripflow.workspace import small_table
 
-_QUALITY = struct(cluster_id=LONG, trips=LONG, spread=DOUBLE, davies_bouldin=DOUBLE, silhouette=DOUBLE)
+_QUALITY = struct(
+    cluster_id=LONG, trips=LONG, spread=DOUBLE, davies_bouldin=DOUBLE, silhouette=DOUBLE
+)
 
 
 def _mean_silhouettes(placed: DataFrame, clusters: list[Row]) -> dict[int, float]:
@@ -60,8 +62,8 @@ def measure_quality(trips: DataFrame, centers: Centers) -> DataFrame:
         return max(overlaps, default=None)
 
     rows = (
-        (row.cluster_id, row.trips, row.spread, davies_bouldin(row), silhouettes.get(row.cluster_id))
-        for row in clusters
+        (c.cluster_id, c.trips, c.spread, davies_bouldin(c), silhouettes.get(c.cluster_id))
+        for c in clusters
     )
     return small_table(trips.sparkSession, rows, _QUALITY)
 
@@ -99,7 +101,8 @@ def profile_clusters(trips: DataFrame, centers: Centers) -> DataFrame:
     )
     for facet in facets:
         profile = profile.unionByName(facet, allowMissingColumns=True)
-    return profile.groupBy("cluster_id").agg(*(F.max(name).alias(name) for name in profile.columns[1:]))
+    sole_values = (F.max(name).alias(name) for name in profile.columns[1:])
+    return profile.groupBy("cluster_id").agg(*sole_values)
 
 
 def find_outliers(trips: DataFrame, centers: Centers, percentile: int = 99) -> DataFrame:

@@ -26,7 +26,7 @@ def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     neighbours = _with_lowest_neighbour(links.union(links.select("other", "node")))
-    return _pointing_down(neighbours.where(F.col("other") > F.col("node")).select("other", "lowest"))
+    return _pointing_down(neighbours.where("other > node").select("other", "lowest"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -80,12 +80,13 @@ def rough_centers(cells: DataFrame, k: int, seed: int) -> list[Point]:
         return []
     if k == 1:
         return [tuple(cells.first().features)]
-    model = KMeans(k=k, seed=seed, weightCol="weight").fit(cells)
+    # The default solver fails when seeding finds fewer than k distinct centres.
+    model = KMeans(k=k, seed=seed, weightCol="weight", solver="row").fit(cells)
     return [tuple(map(float, center)) for center in model.clusterCenters()]
 
 
-def _farthest_point(points: DataFrame, centers: Centers, features: Sequence[str]) -> Point | None:
-    """The point farthest from its centre, among clusters of more than one distinct point."""
+def _worst_served(points: DataFrame, centers: Centers, features: Sequence[str]) -> list[Point]:
+    """The farthest point of each cluster of more than one distinct point, the worst first."""
     point = F.array(*features)
     clusters = (
         with_cluster(points, centers, features)
@@ -95,14 +96,14 @@ def _farthest_point(points: DataFrame, centers: Centers, features: Sequence[str]
             (F.min(point) != F.max(point)).alias("mixed"),
         )
     )
-    farthest = clusters.where("mixed").select(F.max("farthest")).first()[0]
-    return tuple(farthest.point) if farthest else None
+    farthest = clusters.where("mixed").select("farthest.*").where("sq_distance > 0").collect()
+    return [tuple(row.point) for row in sorted(farthest, reverse=True)]
 
 
 def settle(points: DataFrame, features: Sequence[str], start: Sequence[Point], k: int) -> Fit:
     """Take exact steps over all points until they no longer pay and ``k`` centres have members.
 
-    A centre without members is replaced by the worst-served point, so there are fewer than ``k``
+    Centres without members are replaced by the worst-served points, so there are fewer than ``k``
     only if distinct points run out. Every turn lowers the error, which ends the loop.
     """
     if not start:
@@ -113,9 +114,9 @@ def settle(points: DataFrame, features: Sequence[str], start: Sequence[Point], k
         members = gather_members(points, centers, features)
         error = sum(cluster.sq_error for cluster in members.values())
         gain = sum(m.count * math.dist(m.mean, centers[key]) ** 2 for key, m in members.items())
-        spare = _farthest_point(points, centers, features) if len(members) < k else None
-        if spare:
-            start = [*(centers[key] for key in members), spare]
+        spares = _worst_served(points, centers, features) if len(members) < k else []
+        if spares:
+            start = [*(centers[key] for key in members), *spares][:k]
         elif gain > SETTLED_GAIN * error and 0 < error < last_error:
             start = [cluster.mean for cluster in members.values()]
         else:
@@ -127,7 +128,9 @@ def settle(points: DataFrame, features: Sequence[str], start: Sequence[Point], k
         last_error = error
 
 
-def train(points: DataFrame, features: Sequence[str], k: int, cell_size: float, seed: int = 0) -> Fit:
+def train(
+    points: DataFrame, features: Sequence[str], k: int, cell_size: float, seed: int = 0
+) -> Fit:
     """Learn ``k`` centres of finite points.
 
     The many passes of seeding and early steps run over weighted grid cells, of which there are

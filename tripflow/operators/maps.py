@@ -17,7 +17,7 @@ from tripflow.functions.numbers import (
 )
 from tripflow.operators.clusters import centers_frame
 from tripflow.operators.ordering import top_in_group, with_running_totals
-from tripflow.schemas import DOUBLE, LONG, struct
+from tripflow.schemas import DOUBLE, LONG, POINT, struct
 from tripflow.workspace import small_table
 
 FINE_CELLS_PER_DEGREE = 128
@@ -40,13 +40,13 @@ def tile_pyramid(trips: DataFrame, max_zoom: int = 14) -> DataFrame:
     deepest = (
         trips.where(on_globe("client", max_lat=MERCATOR_MAX_LAT))
         .groupBy(*map_tile("client_lat", "client_lon", max_zoom))
-        .agg(*trips_and_revenue(), F.sum("client_lat").alias("lat"), F.sum("client_lon").alias("lon"))
+        .agg(*trips_and_revenue(), *(F.sum(f"client_{axis}").alias(axis) for axis in POINT.names))
     )
     ancestor = [
         F.expr(f"shiftright({axis}, {max_zoom:d} - zoom)").alias(axis)
         for axis in ("tile_x", "tile_y")
     ]
-    means = [(F.sum(axis) / F.sum("trips")).alias(f"mean_{axis}") for axis in ("lat", "lon")]
+    means = [(F.sum(axis) / F.sum("trips")).alias(f"mean_{axis}") for axis in POINT.names]
     return (
         deepest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
         .groupBy("zoom", *ancestor)

@@ -142,14 +142,16 @@ def fill_fares(trips: DataFrame) -> DataFrame:
 def compare_tariff(trips: DataFrame, multipliers: Mapping[str, float]) -> DataFrame:
     """Daily revenue as charged and under other multipliers, matched without case or padding."""
     folded = {fold_label(label): float(value) for label, value in multipliers.items()}
-    fare = trip_fare("prix_base_per_km", haversine_km(*COORDINATES), folded_label("confort"), folded)
+    distance = haversine_km(*COORDINATES)
+    fare = trip_fare("prix_base_per_km", distance, folded_label("confort"), folded)
+    is_changed = F.abs(F.col("new_cost") - F.col("travel_cost")) > HALF_CENT
     return (
         trips.where(is_finite("prix_base_per_km", "travel_cost", *COORDINATES))
         .withColumn("new_cost", F.round(fare, 2))
         .groupBy(utc_day("agent_timestamp").alias("trip_date"))
         .agg(
             F.count("*").alias("trips"),
-            F.count_if(F.abs(F.col("new_cost") - F.col("travel_cost")) > HALF_CENT).alias("changed"),
+            F.count_if(is_changed).alias("changed"),
             money_sum("travel_cost").alias("old_revenue_eur"),
             money_sum("new_cost").alias("new_revenue_eur"),
         )

@@ -85,7 +85,7 @@ def cluster_revenue(trips: DataFrame, centers: Centers) -> DataFrame:
 
 
 def cluster_comfort_revenue(trips: DataFrame, centers: Centers) -> DataFrame:
-    """Trips and revenue for each cluster and comfort class, with the class's share of the cluster."""
+    """Trips and revenue for each cluster and comfort class, with its share of the cluster."""
     totals = with_cluster(trips, centers).groupBy("cluster_id", "confort").agg(*trips_and_revenue())
     of_cluster = money_sum("revenue_eur", over=Window.partitionBy("cluster_id"))
     return totals.withColumn("share_of_cluster", F.try_divide("revenue_eur", of_cluster))

@@ -38,7 +38,8 @@ _ZONE = struct(
 def with_features(trips: DataFrame) -> DataFrame:
     """The trips with a finite cost and two real positions, with all of ``FEATURES`` as columns."""
     usable = trips.where(is_finite("travel_cost") & on_globe("client", "driver"))
-    return usable.withColumns({"cost": F.col("travel_cost"), "hour": hour_of_day("agent_timestamp")})
+    derived = {"cost": F.col("travel_cost"), "hour": hour_of_day("agent_timestamp")}
+    return usable.withColumns(derived)
 
 
 @dataclass(frozen=True)

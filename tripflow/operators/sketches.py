@@ -85,7 +85,8 @@ def frequent_clients(trips: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("trips"),
         )
     )
-    merged = partials.agg(
+    # Grouping by a constant gives no row where there are no sketches, which cannot be combined.
+    merged = partials.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("trips").alias("named_trips"),
     )

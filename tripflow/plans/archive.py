@@ -27,7 +27,9 @@ def unreadable_uploads(spark: SparkSession, root: str) -> AppendTable:
     return stores.upload_quarantine(spark, f"{root}/unreadable_uploads")
 
 
-def expose_archive(uploads: DataFrame, unreadable: AppendTable, view: str = ARCHIVE_VIEW) -> DataFrame:
+def expose_archive(
+    uploads: DataFrame, unreadable: AppendTable, view: str = ARCHIVE_VIEW
+) -> DataFrame:
     """Give SQL a typed view that reads the archive in place, and set unreadable objects aside."""
     with cached(decode_uploads(uploads).where(~is_valid()).select(uploads.columns)) as broken:
         unreadable.append_new(broken)
@@ -82,7 +84,7 @@ def compact_archive(uploads: DataFrame, compacted: VersionedTable, unreadable: A
         lambda rows: rows.count(),
     )
     if packed + aside != objects:
-        raise CountMismatchError(f"read {objects} objects, but packed {packed} and set {aside} aside")
+        raise CountMismatchError(f"read {objects} objects, packed {packed}, set {aside} aside")
     compacted.publish(draft, replacing=draft.parts)
 
 
@@ -115,7 +117,9 @@ def archive_external_table(
     return expose_archive(read_spread(spark, data_dir, "ride_archive"), unreadable)
 
 
-def archive_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_roundtrip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the warehouse table to a JSON archive, and return the rides as read back from it."""
     archive = stores.json_archive(spark, f"{output_folder(spark, output_dir)}/exported_rides")
     export_rides(read_spread(spark, data_dir, "rides", stores.BY_TRIP_DATE.value()), archive)
@@ -126,7 +130,9 @@ def archive_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None
     return rides.select("ride_id", label, "stamp_text", *TRIP_COLUMNS)
 
 
-def archive_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compact the archive into daily folders, and return the manifest of what each one holds."""
     root = output_folder(spark, output_dir)
     compacted = stores.compacted_archive(spark, f"{root}/compacted_archive")

@@ -87,7 +87,8 @@ def kmeans_train(
     trips = segments.with_features(read_trips(spark, data_dir))
     path = f"{output_folder(spark, output_dir)}/segment_model"
     models.save_model(spark, path, SegmentModel.train(trips, k, features))
-    return models.load_model(spark, path).label(trips).select("ride_id", "cluster_id", "sq_distance")
+    labelled = models.load_model(spark, path).label(trips)
+    return labelled.select("ride_id", "cluster_id", "sq_distance")
 
 
 def segment_archive_revenue(

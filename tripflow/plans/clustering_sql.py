@@ -79,10 +79,12 @@ CLUSTER_QUALITY = f"""
         FROM placed AS trip, clusters AS other GROUP BY ride_id, trip.cluster_id),
     silhouettes AS (
         SELECT cluster_id,
-            avg(CASE WHEN b IS NOT NULL THEN coalesce((b - a) / greatest(a, b), 0) END) AS silhouette
+            avg(CASE WHEN b IS NOT NULL THEN coalesce((b - a) / greatest(a, b), 0) END)
+                AS silhouette
         FROM gaps GROUP BY cluster_id),
     spreads AS (
-        SELECT cluster_centers.*, trips, spread FROM cluster_centers JOIN clusters USING (cluster_id))
+        SELECT cluster_centers.*, trips, spread
+        FROM cluster_centers JOIN clusters USING (cluster_id))
     SELECT cluster_id, trips, spread,
         (SELECT max((own.spread + other.spread) / sqrt({sq_distance("own", "other")}))
             FROM spreads AS other WHERE other.cluster_id <> own.cluster_id) AS davies_bouldin,

@@ -73,7 +73,8 @@ def with_object(rows: str, text: str) -> str:
 def _typed(rows: str, objects: dict, numbers: dict, texts: dict) -> str:
     """Add fields, given as name: (parent, key), and whether all are of their declared types."""
     outer = ", ".join(f"{member(*place)} AS {name}" for name, place in objects.items())
-    leaves = ", ".join(f"{member(*place)} AS raw_{name}" for name, place in (numbers | texts).items())
+    fields = numbers | texts
+    leaves = ", ".join(f"{member(*place)} AS raw_{name}" for name, place in fields.items())
     values = [f"{number(f'raw_{name}')} AS {name}" for name in numbers]
     values += [f"(raw_{name} ->> '$') AS {name}" for name in texts]
     checks = [f"coalesce(json_type({name}), 'NULL') IN ('NULL', 'OBJECT')" for name in objects]
@@ -90,7 +91,10 @@ def _typed(rows: str, objects: dict, numbers: dict, texts: dict) -> str:
 def _messages(rows: str, text: str, *more_numbers: str) -> str:
     return _typed(
         with_object(rows, text),
-        objects={"client": ("object", "properties-client"), "driver": ("object", "properties-driver")},
+        objects={
+            "client": ("object", "properties-client"),
+            "driver": ("object", "properties-driver"),
+        },
         numbers={
             "prix_base_per_km": ("object", "prix_base_per_km"),
             "client_lat": ("client", "latitude"),
@@ -202,4 +206,5 @@ ARCHIVED = rf"""(
     SELECT upload_id, object_name, {utc("uploaded_at")} AS uploaded_at, {TRIP}
     FROM (SELECT *, try_cast(stamp AS TIMESTAMP) AS agent_timestamp FROM {_BODIES})
     WHERE well_formed AND year(agent_timestamp) > 0
-        AND regexp_full_match(stamp, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{{1,6}})?'))"""
+        AND regexp_full_match(stamp,
+            '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{{1,6}})?'))"""

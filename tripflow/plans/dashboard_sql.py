@@ -9,12 +9,15 @@ RIDE_HISTOGRAM = f"""
             AS window_start
         FROM trips)
     SELECT window_start, count(ride_id) AS trips, count(DISTINCT client_nom) AS clients,
-        count(DISTINCT driver_nom) AS drivers, coalesce({finite_sum("travel_cost")}, 0) AS revenue_eur
+        count(DISTINCT driver_nom) AS drivers,
+        coalesce({finite_sum("travel_cost")}, 0) AS revenue_eur
     FROM hours LEFT JOIN trips USING (window_start) GROUP BY window_start"""
 
 RIDE_SEARCH = f"""
-    SELECT ride_id, (row_number() OVER (ORDER BY agent_timestamp DESC, ride_id DESC))::INT AS hit_no,
-        count(*) OVER () AS total_hits, agent_timestamp, confort, client_nom, driver_nom, travel_cost
+    SELECT ride_id,
+        (row_number() OVER (ORDER BY agent_timestamp DESC, ride_id DESC))::INT AS hit_no,
+        count(*) OVER () AS total_hits,
+        agent_timestamp, confort, client_nom, driver_nom, travel_cost
     FROM {RIDES}
     WHERE agent_timestamp >= (SELECT max(agent_timestamp) - INTERVAL 14 DAYS FROM {RIDES})
         AND isfinite(travel_cost) AND travel_cost >= 10

@@ -106,7 +106,7 @@ def land_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the result topic into the existing index, and return it with what became of each key."""
+    """Upsert the result topic into the existing index, and return it with each key's fate."""
     stores = TripStores.under(spark, output_folder(spark, output_dir))
     if not stores.index.exists():
         stores.index.append(read_table(spark, data_dir, "ride_index"))

@@ -42,7 +42,9 @@ TRIP_FLOWS = f"""
         AND forth.driver_cell_lat = back.client_cell_lat
         AND forth.driver_cell_lon = back.client_cell_lon"""
 
-_KM_TO_CENTER = haversine("trip.client_lat", "trip.client_lon", "area.client_lat", "area.client_lon")
+_KM_TO_CENTER = haversine(
+    "trip.client_lat", "trip.client_lon", "area.client_lat", "area.client_lon"
+)
 
 RIDES_NEAR_CENTERS = f"""
     SELECT cluster_id, radius_km, count(ride_id) AS trips, count(DISTINCT client_nom) AS clients,

@@ -119,7 +119,7 @@ def quarantine_rejects(requests: DataFrame, quarantine: AppendTable) -> None:
 def replay_quarantine(quarantine: AppendTable, results: Topic, recovered: AppendTable) -> None:
     """Repair, price and publish what can be saved, and list it in ``recovered``.
 
-    The quarantine keeps its history. What is still in it is ``recovered.missing(quarantine.read())``.
+    The quarantine keeps its history; ``recovered.missing(quarantine.read())`` is what remains.
     """
     outcomes = pricing.pricing_outcomes(repair_requests(recovered.missing(quarantine.read())))
     with cached(outcomes.where(is_valid())) as mended:
@@ -156,11 +156,14 @@ def load_initial_requests(
 
     root = output_folder(spark, output_dir)
     loaded = stores.loaded_requests(spark, f"{root}/loaded_requests")
-    load_request_files(spark, files, loaded, stores.line_quarantine(spark, f"{root}/rejected_lines"))
+    quarantine = stores.line_quarantine(spark, f"{root}/rejected_lines")
+    load_request_files(spark, files, loaded, quarantine)
     return loaded.read().drop("message")
 
 
-def decode_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def decode_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine the requests that cannot be priced, and list them with their reasons."""
     _, quarantine = pricing_outputs(spark, output_folder(spark, output_dir))
     quarantine_rejects(read_spread(spark, data_dir, "ride_requests"), quarantine)
@@ -190,5 +193,5 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comfort_multiplier_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which comfort labels senders use, which fall to the default multiplier, and what they earn."""
+    """Which comfort labels senders use, which get the default multiplier, and what they earn."""
     return pricing.multiplier_usage(read_spread(spark, data_dir, "ride_requests"))

@@ -147,14 +147,10 @@ def revenue_table_merge(
     totals = merged_revenue(spark, path, read_table(spark, data_dir, "revenue_postings"))
     results = read_spread(spark, data_dir, "ride_results")
     merge_results(results, read_centers(spark, data_dir), totals)
-    change_kind = (
-        F.when(F.col("trips") == 0, "kept")
-        .when(F.col("postings") == 0, "inserted")
-        .otherwise("updated")
-    )
-    return totals.table.read().select(
-        *REVENUE_KEY, change_kind.alias("change_kind"), F.col("trips").alias("new_trips"), "revenue_eur"
-    )
+    trips, postings = F.col("trips"), F.col("postings")
+    change_kind = F.when(trips == 0, "kept").when(postings == 0, "inserted").otherwise("updated")
+    merged = totals.table.read().withColumns({"change_kind": change_kind, "new_trips": trips})
+    return merged.select(*REVENUE_KEY, "change_kind", "new_trips", "revenue_eur")
 
 
 def revenue_by_comfort(spark: SparkSession, data_dir: str) -> DataFrame:

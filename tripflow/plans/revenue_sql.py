@@ -106,7 +106,8 @@ TOP_CLIENTS_AND_DRIVERS = f"""
         UNION ALL SELECT 'driver', driver_nom, * FROM {RIDES})
     SELECT week_start, party,
         (row_number() OVER (
-            PARTITION BY week_start, party ORDER BY revenue_eur DESC, person_name))::INT AS name_rank,
+            PARTITION BY week_start, party ORDER BY revenue_eur DESC, person_name
+        ))::INT AS name_rank,
         person_name, trips, revenue_eur
     FROM (
         SELECT date_trunc('week', agent_timestamp)::DATE AS week_start, party, person_name,

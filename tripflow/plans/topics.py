@@ -45,5 +45,5 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Priced messages that arrived over ten minutes out of order, and whether their hour was over."""
+    """Priced messages over ten minutes out of order, and whether their hour had closed."""
     return topic_health.find_late_records(read_table(spark, data_dir, "ride_results"))

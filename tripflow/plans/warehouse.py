@@ -98,7 +98,9 @@ def warehouse_merge_archive(
     )
 
 
-def warehouse_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def warehouse_dedupe(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Remove the trips that retries landed again, and show the revenue that they overstated."""
     cleaned = _rides_table(spark, output_folder(spark, output_dir))
     return remove_relandings(read_table(spark, data_dir, "rides"), cleaned)
@@ -114,9 +116,9 @@ def archive_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame
     """The documents that were lost, doubled or altered between archive and warehouse."""
     archived = archived_trips(read_spread(spark, data_dir, "ride_archive"))
     decoded_once = materialize(archived.select("upload_id", *TRIP_COLUMNS))
-    return reconciliation.mismatched_documents(decoded_once, read_trips(spark, data_dir)).select(
-        "upload_id", "ride_id", "agent_timestamp", "travel_cost", "archive_copies", "warehouse_copies"
-    )
+    mismatches = reconciliation.mismatched_documents(decoded_once, read_trips(spark, data_dir))
+    copies = ["archive_copies", "warehouse_copies"]
+    return mismatches.select("upload_id", "ride_id", "agent_timestamp", "travel_cost", *copies)
 
 
 def store_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ class JsonLinesLayout(Layout):
     def load(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
         types = {field.name: field.dataType for field in self.full_schema}
         stored = reader.schema(struct(types | dict.fromkeys(self._times(), TEXT))).json(list(paths))
-        return stored.withColumns({name: parse_stamp(name) for name in self._times()}).select(*types)
+        times = {name: parse_stamp(name) for name in self._times()}
+        return stored.withColumns(times).select(*types)
 
     def json_line(self) -> Column:
         """A row of this table as JSON text."""

@@ -108,7 +108,7 @@ class VersionedTable(AppendTable):
     _latest: Snapshot | None = None
 
     def snapshot(self) -> Snapshot:
-        """The latest published state. The folder is listed only when someone else has changed it."""
+        """The latest published state. The folder is listed only if someone else has changed it."""
         if self._latest is None or self._folder.exists(_snapshot_file(self._latest.version + 1)):
             name = self._folder.last_name("_snapshot-*.json")
             self._latest = Snapshot(**json.loads(self._folder.read_text(name)) if name else {})

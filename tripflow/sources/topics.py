@@ -50,10 +50,6 @@ class FileFeed:
         reader = file_stream_reader(self.spark, max_intake).schema(self.schema)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Drop ``rows`` into the folder as they are, repeats included."""
-        rows.select(self.schema.names).write.mode("append").parquet(self.path)
-
 
 class FolderTopic(FileFeed):
     """A topic kept as a log of Parquet files. Publishing a record twice stores it once."""

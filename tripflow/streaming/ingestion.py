@@ -110,7 +110,9 @@ def start_archive_loading(
     return start_batches(uploads, load, checkpoint, schedule)
 
 
-def stream_price_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_price_trips(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replay the source topic through live pricing, and return the result log."""
     results, quarantine = pricing_outputs(spark, output_folder(spark, output_dir))
     start = partial(start_pricing, results=results, quarantine=quarantine)
@@ -120,7 +122,9 @@ def stream_price_trips(spark: SparkSession, data_dir: str, output_dir: str | Non
     return published.select(*RECORD_KEY, "confort", *people, "distance_km", "travel_cost")
 
 
-def stream_land_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_land_trips(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replay the result topic through live landing, and sum up what each store then holds."""
     stores = TripStores.under(spark, output_folder(spark, output_dir))
     start = partial(start_landing, stores=stores, stamp=message_stamp)

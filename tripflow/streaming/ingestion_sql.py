@@ -19,7 +19,8 @@ STREAM_REQUESTS_TO_STORES = f"""
     FROM (SELECT *, msg_time AS agent_timestamp FROM {PRICED_REQUESTS})"""
 
 STREAM_DEDUPE_MESSAGES = f"""
-    SELECT DISTINCT sha256(msg_value) AS content_id, msg_time, octet_length(msg_value) AS value_bytes
+    SELECT DISTINCT sha256(msg_value) AS content_id, msg_time,
+        octet_length(msg_value) AS value_bytes
     FROM {records("ride_requests")} WHERE msg_value IS NOT NULL"""
 
 STREAM_ARCHIVE_TO_WAREHOUSE = f"""

@@ -116,7 +116,8 @@ def last_two_days(history: VersionedTable, initial: Centers) -> list[DayEnd]:
     """The ends of the last two stored days, oldest first. Before the first stand ``initial``."""
     start = DayEnd(None, initial, dict.fromkeys(initial, 0))
     days: dict[date, DayEnd] = {}
-    for day, key, *point, count in history.read().orderBy(F.desc("trip_date")).take(2 * len(initial)):
+    newest_first = history.read().orderBy(F.desc("trip_date"))
+    for day, key, *point, count in newest_first.take(2 * len(initial)):
         end = days.setdefault(day, DayEnd(day, {}, {}))
         end.centers[key], end.counts[key] = tuple(point), count
     return [start, start, *reversed(days.values())][-2:]

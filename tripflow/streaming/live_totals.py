@@ -270,7 +270,9 @@ def stream_revenue_by_comfort(
     return totals.table.read()
 
 
-def stream_trip_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_trip_grid(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replay the source topic into the live demand map, and return all of its windows."""
     totals = demand_totals(spark, f"{output_folder(spark, output_dir)}/live_demand")
     replay_topic(spark, data_dir, "ride_requests", partial(start_demand_map, totals=totals), runs=3)

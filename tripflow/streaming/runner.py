@@ -11,7 +11,7 @@ from tripflow.sources.topics import Feed
 
 @dataclass(frozen=True)
 class Schedule:
-    """Run a batch ``every`` interval or, without one, until the source is drained.
+    """Run a batch ``every`` interval, such as "1 minute", or else until the source is drained.
 
     ``max_intake`` limits the files or offsets of one batch. The rest wait for the next.
     """
@@ -26,7 +26,6 @@ class Schedule:
 
 
 UNTIL_DRAINED = Schedule()
-EVERY_MINUTE = Schedule(every="1 minute")
 
 
 def start_batches(
