@@ -50,7 +50,8 @@ def odd_values(good: dict) -> list[str | bytes | None]:
         return text.replace('"prix_base_per_km": 2', f'"prix_base_per_km": {price}')
 
     prices = ['"2"', '"2,5"', '"-2.5"', '"2."', '" 2"', '"2\\n"', '"NaN"', '""', "true", "[2]"]
-    prices += ["NaN", "Infinity", "-Infinity", "+Infinity", "+INF", "nan", "2e0", "02", "null", "{}"]
+    prices += ["NaN", "Infinity", "-Infinity", "+Infinity", "+INF", "nan", "2e0", "02"]
+    prices += ["null", "{}"]
     return [
         *[None, "", "  ", "not json", "17", "true", '"text"', f"[{text}]", text[:-1]],
         *["null", " false", "0", "-0.0", "0e3", '""', "[ ]", "\n{\t}\r"],

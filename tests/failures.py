@@ -10,8 +10,14 @@ OUTAGE = "this store is down for the test"
 
 
 @contextmanager
-def outage(store: object, method: str) -> Iterator[None]:
-    """Expect the block to fail because ``method`` of ``store`` does."""
-    broken = mock.patch.object(store, method, side_effect=OSError(OUTAGE))
-    with broken, pytest.raises(Exception, match=OUTAGE):
+def outage(store: object, method: str, afterwards: bool = False) -> Iterator[None]:
+    """Expect the block to fail because ``method`` of ``store`` does, before or after its work."""
+    work = getattr(store, method)
+
+    def fail(*arguments, **options):
+        if afterwards:
+            work(*arguments, **options)
+        raise OSError(OUTAGE)
+
+    with mock.patch.object(store, method, fail), pytest.raises(Exception, match=OUTAGE):
         yield

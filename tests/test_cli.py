@@ -10,7 +10,7 @@ from tests.samples import at, document, record, request, result, topic, upload
 from tripflow.cli import main
 from tripflow.schemas import UPLOAD_ID
 from tripflow.sources import stores
-from tripflow.streaming import live_totals
+from tripflow.streaming import live_clusters, live_totals
 
 
 @pytest.fixture
@@ -72,6 +72,9 @@ def test_jobs_on_a_folder_of_json_objects(spark, run, saved, tmp_path):
     run("compact --archive @objects --compacted @packed --quarantine @aside --save @manifest")
     assert_rows(saved("manifest", "documents"), [(1,), (1,)])
     assert_rows(saved("aside", "body"), [("{",)])
+    run("track-centers --archive @objects --centers @centers --history @days --checkpoint @tracked")
+    history = live_clusters.center_history(spark, str(tmp_path / "days")).read()
+    assert_rows(history.where("cluster_id = 1").select("trips"), [(1,), (2,)])
 
 
 def test_jobs_on_the_result_topic(spark, run, saved, tmp_path):

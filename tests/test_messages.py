@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -11,7 +12,8 @@ from tests import plain_python
 from tests.awkward_tables import odd_values
 from tests.comparing import dicts, stored_rows
 from tests.samples import record, request, write_tables
-from tripflow.operators.decoding import decode_requests
+from tripflow.operators.decoding import decode_requests, is_valid, rejected_records
+from tripflow.operators.repair import repair_requests
 from tripflow.plans.pricing import encode_messages
 from tripflow.plans.topics import message_schema_drift
 from tripflow.sources.inputs import read_table
@@ -90,6 +92,36 @@ def test_fares_follow_the_tariff(spark, generated):
             assert math.isnan(exact) or row[name] == round(row[name], 2)
 
 
+def mended(data: bytes | None) -> dict | None:
+    """A rejected request after both repairs, if that makes it valid."""
+
+    def unquote(holder: dict, key: str) -> None:
+        if isinstance(holder.get(key), str) and re.fullmatch(r"-?[0-9]+([.,][0-9]+)?", holder[key]):
+            holder[key] = float(holder[key].replace(",", "."))
+
+    message = plain_python.parse(data)
+    if not isinstance(message, dict) or plain_python.request_status(data) == "valid":
+        return None
+    unquote(message, "prix_base_per_km")
+    for party in map(message.get, plain_python.PARTIES):
+        if isinstance(party, dict):
+            if "logitude" not in party and "longitude" in party:
+                party["logitude"] = party.pop("longitude")
+            for axis in plain_python.AXES:
+                unquote(party, axis)
+    return message if plain_python.request_status(json.dumps(message).encode()) == "valid" else None
+
+
+def test_repair_changes_nothing_but_the_two_slips(spark, data_dir):
+    expected = {key: mended(value) for key, value in sent_values(data_dir).items()}
+    rejected = rejected_records(decode_requests(read_table(spark, data_dir, "ride_requests")))
+    repaired = decode_requests(repair_requests(rejected)).where(is_valid())
+    rows = by_record(dicts(repaired.select("msg_partition", "msg_offset", "msg_value")))
+    assert {key: comparable(row["msg_value"]) for key, row in rows.items()} == {
+        key: comparable(json.dumps(message)) for key, message in expected.items() if message
+    }
+
+
 def test_drift_report_counts_every_path_and_type(spark, data_dir):
     expected = Counter()
     for message in map(plain_python.parse, sent_values(data_dir).values()):

@@ -156,6 +156,16 @@ def test_a_day_spread_over_batches_goes_to_the_centres_of_its_morning(spark, tmp
     )
 
 
+def test_a_batch_that_is_repeated_moves_the_centres_once(spark, tmp_path):
+    source = Source(spark, tmp_path, trips(spark, []).schema)
+    history = live_clusters.center_history(spark, str(tmp_path / "history"))
+    source.deliver(trips(spark, [ride(0)]))
+    with outage(history, "publish", afterwards=True):
+        source.drain(live_clusters.start_center_tracking, CENTERS, history)
+    source.drain(live_clusters.start_center_tracking, CENTERS, history)
+    assert_rows(history.read().select("cluster_id", "trips"), [(1, 1), (2, 0), (9, 0)])
+
+
 def follow_day_by_day(documents: list[dict], centers: dict[int, list[float]]) -> list[tuple]:
     days: dict[date, list] = {}
     for document in documents:

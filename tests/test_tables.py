@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, data_files
 from tests.samples import NAN, at, frame, ride
-from tripflow.sources import stores
+from tripflow.sources import stores, tables
 
 
 @pytest.fixture
@@ -40,10 +40,28 @@ def test_appending_adds_only_new_keys(spark, tmp_path, rides, make_table):
     assert ids(table.read(["2025-03-09", "2031-01-01"])) == [2, 3]
 
 
-def test_looking_for_stored_keys_reads_only_the_days_concerned(warehouse, rides):
+def test_looking_for_stored_keys_reads_only_the_days_concerned(warehouse, rides, tmp_path):
     warehouse.append(rides((1, 0), (2, 1)))
-    [file] = warehouse.missing(rides((3, 1))).inputFiles()
-    assert "trip_date=2025-03-09" in file
+    [other_day] = [path for path in data_files(tmp_path) if "2025-03-08" in str(path)]
+    other_day.write_text("corrupted on purpose, so that reading it would fail")
+    assert ids(warehouse.missing(rides((2, 1), (3, 1)))) == [3]
+
+
+def test_stored_keys_are_found_however_many_there_are(warehouse, rides, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 2)
+    warehouse.append(rides((1, 0), (2, 0), (3, 0), (4, 0)))
+    assert ids(warehouse.missing(rides((1, 0), (2, 0), (9, 0)))) == [9]
+    assert ids(warehouse.missing(rides((1, 0), (2, 0), (3, 0), (4, 0), (9, 0)))) == [9]
+
+
+def test_files_that_a_killed_job_left_behind_are_never_taken_in(spark, tmp_path, rides):
+    archive = stores.json_archive(spark, str(tmp_path))
+    # Made up for the test: a task's finished output, as it lies until its job commits.
+    left = tmp_path / "_temporary/0/task_202503080000_0001_m_000000/trip_date=2025-03-08"
+    left.mkdir(parents=True)
+    (left / "part-00000.txt").write_text('{"ride_id": 1}\n')
+    archive.append_new(rides((1, 0)))
+    assert ids(archive.read()) == [1]
 
 
 def test_upsert_replaces_rows_and_leaves_other_days_files_alone(warehouse, rides, tmp_path):

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 import tripflow
 from tripflow.catalog import all_jobs, all_queries
 from tripflow.session import build_session
-from tripflow.streaming.runner import Schedule
+from tripflow.streaming.runner import EVERY_MINUTE, Schedule
 
 SHOWN_ROWS = 20
 _POLL_SECONDS = 0.2
@@ -22,7 +22,9 @@ _POLL_SECONDS = 0.2
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
     if kind is Schedule:
-        parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+        usual = EVERY_MINUTE.every
+        about = f"keep running at this interval ('{usual}' if none is named), not until drained"
+        parser.add_argument("--every", nargs="?", const=usual, help=about)
         parser.add_argument("--max-intake", type=int, help="most files or offsets in one batch")
     elif kind is bool:
         parser.add_argument(flag, action="store_true")

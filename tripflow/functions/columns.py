@@ -33,6 +33,12 @@ def lookup(table: Mapping, key: ColumnOrName) -> Column:
     return F.try_element_at(entries, as_column(key))
 
 
+def commonest(value: str, count: str) -> Column:
+    """The aggregate that picks the non-null value with the highest count; the lowest wins a tie."""
+    candidate = F.struct((-F.col(count)).alias("rarity"), F.col(value).alias("value"))
+    return F.min(F.when(F.col(value).isNotNull(), candidate))["value"]
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]

@@ -28,11 +28,11 @@ _ZERO = r"-?0(?:\.0+)?(?:[eE][+-]?\d+)?"
 _EMPTY_VALUE = rf'\A{_SPACE}(?:null|false|{_ZERO}|""|\[{_SPACE}\]|\{{{_SPACE}\}}){_SPACE}\z'
 # Spark also reads +Infinity and INF. This finds them outside strings.
 _NONSTANDARD_INFINITY = rf'\A(?:{_STRING}|[^"I]++|(?<!\+)In)*+I'
-# Everything up to the next number outside strings, then that number.
-_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\dNI-]++)*+)([\dNI-][\w.+-]*+)'
 _UNESCAPED = r'[^"\\\x00-\x1f]*+'
 _LEGAL_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
 _LEGAL_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|NaN|-?Infinity)"
+# Everything up to the next number outside strings, then that number, unless it stands as a key.
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\dNI-]++)*+)((?>{_LEGAL_NUMBER}))(?!{_SPACE}:)'
 # Everything up to the next member that is a string or a number, then that member's value.
 _NEXT_SCALAR = (
     rf'\G([^":]*+(?:(?:{_STRING}|:(?={_SPACE}[{{\[tfn]))[^":]*+)*+)'
@@ -68,6 +68,11 @@ def member(tree: Column, *path: str) -> Column:
     return F.try_variant_get(tree, "$" + "".join(f'["{key}"]' for key in path), "variant")
 
 
+def members(tree: Column) -> Column:
+    """An object as a map from its keys to variants; null for any other value."""
+    return tree.try_cast("map<string, variant>")
+
+
 def json_type(value: Column) -> Column:
     """A variant's JSON type: string, number, boolean, null, object or array."""
 
@@ -136,13 +141,20 @@ def append_members(text: Column, members: Mapping[str, Column]) -> Column:
     return F.when(F.btrim(tail, F.lit(_WHITE_SPACE)) == "", F.concat(*parts, F.lit("}")))
 
 
-def canonical_json(text: Column, *path: str) -> Column:
-    """A well-formed object, or the part under ``path``, rewritten with each key once.
+def lossless_tree(text: Column) -> Column:
+    """``object_tree`` with numbers as marked strings, which keep every digit and a bare NaN."""
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{END_MARK}$2"')
+    return F.when(F.is_valid_utf8(text), bind(marked, object_tree))
 
-    Numbers pass through the parser as marked strings, so they keep every digit and NaN stays bare.
-    """
-    tree = bind(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{END_MARK}$2"'), object_tree)
-    return F.regexp_replace(F.to_json(member(tree, *path)), f'"{END_MARK}([^"]++)"', "$1")
+
+def lossless_number(value: Column) -> Column:
+    """A number as a ``lossless_tree`` holds it."""
+    return F.concat(F.lit(END_MARK), value.cast("string")).cast("variant")
+
+
+def lossless_text(tree: Column) -> Column:
+    """A ``lossless_tree``, or a map of its members, as JSON text with each key once."""
+    return F.regexp_replace(F.to_json(tree), f'"{END_MARK}([^"]++)"', "$1")
 
 
 def to_json_text(value: Column, schema: StructType) -> Column:

@@ -247,6 +247,28 @@ def tag(
     )
 
 
+def track_centers(
+    spark: SparkSession,
+    archive: str,
+    centers: str,
+    history: str,
+    checkpoint: str,
+    lines: bool = False,
+    schedule: Schedule = UNTIL_DRAINED,
+) -> StreamingQuery:
+    """Let cluster centres follow a growing JSON archive, and store where they stand each day.
+
+    Set ``lines`` for an archive of JSON-lines files, such as the one that landing writes.
+    """
+    return live_clusters.start_center_tracking(
+        live_clusters.ArchivedTrips(ObjectFolder(spark, archive, lines)),
+        checkpoint,
+        _centers(spark, centers),
+        live_clusters.center_history(spark, history),
+        schedule,
+    )
+
+
 def close_hours(
     spark: SparkSession,
     results: str,

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripflow.functions.centers import Centers
-from tripflow.functions.columns import evaluated_once, lookup
+from tripflow.functions.columns import commonest, evaluated_once, lookup
 from tripflow.functions.geo import on_globe
 from tripflow.functions.numbers import finite, is_finite, smallest
 from tripflow.functions.times import hour_of_day
 from tripflow.operators.clusters import with_cluster, with_sq_distances
-from tripflow.operators.ordering import values_at_places
+from tripflow.operators.ordering import values_at_places, values_by_frequency
 from tripflow.schemas import COORDINATES, DOUBLE, LONG, struct
-from tripflow.workspace import small_table
+from tripflow.workspace import materialize, small_table
 
 _QUALITY = struct(
     cluster_id=LONG, trips=LONG, spread=DOUBLE, davies_bouldin=DOUBLE, silhouette=DOUBLE
@@ -68,41 +68,56 @@ def measure_quality(trips: DataFrame, centers: Centers) -> DataFrame:
     return small_table(trips.sparkSession, rows, _QUALITY)
 
 
-def _commonest(placed: DataFrame, value: Column, name: str) -> DataFrame:
-    """Each cluster's most frequent non-null value; the lowest wins a tie."""
-    counts = placed.where(value.isNotNull()).groupBy("cluster_id", value.alias(name)).count()
-    leader = F.min(F.struct((-F.col("count")).alias("rarity"), name))
-    return counts.groupBy("cluster_id").agg(leader[name].alias(name))
+def _frequencies(placed: DataFrame) -> DataFrame:
+    """In one scan, how often each hour, comfort class and cost occurs in each cluster.
+
+    The cluster's clients are counted along the way, on the row that has none of the three.
+    """
+    facets = ["hour", "confort", "cost"]
+    sets = [["cluster_id", facet] for facet in (*facets, "client_nom")]
+    km = finite("distance_km")
+    return (
+        placed.withColumns({"hour": hour_of_day("agent_timestamp"), "cost": finite("travel_cost")})
+        .groupingSets(sets, "cluster_id", *facets, "client_nom")
+        .agg(F.count("*").alias("count"), F.sum(km).alias("km"), F.count(km).alias("measured"))
+        .groupBy("cluster_id", *facets)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("count", "km", "measured")),
+            F.count("client_nom").alias("clients"),
+        )
+    )
 
 
 def profile_clusters(trips: DataFrame, centers: Centers) -> DataFrame:
     """The typical trip of each cluster, including that of the trips without one."""
-    placed = with_cluster(trips, centers)
-    middles = values_at_places(
-        placed.where(is_finite("travel_cost")),
+    frequencies = materialize(_frequencies(with_cluster(trips, centers)))
+    middles = values_by_frequency(
+        frequencies.where(F.col("cost").isNotNull()),
         "cluster_id",
-        "travel_cost",
-        quantile=0.5,
+        "cost",
         places=lambda size: [(size + 1) // 2, size // 2 + 1],
     )
-    facets = [
-        small_table(
-            trips.sparkSession,
-            ((cluster_id, fmean(costs)) for cluster_id, costs in middles.items()),
-            struct(cluster_id=LONG, median_cost=DOUBLE),
-        ),
-        _commonest(placed, hour_of_day("agent_timestamp"), "peak_hour"),
-        _commonest(placed, F.col("confort"), "top_confort"),
-    ]
-    profile = placed.groupBy("cluster_id").agg(
-        F.count("*").alias("trips"),
-        F.count_distinct("client_nom").alias("clients"),
-        F.avg(finite("distance_km")).alias("mean_km"),
+    medians = small_table(
+        trips.sparkSession,
+        ((cluster_id, fmean(costs)) for cluster_id, costs in middles.items()),
+        struct(cluster_id=LONG, median_cost=DOUBLE),
+    )
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(F.col("hour").isNotNull(), F.col(name)))
+
+    return (
+        frequencies.unionByName(medians, allowMissingColumns=True)
+        .groupBy("cluster_id")
+        .agg(
+            total("count").alias("trips"),
+            F.sum("clients").alias("clients"),
+            F.try_divide(total("km"), total("measured")).alias("mean_km"),
+            F.max("median_cost").alias("median_cost"),
+            commonest("hour", "count").alias("peak_hour"),
+            commonest("confort", "count").alias("top_confort"),
+        )
     )
-    for facet in facets:
-        profile = profile.unionByName(facet, allowMissingColumns=True)
-    sole_values = (F.max(name).alias(name) for name in profile.columns[1:])
-    return profile.groupBy("cluster_id").agg(*sole_values)
 
 
 def find_outliers(trips: DataFrame, centers: Centers, percentile: int = 99) -> DataFrame:

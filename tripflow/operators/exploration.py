@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.columns import commonest
 from tripflow.functions.numbers import finite, is_finite
 from tripflow.functions.text import contains_fragment
 from tripflow.schemas import COORDINATES, DOUBLE, LONG, TEXT, struct
@@ -56,9 +57,8 @@ def profile_fields(trips: DataFrame) -> DataFrame:
     blanks = small_table(
         trips.sparkSession, ((name, None, None, 0) for name in fields), struct(frequencies.schema)
     )
-    count, text = F.col("count"), F.col("text")
-    present = text.isNotNull() | F.col("number").isNotNull()
-    commonest = F.min(F.when(text.isNotNull(), F.struct((-count).alias("rarity"), text)))
+    count = F.col("count")
+    present = F.col("text").isNotNull() | F.col("number").isNotNull()
     return (
         frequencies.union(blanks)
         .groupBy("field_name")
@@ -66,7 +66,7 @@ def profile_fields(trips: DataFrame) -> DataFrame:
             F.sum(F.when(~present, count)).alias("missing"),
             F.count_if(present).alias("distinct_values"),
             F.max(F.when(present, count).otherwise(0)).alias("top_count"),
-            commonest["text"].alias("top_text"),
+            commonest("text", "count").alias("top_text"),
             F.min("number").alias("min_value"),
             F.max("number").alias("max_value"),
         )

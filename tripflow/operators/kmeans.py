@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.centers import Centers, Point
 from tripflow.operators.clusters import with_cluster
 from tripflow.schemas import COORDINATES
-from tripflow.workspace import cached
+from tripflow.workspace import materialize
 
 # Training ends once a further step would lower the squared error by less than this share.
 SETTLED_GAIN = 0.01
@@ -67,11 +67,11 @@ def refine_centers(points: DataFrame, centers: Centers, steps: int) -> Centers:
 
 
 def condense(points: DataFrame, features: Sequence[str], cell_size: float) -> DataFrame:
-    """The mean and ``weight`` of the points in each cell of a grid over the feature space."""
+    """Store the mean and ``weight`` of the points in each cell of a grid over the features."""
     cell = [F.floor(F.col(name) / cell_size) for name in features]
     means = array_to_vector(F.array(*map(F.avg, features)))
     cells = points.groupBy(*cell).agg(means.alias("features"), F.count("*").alias("weight"))
-    return cells.select("features", "weight")
+    return materialize(cells.select("features", "weight"))
 
 
 def rough_centers(cells: DataFrame, k: int, seed: int) -> list[Point]:
@@ -136,6 +136,5 @@ def train(
     The many passes of seeding and early steps run over weighted grid cells, of which there are
     far fewer than points. The points themselves are read for the grid and the last steps only.
     """
-    with cached(condense(points, features, cell_size)) as cells:
-        start = rough_centers(cells, k, seed)
+    start = rough_centers(condense(points, features, cell_size), k, seed)
     return settle(points, features, start, k)

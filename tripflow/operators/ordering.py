@@ -1,17 +1,20 @@
 """Running totals, ranks and exact quantiles that never sort a whole table or group in one task."""
 
 from collections.abc import Callable, Hashable, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import ColumnOrName
-from tripflow.schemas import DOUBLE, INT, struct
+from tripflow.schemas import DOUBLE, struct
 from tripflow.workspace import collect_small, materialize, small_table
 
 SKETCH_ACCURACY = 1_000
 
+# Names the wanted places, counted from 1 in ascending order, in a group of so many values.
+Places = Callable[[int], Sequence[int]]
+
 
 def top_in_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
@@ -48,50 +51,45 @@ def with_running_totals(
     return ranges.join(F.broadcast(offsets), "range").withColumns(totals).drop(*sums.columns)
 
 
+def values_by_frequency(
+    frequencies: DataFrame, group: str, value: str, places: Places
+) -> dict[Hashable, list[float]]:
+    """Exact order statistics of a few groups, from the ``count`` of each of their values."""
+    counted = with_running_totals(frequencies, [group, value], {"last": F.col("count")})
+    before = F.col("last") - F.col("count")
+    groups = collect_small(counted.groupBy(group).agg(F.min(before), F.sum("count")), "groups")
+    wanted = {name: [start + place for place in places(size)] for name, start, size in groups}
+
+    place = F.explode(F.lit(list(chain(*wanted.values()))).cast("array<bigint>"))
+    holds_place = F.col("place").between(before + 1, F.col("last"))
+    hits = counted.withColumn("place", place).where(holds_place)
+    found = dict(collect_small(hits.select("place", value), "places"))
+    return {name: [found[place] for place in group_places] for name, group_places in wanted.items()}
+
+
 def values_at_places(
-    rows: DataFrame,
-    group: str,
-    value: str,
-    quantile: float,
-    places: Callable[[int], Sequence[int]],
+    rows: DataFrame, group: str, value: str, quantile: float, places: Places
 ) -> dict[Hashable, list[float]]:
-    """Exact order statistics of a finite double, for a few groups of any size.
+    """Exact order statistics of a few groups, for doubles that are nearly all different.
 
-    ``places(n)`` names the wanted places, counted from 1, in a group of n values; they lie within
-    one place of ``quantile * n``. A sketch brackets them, and all values beyond the bracket are
-    counted as its ends. That changes no place inside and leaves few distinct values to order.
+    The places lie within one of ``quantile * n``. A sketch brackets them, and all values beyond
+    the bracket are counted as its ends. That changes no place inside and leaves few to order.
     """
     margin = 4 / SKETCH_ACCURACY
     ends = [max(quantile - margin, 0.0), min(quantile + margin, 1.0)]
     sketches = rows.groupBy(group).agg(
         F.count("*").alias("size"), F.percentile_approx(value, ends, SKETCH_ACCURACY).alias("ends")
     )
-    groups = collect_small(sketches, "groups")
-    if not groups:
-        return {}
-
     # In a small group a single place is wider than the margin, so it gets no bracket.
+    large = collect_small(sketches.where(F.col("size") >= SKETCH_ACCURACY), "groups")
     brackets = small_table(
         rows.sparkSession,
-        (
-            (row[group], number, *(row.ends if row.size >= SKETCH_ACCURACY else (None, None)))
-            for number, row in enumerate(groups)
-        ),
-        struct(bracketed=rows.schema[group].dataType, number=INT, low=DOUBLE, high=DOUBLE),
+        ((row[group], *row.ends) for row in large),
+        struct(bracketed=rows.schema[group].dataType, low=DOUBLE, high=DOUBLE),
     )
     frequencies = (
-        rows.join(F.broadcast(brackets), F.col(group).eqNullSafe(F.col("bracketed")))
-        .groupBy("number", F.greatest(F.least(value, "high"), "low").alias("value"))
+        rows.join(F.broadcast(brackets), F.col(group).eqNullSafe(F.col("bracketed")), "left")
+        .groupBy(group, F.greatest(F.least(value, "high"), "low").alias(value))
         .count()
     )
-    counted = with_running_totals(frequencies, ["number", "value"], {"last": F.col("count")})
-
-    starts = accumulate((row.size for row in groups), initial=0)
-    wanted = {
-        row[group]: [start + place for place in places(row.size)]
-        for row, start in zip(groups, starts)
-    }
-    hits = counted.withColumn("place", F.explode(F.lit(list(wanted.values()))[F.col("number")]))
-    hits = hits.where(F.col("place").between(F.col("last") - F.col("count") + 1, F.col("last")))
-    found = dict(collect_small(hits.select("place", "value"), "places"))
-    return {name: [found[place] for place in group_places] for name, group_places in wanted.items()}
+    return values_by_frequency(frequencies, group, value, places)

@@ -6,12 +6,14 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.columns import bind
 from tripflow.functions.fares import COMFORT_MULTIPLIERS, comfort_multiplier, trip_fare
 from tripflow.functions.geo import haversine_km
 from tripflow.functions.json_text import (
     append_members,
-    canonical_json,
     has_only_declared_keys,
+    lossless_text,
+    lossless_tree,
     top_level_keys,
 )
 from tripflow.functions.numbers import is_finite, money_sum
@@ -53,7 +55,8 @@ def _is_plain_request() -> Column:
 def _result_text() -> Column:
     numbers = {name: F.col(name) for name in ("distance_km", "travel_cost")}
     appended = append_members(message_text(), numbers)
-    return F.when(is_valid(), F.when(F.col("plain"), appended).otherwise(canonical_json(appended)))
+    rewritten = lossless_text(bind(appended, lossless_tree))
+    return F.when(is_valid(), F.when(F.col("plain"), appended).otherwise(rewritten))
 
 
 def with_result(priced: DataFrame) -> DataFrame:

@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.columns import bind, evaluated_once
+from tripflow.functions.columns import evaluated_once
 from tripflow.functions.json_text import (
-    append_members,
-    canonical_json,
-    json_type,
     keep_last_of_repeated_keys,
-    member,
-    object_tree,
+    lossless_number,
+    lossless_text,
+    lossless_tree,
+    members,
 )
 from tripflow.operators.decoding import message_text
 from tripflow.schemas import CLIENT, DRIVER, RECORD_KEY
@@ -18,40 +17,43 @@ from tripflow.schemas import CLIENT, DRIVER, RECORD_KEY
 _QUOTED_DECIMAL = r"\A-?[0-9]+([.,][0-9]+)?\z"
 
 
-def _as_number(value: Column) -> Column:
-    def convert(variant: Column) -> Column:
-        text = variant.try_cast("string")
-        is_number = (json_type(variant) == "number") | text.rlike(_QUOTED_DECIMAL)
-        return F.when(is_number, F.translate(text, ",", ".").try_cast("double"))
+def _unquoted(value: Column) -> Column:
+    """The number that a plain decimal in quotes stands for. Other values stay as they are."""
+    text = value.try_cast("string")
+    number = lossless_number(F.translate(text, ",", ".").try_cast("double"))
+    return F.when(text.rlike(_QUOTED_DECIMAL), number).otherwise(value)
 
-    return bind(value, convert)
 
+def _mended_party(party: Column) -> Column:
+    is_respelled = ~F.map_contains_key(members(party), "logitude")
+    renamed = F.transform_keys(
+        members(party),
+        lambda key, _: F.when((key == "longitude") & is_respelled, "logitude").otherwise(key),
+    )
+    mended = F.transform_values(
+        renamed,
+        lambda key, at: F.when(key.isin("latitude", "logitude"), _unquoted(at)).otherwise(at),
+    )
+    return F.to_variant_object(mended)
 
-def _mended_party(tree: Column, party: str) -> Column:
-    longitude = F.coalesce(member(tree, party, "logitude"), member(tree, party, "longitude"))
-    position = {
-        "logitude": _as_number(longitude),
-        "latitude": _as_number(member(tree, party, "latitude")),
-    }
-    return append_members(canonical_json(message_text(), party), position)
 
-
-def _mended_request(tree: Column) -> Column:
-    members = {
-        "prix_base_per_km": _as_number(member(tree, "prix_base_per_km")),
-        CLIENT: _mended_party(tree, CLIENT),
-        DRIVER: _mended_party(tree, DRIVER),
-    }
-    return append_members(message_text(), members).cast("binary")
+def _mended_member(key: Column, value: Column) -> Column:
+    return (
+        F.when(key == "prix_base_per_km", _unquoted(value))
+        .when(key.isin(CLIENT, DRIVER), _mended_party(value))
+        .otherwise(value)
+    )
 
 
 def repair_requests(rejected: DataFrame) -> DataFrame:
-    """The rejected records whose price and coordinates can be recovered, with them rewritten.
+    """The rejected records that are JSON objects, with the slips in them mended.
 
     A party without a ``logitude`` key takes its ``longitude``, and a plain decimal in quotes,
     with a point or a comma, becomes that number. Pricing still decides whether they are valid.
     """
     keep_last_of_repeated_keys(rejected.sparkSession)
-    mended = evaluated_once(bind(object_tree(message_text()), _mended_request))
-    repaired = rejected.select(*RECORD_KEY, "msg_time", mended.alias("msg_value"))
-    return repaired.where(F.col("msg_value").isNotNull())
+    trees = rejected.withColumn("tree", evaluated_once(lossless_tree(message_text())))
+    mended = lossless_text(F.transform_values(members(F.col("tree")), _mended_member))
+    return trees.where(F.col("tree").isNotNull()).select(
+        *RECORD_KEY, "msg_time", mended.cast("binary").alias("msg_value")
+    )

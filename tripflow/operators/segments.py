@@ -2,10 +2,9 @@
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from tripflow.functions.times import hour_of_day
 from tripflow.operators import kmeans
 from tripflow.operators.clusters import with_cluster
 from tripflow.schemas import COORDINATES, DOUBLE, INT, LONG, struct
-from tripflow.workspace import cached, small_table
+from tripflow.workspace import side_by_side, small_table
 
 FEATURES = (*COORDINATES, "cost", "hour")
 SEGMENTS = 8
@@ -116,15 +115,12 @@ def compare_zone_counts(trips: DataFrame, counts: Sequence[int], seed: int = 0)
     spark, axes = trips.sparkSession, ["client_lat", "client_lon"]
     points = trips.where(on_globe("client")).select(axes)
     spread = math.hypot(*Scaling.measure(points, axes).deviations) or 1.0
+    cells = kmeans.condense(points, axes, spread / ZONE_RESOLUTION)
 
-    with cached(kmeans.condense(points, axes, spread / ZONE_RESOLUTION)) as cells:
-
-        def learn(k: int) -> kmeans.Fit:
-            return kmeans.settle(points, axes, kmeans.rough_centers(cells, k, seed), k)
-
-        with ThreadPoolExecutor() as threads:
-            fits = list(threads.map(inheritable_thread_target(spark)(learn), counts))
+    def learn(k: int) -> kmeans.Fit:
+        return kmeans.settle(points, axes, kmeans.rough_centers(cells, k, seed), k)
 
+    fits = side_by_side(spark, *(partial(learn, k) for k in counts))
     rows = []
     for k, fit in zip(counts, fits):
         total = sum(zone.sq_error for zone in fit.members.values())

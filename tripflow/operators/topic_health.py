@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.columns import bind, lookup
+from tripflow.functions.columns import bind
 from tripflow.functions.json_text import (
     keep_last_of_repeated_keys,
+    members,
     object_tree,
     outline,
     outlined_type,
@@ -18,7 +19,6 @@ from tripflow.schemas import RECORD_KEY
 from tripflow.workspace import materialize
 
 BLOCK_OFFSETS = 2**20
-_MEMBERS = "map<string, variant>"
 
 
 def content_id(value: str = "msg_value") -> Column:
@@ -46,20 +46,20 @@ def collapse_resends(records: DataFrame) -> DataFrame:
 def _typed_paths(tree: Column) -> Column:
     """The distinct (key_path, json_type) pairs in the top two levels of an object's outline."""
 
-    def members(value: Column) -> Column:
-        return F.coalesce(F.map_entries(value.try_cast(_MEMBERS)), F.array())
+    def entries(value: Column) -> Column:
+        return F.coalesce(F.map_entries(members(value)), F.array())
 
     def typed(path: Column, value: Column) -> Column:
         return F.struct(path.alias("key_path"), outlined_type(value).alias("json_type"))
 
     def with_children(outer: Column) -> Column:
         children = F.transform(
-            members(outer["value"]),
+            entries(outer["value"]),
             lambda inner: typed(F.concat_ws(".", outer["key"], inner["key"]), inner["value"]),
         )
         return F.concat(F.array(typed(outer["key"], outer["value"])), children)
 
-    paths = F.array_distinct(F.flatten(F.transform(members(tree), with_children)))
+    paths = F.array_distinct(F.flatten(F.transform(entries(tree), with_children)))
     return F.when(tree.isNotNull(), paths)
 
 
@@ -112,8 +112,9 @@ def group_positions(commits: Sequence[Row], group: str) -> dict[int, int]:
 
 def is_unread(positions: dict[int, int]) -> Column:
     """Whether a record lies at or after a group's position, or in a partition without one."""
-    position = lookup(positions, "msg_partition")
-    return F.coalesce(F.col("msg_offset") >= position, F.lit(True))
+    # Plain comparisons, unlike a lookup, let the scan skip the files that have been read.
+    tests = (f"(msg_partition <> {key:d} OR msg_offset >= {at:d})" for key, at in positions.items())
+    return F.expr(" AND ".join(tests) or "true")
 
 
 def measure_lag(records: DataFrame, commits: Sequence[Row]) -> DataFrame:

@@ -9,7 +9,7 @@ from tripflow.functions.centers import Centers
 from tripflow.functions.geo import on_globe
 from tripflow.functions.numbers import merged_trips_and_revenue, trips_and_revenue
 from tripflow.operators import cluster_reports, kmeans, segments
-from tripflow.operators.clusters import centers_frame, with_cluster
+from tripflow.operators.clusters import with_cluster
 from tripflow.operators.decoding import archived_trips
 from tripflow.operators.revenue import hourly_revenue
 from tripflow.operators.segments import FEATURES, SEGMENTS, Scaling, SegmentModel
@@ -106,8 +106,7 @@ def kmeans_lloyd(
     with cached(_positions(read_trips(spark, data_dir))) as points:
         centers = kmeans.refine_centers(points, read_centers(spark, data_dir), steps)
         members = kmeans.gather_members(points, centers)
-    table = stores.centers_table(spark, f"{output_folder(spark, output_dir)}/refined_centers")
-    table.replace_all(centers_frame(spark, centers))
+    models.save_centers(spark, f"{output_folder(spark, output_dir)}/refined_centers", centers)
     fits = {key: (cluster.count, cluster.sq_error) for key, cluster in members.items()}
     rows = ((key, *point, *fits.get(key, (0, 0.0))) for key, point in centers.items())
     return small_table(spark, rows, struct(CENTER, trips=LONG, sq_error=DOUBLE))
@@ -128,10 +127,13 @@ def cluster_refresh(
     old = read_centers(spark, data_dir)
     with cached(_positions(archived_trips(read_spread(spark, data_dir, "ride_archive")))) as points:
         new = kmeans.refine_centers(points, old, steps)
-    for name, centers in (("old_centers", old), ("new_centers", new)):
-        stores.centers_table(spark, f"{root}/{name}").replace_all(centers_frame(spark, centers))
     labels = VersionedTable(spark, f"{root}/ride_clusters", _RELABELLED)
-    labels.replace_all(relabel(read_trips(spark, data_dir), old, new))
+    side_by_side(
+        spark,
+        lambda: models.save_centers(spark, f"{root}/old_centers", old),
+        lambda: models.save_centers(spark, f"{root}/new_centers", new),
+        lambda: labels.replace_all(relabel(read_trips(spark, data_dir), old, new), regroup=False),
+    )
     return labels.read().groupBy("old_cluster_id", "new_cluster_id").agg(*trips_and_revenue())
 
 

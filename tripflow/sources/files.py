@@ -6,6 +6,9 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# Spark cuts a file only between row groups, and by default into no smaller pieces than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+
 
 def file_stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     """A reader of arriving files that takes at most ``max_files`` to a batch, if that is given."""
@@ -43,15 +46,15 @@ class Folder:
         matches = self._files.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def row_groups(self, name: str) -> int | None:
-        """The number of row groups in a Parquet file, or None if the entry is a folder."""
+    def parquet_splits(self, name: str) -> int | None:
+        """How many tasks can share a Parquet file at most, or None if the entry is a folder."""
         status = self._files.getFileStatus(self._path(name))
         if status.isDirectory():
             return None
         input_file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
         reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         with closing(reader.open(input_file.fromStatus(status, self._files.getConf()))) as file:
-            return file.getRowGroups().size()
+            return min(file.getRowGroups().size(), status.getLen() // _LEAST_SPLIT_BYTES + 1)
 
     def move(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""

@@ -1,12 +1,14 @@
 """The standard input tables: one Parquet file or folder each, side by side in a data folder."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tripflow import schemas
 from tripflow.functions.centers import Centers
 from tripflow.operators.clusters import collect_centers
 from tripflow.operators.documents import flatten_points
-from tripflow.sources.files import Folder
+from tripflow.sources.files import Folder, file_stream_reader
 
 TABLES = {
     "ride_requests": schemas.RECORD,
@@ -26,16 +28,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def _spread(rows: DataFrame, data_dir: str, name: str, *together: Column) -> DataFrame:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = Folder(spark, data_dir).parquet_splits(f"{name}.parquet")
+    return rows.repartition(cores, *together) if splits and 2 * splits <= cores else rows
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str, *together: Column) -> DataFrame:
     """``read_table`` for jobs that work hard on every row before their first shuffle.
 
-    Parquet is split only between row groups, so a lone file with few of them would leave most
-    cores idle. Its rows are dealt out first, keeping those equal in ``together`` in one task.
-    Every other table is read as it lies.
+    A lone file that can hardly be split would leave most cores idle. Its rows are dealt out
+    first, keeping those equal in ``together`` in one task. Every other table is read as it lies.
     """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    row_groups = Folder(spark, data_dir).row_groups(f"{name}.parquet")
-    return rows.repartition(cores, *together) if row_groups and 2 * row_groups <= cores else rows
+    return _spread(read_table(spark, data_dir, name), data_dir, name, *together)
+
+
+@dataclass(frozen=True)
+class TableFeed:
+    """One of ``TABLES`` as a feed, read in place."""
+
+    spark: SparkSession
+    data_dir: str
+    name: str
+
+    def read(self) -> DataFrame:
+        return read_spread(self.spark, self.data_dir, self.name)
+
+    def stream(self, max_intake: int | None = None) -> DataFrame:
+        reader = file_stream_reader(self.spark, max_intake).schema(TABLES[self.name])
+        # A stream takes a lone file only when it is named by a pattern.
+        rows = reader.parquet(f"{self.data_dir}/{{{self.name}.parquet}}")
+        return _spread(rows, self.data_dir, self.name)
 
 
 def read_trips(spark: SparkSession, data_dir: str, name: str = "rides") -> DataFrame:

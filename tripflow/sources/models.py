@@ -1,11 +1,14 @@
-"""Saving and loading feature scalings and segment models. Each save is a new version."""
+"""Saving and loading centres, feature scalings and segment models. Each save is a new version."""
 
 from pyspark.sql import Row, SparkSession
 from pyspark.sql.types import ArrayType
 
+from tripflow.functions.centers import Centers
+from tripflow.operators.clusters import centers_frame
 from tripflow.operators.segments import Scaling, SegmentModel
 from tripflow.schemas import DOUBLE, LONG, TEXT, struct
 from tripflow.sources.layouts import Layout
+from tripflow.sources.stores import centers_table
 from tripflow.sources.tables import VersionedTable
 from tripflow.workspace import small_table
 
@@ -26,6 +29,11 @@ def _load(spark: SparkSession, path: str, layout: Layout) -> tuple[Scaling, Row]
     return Scaling(tuple(row.features), tuple(row.means), tuple(row.deviations)), row
 
 
+def save_centers(spark: SparkSession, path: str, centers: Centers) -> None:
+    """Store centres over the four coordinates, in the form in which jobs take them."""
+    centers_table(spark, path).replace_all(centers_frame(spark, centers))
+
+
 def save_scaling(spark: SparkSession, path: str, scaling: Scaling) -> None:
     """Store a scaling, so that later trips can be standardized the same way."""
     _save(spark, path, _SCALING, scaling)

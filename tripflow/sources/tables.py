@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tripflow.sources.files import Folder
 from tripflow.sources.layouts import Layout
-from tripflow.workspace import measure, small_table
+from tripflow.workspace import collect_small, small_table
 
+MAX_PARTS = 1_000_000
+MAX_BROADCAST_KEYS = 100_000
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 
@@ -39,22 +41,35 @@ class AppendTable:
         return self._load(filter(self._folder.exists, folders))
 
     def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts that ``rows`` belong in: one short name for each folder, however many rows."""
+        """The parts that ``rows`` belong in."""
         if not self.layout.split:
             return [_WHOLE_TABLE]
-        part = F.coalesce(self.layout.split.value().cast("string"), F.lit(_NULL_PART))
-        return measure(rows.select(part.alias("part")), F.collect_set("part"))[0] or []
+        values = rows.select(self.layout.split.value().alias("value")).distinct()
+        parts = values.select(F.coalesce(F.col("value").cast("string"), F.lit(_NULL_PART)))
+        return [part for (part,) in collect_small(parts, "folders", MAX_PARTS)]
 
     def missing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored. Only the keys of the parts they touch are read."""
+        """The rows whose key is not stored. Only the keys of the parts they touch are read.
+
+        Keys are matched on their own first. Few are stored already unless this is a rerun, and
+        then the rows themselves need no shuffle.
+        """
         if not self.exists():
             return rows
         key = list(self.layout.key)
-        return rows.join(self.read(self.parts_of(rows)).select(key), key, "left_anti")
+        stored = self.read(self.parts_of(rows)).select(key)
+        known = stored.join(rows, key, "left_semi").limit(MAX_BROADCAST_KEYS + 1).toArrow()
+        if known.num_rows == 0:
+            return rows
+        if known.num_rows <= MAX_BROADCAST_KEYS:
+            stored = F.broadcast(self.spark.createDataFrame(known, stored.schema))
+        return rows.join(stored, key, "left_anti")
 
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
         """Add ``rows`` without looking at what is stored. See ``Layout.writer`` on ``regroup``."""
-        self.layout.writer(rows, regroup).mode("append").save(self.path)
+        # Under the default attempt number, a commit would also take in what a killed job left.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + uuid.uuid4().int % 2**30}
+        self.layout.writer(rows, regroup).options(**attempt).mode("append").save(self.path)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add those of ``rows``, which have distinct keys, that are not stored yet.

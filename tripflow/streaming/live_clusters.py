@@ -54,7 +54,6 @@ _TAG = struct(
 )
 _TAGGED = Layout(struct(RECORD_ID, _TAG), RECORD_KEY, BY_SEGMENT)
 _HISTORY = Layout(struct({"trip_date": DATE}, CENTER, trips=LONG), ["trip_date", "cluster_id"])
-_LAST_BATCH = "batch_id"
 
 
 def tagged_trips_table(spark: SparkSession, path: str) -> AppendTable:
@@ -88,6 +87,19 @@ def start_tagging(
     return start_batches(results, tag, checkpoint, schedule)
 
 
+@dataclass(frozen=True)
+class ArchivedTrips:
+    """The trips in a feed of uploads."""
+
+    uploads: Feed
+
+    def read(self) -> DataFrame:
+        return archived_trips(self.uploads.read())
+
+    def stream(self, max_intake: int | None = None) -> DataFrame:
+        return archived_trips(self.uploads.stream(max_intake))
+
+
 @dataclass(frozen=True)
 class DayEnd:
     """Where the centres stand after a day, and how many trips each is the mean of."""
@@ -135,9 +147,10 @@ def start_center_tracking(
     A day's trips go to the centres as they stood when that day began, even if the day is spread
     over several batches. A trip of a day that is over counts with the current one.
     """
+    last_batch = f"last batch of {checkpoint}"
 
     def follow(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= history.snapshot().notes.get(_LAST_BATCH, -1):
+        if batch_id <= history.snapshot().notes.get(last_batch, -1):
             return
         before, current = last_two_days(history, initial)
         counted_on = F.greatest(utc_day("agent_timestamp"), F.lit(current.day).cast(DATE))
@@ -151,7 +164,7 @@ def start_center_tracking(
                 current = current.absorb(day, received)
                 rows += current.rows()
         changed = small_table(batch.sparkSession, rows, _HISTORY.schema)
-        history.upsert(changed, notes={_LAST_BATCH: batch_id})
+        history.upsert(changed, notes={last_batch: batch_id})
 
     writer = trips.stream(schedule.max_intake).writeStream.foreachBatch(follow)
     return schedule.start(writer, checkpoint)
@@ -173,10 +186,12 @@ def stream_assign_clusters(
 def stream_kmeans_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the archived trips in order of day, and return where the centres end up."""
+    """Let the centres follow the archived days that are new to them, and return where they end."""
     history = center_history(spark, f"{output_folder(spark, output_dir)}/center_history")
     initial = read_centers(spark, data_dir)
     archived = archived_trips(read_spread(spark, data_dir, "ride_archive"))
+    if history.exists() and (followed := last_two_days(history, initial)[-1].day):
+        archived = archived.where(utc_day("agent_timestamp") > followed)
     replay(
         materialize(archived.select("agent_timestamp", *COORDINATES)),
         partial(start_center_tracking, initial=initial, history=history),

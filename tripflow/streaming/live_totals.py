@@ -5,7 +5,6 @@ and then leaves it out. ``start_late_routing`` waits as long and then books it a
 The other jobs revise their totals whenever it comes.
 """
 
-import uuid
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -40,7 +39,7 @@ from tripflow.schemas import (
     TIME,
     struct,
 )
-from tripflow.sources.inputs import read_centers
+from tripflow.sources.inputs import TableFeed, read_centers
 from tripflow.sources.layouts import BY_SEGMENT, Layout
 from tripflow.sources.stores import BY_WINDOW_DATE
 from tripflow.sources.tables import AppendTable, VersionedTable
@@ -48,7 +47,7 @@ from tripflow.sources.topics import Feed
 from tripflow.sources.totals import RunningTotals, Tally
 from tripflow.streaming.replay import replay_topic
 from tripflow.streaming.runner import UNTIL_DRAINED, Schedule, start_batches
-from tripflow.workspace import cached, measure, output_folder
+from tripflow.workspace import cached, output_folder
 
 GRACE = timedelta(minutes=10)
 DEMAND_WINDOW = "60 minutes"
@@ -205,7 +204,7 @@ def is_closed(table: VersionedTable, time: str) -> Column:
 
 def _closing_notes(trips: DataFrame, ledger: VersionedTable, grace: timedelta) -> dict:
     """The note that closes the hours which ``trips`` are ``grace`` past, if any are still open."""
-    [latest] = measure(trips.select("msg_time"), F.max(F.unix_seconds("msg_time")))
+    latest = trips.select(F.max(F.unix_seconds("msg_time"))).first()[0]
     if latest is None:
         return {}
     closing = (latest - grace // timedelta(seconds=1)) // HOUR_SECONDS * HOUR_SECONDS
@@ -243,10 +242,10 @@ def stream_revenue_hour(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the whole waiting result topic, and return the revenue of the hours that closed."""
-    # A file sink belongs to one checkpoint, and every replay has a new one.
-    path = f"{output_folder(spark, output_dir)}/closed_hours/{uuid.uuid4().hex}"
-    start = partial(start_closed_hours, centers=read_centers(spark, data_dir), path=path)
-    replay_topic(spark, data_dir, "ride_results", start, runs=1)
+    root = output_folder(spark, output_dir)
+    path, checkpoint = f"{root}/closed_hours", f"{root}/closed_hours_progress"
+    results = TableFeed(spark, data_dir, "ride_results")
+    start_closed_hours(results, checkpoint, read_centers(spark, data_dir), path).awaitTermination()
     return spark.read.schema(HOURLY_REVENUE).parquet(path).select(HOURLY_REVENUE.names)
 
 

@@ -9,7 +9,7 @@ from functools import cache, partial
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,22 +72,11 @@ def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 def fan_out(rows: DataFrame, *consumers: Callable[[DataFrame], object]) -> list:
     """Compute ``rows`` once, hand them to all consumers side by side, and return their results."""
     with cached(rows):
-        _run(rows.select())
+        # Fill the cache first, or consumers would race to compute the same partitions.
+        rows.select().write.format("noop").mode("append").save()
         return side_by_side(rows.sparkSession, *(partial(consume, rows) for consume in consumers))
 
 
-def _run(rows: DataFrame) -> None:
-    rows.write.format("noop").mode("append").save()
-
-
-def measure(rows: DataFrame, *aggregates: Column) -> list:
-    """The values of aggregates with small results, in one job without a shuffle."""
-    observation = Observation()
-    named = {f"value_{number}": aggregate for number, aggregate in enumerate(aggregates)}
-    _run(rows.observe(observation, *(value.alias(name) for name, value in named.items())))
-    return [observation.get.get(name) for name in named]
-
-
 def collect_small(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Collect a table that is small by nature, and fail rather than fetch one that is not."""
     collected = rows.take(limit + 1)
