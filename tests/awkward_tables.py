@@ -77,6 +77,7 @@ def odd_values(good: dict) -> list[str | bytes | None]:
         *(json.dumps(good | {"confort": label}) for label in (7, True, ["a", 1], {"k": "v"})),
         json.dumps(good | {"travel_cost": 1.5, "note": 'é\\"}' * 9_000}),
         json.dumps(good | {"travel_cost": "1.5"}),
+        json.dumps(request(name=ABSENT, nomclient="misplaced")),
         json.dumps({"ping": 1}),
     ]
 
@@ -128,6 +129,7 @@ def _archive(pick: random.Random, landed: list[dict]) -> list[dict]:
         document(travel_cost="NaN"),
         document(client_location=[]),
         text.replace(", ", ",\r\n"),
+        '{"travel_cost": "wrong", "client_location": 1, ' + text[1:],
         *["", "{}", "null", text[:-5], text + " x"],
     ]
     pick.shuffle(bodies)

@@ -38,7 +38,8 @@ def table(spark, tmp_path):
 
 
 def test_the_archive_is_known_to_sql_and_broken_objects_are_named(spark, uploads, unreadable):
-    archive.expose_archive(uploads, unreadable, view="some_rides")
+    archive.archive_view(uploads, "some_rides")
+    archive.set_unreadable_aside(uploads, unreadable)
     assert_rows(spark.sql("SELECT upload_id FROM some_rides"), [(1,), (2,), (3,)])
     assert_rows(unreadable.read().select("object_name"), [("rides/broken.json",)])
 

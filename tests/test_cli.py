@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, tuples
 from tests.samples import at, document, record, request, result, topic, upload
 from tripflow.cli import main
+from tripflow.plans.revenue import revenue_last_day
 from tripflow.schemas import UPLOAD_ID
 from tripflow.sources import stores
 from tripflow.streaming import live_clusters, live_totals
@@ -96,6 +97,17 @@ def test_a_query_takes_its_parameters_as_options(spark, awkward, capsys):
     assert "total_hits" in shown and "velma" in shown.lower()
 
 
+def test_the_daily_report_can_be_written_in_sql(spark, generated, saved, tmp_path):
+    statement = """
+        SELECT window_start, confort, cluster_id, sum(nanvl(revenue_eur, NULL)) AS revenue_eur
+        FROM revenue_postings
+        WHERE unix_seconds(window_start) DIV 86400
+            = (SELECT unix_seconds(max(agent_timestamp)) DIV 86400 FROM archived_rides)
+        GROUP BY ALL"""
+    main(["sql", "--data-dir", generated, "--statement", statement, "--save", f"{tmp_path}/day"])
+    assert_rows(saved("day", "*"), tuples(revenue_last_day(spark, generated)))
+
+
 def test_running_at_intervals_needs_a_checkpoint(run):
     with pytest.raises(ValueError, match="checkpoint"):
         run("land --results @priced --output-dir @stores --max-intake 1")

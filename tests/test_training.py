@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_python
 from tests.comparing import assert_rows, dicts, stored_rows
@@ -112,6 +113,16 @@ def test_clusters_run_out_only_when_distinct_trips_do(spark):
     assert_rows(model.label(rides).groupBy("cluster_id").count(), [(n, 5) for n in (1, 2, 3, 4)])
 
 
+def test_neither_a_few_far_trips_nor_many_scattered_ones_mislead_training(spark):
+    number = F.col("id")
+    scattered = F.when(number % 100 == 1, F.hash("id") / 2**31 * 20).otherwise(0.0)
+    features = {"town": number % 6 * 10.0 + scattered, "cost": (number < 2).cast("double")}
+    rides = spark.range(300_000).withColumns(features)
+    labelled = SegmentModel.train(rides, k=7, features=list(features)).label(rides)
+    sizes = sorted(row["count"] for row in labelled.groupBy("cluster_id").count().collect())
+    assert sizes == pytest.approx([2, *[50_000] * 6], rel=0.02)
+
+
 def test_a_model_of_chosen_features_labels_trips_it_has_not_seen(spark):
     def at_hours(*hours: int):
         rides = [ride(hour, time=at(hours=hour), travel_cost=99.0 * (hour % 2)) for hour in hours]

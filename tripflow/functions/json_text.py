@@ -26,6 +26,7 @@ _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _ZERO = r"-?0(?:\.0+)?(?:[eE][+-]?\d+)?"
 _EMPTY_VALUE = rf'\A{_SPACE}(?:null|false|{_ZERO}|""|\[{_SPACE}\]|\{{{_SPACE}\}}){_SPACE}\z'
+_IN_BRACES = rf"(?s)\A{_SPACE}\{{.*\}}{_SPACE}\z"
 # Spark also reads +Infinity and INF. This finds them outside strings.
 _NONSTANDARD_INFINITY = rf'\A(?:{_STRING}|[^"I]++|(?<!\+)In)*+I'
 _UNESCAPED = r'[^"\\\x00-\x1f]*+'
@@ -57,9 +58,7 @@ def object_tree(text: Column) -> Column:
         return F.when(F.get(items, 1).try_cast("string") == END_MARK, F.get(items, 0))
 
     listed = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
-    plausible = (
-        text.rlike(rf"\A{_SPACE}\{{") & F.is_valid_utf8(text) & ~text.rlike(_NONSTANDARD_INFINITY)
-    )
+    plausible = text.rlike(_IN_BRACES) & F.is_valid_utf8(text) & ~text.rlike(_NONSTANDARD_INFINITY)
     return F.when(plausible, bind(F.from_json(listed, "array<variant>", STRICT_QUOTES), sole_item))
 
 
@@ -101,12 +100,13 @@ def outlined_type(value: Column) -> Column:
 
 
 def top_level_keys(text: Column) -> Column:
-    """The keys of a well-formed object. Unlike ``json_object_keys``, this reads past a NaN."""
-    return F.map_keys(F.from_json(text, "map<string, string>"))
+    """The keys of a well-formed object. The second way is slower, but reads past a NaN."""
+    as_map = F.from_json(text, "map<string, string>")
+    return F.coalesce(F.json_object_keys(text), F.map_keys(as_map))
 
 
 def has_only_declared_keys(text: Column, parsed: Column, schema: StructType) -> Column:
-    """A cheap test that, when true, proves that no key of the text is repeated or undeclared.
+    """A cheap test that, when true, proves that no key is repeated or of an undeclared name.
 
     Every key is followed by a colon, so there is no room for such a key if the declared keys
     account for all colons of the text.

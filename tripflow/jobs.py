@@ -16,11 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.centers import Centers
 from tripflow.operators.clusters import collect_centers
+from tripflow.operators.decoding import archived_trips
+from tripflow.operators.recency import recent_trips
 from tripflow.operators.segments import SEGMENTS
 from tripflow.plans import archive as archiving
 from tripflow.plans import clustering, landing, pricing, revenue, search_delivery
 from tripflow.schemas import UPLOAD_ID
 from tripflow.sources import stores
+from tripflow.sources.inputs import TABLES, read_table
 from tripflow.sources.json_files import ObjectFolder
 from tripflow.sources.search_index import DEFAULT_INDEX, BulkFolder, HttpIndex
 from tripflow.sources.tables import VersionedTable
@@ -224,7 +227,20 @@ def report(spark: SparkSession, archive: str, hourly: str, lines: bool = False)
     Set ``lines`` for an archive of JSON-lines files, such as the one that landing writes.
     """
     uploads = ObjectFolder(spark, archive, lines).read()
-    return revenue.archive_day_report(uploads, _own_or_plain(stores.revenue_table(spark, hourly)))
+    # Passing over old documents takes a second scan, which is no gain if each is a file to open.
+    trips = recent_trips(uploads) if lines else archived_trips(uploads)
+    return revenue.daily_report(trips, _own_or_plain(stores.revenue_table(spark, hourly)))
+
+
+def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run Spark SQL over a folder of the standard tables.
+
+    Each table is a view of its name, and ``archived_rides`` has the archive's documents as columns.
+    """
+    for name in TABLES:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    archiving.archive_view(spark.table("ride_archive"))
+    return spark.sql(statement)
 
 
 def tag(

@@ -1,4 +1,4 @@
-"""K-means: exact steps from given centres, and training from scratch.
+"""K-means over all points: a fixed number of steps, or as many as pay.
 
 A step is one aggregation. The nearest centre is an expression, tasks add up their own points, and
 one row per centre is collected.
@@ -8,15 +8,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.centers import Centers, Point
 from tripflow.operators.clusters import with_cluster
 from tripflow.schemas import COORDINATES
-from tripflow.workspace import materialize
 
 # Training ends once a further step would lower the squared error by less than this share.
 SETTLED_GAIN = 0.01
@@ -66,25 +63,6 @@ def refine_centers(points: DataFrame, centers: Centers, steps: int) -> Centers:
     return centers
 
 
-def condense(points: DataFrame, features: Sequence[str], cell_size: float) -> DataFrame:
-    """Store the mean and ``weight`` of the points in each cell of a grid over the features."""
-    cell = [F.floor(F.col(name) / cell_size) for name in features]
-    means = array_to_vector(F.array(*map(F.avg, features)))
-    cells = points.groupBy(*cell).agg(means.alias("features"), F.count("*").alias("weight"))
-    return materialize(cells.select("features", "weight"))
-
-
-def rough_centers(cells: DataFrame, k: int, seed: int) -> list[Point]:
-    """Up to ``k`` centres for the weighted cells of ``condense``."""
-    if cells.isEmpty():
-        return []
-    if k == 1:
-        return [tuple(cells.first().features)]
-    # The default solver fails when seeding finds fewer than k distinct centres.
-    model = KMeans(k=k, seed=seed, weightCol="weight", solver="row").fit(cells)
-    return [tuple(map(float, center)) for center in model.clusterCenters()]
-
-
 def _worst_served(points: DataFrame, centers: Centers, features: Sequence[str]) -> list[Point]:
     """The farthest point of each cluster of more than one distinct point, the worst first."""
     point = F.array(*features)
@@ -101,7 +79,7 @@ def _worst_served(points: DataFrame, centers: Centers, features: Sequence[str])
 
 
 def settle(points: DataFrame, features: Sequence[str], start: Sequence[Point], k: int) -> Fit:
-    """Take exact steps over all points until they no longer pay and ``k`` centres have members.
+    """Take steps, at least one, until they no longer pay and ``k`` centres have members.
 
     Centres without members are replaced by the worst-served points, so there are fewer than ``k``
     only if distinct points run out. Every turn lowers the error, which ends the loop.
@@ -114,10 +92,11 @@ def settle(points: DataFrame, features: Sequence[str], start: Sequence[Point], k
         members = gather_members(points, centers, features)
         error = sum(cluster.sq_error for cluster in members.values())
         gain = sum(m.count * math.dist(m.mean, centers[key]) ** 2 for key, m in members.items())
+        pays = last_error == math.inf or gain > SETTLED_GAIN * error
         spares = _worst_served(points, centers, features) if len(members) < k else []
         if spares:
             start = [*(centers[key] for key in members), *spares][:k]
-        elif gain > SETTLED_GAIN * error and 0 < error < last_error:
+        elif pays and 0 < error < last_error:
             start = [cluster.mean for cluster in members.values()]
         else:
             kept = dict(enumerate(sorted(members), start=1))
@@ -126,15 +105,3 @@ def settle(points: DataFrame, features: Sequence[str], start: Sequence[Point], k
                 {number: members[key] for number, key in kept.items()},
             )
         last_error = error
-
-
-def train(
-    points: DataFrame, features: Sequence[str], k: int, cell_size: float, seed: int = 0
-) -> Fit:
-    """Learn ``k`` centres of finite points.
-
-    The many passes of seeding and early steps run over weighted grid cells, of which there are
-    far fewer than points. The points themselves are read for the grid and the last steps only.
-    """
-    start = rough_centers(condense(points, features, cell_size), k, seed)
-    return settle(points, features, start, k)

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.columns import bind
+from tripflow.functions.columns import bind, evaluated_once
 from tripflow.functions.fares import COMFORT_MULTIPLIERS, comfort_multiplier, trip_fare
 from tripflow.functions.geo import haversine_km
 from tripflow.functions.json_text import (
@@ -14,7 +14,6 @@ from tripflow.functions.json_text import (
     has_only_declared_keys,
     lossless_text,
     lossless_tree,
-    top_level_keys,
 )
 from tripflow.functions.numbers import is_finite, money_sum
 from tripflow.functions.text import fold_label, folded_label
@@ -26,17 +25,16 @@ from tripflow.operators.decoding import (
     message_text,
     once_per_record,
 )
-from tripflow.schemas import COORDINATES, RECORD_KEY, REQUEST, RESULT
+from tripflow.schemas import COORDINATES, RECORD_KEY, REQUEST
 
 HALF_CENT = 0.005
 
 
 def with_tariff(trips: DataFrame) -> DataFrame:
     """Add ``expected_km`` and ``expected_cost``: the unrounded distance and fare by the tariff."""
+    fare = trip_fare("prix_base_per_km", "expected_km", "confort")
     measured = trips.withColumn("expected_km", haversine_km(*COORDINATES))
-    return measured.withColumn(
-        "expected_cost", trip_fare("prix_base_per_km", "expected_km", "confort")
-    )
+    return measured.withColumn("expected_cost", fare)
 
 
 def price_requests(records: DataFrame) -> DataFrame:
@@ -47,38 +45,24 @@ def price_requests(records: DataFrame) -> DataFrame:
 
 
 @cache
-def _is_plain_request() -> Column:
-    return has_only_declared_keys(message_text(), F.col("message"), REQUEST)
-
-
-@cache
-def _result_text() -> Column:
-    numbers = {name: F.col(name) for name in ("distance_km", "travel_cost")}
-    appended = append_members(message_text(), numbers)
-    rewritten = lossless_text(bind(appended, lossless_tree))
-    return F.when(is_valid(), F.when(F.col("plain"), appended).otherwise(rewritten))
-
-
-def with_result(priced: DataFrame) -> DataFrame:
-    """Add ``result``, the JSON that a valid request is published as, and its ``top_keys``.
+def result_text() -> Column:
+    """The JSON that a valid row of ``price_requests`` is published as; null for other rows.
 
     It holds all that was sent, plus distance and fare. Most requests just get the two numbers
     appended. Those that might repeat a key, or bring a fare of their own, are rewritten so that
     only the last value of each key remains.
     """
-    usual_keys = ",".join(sorted(RESULT.names))
-    found_keys = F.array_join(F.sort_array(top_level_keys(F.col("result"))), ",")
-    return (
-        priced.withColumn("plain", _is_plain_request())
-        .withColumn("result", _result_text())
-        .withColumn("top_keys", F.when(F.col("plain"), usual_keys).otherwise(found_keys))
-    )
+    numbers = {name: F.col(name) for name in ("distance_km", "travel_cost")}
+    appended = append_members(message_text(), numbers)
+    is_plain = has_only_declared_keys(message_text(), F.col("message"), REQUEST)
+    rewritten = lossless_text(bind(appended, lossless_tree))
+    return F.when(is_valid(), F.when(is_plain, appended).otherwise(rewritten))
 
 
 def pricing_outcomes(records: DataFrame) -> DataFrame:
     """One row per record, whose ``msg_value`` is the result if it is valid and unchanged if not."""
-    priced = with_result(price_requests(distinct_records(records)))
-    value = F.coalesce(F.col("result").cast("binary"), "msg_value").alias("msg_value")
+    priced = price_requests(distinct_records(records))
+    value = F.coalesce(result_text().cast("binary"), "msg_value").alias("msg_value")
     return priced.select(*RECORD_KEY, "msg_time", "status", "travel_cost", value)
 
 
@@ -113,13 +97,18 @@ def audit_fares(trips: DataFrame, tolerance: float = 0.01) -> DataFrame:
     def is_off(stored: str, expected: str) -> Column:
         return is_finite(stored) & (F.abs(F.col(stored) - F.col(expected)) > tolerance)
 
-    checked = with_tariff(trips.where(is_finite("prix_base_per_km", *COORDINATES))).withColumns(
-        {
-            "distance_wrong": is_off("distance_km", "expected_km"),
-            "cost_wrong": is_off("travel_cost", "expected_cost"),
-        }
+    findings = F.struct(
+        "expected_km",
+        "expected_cost",
+        is_off("distance_km", "expected_km").alias("distance_wrong"),
+        is_off("travel_cost", "expected_cost").alias("cost_wrong"),
+    )
+    return (
+        with_tariff(trips.where(is_finite("prix_base_per_km", *COORDINATES)))
+        .withColumn("findings", evaluated_once(findings))
+        .select(*trips.columns, "findings.*")
+        .where(F.col("distance_wrong") | F.col("cost_wrong"))
     )
-    return checked.where(F.col("distance_wrong") | F.col("cost_wrong"))
 
 
 def fill_fares(trips: DataFrame) -> DataFrame:

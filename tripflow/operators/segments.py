@@ -1,6 +1,5 @@
 """Trip segments: k-means over standardized place, cost and hour, and geographic zones."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,14 +13,12 @@ from tripflow.functions.numbers import is_finite
 from tripflow.functions.times import hour_of_day
 from tripflow.operators import kmeans
 from tripflow.operators.clusters import with_cluster
+from tripflow.operators.seeding import Candidates
 from tripflow.schemas import COORDINATES, DOUBLE, INT, LONG, struct
-from tripflow.workspace import side_by_side, small_table
+from tripflow.workspace import cached, side_by_side, small_table
 
 FEATURES = (*COORDINATES, "cost", "hour")
 SEGMENTS = 8
-# How finely trips are condensed before training, in grid cells to a standard deviation.
-SEGMENT_RESOLUTION = 8
-ZONE_RESOLUTION = 128
 
 _ZONE = struct(
     k=INT,
@@ -43,11 +40,12 @@ def with_features(trips: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scaling:
-    """The mean and sample standard deviation of each feature."""
+    """The mean and sample standard deviation of each feature, over so many trips."""
 
     features: tuple[str, ...]
     means: Point
     deviations: Point
+    trips: int
 
     @classmethod
     def measure(cls, trips: DataFrame, features: Sequence[str] = FEATURES) -> "Scaling":
@@ -61,8 +59,8 @@ class Scaling:
             F.array(*(F.coalesce(statistic(name), F.lit(0.0)) for name in features))
             for statistic in (F.avg, deviation)
         )
-        means, deviations = trips.select(*statistics).first()
-        return cls(tuple(features), tuple(means), tuple(deviations))
+        means, deviations, count = trips.select(*statistics, F.count("*")).first()
+        return cls(tuple(features), tuple(means), tuple(deviations), count)
 
     @property
     def columns(self) -> list[str]:
@@ -98,9 +96,10 @@ class SegmentModel:
     ) -> "SegmentModel":
         """Learn ``k`` segments of trips whose ``features`` are finite columns."""
         scaling = Scaling.measure(trips, features)
-        points = scaling.standardize(trips)
-        fit = kmeans.train(points, scaling.columns, k, 1 / SEGMENT_RESOLUTION, seed)
-        return cls(scaling, fit.centers)
+        points = scaling.standardize(trips).select(scaling.columns)
+        origin, varying = (0.0,) * len(features), sum(map(bool, scaling.deviations))
+        start = Candidates.draw(points, scaling.trips, origin, varying, seed).best_start(k, seed)
+        return cls(scaling, kmeans.settle(points, scaling.columns, start, k).centers)
 
     def label(self, trips: DataFrame) -> DataFrame:
         """Add each trip's ``cluster_id`` and its ``sq_distance`` to that centre."""
@@ -110,17 +109,19 @@ class SegmentModel:
 def compare_zone_counts(trips: DataFrame, counts: Sequence[int], seed: int = 0) -> DataFrame:
     """Learn zones of client points for each number of zones, and give each model's squared error.
 
-    The models are trained side by side on one condensed copy of the points.
+    The models are trained side by side on one cached copy of the points.
     """
     spark, axes = trips.sparkSession, ["client_lat", "client_lon"]
-    points = trips.where(on_globe("client")).select(axes)
-    spread = math.hypot(*Scaling.measure(points, axes).deviations) or 1.0
-    cells = kmeans.condense(points, axes, spread / ZONE_RESOLUTION)
+    with cached(trips.where(on_globe("client")).select(axes)) as points:
+        spread = Scaling.measure(points, axes)
+        variance = sum(deviation**2 for deviation in spread.deviations)
+        candidates = Candidates.draw(points, spread.trips, spread.means, variance, seed)
 
-    def learn(k: int) -> kmeans.Fit:
-        return kmeans.settle(points, axes, kmeans.rough_centers(cells, k, seed), k)
+        def learn(k: int) -> kmeans.Fit:
+            return kmeans.settle(points, axes, candidates.best_start(k, seed), k)
+
+        fits = side_by_side(spark, *(partial(learn, k) for k in counts))
 
-    fits = side_by_side(spark, *(partial(learn, k) for k in counts))
     rows = []
     for k, fit in zip(counts, fits):
         total = sum(zone.sq_error for zone in fit.members.values())

@@ -27,17 +27,19 @@ def unreadable_uploads(spark: SparkSession, root: str) -> AppendTable:
     return stores.upload_quarantine(spark, f"{root}/unreadable_uploads")
 
 
-def expose_archive(
-    uploads: DataFrame, unreadable: AppendTable, view: str = ARCHIVE_VIEW
-) -> DataFrame:
-    """Give SQL a typed view that reads the archive in place, and set unreadable objects aside."""
-    with cached(decode_uploads(uploads).where(~is_valid()).select(uploads.columns)) as broken:
-        unreadable.append_new(broken)
+def archive_view(uploads: DataFrame, name: str = ARCHIVE_VIEW) -> DataFrame:
+    """A typed table that reads the archive in place, which SQL also knows by ``name``."""
     table = archived_trips(uploads).select("upload_id", "object_name", *TRIP_COLUMNS)
-    table.createOrReplaceTempView(view)
+    table.createOrReplaceTempView(name)
     return table
 
 
+def set_unreadable_aside(uploads: DataFrame, unreadable: AppendTable) -> None:
+    """Keep the objects that hold no well-formed document, with their names."""
+    with cached(decode_uploads(uploads).where(~is_valid()).select(uploads.columns)) as broken:
+        unreadable.append_new(broken)
+
+
 def load_uploads(uploads: DataFrame, warehouse: AppendTable, unreadable: AppendTable) -> None:
     """Add each upload to a warehouse table once, under its document's day, or else set it aside."""
     fan_out(
@@ -113,8 +115,9 @@ def archive_external_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The archive's well-formed documents as a table, also known to SQL as ``archived_rides``."""
-    unreadable = unreadable_uploads(spark, output_folder(spark, output_dir))
-    return expose_archive(read_spread(spark, data_dir, "ride_archive"), unreadable)
+    uploads = read_spread(spark, data_dir, "ride_archive")
+    set_unreadable_aside(uploads, unreadable_uploads(spark, output_folder(spark, output_dir)))
+    return archive_view(uploads)
 
 
 def archive_roundtrip(

@@ -5,10 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.json_text import top_level_keys
 from tripflow.functions.numbers import money_sum
 from tripflow.operators import pricing
 from tripflow.operators.decoding import (
     decode_requests,
+    distinct_records,
     is_valid,
     once_per_record,
     published_trips,
@@ -100,10 +102,9 @@ def load_request_files(
         .agg(F.count("*").alias("copies"), F.min("file_name").alias("file_name"))
     )
     requests = lines.withColumn("msg_value", F.col("line_text").cast("binary"))
-    priced = pricing.with_result(pricing.price_requests(requests))
-    columns = ["status", "confort", "distance_km", "travel_cost", F.col("result").alias("message")]
+    priced = pricing.price_requests(requests).withColumn("message", pricing.result_text())
     fan_out(
-        priced.select(*lines.columns, *columns),
+        priced.select(*lines.columns, "status", "confort", "distance_km", "travel_cost", "message"),
         lambda outcomes: loaded.append_new(outcomes.where(is_valid())),
         lambda outcomes: quarantine.append_new(rejected_records(outcomes)),
     )
@@ -186,10 +187,14 @@ def quarantine_replay(
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON message of every valid request as it is published, with its top-level keys."""
-    records = once_per_record(read_table(spark, data_dir, "ride_requests"), "msg_value")
-    priced = pricing.with_result(pricing.price_requests(records).where(is_valid()))
-    message = F.col("result").alias("message")
-    return priced.select(*RECORD_KEY, "distance_km", "travel_cost", "top_keys", message)
+    records = distinct_records(read_table(spark, data_dir, "ride_requests"))
+    top_keys = F.array_join(F.sort_array(top_level_keys(F.col("message"))), ",")
+    return (
+        pricing.price_requests(records)
+        .where(is_valid())
+        .withColumn("message", pricing.result_text())
+        .select(*RECORD_KEY, "distance_km", "travel_cost", top_keys.alias("top_keys"), "message")
+    )
 
 
 def comfort_multiplier_usage(spark: SparkSession, data_dir: str) -> DataFrame:

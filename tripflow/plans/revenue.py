@@ -56,14 +56,14 @@ _MERGED_TALLY = Tally(
 
 def latest_day_report(hourly: VersionedTable) -> DataFrame:
     """The last day of an hourly revenue table. The day is found without reading any rows."""
-    last_day = max(hourly.snapshot().parts, default=None)
+    last_day = hourly.last_part()
     day = F.lit(last_day and date.fromisoformat(last_day)).cast(DATE)
     return revenue.day_report(hourly.read([last_day]), day, merged_trips_and_revenue())
 
 
-def archive_day_report(uploads: DataFrame, postings: DataFrame) -> DataFrame:
-    """Posted revenue by hour, comfort class and cluster, on the last day in the archive."""
-    day = F.lit(revenue.last_trip_day(recent_trips(uploads)).first().latest_day).cast(DATE)
+def daily_report(trips: DataFrame, postings: DataFrame) -> DataFrame:
+    """Posted revenue by hour, comfort class and cluster, on the last day of ``trips``."""
+    day = F.lit(revenue.last_trip_day(trips).first().latest_day).cast(DATE)
     return revenue.day_report(postings, day, [money_sum("revenue_eur").alias("revenue_eur")])
 
 
@@ -117,8 +117,8 @@ def latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report: posted revenue by hour, comfort and cluster on the archive's last day."""
-    uploads = read_table(spark, data_dir, "ride_archive")
-    return archive_day_report(uploads, read_table(spark, data_dir, "revenue_postings"))
+    archived = recent_trips(read_table(spark, data_dir, "ride_archive"))
+    return daily_report(archived, read_table(spark, data_dir, "revenue_postings"))
 
 
 def requests_to_revenue_report(

@@ -1,5 +1,7 @@
 """Saving and loading centres, feature scalings and segment models. Each save is a new version."""
 
+from dataclasses import astuple
+
 from pyspark.sql import Row, SparkSession
 from pyspark.sql.types import ArrayType
 
@@ -13,12 +15,14 @@ from tripflow.sources.tables import VersionedTable
 from tripflow.workspace import small_table
 
 _POINT = ArrayType(DOUBLE)
-_SCALING = Layout(struct(features=ArrayType(TEXT), means=_POINT, deviations=_POINT), key=[])
+_SCALING = Layout(
+    struct(features=ArrayType(TEXT), means=_POINT, deviations=_POINT, trips=LONG), key=[]
+)
 _MODEL = Layout(struct(_SCALING.schema, ids=ArrayType(LONG), centers=ArrayType(_POINT)), key=[])
 
 
 def _save(spark: SparkSession, path: str, layout: Layout, scaling: Scaling, *more: list) -> None:
-    row = (scaling.features, scaling.means, scaling.deviations, *more)
+    row = (*astuple(scaling), *more)
     VersionedTable(spark, path, layout).replace_all(small_table(spark, [row], layout.schema))
 
 
@@ -26,7 +30,7 @@ def _load(spark: SparkSession, path: str, layout: Layout) -> tuple[Scaling, Row]
     row = VersionedTable(spark, path, layout).read().first()
     if row is None:
         raise FileNotFoundError(f"nothing has been saved in {path}")
-    return Scaling(tuple(row.features), tuple(row.means), tuple(row.deviations)), row
+    return Scaling(tuple(row.features), tuple(row.means), tuple(row.deviations), row.trips), row
 
 
 def save_centers(spark: SparkSession, path: str, centers: Centers) -> None:

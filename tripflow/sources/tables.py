@@ -132,6 +132,10 @@ class VersionedTable(AppendTable):
     def exists(self) -> bool:
         return self.snapshot().version > 0
 
+    def last_part(self) -> str | None:
+        """The greatest part that is not null, such as the latest day. No rows are read."""
+        return max(self.snapshot().parts.keys() - {_NULL_PART}, default=None)
+
     def read(self, parts: Collection[str] | None = None, after_version: int = 0) -> DataFrame:
         """All rows, or those of some parts, or those written after some version."""
         stored = self.snapshot().parts

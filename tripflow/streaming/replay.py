@@ -13,9 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tripflow.functions.columns import lookup
 from tripflow.sources.files import Folder
 from tripflow.sources.inputs import read_spread
+from tripflow.sources.layouts import parquet_options
 from tripflow.sources.topics import Feed, FileFeed
 from tripflow.workspace import collect_small, output_folder
 
+_ROW_GROUP_BYTES = 2 * 2**20
+
 # Starts a job on a feed, with its progress kept under a checkpoint folder.
 StartJob = Callable[[Feed, str], StreamingQuery]
 
@@ -37,7 +40,10 @@ def replay(
     spark = rows.sparkSession
     path = output_folder(spark)
     instalment = _instalment(rows, runs, position, F.lit("all") if lane is None else lane)
-    rows.withColumn("run", instalment).write.partitionBy("run").parquet(f"{path}/waiting")
+    # Small row groups let many tasks share even the few files of a small instalment.
+    options = parquet_options(rows.schema) | {"parquet.block.size": _ROW_GROUP_BYTES}
+    writer = rows.withColumn("run", instalment).write.options(**options)
+    writer.partitionBy("run").parquet(f"{path}/waiting")
 
     folder, feed = Folder(spark, path), FileFeed(spark, f"{path}/feed", rows.schema)
     Folder(spark, feed.path).create()
