@@ -114,7 +114,11 @@ def export_rides(rides: DataFrame, archive: AppendTable) -> None:
 def archive_external_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The archive's well-formed documents as a table, also known to SQL as ``archived_rides``."""
+    """The archive's well-formed documents as a table, also known to SQL as ``archived_rides``.
+
+    Nothing is copied: the bodies are parsed whenever the table is read. Objects that cannot be
+    parsed are set aside with their names, so that one of them never fails an analyst's query.
+    """
     uploads = read_spread(spark, data_dir, "ride_archive")
     set_unreadable_aside(uploads, unreadable_uploads(spark, output_folder(spark, output_dir)))
     return archive_view(uploads)
@@ -123,7 +127,11 @@ def archive_external_table(
 def archive_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the warehouse table to a JSON archive, and return the rides as read back from it."""
+    """Export the warehouse table to a JSON archive, and return the rides as read back from it.
+
+    JSON easily loses nulls, NaN and microseconds; reading the files back shows that this export
+    does not. ``stamp_text`` is the time as the files spell it.
+    """
     archive = stores.json_archive(spark, f"{output_folder(spark, output_dir)}/exported_rides")
     export_rides(read_spread(spark, data_dir, "rides", stores.BY_TRIP_DATE.value()), archive)
     as_written = spark.read.schema(struct(archive.layout.schema, agent_timestamp=TEXT))
@@ -136,7 +144,11 @@ def archive_roundtrip(
 def archive_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compact the archive into daily folders, and return the manifest of what each one holds."""
+    """Compact the archive into daily folders, and return the manifest of what each one holds.
+
+    Opening one file for each trip makes every reader slow. A document goes to the day of its own
+    stamp, and ``late_uploads`` counts those that only reached the archive on a later one.
+    """
     root = output_folder(spark, output_dir)
     compacted = stores.compacted_archive(spark, f"{root}/compacted_archive")
     uploads = read_spread(spark, data_dir, "ride_archive")
@@ -145,7 +157,11 @@ def archive_compaction(
 
 
 def archive_overwritten_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads that an archive without versions loses to a later one of the same name."""
+    """The uploads that an archive without versions loses to a later one of the same name.
+
+    Objects are named by the second of their upload, so busy seconds collide. A trip is really gone
+    only if ``copy_survives`` is false.
+    """
     return overwritten_uploads(read_spread(spark, data_dir, "ride_archive"))
 
 

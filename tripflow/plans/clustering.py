@@ -62,13 +62,20 @@ def relabel(trips: DataFrame, old: Centers, new: Centers) -> DataFrame:
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored ride with its nearest centre among those in use, and the distance to it."""
+    """Every stored ride with its nearest centre among those in use, and the distance to it.
+
+    Distance is Euclidean over the client's and the driver's coordinates, in degrees.
+    """
     trips = with_cluster(read_trips(spark, data_dir), read_centers(spark, data_dir))
     return trips.select("ride_id", "cluster_id", "center_distance")
 
 
 def trip_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The standardized place, cost and hour of every usable ride. The scaling is saved."""
+    """The standardized place, cost and hour of every usable ride. The scaling is saved.
+
+    Degrees, euros and hours cannot be compared until each is measured in its own standard
+    deviations. Later trips must be scaled the same way to be scored against a model.
+    """
     trips = segments.with_features(read_trips(spark, data_dir))
     scaling = Scaling.measure(trips)
     models.save_scaling(spark, f"{output_folder(spark, output_dir)}/scaling", scaling)
@@ -83,7 +90,11 @@ def kmeans_train(
     k: int = SEGMENTS,
     features: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    """Train and save the segment model on the stored rides, and label them with the saved copy."""
+    """Train and save the segment model on the stored rides, and label them with the saved copy.
+
+    Rides need a finite cost and two real positions. ``features`` is any selection of ``FEATURES``.
+    Clusters are numbered from 1, afresh for every model.
+    """
     trips = segments.with_features(read_trips(spark, data_dir))
     path = f"{output_folder(spark, output_dir)}/segment_model"
     models.save_model(spark, path, SegmentModel.train(trips, k, features))
@@ -94,7 +105,11 @@ def kmeans_train(
 def segment_archive_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn eight segments from the archive, and report revenue by segment and comfort class."""
+    """Learn eight segments from the archive, and report revenue by segment and comfort class.
+
+    Each row carries its segment's centre in degrees, euros and hours, which is what analysts name
+    the segment by.
+    """
     uploads = read_spread(spark, data_dir, "ride_archive")
     return segment_archive(uploads, output_folder(spark, output_dir))
 
@@ -102,7 +117,10 @@ def segment_archive_revenue(
 def kmeans_lloyd(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: int = 10
 ) -> DataFrame:
-    """Refine the centres in use by a fixed number of k-means steps, and store the result."""
+    """Refine the centres in use by a fixed number of k-means steps, and store the result.
+
+    Nothing is drawn at random and the ids stay, so reports remain comparable with earlier ones.
+    """
     with cached(_positions(read_trips(spark, data_dir))) as points:
         centers = kmeans.refine_centers(points, read_centers(spark, data_dir), steps)
         members = kmeans.gather_members(points, centers)
@@ -115,14 +133,22 @@ def kmeans_lloyd(
 def kmeans_choose_k(
     spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 4, 8, 16, 32)
 ) -> DataFrame:
-    """Geographic zones for several numbers of clusters, to see where more stop paying."""
+    """Geographic zones for several numbers of clusters, to see where more stop paying.
+
+    Zones are learned from client positions alone. Compare ``total_sq_error`` from one ``k`` to the
+    next.
+    """
     return segments.compare_zone_counts(read_trips(spark, data_dir), counts)
 
 
 def cluster_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: int = 5
 ) -> DataFrame:
-    """Retrain the centres on the archive, relabel all rides, and show what changes cluster."""
+    """Retrain the centres on the archive, relabel all rides, and show what changes cluster.
+
+    The old centres are kept beside the new ones, so that the change can be judged before it is
+    adopted.
+    """
     root = output_folder(spark, output_dir)
     old = read_centers(spark, data_dir)
     with cached(_positions(archived_trips(read_spread(spark, data_dir, "ride_archive")))) as points:
@@ -138,7 +164,11 @@ def cluster_refresh(
 
 
 def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How tight and how well separated the clusters of the centres in use are."""
+    """How tight and how well separated the clusters of the centres in use are.
+
+    A low ``davies_bouldin`` and a ``silhouette`` near 1 mark a cluster that stands apart. Trips
+    with a position off the globe are left out.
+    """
     trips, centers = read_trips(spark, data_dir), read_centers(spark, data_dir)
     return cluster_reports.measure_quality(trips, centers)
 
@@ -150,6 +180,10 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 1% of each cluster's rides farthest from its centre: often bad positions."""
+    """The 1% of each cluster's rides farthest from its centre: often bad positions.
+
+    A position of (0, 0) or with its axes swapped makes a short trip cost thousands, so each ride
+    comes with its fare.
+    """
     trips, centers = read_trips(spark, data_dir), read_centers(spark, data_dir)
     return cluster_reports.find_outliers(trips, centers)

@@ -31,7 +31,11 @@ def ride_search(
     least_cost: float = 10,
     shown: int = 500,
 ) -> DataFrame:
-    """The newest rides that match a name fragment, a period and a least cost."""
+    """The newest rides that match a name fragment, a period and a least cost.
+
+    The period runs back ``days`` from the newest ride. ``total_hits`` counts all matches, beyond
+    the ``shown`` ones too.
+    """
     trips = read_trips(spark, data_dir)
     return exploration.search_trips(trips, fragment, timedelta(days=days), least_cost, shown)
 
@@ -44,7 +48,11 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store daily sketches of clients and drivers, and estimate each day and trailing week."""
+    """Store daily sketches of clients and drivers, and estimate each day and trailing week.
+
+    Distinct counts of days cannot be added, but their sketches can be merged, so any period is
+    answered without reading the rides again. Estimates are off by about 1%.
+    """
     table = daily_sketch_table(spark, f"{output_folder(spark, output_dir)}/daily_people")
     with cached(sketches.daily_people_sketches(read_trips(spark, data_dir))) as days:
         table.upsert(days)
@@ -52,11 +60,18 @@ def approx_active_users(
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median and upper fares of each cluster and comfort class."""
+    """Estimates of the median and upper fares of each cluster and comfort class.
+
+    Each is a fare that was really charged, within 0.05% of the exact rank.
+    """
     trips = with_cluster(read_trips(spark, data_dir), read_centers(spark, data_dir))
     return sketches.fare_quantiles(trips, ["cluster_id", "confort"])
 
 
 def approx_frequent_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clients behind at least 0.2% of the trips, found without counting every name."""
+    """The clients behind at least 0.2% of the trips, found without counting every name.
+
+    Such names tend to be firms or shared accounts. Some a little below that share may be listed
+    too.
+    """
     return sketches.frequent_clients(read_trips(spark, data_dir))

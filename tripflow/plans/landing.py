@@ -99,14 +99,22 @@ def flatten_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the result topic in all three stores, and return what the warehouse then holds."""
+    """Land the result topic in all three stores, and return what the warehouse then holds.
+
+    The index serves the dashboard, the archive is the lasting record, and the warehouse is for
+    analysis. Fares are copied, never recomputed. Documents are stamped with their record's time.
+    """
     stores = TripStores.under(spark, output_folder(spark, output_dir))
     run_landing(read_table(spark, data_dir, "ride_results"), stores, message_stamp)
     return flatten_points(stores.warehouse.read()).select(*RECORD_KEY, *TRIP_COLUMNS, "trip_date")
 
 
 def index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the result topic into the existing index, and return it with each key's fate."""
+    """Upsert the result topic into the existing index, and return it with each key's fate.
+
+    A document is ``inserted``, wholly ``replaced`` or ``kept``. Its key is the record's place in
+    the topic, so sending it again cannot add a second trip. A malformed record replaces nothing.
+    """
     stores = TripStores.under(spark, output_folder(spark, output_dir))
     if not stores.index.exists():
         stores.index.append(read_table(spark, data_dir, "ride_index"))

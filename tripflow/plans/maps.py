@@ -11,35 +11,61 @@ from tripflow.sources.inputs import read_centers, read_trips
 def trip_grid(
     spark: SparkSession, data_dir: str, cells_per_degree: float = maps.FINE_CELLS_PER_DEGREE
 ) -> DataFrame:
-    """The location map: trips and revenue for each grid cell that holds a client."""
+    """The location map: trips and revenue for each grid cell that holds a client.
+
+    A cell is numbered by its degrees times ``cells_per_degree``, rounded down. By default it is
+    just under a kilometre high.
+    """
     return maps.grid_totals(read_trips(spark, data_dir), cells_per_degree)
 
 
 def map_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location map as web map tiles, for every zoom from 0 to 14."""
+    """The location map as web map tiles, for every zoom from 0 to 14.
+
+    A map can then pan and zoom by looking tiles up, and place each marker at its trips' mean
+    position.
+    """
     return maps.tile_pyramid(read_trips(spark, data_dir))
 
 
 def high_value_zones(spark: SparkSession, data_dir: str, share: float = 0.8) -> DataFrame:
-    """The fewest map cells that together bring in 80% of the revenue."""
+    """The fewest map cells that together bring in 80% of the revenue.
+
+    Cells are ranked by revenue, down to the one that reaches ``share``. Those that earn nothing or
+    lose money are left out of the total too.
+    """
     return maps.leading_cells(trip_grid(spark, data_dir), share)
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str, least_trips: int = 3) -> DataFrame:
-    """Neighbouring busy cells joined into regions of any shape, with each region's revenue."""
+    """Neighbouring busy cells joined into regions of any shape, with each region's revenue.
+
+    A town centre or a coast road spans many cells. A cell is busy from ``least_trips`` on, and its
+    region is named by the lowest cell in it.
+    """
     return connect_cells(trip_grid(spark, data_dir).where(F.col("trips") >= least_trips))
 
 
 def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flow map between client zones and driver zones, with the opposite direction's trips."""
+    """The flow map between client zones and driver zones, with the opposite direction's trips.
+
+    A flow with little coming back shows where cars have to be sent empty.
+    """
     return maps.zone_flows(read_trips(spark, data_dir))
 
 
 def rides_near_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, clients and revenue within 10, 50 and 100 km of each cluster centre."""
+    """Trips, clients and revenue within 10, 50 and 100 km of each cluster centre.
+
+    These are distances on the ground from the client's position, and catchments may overlap,
+    unlike clusters.
+    """
     return maps.catchments(read_trips(spark, data_dir), read_centers(spark, data_dir))
 
 
 def map_point_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """At most 20 random trips of each map cell, weighted so that counts stay right."""
+    """At most 20 random trips of each map cell, weighted so that counts stay right.
+
+    Drawing every trip would blot out the towns, while an even sample would empty the countryside.
+    """
     return maps.sample_points(read_trips(spark, data_dir), seed=seed)

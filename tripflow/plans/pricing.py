@@ -129,7 +129,11 @@ def replay_quarantine(quarantine: AppendTable, results: Topic, recovered: Append
 
 
 def price_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Price every request of the source topic, and return what the result log then holds."""
+    """Price every request of the source topic, and return what the result log then holds.
+
+    A request needs a comfort key, a price and both positions. Others go to quarantine rather than
+    stopping the job. Two records with equal bytes are two requests; a redelivered record is one.
+    """
     results, quarantine = pricing_outputs(spark, output_folder(spark, output_dir))
     run_pricing(read_table(spark, data_dir, "ride_requests"), results, quarantine)
     return published_trips(results.published()).select(*PRICED_COLUMNS)
@@ -138,7 +142,11 @@ def price_trips(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def price_from_committed_offsets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, group: str = "pricing"
 ) -> DataFrame:
-    """Take over a consumer group at its committed positions, and report its progress."""
+    """Take over a consumer group at its committed positions, and report its progress.
+
+    This lets the job replace another consumer without pricing that one's records again. Rejected
+    records count as read, so that they cannot hold a partition back.
+    """
     root = output_folder(spark, output_dir)
     offsets = stores.committed_offsets(spark, f"{root}/offsets")
     if not offsets.exists():
@@ -150,7 +158,11 @@ def price_from_committed_offsets(
 def load_initial_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Unpack the stored initial request files and load them: one row per distinct valid line."""
+    """Unpack the stored initial request files and load them: one row per distinct valid line.
+
+    Lines have no offsets, so each is identified by the SHA-256 of its text. That makes it harmless
+    to load a file twice, or two files that overlap.
+    """
     files = output_folder(spark)
     lines = read_table(spark, data_dir, "request_lines")
     lines.select("file_name", "line_text").write.partitionBy("file_name").text(files)
@@ -165,7 +177,11 @@ def load_initial_requests(
 def decode_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the requests that cannot be priced, and list them with their reasons."""
+    """Quarantine the requests that cannot be priced, and list them with their reasons.
+
+    A request is ``malformed`` if it is not one JSON object with fields of the right types, and has
+    a ``missing_field`` if it is one but lacks something that the fare depends on.
+    """
     _, quarantine = pricing_outputs(spark, output_folder(spark, output_dir))
     quarantine_rejects(read_spread(spark, data_dir, "ride_requests"), quarantine)
     size = F.octet_length("msg_value").cast(LONG).alias("value_bytes")
@@ -175,7 +191,11 @@ def decode_quarantine(
 def quarantine_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Recover and price the rejects that have only quoted numbers or a respelled longitude."""
+    """Recover and price the rejects that have only quoted numbers or a respelled longitude.
+
+    These are real trips whose senders got the format slightly wrong, and would otherwise never be
+    billed. The result is the recovered requests, as read back from the result log.
+    """
     root = output_folder(spark, output_dir)
     results, quarantine = pricing_outputs(spark, root)
     recovered = stores.recovered_records(spark, f"{root}/recovered_requests")
@@ -186,7 +206,11 @@ def quarantine_replay(
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON message of every valid request as it is published, with its top-level keys."""
+    """The JSON message of every valid request as it is published, with its top-level keys.
+
+    Consumers may depend on fields that pricing knows nothing about, so everything that was sent is
+    passed on. Only a distance or fare of the sender's own is replaced.
+    """
     records = distinct_records(read_table(spark, data_dir, "ride_requests"))
     top_keys = F.array_join(F.sort_array(top_level_keys(F.col("message"))), ",")
     return (
@@ -198,5 +222,9 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comfort_multiplier_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which comfort labels senders use, which get the default multiplier, and what they earn."""
+    """Which comfort labels senders use, which get the default multiplier, and what they earn.
+
+    Labels must match exactly, so a sender who writes "high" or "Medium" undercharges without any
+    error. ``base_eur`` is what the label's trips cost before the multiplier.
+    """
     return pricing.multiplier_usage(read_spread(spark, data_dir, "ride_requests"))

@@ -116,7 +116,11 @@ def latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily report: posted revenue by hour, comfort and cluster on the archive's last day."""
+    """The daily report: posted revenue by hour, comfort and cluster on the archive's last day.
+
+    The day is that of the latest readable document, not today's date or the revenue table's last
+    day, so the report is empty until that day's revenue has been posted.
+    """
     archived = recent_trips(read_table(spark, data_dir, "ride_archive"))
     return daily_report(archived, read_table(spark, data_dir, "revenue_postings"))
 
@@ -124,7 +128,10 @@ def revenue_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def requests_to_revenue_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild warehouse and hourly revenue from the raw requests, and report the latest day."""
+    """Rebuild warehouse and hourly revenue from the raw requests, and report the latest day.
+
+    This is the whole chain as one batch, for when the stores are lost or the tariff was wrong.
+    """
     requests, centers = read_table(spark, data_dir, "ride_requests"), read_centers(spark, data_dir)
     return rebuild_from_requests(requests, centers, output_folder(spark, output_dir))
 
@@ -132,7 +139,11 @@ def requests_to_revenue_report(
 def revenue_cluster_hour(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the hourly revenue table from the stored rides, replacing the days that they cover."""
+    """Build the hourly revenue table from the stored rides, replacing the days that they cover.
+
+    Rides without a full position or a comfort class get rows with a null key, so that the table
+    always adds up to the warehouse.
+    """
     hourly = stores.revenue_table(spark, f"{output_folder(spark, output_dir)}/hourly_revenue")
     trips = with_cluster(read_trips(spark, data_dir), read_centers(spark, data_dir))
     hourly.replace_parts(revenue.hourly_revenue(trips))
@@ -142,7 +153,11 @@ def revenue_cluster_hour(
 def revenue_table_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fold the result topic into the posted revenue, and show which rows that added or changed."""
+    """Fold the result topic into the posted revenue, and show which rows that added or changed.
+
+    Only the days that the new trips fall on are rewritten, however far back those lie. A record
+    that was merged before is not counted again.
+    """
     path = f"{output_folder(spark, output_dir)}/merged_revenue"
     totals = merged_revenue(spark, path, read_table(spark, data_dir, "revenue_postings"))
     results = read_spread(spark, data_dir, "ride_results")
@@ -159,7 +174,11 @@ def revenue_by_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much revenue each trip cluster brings in."""
+    """How much revenue each trip cluster brings in.
+
+    A centre that attracts no trip is listed with none, and trips without a full position have a
+    row of their own, so that the shares add up to one.
+    """
     return revenue.cluster_revenue(read_trips(spark, data_dir), read_centers(spark, data_dir))
 
 
@@ -170,12 +189,19 @@ def revenue_by_cluster_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and distinct clients for every dashboard filter on day, cluster and comfort class."""
+    """Revenue and distinct clients for every dashboard filter on day, cluster and comfort class.
+
+    Distinct clients cannot be added up from smaller groups, so each combination is worked out in
+    advance. The ``all_*`` flags tell a dimension that is summed over from one whose value is null.
+    """
     return revenue.dashboard_cube(read_trips(spark, data_dir), read_centers(spark, data_dir))
 
 
 def revenue_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster's daily revenue, its trailing week, and its change against a week before."""
+    """Each cluster's daily revenue, its trailing week, and its change against a week before.
+
+    Days without trips are listed with no revenue, so that a week back is always the same weekday.
+    """
     return revenue.daily_trend(read_trips(spark, data_dir), read_centers(spark, data_dir))
 
 
@@ -185,5 +211,8 @@ def high_value_trip_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_clients_and_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten clients and the ten drivers with the most revenue in each week."""
+    """The ten clients and the ten drivers with the most revenue in each week.
+
+    People are known by name only, exactly as it is spelled. Weeks begin on Monday, in UTC.
+    """
     return revenue.top_people(read_trips(spark, data_dir))

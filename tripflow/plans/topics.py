@@ -11,7 +11,10 @@ from tripflow.workspace import collect_small
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every well-formed request as typed columns, including those too incomplete to price."""
+    """Every well-formed request as typed columns, including those too incomplete to price.
+
+    This is the source topic for analysts to explore. Unlike the stores, it has the phone numbers.
+    """
     requests = decode_requests(distinct_records(read_table(spark, data_dir, "ride_requests")))
     people = ["client_nom", "client_phone", "driver_nom", "driver_phone"]
     return requests.where(F.col("message").isNotNull()).select(
@@ -20,12 +23,20 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests that were sent more than once, collapsed under the digest of their bytes."""
+    """Requests that were sent more than once, collapsed under the digest of their bytes.
+
+    ``records`` counts how often a sender published the value, and ``deliveries`` how often it was
+    received. The earliest record stands for them all. Values are not decoded.
+    """
     return topic_health.collapse_resends(read_table(spark, data_dir, "ride_requests"))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field and JSON type on either topic, to spot senders that drift from the format."""
+    """Every field and JSON type on either topic, to spot senders that drift from the format.
+
+    Topics have no schema, so a renamed key or a quoted number first shows here, as a rare path
+    with the time it began. Paths go two levels deep, as in ``properties-client.latitude``.
+    """
     source, result = (
         read_spread(spark, data_dir, table).withColumn("topic_name", F.lit(topic))
         for topic, table in (("source", "ride_requests"), ("result", "ride_results"))
@@ -34,16 +45,27 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intake_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, how many requests were valid, skipped, malformed or incomplete."""
+    """Hour by hour, how many requests were valid, skipped, malformed or incomplete.
+
+    Every record has exactly one status, so the four counts prove that none went missing.
+    """
     return topic_health.account_for_intake(read_spread(spark, data_dir, "ride_requests"))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load on each partition of the source topic, and how far each group is behind."""
+    """The load on each partition of the source topic, and how far each group is behind.
+
+    Offsets have gaps, so unread records are counted rather than worked out from positions. A group
+    that has never committed in a partition has all of it to read.
+    """
     commits = collect_small(read_table(spark, data_dir, "consumer_offsets"), "committed offsets")
     return topic_health.measure_lag(read_table(spark, data_dir, "ride_requests"), commits)
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Priced messages over ten minutes out of order, and whether their hour had closed."""
+    """Priced messages over ten minutes out of order, and whether their hour had closed.
+
+    A record is measured against the latest time that came before it in its partition. The list
+    shows how long hourly revenue has to wait, and what it misses if it waits less.
+    """
     return topic_health.find_late_records(read_table(spark, data_dir, "ride_results"))

@@ -77,7 +77,11 @@ def warehouse_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
 def warehouse_merge_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the archive into the warehouse table, and report each day before and after."""
+    """Merge the archive into the warehouse table, and report each day before and after.
+
+    This restores trips that reached the archive but not the warehouse. The two share no id, so a
+    document counts as stored if a ride equals it in every field.
+    """
     root = output_folder(spark, output_dir)
     warehouse = _rides_table(spark, root)
     if not warehouse.exists():
@@ -101,19 +105,30 @@ def warehouse_merge_archive(
 def warehouse_dedupe(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Remove the trips that retries landed again, and show the revenue that they overstated."""
+    """Remove the trips that retries landed again, and show the revenue that they overstated.
+
+    A retry gets a new id and stamp, so rides that agree in all else are taken for one trip, and
+    the first to land is kept.
+    """
     cleaned = _rides_table(spark, output_folder(spark, output_dir))
     return remove_relandings(read_table(spark, data_dir, "rides"), cleaned)
 
 
 def fare_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill in the missing distances and fares of the warehouse table, and list the rides mended."""
+    """Fill in the missing distances and fares of the warehouse table, and list the rides mended.
+
+    Stored amounts were charged, so they stay even if they are wrong; ``fare_audit`` finds those.
+    """
     updated = _rides_table(spark, output_folder(spark, output_dir))
     return backfill_fares(read_spread(spark, data_dir, "rides", BY_TRIP_DATE.value()), updated)
 
 
 def archive_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that were lost, doubled or altered between archive and warehouse."""
+    """The documents that were lost, doubled or altered between archive and warehouse.
+
+    Only the period that both stores cover is compared. An altered document appears twice: as the
+    archive has it, and as the warehouse has it.
+    """
     archived = archived_trips(read_spread(spark, data_dir, "ride_archive"))
     decoded_once = materialize(archived.select("upload_id", *TRIP_COLUMNS))
     mismatches = reconciliation.mismatched_documents(decoded_once, read_trips(spark, data_dir))
@@ -122,7 +137,11 @@ def archive_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def store_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest day in each store, and how far it trails that of the archive."""
+    """The latest day in each store, and how far it trails that of the archive.
+
+    The daily report takes its day from the archive, so it comes out empty when the revenue table
+    is behind. This is where to look then.
+    """
     archived = recent_trips(read_table(spark, data_dir, "ride_archive"))
     times = {
         "ride_archive": archived.select("agent_timestamp"),
@@ -134,7 +153,11 @@ def store_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rides whose distance or fare does not follow the tariff."""
+    """The stored rides whose distance or fare does not follow the tariff.
+
+    A difference of up to 0.01 is put down to rounding. Rides that lack a price or a position
+    cannot be checked.
+    """
     return pricing.audit_fares(read_trips(spark, data_dir)).select(
         "ride_id",
         "distance_km",
@@ -149,7 +172,11 @@ def fare_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprice_history(
     spark: SparkSession, data_dir: str, multipliers: Mapping[str, float] = PROPOSED_MULTIPLIERS
 ) -> DataFrame:
-    """Daily revenue as charged, and as it would have been under other comfort multipliers."""
+    """Daily revenue as charged, and as it would have been under other comfort multipliers.
+
+    Use it to size a change of tariff beforehand. Labels are matched without regard to case or
+    padding here, and ``changed`` counts the fares that move by more than half a cent.
+    """
     return pricing.compare_tariff(read_trips(spark, data_dir), multipliers)
 
 

@@ -11,13 +11,18 @@ from tripflow.operators.documents import flatten_points
 from tripflow.sources.files import Folder, file_stream_reader
 
 TABLES = {
+    # The records of the two topics as a reader got them, redeliveries and broken values included.
     "ride_requests": schemas.RECORD,
     "ride_results": schemas.RECORD,
+    # The lines of the request files that the system was started with.
     "request_lines": schemas.REQUEST_LINE,
+    # Landed documents: the warehouse table, the search index, and the uploads to the JSON archive.
     "rides": schemas.struct(schemas.RIDE_ID, schemas.DOCUMENT),
     "ride_index": schemas.struct(schemas.RECORD_ID, schemas.DOCUMENT),
     "ride_archive": schemas.UPLOAD,
+    # Amounts that an outside job posts by hour, cluster and comfort class, many to each.
     "revenue_postings": schemas.POSTING,
+    # The cluster centres in use, and how far each consumer group has read the requests.
     "cluster_centers": schemas.CENTER,
     "consumer_offsets": schemas.COMMITTED_OFFSET,
 }

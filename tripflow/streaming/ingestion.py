@@ -125,7 +125,11 @@ def stream_price_trips(
 def stream_land_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the result topic through live landing, and sum up what each store then holds."""
+    """Replay the result topic through live landing, and sum up what each store then holds.
+
+    The three stores get the same rows in this summary, whatever the batches were and wherever the
+    job was stopped.
+    """
     stores = TripStores.under(spark, output_folder(spark, output_dir))
     start = partial(start_landing, stores=stores, stamp=message_stamp)
     replay_topic(spark, data_dir, "ride_results", start)
@@ -165,7 +169,11 @@ def stream_requests_to_stores(
 def stream_dedupe_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the source topic through the retry filter, and list the messages that passed."""
+    """Replay the source topic through the retry filter, and list the messages that passed.
+
+    A sender's retry arrives under a new offset, and would be priced as a second trip. The same
+    bytes at another sending time are taken for a new request.
+    """
     log = unique_message_log(spark, f"{output_folder(spark, output_dir)}/unique_messages")
     replay_topic(spark, data_dir, "ride_requests", partial(start_deduplication, log=log), runs=3)
     size = F.octet_length("msg_value").cast(LONG).alias("value_bytes")

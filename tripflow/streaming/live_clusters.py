@@ -186,7 +186,11 @@ def stream_assign_clusters(
 def stream_kmeans_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Let the centres follow the archived days that are new to them, and return where they end."""
+    """Let the centres follow the archived days that are new to them, and return where they end.
+
+    Each centre is the mean of all trips that it has received, so it keeps up without retraining on
+    history.
+    """
     history = center_history(spark, f"{output_folder(spark, output_dir)}/center_history")
     initial = read_centers(spark, data_dir)
     archived = archived_trips(read_spread(spark, data_dir, "ride_archive"))

@@ -241,7 +241,11 @@ def start_late_routing(
 def stream_revenue_hour(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the whole waiting result topic, and return the revenue of the hours that closed."""
+    """Stream the whole waiting result topic, and return the revenue of the hours that closed.
+
+    An hour is closed, and written for good, once a trip ten minutes past its end has been seen.
+    Running again with the same ``output_dir`` resumes with the hours that were still open.
+    """
     root = output_folder(spark, output_dir)
     path, checkpoint = f"{root}/closed_hours", f"{root}/closed_hours_progress"
     results = TableFeed(spark, data_dir, "ride_results")
@@ -252,7 +256,10 @@ def stream_revenue_hour(
 def stream_revenue_last_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the result topic into the live hourly table, and return its latest-day report."""
+    """Replay the result topic into the live hourly table, and return its latest-day report.
+
+    The report includes the unfinished hour, and a late trip revises the hour that it belongs to.
+    """
     totals = hourly_totals(spark, f"{output_folder(spark, output_dir)}/live_hourly_revenue")
     start = partial(start_hourly_revenue, centers=read_centers(spark, data_dir), totals=totals)
     replay_topic(spark, data_dir, "ride_results", start, runs=3)
@@ -272,7 +279,10 @@ def stream_revenue_by_comfort(
 def stream_trip_grid(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the source topic into the live demand map, and return all of its windows."""
+    """Replay the source topic into the live demand map, and return all of its windows.
+
+    A window is an hour long and one starts every quarter, so each valid request counts in four.
+    """
     totals = demand_totals(spark, f"{output_folder(spark, output_dir)}/live_demand")
     replay_topic(spark, data_dir, "ride_requests", partial(start_demand_map, totals=totals), runs=3)
     return totals.table.read().select(_DEMAND_TALLY.layout.schema.names)
