@@ -67,7 +67,7 @@ def test_compaction_that_loses_an_object_is_not_published(spark, uploads, unread
 def test_a_second_export_adds_only_new_rides(spark, tmp_path):
     exported = stores.json_archive(spark, str(tmp_path / "exported"))
     for count in (2, 2, 3):
-        archive.export_rides(frame(spark, "rides", [ride(n) for n in range(count)]), exported)
+        archive.copy_rides(frame(spark, "rides", [ride(n) for n in range(count)]), exported)
     assert_rows(exported.read().select("ride_id"), [(0,), (1,), (2,)])
 
 

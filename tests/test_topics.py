@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.samples import at, record, topic
-from tripflow.sources.topics import from_kafka_rows, open_topic, to_kafka_rows
+from tripflow.sources.topics import ORIGIN_PARTITIONS, from_kafka_rows, open_topic, to_kafka_rows
 
 
 def test_a_kafka_location_names_brokers_topic_and_options(spark):
@@ -26,7 +26,7 @@ def test_a_record_keeps_its_origin_through_a_broker(spark):
     sent = to_kafka_rows(topic(spark, [record(7, "{}", at(microseconds=5), partition=2)]))
     assigned = {"partition": F.lit(0), "offset": F.lit(99).cast("long"), "timestamp": F.lit(at())}
     received = sent.withColumns(assigned)
-    assert_rows(from_kafka_rows(received), [(2, 7, at(microseconds=5), b"{}")])
+    assert_rows(from_kafka_rows(received), [(ORIGIN_PARTITIONS + 2, 7, at(microseconds=5), b"{}")])
 
     from_elsewhere = received.withColumn("headers", F.when(F.lit(False), F.col("headers")))
     assert_rows(from_kafka_rows(from_elsewhere), [(0, 99, at(), b"{}")])

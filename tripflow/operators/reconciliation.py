@@ -33,7 +33,7 @@ def collapse_relandings(trips: DataFrame) -> DataFrame:
     return groups.select("first.*", *_CONTENT, "copies", "last_stamp", excess.alias("excess_eur"))
 
 
-def within_period_of(trips: DataFrame) -> Column:
+def _within_period_of(trips: DataFrame) -> Column:
     """Whether a stamp lies between the first and last of ``trips``, as a filter scans can use."""
     stamp = F.col("agent_timestamp")
     ends = trips.select(F.unix_micros(F.min(stamp)), F.unix_micros(F.max(stamp))).first()
@@ -59,17 +59,15 @@ def count_copies(archived: DataFrame, stored: DataFrame) -> DataFrame:
 
 def mismatched_documents(archived: DataFrame, stored: DataFrame) -> DataFrame:
     """The documents whose number of copies differs, over the period that both stores cover."""
-    shared = within_period_of(archived) & within_period_of(stored)
+    shared = _within_period_of(archived) & _within_period_of(stored)
     copies = count_copies(archived.where(shared), stored.where(shared))
     return copies.where(F.col("archive_copies") != F.col("warehouse_copies"))
 
 
-def unstored_documents(archived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct archived trips that ``stored`` lacks, numbered on from its last ``ride_id``."""
-    copies = count_copies(archived, stored.where(within_period_of(archived)))
-    absent = copies.where(F.col("warehouse_copies") == 0)
+def unstored_documents(archived: DataFrame, stored: DataFrame, last_id: int) -> DataFrame:
+    """The distinct archived trips that ``stored`` lacks, with the ids that follow ``last_id``."""
+    absent = count_copies(archived, stored).where(F.col("warehouse_copies") == 0)
     numbered = with_running_totals(absent, ["upload_id"], {"number": F.lit(1)})
-    last_id = stored.select(F.max("ride_id")).first()[0] or 0
     return numbered.select((F.col("number") + last_id).alias("ride_id"), *TRIP_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from tripflow.operators.documents import flatten_points
 from tripflow.operators.reconciliation import overwritten_uploads
 from tripflow.schemas import TEXT, TRIP_COLUMNS, struct
 from tripflow.sources import stores
-from tripflow.sources.inputs import read_spread, read_table
+from tripflow.sources.inputs import read_rides_by_day, read_spread, read_table
 from tripflow.sources.tables import AppendTable, Draft, VersionedTable
 from tripflow.workspace import cached, fan_out, output_folder
 
@@ -64,7 +64,8 @@ def _compacted_line() -> Column:
 def compact_archive(uploads: DataFrame, compacted: VersionedTable, unreadable: AppendTable) -> None:
     """Pack one-document objects into daily JSON-lines files, replacing the days they fall on.
 
-    What was written is counted first, and the new files take effect only if no object is missing.
+    ``uploads`` must therefore hold all objects of those days. What was written is counted first,
+    and the new files take effect only if no object is missing.
     """
     line = F.when(is_valid(), _compacted_line())
     rows = decode_uploads(uploads).withColumns({"json_line": line, "body": unreadable_body()})
@@ -105,10 +106,10 @@ def manifest(compacted: VersionedTable) -> DataFrame:
     )
 
 
-def export_rides(rides: DataFrame, archive: AppendTable) -> None:
-    """Write to a JSON archive the rides of a warehouse table that it does not hold yet."""
-    # A warehouse table lies in order of landing, so a first export needs no shuffle at all.
-    archive.append(archive.missing(rides), regroup=archive.exists())
+def copy_rides(rides: DataFrame, target: AppendTable) -> None:
+    """Write to an archive, or any table split by day, the stored rides that it does not hold."""
+    # A warehouse table lies in order of landing, so a first copy needs no shuffle at all.
+    target.append(target.missing(rides), regroup=target.exists())
 
 
 def archive_external_table(
@@ -133,7 +134,7 @@ def archive_roundtrip(
     does not. ``stamp_text`` is the time as the files spell it.
     """
     archive = stores.json_archive(spark, f"{output_folder(spark, output_dir)}/exported_rides")
-    export_rides(read_spread(spark, data_dir, "rides", stores.BY_TRIP_DATE.value()), archive)
+    copy_rides(read_rides_by_day(spark, data_dir), archive)
     as_written = spark.read.schema(struct(archive.layout.schema, agent_timestamp=TEXT))
     rides = as_written.json(archive.path).withColumnRenamed("agent_timestamp", "stamp_text")
     rides = flatten_points(rides).withColumn("agent_timestamp", times.parse_stamp("stamp_text"))

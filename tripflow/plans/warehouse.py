@@ -12,10 +12,10 @@ from tripflow.operators import pricing, reconciliation
 from tripflow.operators.decoding import archived_trips, decode_uploads, is_valid, unreadable_body
 from tripflow.operators.documents import document_columns, flatten_points
 from tripflow.operators.recency import recent_trips
-from tripflow.plans.archive import unreadable_uploads
+from tripflow.plans.archive import copy_rides, unreadable_uploads
 from tripflow.schemas import COORDINATES, TRIP_COLUMNS
-from tripflow.sources.inputs import read_spread, read_table, read_trips
-from tripflow.sources.stores import BY_TRIP_DATE, warehouse_table
+from tripflow.sources.inputs import read_rides_by_day, read_spread, read_table, read_trips
+from tripflow.sources.stores import warehouse_table
 from tripflow.sources.tables import AppendTable, VersionedTable
 from tripflow.workspace import fan_out, materialize, output_folder
 
@@ -28,11 +28,16 @@ def _rides_table(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def merge_archive(uploads: DataFrame, warehouse: VersionedTable, unreadable: AppendTable) -> None:
-    """Insert each archived document that the warehouse lacks, once, under a new ``ride_id``."""
+    """Insert each archived document that the warehouse lacks, once, under a new ``ride_id``.
+
+    Only the days that the uploads fall on are compared, and no stored file is rewritten.
+    """
 
     def insert(decoded: DataFrame) -> None:
         archived = flatten_points(decoded.where(is_valid()))
-        new = reconciliation.unstored_documents(archived, flatten_points(warehouse.read()))
+        same_days = flatten_points(warehouse.read(warehouse.parts_of(archived)))
+        last_id = warehouse.read().select(F.max("ride_id")).first()[0] or 0
+        new = reconciliation.unstored_documents(archived, same_days, last_id)
         warehouse.append(new.select("ride_id", *document_columns(F.col("agent_timestamp"))))
 
     fan_out(
@@ -70,7 +75,7 @@ def backfill_fares(rides: DataFrame, updated: VersionedTable) -> DataFrame:
 def warehouse_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the rides into a warehouse table split by day, and return what it then holds."""
     warehouse = _rides_table(spark, output_folder(spark, output_dir))
-    warehouse.append_new(read_table(spark, data_dir, "rides"))
+    copy_rides(read_rides_by_day(spark, data_dir), warehouse)
     return flatten_points(warehouse.read()).select("ride_id", "trip_date", *TRIP_COLUMNS)
 
 
@@ -85,7 +90,7 @@ def warehouse_merge_archive(
     root = output_folder(spark, output_dir)
     warehouse = _rides_table(spark, root)
     if not warehouse.exists():
-        warehouse.append(read_table(spark, data_dir, "rides"), regroup=False)
+        copy_rides(read_rides_by_day(spark, data_dir), warehouse)
     before, version_before = warehouse.read(), warehouse.snapshot().version
     uploads = read_spread(spark, data_dir, "ride_archive")
     merge_archive(uploads, warehouse, unreadable_uploads(spark, root))
@@ -120,7 +125,7 @@ def fare_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Stored amounts were charged, so they stay even if they are wrong; ``fare_audit`` finds those.
     """
     updated = _rides_table(spark, output_folder(spark, output_dir))
-    return backfill_fares(read_spread(spark, data_dir, "rides", BY_TRIP_DATE.value()), updated)
+    return backfill_fares(read_rides_by_day(spark, data_dir), updated)
 
 
 def archive_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

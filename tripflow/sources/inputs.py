@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tripflow import schemas
 from tripflow.functions.centers import Centers
+from tripflow.functions.times import utc_day
 from tripflow.operators.clusters import collect_centers
 from tripflow.operators.documents import flatten_points
 from tripflow.sources.files import Folder, file_stream_reader
@@ -49,6 +50,11 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, *together: Column
     return _spread(read_table(spark, data_dir, name), data_dir, name, *together)
 
 
+def read_rides_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides with few days to a task. A large table lies in order of landing anyway."""
+    return read_spread(spark, data_dir, "rides", utc_day("agent_timestamp"))
+
+
 @dataclass(frozen=True)
 class TableFeed:
     """One of ``TABLES`` as a feed, read in place."""

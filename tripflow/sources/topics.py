@@ -15,6 +15,9 @@ from tripflow.sources.tables import AppendTable
 
 KAFKA_SCHEME = "kafka://"
 _ORIGIN_HEADER = "tripflow-origin"
+# Added to the partition of a record's origin, so that on a topic which others write to as well,
+# its key cannot be mistaken for that of a record without one.
+ORIGIN_PARTITIONS = 1_000_000
 
 
 class Feed(Protocol):
@@ -31,7 +34,7 @@ class Topic(Feed, Protocol):
     """A feed of records (``schemas.RECORD``) that can also be written."""
 
     def publish(self, records: DataFrame) -> None:
-        """Publish distinct records so that readers see them under the same partition and offset."""
+        """Publish distinct records, each under a key that stays the same if it is sent again."""
 
 
 class FileFeed:
@@ -77,9 +80,10 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka reader as records, under their origin if they carry one."""
     headers = F.filter("headers", lambda header: header["key"] == _ORIGIN_HEADER)
     origin = F.split(F.get(headers, 0)["value"].cast("string"), ":")
+    sent_in = F.get(origin, 0).try_cast("int") + ORIGIN_PARTITIONS
     sent_at = F.timestamp_micros(F.get(origin, 2).try_cast("long"))
     return rows.select(
-        F.coalesce(F.get(origin, 0).try_cast("int"), "partition").alias("msg_partition"),
+        F.coalesce(sent_in, "partition").alias("msg_partition"),
         F.coalesce(F.get(origin, 1).try_cast("long"), "offset").alias("msg_offset"),
         F.coalesce(sent_at, "timestamp").alias("msg_time"),
         F.col("value").alias("msg_value"),
