@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_rows, tuples
 from tests.samples import at, document, record, request, result, topic, upload
@@ -38,8 +39,9 @@ def test_from_requests_to_the_daily_report(run, saved):
     run("price --requests @source --results @result --quarantine @rejects")
     run("recover --quarantine @rejects --results @result --recovered @mended")
     run("land --results @result --output-dir @stores --message-time --checkpoint @progress")
-    run("segment --archive @stores/archive --lines --output-dir @model --k 1")
-    run("report --archive @stores/archive --lines --hourly @model/segment_revenue --save @report")
+    run("segment --archive @stores/archive --lines --output-dir @old --k 1")
+    run("segment --archive @stores/archive --lines --output-dir @again --model @old/segment_model")
+    run("report --archive @stores/archive --lines --hourly @again/segment_revenue --save @report")
     assert_rows(saved("report", "*"), [(at(days=2), "standard", 1, 27.07)])
 
 
@@ -62,8 +64,13 @@ def test_other_ways_to_take_requests_in(run, saved, tmp_path):
     (tmp_path / "initial.json").write_text(json.dumps(request()))
     run("price-files --files @initial.json --loaded @loaded --quarantine @bad_lines")
     assert_rows(saved("loaded", "travel_cost"), [(27.07,)])
-    run("drop-retries --topic @source --log @unique --checkpoint @unique_progress")
-    assert saved("unique", "content_id").count() == 3
+
+
+def test_a_retried_request_is_priced_once(spark, run, saved, tmp_path):
+    topic(spark, [record(77, request())]).write.mode("append").parquet(str(tmp_path / "source"))
+    run("drop-retries --topic @source --log @unique --checkpoint @progress")
+    run("price --requests @unique --results @result --quarantine @rejects")
+    assert_rows(saved("result", "msg_time"), [(at(),), (at(days=1),)])
 
 
 def test_jobs_on_a_folder_of_json_objects(spark, run, saved, tmp_path):
@@ -108,6 +115,13 @@ def test_the_daily_report_can_be_written_in_sql(spark, generated, saved, tmp_pat
     assert_rows(saved("day", "*"), tuples(revenue_last_day(spark, generated)))
 
 
+@pytest.mark.parametrize("mode", ["", "--checkpoint @progress"])
+def test_a_mistyped_source_is_an_error_and_is_not_created(run, tmp_path, mode):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run(f"price --requests @typo --results @result --quarantine @rejects {mode}")
+    assert not (tmp_path / "typo").exists()
+
+
 def test_running_at_intervals_needs_a_checkpoint(run):
     with pytest.raises(ValueError, match="checkpoint"):
         run("land --results @priced --output-dir @stores --max-intake 1")

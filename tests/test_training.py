@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import plain_python
 from tests.comparing import assert_rows, dicts, stored_rows
-from tests.samples import at, ride, trips
+from tests.samples import at, document, ride, trips, upload, write_tables
 from tripflow.operators.documents import PARTIES
 from tripflow.operators.segments import FEATURES, Scaling, SegmentModel, with_features
 from tripflow.plans import clustering
@@ -101,7 +101,23 @@ def test_zones_of_every_count_are_settled_and_add_up(spark, request, tables):
         assert [zone["total_sq_error"] for zone in zones] == pytest.approx([errors.sum()] * k)
 
 
-@pytest.mark.parametrize("name", ["kmeans_train", "segment_archive_revenue", "kmeans_choose_k"])
+def test_drift_is_measured_on_trips_that_came_after_training(spark, tmp_path):
+    rides = [ride(n, travel_cost=cost) for n, cost in enumerate([10.0, 10.0, 10.0, 30.0])]
+    archived = [(0, 10.0), (1, 40.0), (2, 50.0), (2, None)]
+    uploads = [
+        upload(n, document(time=at(days=day), travel_cost=cost))
+        for n, (day, cost) in enumerate(archived)
+    ]
+    data_dir = write_tables(tmp_path, rides=rides, ride_archive=uploads)
+    assert_rows(
+        clustering.segment_drift(spark, data_dir),
+        [(1, 3, 0.75, 0.0, 0, 0.0, None), (2, 1, 0.25, 0.0, 2, 1.0, 2.5)],
+    )
+
+
+@pytest.mark.parametrize(
+    "name", ["kmeans_train", "segment_archive_revenue", "segment_drift", "kmeans_choose_k"]
+)
 def test_no_trips_give_no_clusters(spark, empty, name):
     assert getattr(clustering, name)(spark, empty).collect() == []
 

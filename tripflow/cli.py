@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import time
 from collections.abc import Callable, Sequence
 from typing import get_args
@@ -80,6 +81,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, save, rows = (options.pop(name, None) for name in ("function", "save", "rows"))
     if "every" in options:
         options["schedule"] = Schedule(options.pop("every"), options.pop("max_intake"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(tripflow.__name__).setLevel(logging.INFO)
 
     match function(build_session(f"tripflow {function.__name__}"), **options):
         case DataFrame() as result if save:

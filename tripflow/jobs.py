@@ -25,6 +25,7 @@ from tripflow.schemas import UPLOAD_ID
 from tripflow.sources import stores
 from tripflow.sources.inputs import TABLES, read_table
 from tripflow.sources.json_files import ObjectFolder
+from tripflow.sources.models import load_model
 from tripflow.sources.search_index import DEFAULT_INDEX, BulkFolder, HttpIndex
 from tripflow.sources.tables import VersionedTable
 from tripflow.sources.topics import Feed, open_topic
@@ -212,13 +213,21 @@ def rebuild(spark: SparkSession, requests: str, centers: str, output_dir: str) -
 
 
 def segment(
-    spark: SparkSession, archive: str, output_dir: str, k: int = SEGMENTS, lines: bool = False
+    spark: SparkSession,
+    archive: str,
+    output_dir: str,
+    k: int = SEGMENTS,
+    model: str | None = None,
+    lines: bool = False,
 ) -> DataFrame:
     """Learn trip segments from a JSON archive, and report revenue by segment and comfort class.
 
-    Set ``lines`` for an archive of JSON-lines files, such as the one that landing writes.
+    ``model`` names a saved model to apply instead of learning a new one. Set ``lines`` for an
+    archive of JSON-lines files, such as the one that landing writes.
     """
-    return clustering.segment_archive(ObjectFolder(spark, archive, lines).read(), output_dir, k)
+    uploads = ObjectFolder(spark, archive, lines).read()
+    saved = load_model(spark, model) if model else None
+    return clustering.segment_archive(uploads, output_dir, k, saved)
 
 
 def report(spark: SparkSession, archive: str, hourly: str, lines: bool = False) -> DataFrame:

@@ -20,6 +20,15 @@ from tripflow.workspace import cached, side_by_side, small_table
 FEATURES = (*COORDINATES, "cost", "hour")
 SEGMENTS = 8
 
+_FIT = struct(
+    cluster_id=LONG,
+    trained_trips=LONG,
+    trained_share=DOUBLE,
+    trained_sq_distance=DOUBLE,
+    later_trips=LONG,
+    later_share=DOUBLE,
+    later_sq_distance=DOUBLE,
+)
 _ZONE = struct(
     k=INT,
     cluster_id=LONG,
@@ -106,6 +115,24 @@ class SegmentModel:
         return with_cluster(self.scaling.standardize(trips), self.centers, self.scaling.columns)
 
 
+def compare_fit(model: SegmentModel, trained: DataFrame, later: DataFrame) -> DataFrame:
+    """Each segment's trips, share of trips and mean squared distance, in two sets of trips."""
+
+    def measure(trips: DataFrame) -> dict[int, tuple]:
+        points = model.scaling.standardize(trips)
+        members = kmeans.gather_members(points, model.centers, model.scaling.columns)
+        total = sum(segment.count for segment in members.values())
+        return {
+            key: (segment.count, segment.count / total, segment.sq_error / segment.count)
+            for key, segment in members.items()
+        }
+
+    spark, no_trips = trained.sparkSession, (0, 0.0, None)
+    before, after = side_by_side(spark, partial(measure, trained), partial(measure, later))
+    rows = ((key, *before.get(key, no_trips), *after.get(key, no_trips)) for key in model.centers)
+    return small_table(spark, rows, _FIT)
+
+
 def compare_zone_counts(trips: DataFrame, counts: Sequence[int], seed: int = 0) -> DataFrame:
     """Learn zones of client points for each number of zones, and give each model's squared error.
 

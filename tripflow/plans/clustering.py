@@ -29,16 +29,19 @@ def _positions(trips: DataFrame) -> DataFrame:
     return trips.where(on_globe("client", "driver")).select(*COORDINATES)
 
 
-def segment_archive(uploads: DataFrame, root: str, k: int = SEGMENTS) -> DataFrame:
+def segment_archive(
+    uploads: DataFrame, root: str, k: int = SEGMENTS, model: SegmentModel | None = None
+) -> DataFrame:
     """Learn trip segments from the archive; report revenue by segment and comfort, with centres.
 
-    The model and the hourly revenue by segment are saved under ``root``.
+    The model and the hourly revenue by segment are saved under ``root``. Given an earlier
+    ``model``, nothing is learned, and the segments keep their numbers and meaning.
     """
     spark = uploads.sparkSession
     hourly = stores.revenue_table(spark, f"{root}/segment_revenue")
     columns = ["agent_timestamp", "confort", "travel_cost", *FEATURES]
     with cached(segments.with_features(archived_trips(uploads)).select(columns)) as trips:
-        model = SegmentModel.train(trips, k)
+        model = model or SegmentModel.train(trips, k)
         side_by_side(
             spark,
             lambda: models.save_model(spark, f"{root}/segment_model", model),
@@ -48,7 +51,7 @@ def segment_archive(uploads: DataFrame, root: str, k: int = SEGMENTS) -> DataFra
     centers = small_table(
         spark,
         ((key, *model.scaling.restore(point)) for key, point in model.centers.items()),
-        struct({"cluster_id": LONG}, {f"center_{name}": DOUBLE for name in FEATURES}),
+        struct({"cluster_id": LONG}, {f"center_{name}": DOUBLE for name in model.scaling.features}),
     )
     totals = hourly.read().groupBy("cluster_id", "confort").agg(*merged_trips_and_revenue())
     return totals.join(centers, "cluster_id")
@@ -114,6 +117,19 @@ def segment_archive_revenue(
     return segment_archive(uploads, output_folder(spark, output_dir))
 
 
+def segment_drift(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> DataFrame:
+    """Train segments on the stored rides, and compare their fit on the archived trips since.
+
+    The later trips played no part in training. A segment whose share or mean squared distance
+    differs much between the two is a sign that the model needs training again.
+    """
+    stored = segments.with_features(read_trips(spark, data_dir))
+    archived = archived_trips(read_spread(spark, data_dir, "ride_archive"))
+    trained_until = stored.select(F.max("agent_timestamp")).scalar()
+    later = segments.with_features(archived.where(F.col("agent_timestamp") > trained_until))
+    return segments.compare_fit(SegmentModel.train(stored, k), stored, later)
+
+
 def kmeans_lloyd(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: int = 10
 ) -> DataFrame:

@@ -36,6 +36,10 @@ class Folder:
         """Whether the folder, or the entry of that name in it, exists."""
         return self._files.exists(self._path(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a file after all."""
+        return self._files.isFile(self._root)
+
     def names(self, pattern: str) -> list[str]:
         """The base names of the entries that match a glob pattern, in order."""
         matches = self._files.globStatus(self._path(pattern)) or []

@@ -9,7 +9,8 @@ from tripflow.functions.centers import Centers
 from tripflow.functions.times import utc_day
 from tripflow.operators.clusters import collect_centers
 from tripflow.operators.documents import flatten_points
-from tripflow.sources.files import Folder, file_stream_reader
+from tripflow.sources.files import Folder
+from tripflow.sources.topics import FileFeed
 
 TABLES = {
     # The records of the two topics as a reader got them, redeliveries and broken values included.
@@ -67,10 +68,8 @@ class TableFeed:
         return read_spread(self.spark, self.data_dir, self.name)
 
     def stream(self, max_intake: int | None = None) -> DataFrame:
-        reader = file_stream_reader(self.spark, max_intake).schema(TABLES[self.name])
-        # A stream takes a lone file only when it is named by a pattern.
-        rows = reader.parquet(f"{self.data_dir}/{{{self.name}.parquet}}")
-        return _spread(rows, self.data_dir, self.name)
+        files = FileFeed(self.spark, f"{self.data_dir}/{self.name}.parquet", TABLES[self.name])
+        return _spread(files.stream(max_intake), self.data_dir, self.name)
 
 
 def read_trips(spark: SparkSession, data_dir: str, name: str = "rides") -> DataFrame:

@@ -5,6 +5,7 @@ a file, and each table has one writing job at a time. A *part* is a value of the
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -16,6 +17,8 @@ from tripflow.sources.files import Folder
 from tripflow.sources.layouts import Layout
 from tripflow.workspace import collect_small, small_table
 
+log = logging.getLogger(__name__)
+
 MAX_PARTS = 1_000_000
 MAX_BROADCAST_KEYS = 100_000
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
@@ -70,6 +73,7 @@ class AppendTable:
         # Under the default attempt number, a commit would also take in what a killed job left.
         attempt = {"mapreduce.job.application.attempt.id": 1 + uuid.uuid4().int % 2**30}
         self.layout.writer(rows, regroup).options(**attempt).mode("append").save(self.path)
+        log.info("%s: appended", self.path)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add those of ``rows``, which have distinct keys, that are not stored yet.
@@ -196,6 +200,7 @@ class VersionedTable(AppendTable):
         after = Snapshot(_version_of(draft.write), parts, {**before.notes, **(notes or {})})
         self._folder.create_text(_snapshot_file(after.version), json.dumps(asdict(after)))
         self._latest = after
+        log.info("%s: version %d, %d parts written", self.path, after.version, len(draft.parts))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, for a retention policy to expire."""

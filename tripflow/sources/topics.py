@@ -33,12 +33,15 @@ class Feed(Protocol):
 class Topic(Feed, Protocol):
     """A feed of records (``schemas.RECORD``) that can also be written."""
 
+    def prepare(self) -> None:
+        """Make the topic readable before anything has been published."""
+
     def publish(self, records: DataFrame) -> None:
         """Publish distinct records, each under a key that stays the same if it is sent again."""
 
 
 class FileFeed:
-    """A folder into which Parquet files of one schema are dropped."""
+    """A folder into which Parquet files of one schema are dropped, or a single such file."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -49,9 +52,13 @@ class FileFeed:
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, max_intake: int | None = None) -> DataFrame:
-        Folder(self.spark, self.path).create()
+        path = self.path
+        if Folder(self.spark, path).is_file():
+            # A stream takes a lone file only when it is named by a pattern.
+            parent, slash, name = path.rpartition("/")
+            path = f"{parent}{slash}{{{name}}}"
         reader = file_stream_reader(self.spark, max_intake).schema(self.schema)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return reader.parquet(path, recursiveFileLookup=True)
 
 
 class FolderTopic(FileFeed):
@@ -61,6 +68,9 @@ class FolderTopic(FileFeed):
         super().__init__(spark, path, RECORD)
         self._log = AppendTable(spark, path, Layout(RECORD, RECORD_KEY, BY_SEGMENT))
 
+    def prepare(self) -> None:
+        Folder(self.spark, self.path).create()
+
     def publish(self, records: DataFrame) -> None:
         self._log.append_new(records)
 
@@ -119,6 +129,9 @@ class KafkaTopic:
         options = self.read_options(max_intake)
         return from_kafka_rows(self.spark.readStream.load(format="kafka", **options))
 
+    def prepare(self) -> None:
+        """Topics are created on the broker."""
+
     def publish(self, records: DataFrame) -> None:
         to_kafka_rows(records).write.save(format="kafka", topic=self.name, **self.options)
 

@@ -18,7 +18,7 @@ from tripflow.operators.topic_health import content_id
 from tripflow.plans.archive import load_uploads, unreadable_uploads
 from tripflow.plans.landing import Stamp, clock_stamp, message_stamp, run_landing
 from tripflow.plans.pricing import pricing_outputs, run_pricing
-from tripflow.schemas import BINARY, LONG, RECORD_KEY, TEXT, TIME, TRIP_COLUMNS, UPLOAD_ID, struct
+from tripflow.schemas import LONG, RECORD, RECORD_KEY, TEXT, TRIP_COLUMNS, UPLOAD_ID, struct
 from tripflow.sources.inputs import read_spread
 from tripflow.sources.layouts import Layout, by_day
 from tripflow.sources.stores import TripStores, warehouse_table
@@ -29,7 +29,7 @@ from tripflow.streaming.runner import UNTIL_DRAINED, Schedule, start_batches
 from tripflow.workspace import cached, output_folder
 
 _UNIQUE_MESSAGES = Layout(
-    struct(content_id=TEXT, msg_time=TIME, msg_value=BINARY),
+    struct(RECORD, content_id=TEXT),
     key=["msg_time", "content_id"],
     split=by_day("msg_time", "msg_date"),
 )
@@ -77,11 +77,15 @@ def start_live_chain(
     pricing = start_pricing(requests, f"{checkpoint}/pricing", results, quarantine, schedule)
     if not schedule.every:
         pricing.awaitTermination()
+    results.prepare()
     return pricing, start_landing(results, f"{checkpoint}/landing", stores, stamp, schedule)
 
 
 def unique_message_log(spark: SparkSession, path: str) -> AppendTable:
-    """Messages without their senders' retries, keyed by sending time and digest."""
+    """Records without their senders' retries, keyed by sending time and digest.
+
+    The folder can be read as a topic, so pricing can take its requests from here.
+    """
     return AppendTable(spark, path, _UNIQUE_MESSAGES)
 
 
@@ -91,8 +95,8 @@ def start_deduplication(
     """Pass on each message once. A retry has the bytes and sending time of the first attempt."""
 
     def append_unseen(batch: DataFrame) -> None:
-        sent = batch.where(F.col("msg_value").isNotNull()).select("msg_time", "msg_value")
-        with cached(sent.distinct().withColumn("content_id", content_id())) as messages:
+        sent = batch.where(F.col("msg_value").isNotNull()).dropDuplicates(["msg_time", "msg_value"])
+        with cached(sent.withColumn("content_id", content_id())) as messages:
             log.append_new(messages)
 
     return start_batches(records, append_unseen, checkpoint, schedule)
