@@ -90,9 +90,10 @@ def test_jobs_on_the_result_topic(spark, run, saved, tmp_path):
     run(f"close-hours {inputs} --hourly @hours --checkpoint @hours_progress")
     assert_rows(saved("hours", "window_start", "revenue_eur"), [(at(), 1.0)])
     run(f"tag {inputs} --tagged @tagged --quarantine @rejects --checkpoint @tag_progress")
-    assert_rows(saved("tagged", "cluster_id"), [(1,), (1,)])
+    tagged = live_clusters.tagged_trips_table(spark, str(tmp_path / "tagged"))
+    assert_rows(tagged.read().select("cluster_id"), [(1,), (1,)])
     run("deliver --results @priced --destination @bulk --receipts @receipts")
-    assert_rows(saved("receipts", "refusal"), [(None,), (None,)])
+    assert spark.read.text(str(tmp_path / "bulk")).count() == 4
     run(f"dashboard --requests @source {inputs} --output-dir @live --checkpoint @live_progress")
     totals = live_totals.comfort_totals(spark, str(tmp_path / "live" / "comfort_revenue"))
     assert_rows(totals.table.read().select("trips", "revenue_eur"), [(2, 3.0)])

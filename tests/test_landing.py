@@ -9,6 +9,7 @@ from tests.failures import outage
 from tests.samples import at, record, result, topic
 from tripflow.plans import landing
 from tripflow.schemas import DOCUMENT
+from tripflow.sources import tables
 from tripflow.sources.stores import TripStores
 
 # Made up for the tests; the third value is cut off on purpose.
@@ -60,6 +61,15 @@ def test_a_landing_that_broke_off_is_completed_with_the_same_stamps(spark, store
     assert stores.quarantine.read().count() == 1
 
 
+def test_many_small_batches_do_not_leave_the_stores_scattered(spark, stores, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_WRITES_PER_PART", 2)
+    records = [record(n, result(), time=at(days=day)) for n, day in enumerate([0, 0, 0, 1])]
+    for count in range(1, 5):
+        landing.run_landing(topic(spark, records[:count]), stores, landing.message_stamp)
+    assert [document["msg_offset"] for document in documents_in_all(stores)] == [0, 1, 2, 3]
+    assert len(stores.index.read().inputFiles()) == len(stores.warehouse.read().inputFiles()) == 2
+
+
 def test_upsert_is_all_or_nothing_and_can_be_repeated(spark, stores):
     def upsert(records: list[dict]) -> None:
         results = topic(spark, records)

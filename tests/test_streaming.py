@@ -118,6 +118,16 @@ def test_totals_catch_up_after_a_crash_and_revise_hours_however_late(spark, sour
     assert_rows(by_hour(latest_day_report(totals.table)), [(at(days=400), 1, 2.0)])
 
 
+def test_compacting_the_ledger_counts_nothing_again(spark, source, out, monkeypatch):
+    monkeypatch.setattr("tripflow.sources.tables.MAX_WRITES_PER_PART", 1)
+    totals = live_totals.comfort_totals(spark, str(out))
+    for offset in range(3):
+        source.send(record(0, result(1.0)), record(offset, result(1.0)))
+    source.drain(live_totals.start_comfort_revenue, totals, Schedule(max_intake=1))
+    assert_rows(totals.table.read().select("trips", "revenue_eur"), [(3, 3.0)])
+    assert len(totals.ledger.read().inputFiles()) == 1
+
+
 def test_a_trip_of_a_reported_hour_becomes_one_correction(spark, source, out):
     totals = live_totals.on_time_totals(spark, str(out / "totals"))
     corrections = live_totals.corrections_table(spark, str(out / "corrections"))

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -92,8 +93,9 @@ def test_a_reader_keeps_its_version_and_the_old_folder_is_reported_unused(wareho
     earlier = warehouse.read()
     warehouse.replace_all(rides((2, 1)))
     assert ids(earlier) == [1] and ids(warehouse.read()) == [2]
-    [unused] = warehouse.unused_folders()
-    assert all(unused in file for file in earlier.inputFiles())
+    folder, snapshot = warehouse.unused_paths()
+    assert all(folder in file for file in earlier.inputFiles())
+    assert snapshot.endswith("0001.json")
 
 
 def test_of_two_competing_writers_the_slower_one_fails(spark, warehouse, rides):
@@ -104,6 +106,16 @@ def test_of_two_competing_writers_the_slower_one_fails(spark, warehouse, rides):
     assert ids(warehouse.read()) == [2]
 
 
+def test_an_idle_reader_finds_the_latest_version_after_old_ones_expire(spark, warehouse, rides):
+    idle = stores.warehouse_table(spark, warehouse.path)
+    idle.append(rides((1, 0)))
+    for ride_id in (2, 3):
+        warehouse.append(rides((ride_id, 0)))
+    for snapshot in warehouse.unused_paths():
+        Path(snapshot).unlink()
+    assert ids(idle.read()) == [1, 2, 3]
+
+
 def test_json_lines_keep_nulls_and_write_nan_bare(spark, tmp_path, rides):
     archive = stores.json_archive(spark, str(tmp_path / "archive"))
     archive.append(rides((1, 0), confort=None, travel_cost=NAN, client_nom="NaN", driver=None))

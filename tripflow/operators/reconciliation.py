@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import finite
@@ -114,7 +114,6 @@ def compare_freshness(times: Mapping[str, DataFrame], leader: str) -> DataFrame:
             F.coalesce(F.max_by("rows", "day"), F.lit(0)).alias("latest_day_rows"),
         )
 
-    stores = reduce(DataFrame.union, map(latest_day, times))
-    leader_day = F.max(F.when(F.col("store_name") == leader, F.col("latest_day")))
-    behind = F.date_diff(leader_day.over(Window.partitionBy()), "latest_day")
-    return stores.withColumn("days_behind", behind)
+    stores = materialize(reduce(DataFrame.union, map(latest_day, times)))
+    leader_day = stores.where(F.col("store_name") == leader).select("latest_day").scalar()
+    return stores.withColumn("days_behind", F.date_diff(leader_day, "latest_day"))

@@ -40,13 +40,14 @@ def set_unreadable_aside(uploads: DataFrame, unreadable: AppendTable) -> None:
         unreadable.append_new(broken)
 
 
-def load_uploads(uploads: DataFrame, warehouse: AppendTable, unreadable: AppendTable) -> None:
+def load_uploads(uploads: DataFrame, warehouse: VersionedTable, unreadable: AppendTable) -> None:
     """Add each upload to a warehouse table once, under its document's day, or else set it aside."""
     fan_out(
         decode_uploads(uploads).withColumn("body", unreadable_body()),
         lambda decoded: warehouse.append_new(decoded.where(is_valid())),
         lambda decoded: unreadable.append_new(decoded.where(~is_valid())),
     )
+    warehouse.compact(settled_only=True)
 
 
 def _compacted_line() -> Column:

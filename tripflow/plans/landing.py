@@ -18,11 +18,10 @@ from tripflow.operators.documents import document_columns, flatten_points
 from tripflow.schemas import RECORD_KEY, TRIP_COLUMNS
 from tripflow.sources.inputs import read_table
 from tripflow.sources.stores import TripStores
-from tripflow.sources.tables import AppendTable, VersionedTable
+from tripflow.sources.tables import FOLLOWED_UP_TO, AppendTable, VersionedTable
 from tripflow.workspace import fan_out, materialize, output_folder
 
 Stamp = Callable[[], Column]
-_CAUGHT_UP_TO = "index_version"
 
 
 def clock_stamp() -> Column:
@@ -53,7 +52,7 @@ def store_documents(documents: DataFrame, stores: TripStores) -> None:
     what the index has gained, so they hold the same stamps even if a retry reads the clock anew.
     The warehouse is published last and notes, with its rows, how far the two have caught up.
     """
-    caught_up_to = stores.warehouse.snapshot().notes.get(_CAUGHT_UP_TO, 0)
+    caught_up_to = stores.warehouse.position_in(stores.index)
     broke_off = stores.index.snapshot().version > caught_up_to
     stores.index.append_new(documents)
     indexed_up_to = stores.index.snapshot().version
@@ -67,7 +66,9 @@ def store_documents(documents: DataFrame, stores: TripStores) -> None:
     draft = stores.warehouse.stage(lacking(stores.warehouse, gained))
     by_day = stores.warehouse.read_draft(draft)
     stores.archive.append(lacking(stores.archive, by_day), regroup=broke_off)
-    stores.warehouse.publish(draft, notes={_CAUGHT_UP_TO: indexed_up_to})
+    stores.warehouse.publish(draft, notes={FOLLOWED_UP_TO: indexed_up_to})
+    stores.index.compact()
+    stores.warehouse.compact(settled_only=True)
 
 
 def run_landing(results: DataFrame, stores: TripStores, stamp: Stamp = clock_stamp) -> None:

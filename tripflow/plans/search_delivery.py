@@ -12,18 +12,18 @@ from tripflow.schemas import DOCUMENT, DOUBLE, RECORD_ID, RECORD_KEY, TEXT, stru
 from tripflow.sources.inputs import read_table
 from tripflow.sources.layouts import BY_SEGMENT, JsonLinesLayout, Layout
 from tripflow.sources.search_index import BulkFolder, HttpIndex, SearchIndex
-from tripflow.sources.tables import AppendTable
+from tripflow.sources.tables import VersionedTable
 from tripflow.workspace import cached, output_folder
 
 _RECEIPTS = Layout(struct(RECORD_ID, refusal=TEXT, document=TEXT), RECORD_KEY, BY_SEGMENT)
 
 
-def delivery_receipts(spark: SparkSession, path: str) -> AppendTable:
+def delivery_receipts(spark: SparkSession, path: str) -> VersionedTable:
     """The key of every delivered document, and for a refused one the reason and its JSON text."""
-    return AppendTable(spark, path, _RECEIPTS)
+    return VersionedTable(spark, path, _RECEIPTS)
 
 
-def refused_documents(receipts: AppendTable) -> DataFrame:
+def refused_documents(receipts: VersionedTable) -> DataFrame:
     """The quarantine of the delivery job."""
     return receipts.read().where(F.col("refusal").isNotNull()).select(_RECEIPTS.schema.names)
 
@@ -60,7 +60,7 @@ def _index_requests(documents: DataFrame) -> DataFrame:
 
 
 def deliver_results(
-    results: DataFrame, index: SearchIndex, receipts: AppendTable, stamp: Stamp = clock_stamp
+    results: DataFrame, index: SearchIndex, receipts: VersionedTable, stamp: Stamp = clock_stamp
 ) -> None:
     """Send the documents of priced messages that have no receipt yet, and keep the refused ones.
 
@@ -73,6 +73,7 @@ def deliver_results(
         answered = index.send(requests.where(~refused).drop("refusal"))
         verdicts = answered.unionByName(requests.where(refused))
         receipts.append(verdicts.withColumn("document", F.when(refused, F.col("document"))))
+    receipts.compact()
 
 
 def index_rejected_documents(

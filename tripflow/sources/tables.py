@@ -21,8 +21,13 @@ log = logging.getLogger(__name__)
 
 MAX_PARTS = 1_000_000
 MAX_BROADCAST_KEYS = 100_000
+MAX_WRITES_PER_PART = 50
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
+_SNAPSHOT_FILES = "_snapshot-*.json"
+# The notes with which one table keeps track of how far it has been filled from another.
+FOLLOWED_UP_TO = "followed_up_to"
+_COMPACTED_IN = "compacted_in"
 
 
 class AppendTable:
@@ -128,8 +133,8 @@ class VersionedTable(AppendTable):
 
     def snapshot(self) -> Snapshot:
         """The latest published state. The folder is listed only if someone else has changed it."""
-        if self._latest is None or self._folder.exists(_snapshot_file(self._latest.version + 1)):
-            name = self._folder.last_name("_snapshot-*.json")
+        if not (self._latest and self._is_latest(self._latest.version)):
+            name = self._folder.last_name(_SNAPSHOT_FILES)
             self._latest = Snapshot(**json.loads(self._folder.read_text(name)) if name else {})
         return self._latest
 
@@ -174,6 +179,27 @@ class VersionedTable(AppendTable):
             rows = untouched.select(columns).union(rows.select(columns))
         self.replace_parts(rows, notes=notes)
 
+    def compact(self, settled_only: bool = False) -> None:
+        """Rewrite the parts that many small batches have scattered, so that reading stays cheap.
+
+        ``settled_only`` spares those that the last write added to, for parts too large to rewrite
+        while they fill. A table that follows this one must have caught up first.
+        """
+        snapshot = self.snapshot()
+        scattered = [
+            part
+            for part, writes in snapshot.parts.items()
+            if len(writes) > MAX_WRITES_PER_PART
+            and not (settled_only and _version_of(writes[-1]) == snapshot.version)
+        ]
+        if scattered:
+            self.replace_parts(self.read(scattered), notes={_COMPACTED_IN: snapshot.version + 1})
+
+    def position_in(self, source: "VersionedTable") -> int:
+        """The version of ``source`` after which its rows are new to this table."""
+        followed = self.snapshot().notes.get(FOLLOWED_UP_TO, 0)
+        return max(followed, source.snapshot().notes.get(_COMPACTED_IN, 0))
+
     def stage(self, rows: DataFrame, regroup: bool = True) -> Draft:
         """Write ``rows`` as a candidate for the next version."""
         write = f"{self.snapshot().version + 1:010d}_{uuid.uuid4().hex[:8]}"
@@ -202,16 +228,23 @@ class VersionedTable(AppendTable):
         self._latest = after
         log.info("%s: version %d, %d parts written", self.path, after.version, len(draft.parts))
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes, for a retention policy to expire."""
+    def unused_paths(self) -> list[str]:
+        """Replaced or abandoned writes and earlier snapshots, for a retention policy to expire."""
         snapshot = self.snapshot()
         in_use = {write for writes in snapshot.parts.values() for write in writes}
         written = (name.removeprefix("write=") for name in self._folder.names("write=*"))
-        return [
-            f"{self.path}/write={write}"
+        unused = [
+            f"write={write}"
             for write in written
             if write not in in_use and _version_of(write) <= snapshot.version
         ]
+        latest = _snapshot_file(snapshot.version)
+        unused += [name for name in self._folder.names(_SNAPSHOT_FILES) if name < latest]
+        return [f"{self.path}/{name}" for name in unused]
+
+    def _is_latest(self, version: int) -> bool:
+        this, following = (self._folder.exists(_snapshot_file(n)) for n in (version, version + 1))
+        return this and not following
 
     def _write_folder(self, write: str, part: str) -> str:
         return f"write={write}/{self._folder_name(part)}"

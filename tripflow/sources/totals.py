@@ -8,11 +8,9 @@ from pyspark.sql.types import StructType
 
 from tripflow.schemas import RECORD_ID, RECORD_KEY, struct
 from tripflow.sources.layouts import BY_SEGMENT, Layout
-from tripflow.sources.tables import VersionedTable
+from tripflow.sources.tables import FOLLOWED_UP_TO, VersionedTable
 from tripflow.workspace import cached
 
-_COUNTED_UP_TO = "ledger_version"
-
 
 @dataclass(frozen=True)
 class Tally:
@@ -47,20 +45,18 @@ class RunningTotals:
 
     def pending(self) -> DataFrame:
         """The entries of the ledger that the totals do not include yet."""
-        return self.ledger.read(after_version=self._counted_up_to())
+        return self.ledger.read(after_version=self.table.position_in(self.ledger))
 
     def catch_up(self) -> None:
         """Add the pending entries to the parts that they touch. The ledger's notes go with them."""
         ledger, layout = self.ledger.snapshot(), self.table.layout
-        if ledger.version == self._counted_up_to():
+        if ledger.version == self.table.position_in(self.ledger):
             return
         partials = self._tally.partials(self.pending()).select(layout.schema.names)
         if self.table.exists():
             stored = self.table.read(self.table.parts_of(partials))
             partials = partials.union(stored.select(layout.schema.names))
         merged = [combine(name).alias(name) for name, combine in self._tally.merge.items()]
-        notes = {**ledger.notes, _COUNTED_UP_TO: ledger.version}
+        notes = {**ledger.notes, FOLLOWED_UP_TO: ledger.version}
         self.table.replace_parts(partials.groupBy(*layout.key).agg(*merged), notes=notes)
-
-    def _counted_up_to(self) -> int:
-        return self.table.snapshot().notes.get(_COUNTED_UP_TO, 0)
+        self.ledger.compact()

@@ -56,9 +56,9 @@ _TAGGED = Layout(struct(RECORD_ID, _TAG), RECORD_KEY, BY_SEGMENT)
 _HISTORY = Layout(struct({"trip_date": DATE}, CENTER, trips=LONG), ["trip_date", "cluster_id"])
 
 
-def tagged_trips_table(spark: SparkSession, path: str) -> AppendTable:
+def tagged_trips_table(spark: SparkSession, path: str) -> VersionedTable:
     """Priced trips with their cluster and their distance to its centre."""
-    return AppendTable(spark, path, _TAGGED)
+    return VersionedTable(spark, path, _TAGGED)
 
 
 def center_history(spark: SparkSession, path: str) -> VersionedTable:
@@ -70,7 +70,7 @@ def start_tagging(
     results: Feed,
     checkpoint: str,
     centers: Centers,
-    tagged: AppendTable,
+    tagged: VersionedTable,
     quarantine: AppendTable,
     schedule: Schedule = UNTIL_DRAINED,
 ) -> StreamingQuery:
@@ -83,6 +83,7 @@ def start_tagging(
             lambda records: tagged.append_new(records.where(is_valid())),
             lambda records: quarantine.append_new(rejected_records(records)),
         )
+        tagged.compact()
 
     return start_batches(results, tag, checkpoint, schedule)
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache, partial
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_COLLECTED_ROWS = 100_000
 
+T = TypeVar("T")
+
 
 @cache
 def _local_workspace() -> tempfile.TemporaryDirectory:
@@ -59,7 +62,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at the same time, so that one fills the cores the other leaves idle.
 
     All of them end before the first failure is raised.
