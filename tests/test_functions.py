@@ -14,7 +14,7 @@ from tripflow.functions.fares import trip_fare
 from tripflow.functions.geo import haversine_km, map_tile
 from tripflow.functions.numbers import money_sum
 from tripflow.functions.text import contains_fragment, folded_label
-from tripflow.operators.clusters import with_cluster
+from tripflow.operators.clusters import clustered_only, with_cluster
 
 
 def evaluate(spark, *columns):
@@ -101,3 +101,4 @@ def test_many_centres_and_no_centres(spark):
     many = {n: (float(n), 0.0, 0.0, 0.0) for n in range(200)}
     assert with_cluster(rides, many).first().cluster_id == 123
     assert with_cluster(rides, {}).first().cluster_id is None
+    assert clustered_only(rides, {}).isEmpty()

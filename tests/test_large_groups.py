@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, tuples
 from tests.samples import at, record, topic
-from tripflow.operators.ordering import values_at_places, with_running_totals
+from tripflow.operators.ordering import values_at_places, with_running_totals, with_serial_number
 from tripflow.operators.skew import with_group_totals
 from tripflow.operators.topic_health import with_high_time
 
@@ -30,6 +30,13 @@ def test_running_totals_carry_across_ranges(many_tasks):
     assert_rows(running, list(zip(ids, range(1, 2_001), accumulate(n % 7 for n in ids))))
 
 
+def test_serial_numbers_have_no_gaps_or_repeats(spark):
+    rows = spark.range(1_000, numPartitions=7).where("id % 3 = 0 AND id > 300")
+    numbered = with_serial_number(rows, "number")
+    assert_rows(numbered.select("id"), tuples(rows))
+    assert_rows(numbered.select("number"), [(n + 1,) for n in range(rows.count())])
+
+
 @pytest.mark.parametrize("percent", [1, 50, 99, 100])
 def test_order_statistics_are_exact_in_groups_of_any_size_and_with_ties(many_tasks, percent):
     number = F.col("id")

@@ -1,10 +1,12 @@
 """Where intermediate results go, and how much may be collected."""
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
 from tripflow import workspace
+from tripflow.sources.files import Folder
 
 
 def session_without_shared_folder(master: str) -> mock.Mock:
@@ -27,6 +29,13 @@ def test_only_a_single_machine_falls_back_on_a_temporary_folder():
         workspace.shared_folder(session_without_shared_folder("yarn"))
 
 
+def test_a_scratch_folder_takes_nothing_else_with_it(spark, tmp_path):
+    (tmp_path / "kept").touch()
+    with Folder(spark, str(tmp_path)).scratch() as path:
+        Path(path, "staged").touch()
+    assert [entry.name for entry in tmp_path.iterdir()] == ["kept"]
+
+
 def test_a_table_that_is_not_small_is_refused_rather_than_cut_short(spark):
     assert len(workspace.collect_small(spark.range(5), "things", limit=5)) == 5
     with pytest.raises(ValueError, match="at most 5 things"):

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tripflow.functions.centers import Centers
 from tripflow.functions.columns import commonest, evaluated_once, lookup
 from tripflow.functions.geo import on_globe
-from tripflow.functions.numbers import finite, is_finite, smallest
+from tripflow.functions.numbers import finite, smallest
 from tripflow.functions.times import hour_of_day
-from tripflow.operators.clusters import with_cluster, with_sq_distances
+from tripflow.operators.clusters import clustered_only, with_cluster, with_sq_distances
 from tripflow.operators.ordering import values_at_places, values_by_frequency
 from tripflow.schemas import COORDINATES, DOUBLE, LONG, struct
 from tripflow.workspace import materialize, small_table
@@ -122,15 +122,15 @@ def profile_clusters(trips: DataFrame, centers: Centers) -> DataFrame:
 
 def find_outliers(trips: DataFrame, centers: Centers, percentile: int = 99) -> DataFrame:
     """The trips farther from their centre than the exact ``percentile`` of their cluster."""
-    placed = with_cluster(trips.where(is_finite(*COORDINATES)), centers)
+    placed = clustered_only(trips, centers)
     cutoffs = values_at_places(
-        placed.limit(0) if not centers else placed,
+        placed,
         "cluster_id",
         "center_distance",
         quantile=percentile / 100,
         places=lambda size: [(size * percentile + 99) // 100],
     )
-    cutoff = lookup({key: distance for key, [distance] in cutoffs.items()}, "cluster_id")
+    cutoff = lookup({key: cutoffs[key][0] for key in centers if key in cutoffs}, "cluster_id")
     judged = F.struct("cluster_id", "center_distance", cutoff.cast(DOUBLE).alias("cutoff"))
     return (
         placed.select("ride_id", evaluated_once(judged).alias("judged"), "travel_cost")

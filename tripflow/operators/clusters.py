@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.centers import Centers, id_at_distance, sq_distance_to
-from tripflow.functions.numbers import smallest
+from tripflow.functions.numbers import is_finite, smallest
 from tripflow.schemas import CENTER, COORDINATES
 from tripflow.workspace import collect_small, small_table
 
@@ -57,3 +57,8 @@ def with_cluster(
     }
     placed = measured.withColumn("sq_distance", least).withColumns(nearest)
     return placed.drop("measurable", *distances.values())
+
+
+def clustered_only(trips: DataFrame, centers: Centers) -> DataFrame:
+    """``with_cluster`` of the trips that have a cluster, picked without measuring distances."""
+    return with_cluster(trips.where(is_finite(*COORDINATES) & F.lit(bool(centers))), centers)

@@ -28,6 +28,17 @@ def top_in_group(
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
+def _with_sums_before(ranges: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Add the struct ``before``: the sum of each amount over all rows of a lower ``range``."""
+    sums = ranges.groupBy("range").agg(*(F.sum(name).alias(name) for name in amounts))
+    ordered = sorted(collect_small(sums, "ranges"))
+    earlier = ([0, *accumulate(row[name] for row in ordered)] for name in amounts)
+    rows = zip((row.range for row in ordered), *earlier)
+    offsets = small_table(ranges.sparkSession, rows, sums.schema)
+    before = offsets.select("range", F.struct(*amounts).alias("before"))
+    return ranges.join(F.broadcast(before), "range")
+
+
 def with_running_totals(
     rows: DataFrame, order: Sequence[ColumnOrName], amounts: Mapping[str, Column]
 ) -> DataFrame:
@@ -40,15 +51,18 @@ def with_running_totals(
     ranges = materialize(
         rows.repartitionByRange(*order).withColumns({"range": F.spark_partition_id(), **amounts})
     )
-    sums = ranges.groupBy("range").agg(*(F.sum(name).alias(f"{name}_before") for name in amounts))
-    ordered_sums = sorted(collect_small(sums, "ranges"))
-    columns = [[row.range for row in ordered_sums]]
-    for name in sums.columns[1:]:
-        columns.append([0, *accumulate(row[name] for row in ordered_sums)])
-    offsets = small_table(rows.sparkSession, zip(*columns), sums.schema)
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.col(f"{name}_before") + F.sum(name).over(so_far) for name in amounts}
-    return ranges.join(F.broadcast(offsets), "range").withColumns(totals).drop(*sums.columns)
+    totals = {name: F.col("before")[name] + F.sum(name).over(so_far) for name in amounts}
+    return _with_sums_before(ranges, list(amounts)).withColumns(totals).drop("range", "before")
+
+
+def with_serial_number(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 1 without gaps, in no particular order and without a shuffle."""
+    # The low 33 bits of this id count the rows of a task.
+    in_range = F.monotonically_increasing_id() % 2**33 + 1
+    ranges = materialize(rows.withColumns({"range": F.spark_partition_id(), name: in_range}))
+    placed = _with_sums_before(ranges.withColumn("rows", F.lit(1)), ["rows"])
+    return placed.select(*rows.columns, (F.col("before.rows") + F.col(name)).alias(name))
 
 
 def values_by_frequency(

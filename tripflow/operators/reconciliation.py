@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.numbers import finite
 from tripflow.functions.times import utc_day
 from tripflow.operators.decoding import decode_uploads, is_valid
-from tripflow.operators.ordering import with_running_totals
+from tripflow.operators.ordering import with_serial_number
 from tripflow.operators.skew import with_group_totals
 from tripflow.schemas import LONG, TRIP_COLUMNS
 from tripflow.workspace import materialize
@@ -67,7 +67,7 @@ def mismatched_documents(archived: DataFrame, stored: DataFrame) -> DataFrame:
 def unstored_documents(archived: DataFrame, stored: DataFrame, last_id: int) -> DataFrame:
     """The distinct archived trips that ``stored`` lacks, with the ids that follow ``last_id``."""
     absent = count_copies(archived, stored).where(F.col("warehouse_copies") == 0)
-    numbered = with_running_totals(absent, ["upload_id"], {"number": F.lit(1)})
+    numbered = with_serial_number(absent.select(*TRIP_COLUMNS), "number")
     return numbered.select((F.col("number") + last_id).alias("ride_id"), *TRIP_COLUMNS)
 
 

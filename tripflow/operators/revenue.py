@@ -22,11 +22,10 @@ from tripflow.functions.times import (
     utc_day,
     week_start,
 )
-from tripflow.operators.clusters import centers_frame, with_cluster
+from tripflow.operators.clusters import centers_frame, clustered_only, with_cluster
 from tripflow.operators.documents import PARTIES
 from tripflow.operators.ordering import top_in_group
 from tripflow.operators.timelines import every_period
-from tripflow.schemas import COORDINATES
 from tripflow.workspace import materialize
 
 
@@ -153,7 +152,7 @@ def _rounded_totals(trips: DataFrame, *keys: Column | str) -> DataFrame:
 
 def best_trip_types(trips: DataFrame, centers: Centers, count: int = 5) -> DataFrame:
     """The ``count`` pairs of comfort class and hour of day that earn most in each cluster."""
-    placed = with_cluster(trips.where(is_finite(*COORDINATES)), centers)
+    placed = clustered_only(trips, centers)
     hour = hour_of_day("agent_timestamp").alias("hour_of_day")
     types = _rounded_totals(placed, "cluster_id", "confort", hour)
     order = [F.desc("revenue_eur"), "hour_of_day", F.asc_nulls_last("confort")]

@@ -1,5 +1,6 @@
 """Trip segments: k-means over standardized place, cost and hour, and geographic zones."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -69,6 +70,8 @@ class Scaling:
             for statistic in (F.avg, deviation)
         )
         means, deviations, count = trips.select(*statistics, F.count("*")).first()
+        if not all(map(math.isfinite, means + deviations)):
+            raise ValueError(f"cannot standardize {features}: their deviations are {deviations}")
         return cls(tuple(features), tuple(means), tuple(deviations), count)
 
     @property

@@ -20,11 +20,19 @@ from tripflow.operators.repair import repair_requests
 from tripflow.operators.topic_health import content_id, group_positions, is_unread
 from tripflow.schemas import COMMITTED_OFFSET, DOUBLE, INT, LONG, RECORD_KEY, struct
 from tripflow.sources import stores
+from tripflow.sources.files import Folder
 from tripflow.sources.inputs import read_spread, read_table
 from tripflow.sources.json_files import read_request_lines
 from tripflow.sources.tables import AppendTable, VersionedTable
 from tripflow.sources.topics import FolderTopic, Topic
-from tripflow.workspace import cached, collect_small, fan_out, output_folder, small_table
+from tripflow.workspace import (
+    cached,
+    collect_small,
+    fan_out,
+    output_folder,
+    shared_folder,
+    small_table,
+)
 
 PRICED_COLUMNS = (*RECORD_KEY, "confort", "prix_base_per_km", "distance_km", "travel_cost")
 _PROGRESS = struct(
@@ -163,14 +171,13 @@ def load_initial_requests(
     Lines have no offsets, so each is identified by the SHA-256 of its text. That makes it harmless
     to load a file twice, or two files that overlap.
     """
-    files = output_folder(spark)
-    lines = read_table(spark, data_dir, "request_lines")
-    lines.select("file_name", "line_text").write.partitionBy("file_name").text(files)
-
     root = output_folder(spark, output_dir)
     loaded = stores.loaded_requests(spark, f"{root}/loaded_requests")
     quarantine = stores.line_quarantine(spark, f"{root}/rejected_lines")
-    load_request_files(spark, files, loaded, quarantine)
+    lines = read_table(spark, data_dir, "request_lines").select("file_name", "line_text")
+    with Folder(spark, shared_folder(spark)).scratch() as path:
+        lines.write.partitionBy("file_name").text(f"{path}/files")
+        load_request_files(spark, f"{path}/files", loaded, quarantine)
     return loaded.read().drop("message")
 
 

@@ -1,7 +1,8 @@
 """Paths on any file system that Spark can reach (HDFS, object stores, local disks)."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -32,6 +33,16 @@ class Folder:
         """Make the folder if it is absent."""
         self._files.mkdirs(self._root)
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """The path of a new folder in this one, which is removed again at the end of the block."""
+        own = self._path(f"tripflow-scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(own)
+        try:
+            yield own.toString()
+        finally:
+            self._files.delete(own, True)
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry of that name in it, exists."""
         return self._files.exists(self._path(name))

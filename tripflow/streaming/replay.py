@@ -15,7 +15,7 @@ from tripflow.sources.files import Folder
 from tripflow.sources.inputs import read_spread
 from tripflow.sources.layouts import parquet_options
 from tripflow.sources.topics import Feed, FileFeed
-from tripflow.workspace import collect_small, output_folder
+from tripflow.workspace import collect_small, shared_folder
 
 _ROW_GROUP_BYTES = 2 * 2**20
 
@@ -38,19 +38,19 @@ def replay(
 ) -> None:
     """Feed ``rows`` to a job by rising ``position``, over several runs on one checkpoint."""
     spark = rows.sparkSession
-    path = output_folder(spark)
     instalment = _instalment(rows, runs, position, F.lit("all") if lane is None else lane)
     # Small row groups let many tasks share even the few files of a small instalment.
     options = parquet_options(rows.schema) | {"parquet.block.size": _ROW_GROUP_BYTES}
-    writer = rows.withColumn("run", instalment).write.options(**options)
-    writer.partitionBy("run").parquet(f"{path}/waiting")
-
-    folder, feed = Folder(spark, path), FileFeed(spark, f"{path}/feed", rows.schema)
-    Folder(spark, feed.path).create()
-    for run in range(runs):
-        if folder.exists(f"waiting/run={run}"):
-            folder.move(f"waiting/run={run}", f"feed/{run}")
-        start(feed, f"{path}/checkpoint").awaitTermination()
+    writer = rows.withColumn("run", instalment).write.options(**options).partitionBy("run")
+
+    with Folder(spark, shared_folder(spark)).scratch() as path:
+        writer.parquet(f"{path}/waiting")
+        folder, feed = Folder(spark, path), FileFeed(spark, f"{path}/feed", rows.schema)
+        Folder(spark, feed.path).create()
+        for run in range(runs):
+            if folder.exists(f"waiting/run={run}"):
+                folder.move(f"waiting/run={run}", f"feed/{run}")
+            start(feed, f"{path}/checkpoint").awaitTermination()
 
 
 def replay_topic(
