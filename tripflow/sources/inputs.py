@@ -35,7 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _spread(rows: DataFrame, data_dir: str, name: str, *together: Column) -> DataFrame:
+def spread_lone_file(rows: DataFrame, data_dir: str, name: str, *together: Column) -> DataFrame:
+    """Deal a table's rows out to all cores if it is one file that can hardly be split."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     splits = Folder(spark, data_dir).parquet_splits(f"{name}.parquet")
@@ -48,7 +49,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, *together: Column
     A lone file that can hardly be split would leave most cores idle. Its rows are dealt out
     first, keeping those equal in ``together`` in one task. Every other table is read as it lies.
     """
-    return _spread(read_table(spark, data_dir, name), data_dir, name, *together)
+    return spread_lone_file(read_table(spark, data_dir, name), data_dir, name, *together)
 
 
 def read_rides_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ class TableFeed:
 
     def stream(self, max_intake: int | None = None) -> DataFrame:
         files = FileFeed(self.spark, f"{self.data_dir}/{self.name}.parquet", TABLES[self.name])
-        return _spread(files.stream(max_intake), self.data_dir, self.name)
+        return spread_lone_file(files.stream(max_intake), self.data_dir, self.name)
 
 
 def read_trips(spark: SparkSession, data_dir: str, name: str = "rides") -> DataFrame:
