@@ -9,8 +9,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tripflow.sources.inputs import TABLES
-
 
 def _plain(value):
     if isinstance(value, datetime):
@@ -62,8 +60,8 @@ def assert_rows(actual: DataFrame | list[tuple], expected: list[tuple]) -> None:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the input tables as views."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
