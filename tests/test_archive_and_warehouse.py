@@ -71,6 +71,23 @@ def test_a_second_export_adds_only_new_rides(spark, tmp_path):
     assert_rows(exported.read().select("ride_id"), [(0,), (1,), (2,)])
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        archive.archive_roundtrip,
+        warehouse.warehouse_rows,
+        warehouse.warehouse_merge_archive,
+        warehouse.fare_backfill,
+    ],
+)
+def test_rides_from_unordered_files_are_written_as_one_file_a_day(spark, tmp_path, query):
+    rides = frame(spark, "rides", [ride(n, time=at(days=n % 5)) for n in range(200)])
+    rides.repartition(8, "ride_id").write.parquet(str(tmp_path / "rides.parquet"))
+    frame(spark, "ride_archive", []).write.parquet(str(tmp_path / "ride_archive.parquet"))
+    query(spark, str(tmp_path), str(tmp_path / "out"))
+    assert len(data_files(tmp_path / "out")) == 5
+
+
 def test_merging_inserts_missing_documents_once_under_new_ids(spark, uploads, unreadable, table):
     table.append(frame(spark, "rides", [ride(40), ride(41)]))
     for _ in range(2):

@@ -11,7 +11,7 @@ from tripflow.operators.documents import flatten_points
 from tripflow.operators.reconciliation import overwritten_uploads
 from tripflow.schemas import TEXT, TRIP_COLUMNS, struct
 from tripflow.sources import stores
-from tripflow.sources.inputs import read_rides_by_day, read_spread, read_table
+from tripflow.sources.inputs import read_spread, read_table
 from tripflow.sources.tables import AppendTable, Draft, VersionedTable
 from tripflow.workspace import cached, fan_out, output_folder
 
@@ -109,8 +109,7 @@ def manifest(compacted: VersionedTable) -> DataFrame:
 
 def copy_rides(rides: DataFrame, target: AppendTable) -> None:
     """Write to an archive, or any table split by day, the stored rides that it does not hold."""
-    # A warehouse table lies in order of landing, so a first copy needs no shuffle at all.
-    target.append(target.missing(rides), regroup=target.exists())
+    target.append_new(rides)
 
 
 def archive_external_table(
@@ -135,7 +134,7 @@ def archive_roundtrip(
     does not. ``stamp_text`` is the time as the files spell it.
     """
     archive = stores.json_archive(spark, f"{output_folder(spark, output_dir)}/exported_rides")
-    copy_rides(read_rides_by_day(spark, data_dir), archive)
+    copy_rides(read_table(spark, data_dir, "rides"), archive)
     as_written = spark.read.schema(struct(archive.layout.schema, agent_timestamp=TEXT))
     rides = as_written.json(archive.path).withColumnRenamed("agent_timestamp", "stamp_text")
     rides = flatten_points(rides).withColumn("agent_timestamp", times.parse_stamp("stamp_text"))

@@ -14,7 +14,7 @@ from tripflow.operators.documents import document_columns, flatten_points
 from tripflow.operators.recency import recent_trips
 from tripflow.plans.archive import copy_rides, unreadable_uploads
 from tripflow.schemas import COORDINATES, TRIP_COLUMNS
-from tripflow.sources.inputs import read_rides_by_day, read_spread, read_table, read_trips
+from tripflow.sources.inputs import read_spread, read_table, read_trips
 from tripflow.sources.stores import warehouse_table
 from tripflow.sources.tables import AppendTable, VersionedTable
 from tripflow.workspace import fan_out, materialize, output_folder
@@ -67,7 +67,7 @@ def backfill_fares(rides: DataFrame, updated: VersionedTable) -> DataFrame:
     ``rides`` may be ``updated.read(days)``, which mends those days in place.
     """
     trips = pricing.fill_fares(flatten_points(rides))
-    updated.replace_parts(trips, regroup=False)
+    updated.replace_parts(trips)
     filled = trips.where(F.col("distance_filled") | F.col("cost_filled"))
     return filled.select("ride_id", "distance_km", "travel_cost", "distance_filled", "cost_filled")
 
@@ -75,7 +75,7 @@ def backfill_fares(rides: DataFrame, updated: VersionedTable) -> DataFrame:
 def warehouse_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the rides into a warehouse table split by day, and return what it then holds."""
     warehouse = _rides_table(spark, output_folder(spark, output_dir))
-    copy_rides(read_rides_by_day(spark, data_dir), warehouse)
+    copy_rides(read_table(spark, data_dir, "rides"), warehouse)
     return flatten_points(warehouse.read()).select("ride_id", "trip_date", *TRIP_COLUMNS)
 
 
@@ -90,7 +90,7 @@ def warehouse_merge_archive(
     root = output_folder(spark, output_dir)
     warehouse = _rides_table(spark, root)
     if not warehouse.exists():
-        copy_rides(read_rides_by_day(spark, data_dir), warehouse)
+        copy_rides(read_table(spark, data_dir, "rides"), warehouse)
     before, version_before = warehouse.read(), warehouse.snapshot().version
     uploads = read_spread(spark, data_dir, "ride_archive")
     merge_archive(uploads, warehouse, unreadable_uploads(spark, root))
@@ -125,7 +125,7 @@ def fare_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Stored amounts were charged, so they stay even if they are wrong; ``fare_audit`` finds those.
     """
     updated = _rides_table(spark, output_folder(spark, output_dir))
-    return backfill_fares(read_rides_by_day(spark, data_dir), updated)
+    return backfill_fares(read_table(spark, data_dir, "rides"), updated)
 
 
 def archive_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import schemas
 from tripflow.functions.centers import Centers
-from tripflow.functions.times import utc_day
 from tripflow.operators.clusters import collect_centers
 from tripflow.operators.documents import flatten_points
 from tripflow.sources.files import Folder
@@ -35,26 +34,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread_lone_file(rows: DataFrame, data_dir: str, name: str, *together: Column) -> DataFrame:
+def spread_lone_file(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Deal a table's rows out to all cores if it is one file that can hardly be split."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     splits = Folder(spark, data_dir).parquet_splits(f"{name}.parquet")
-    return rows.repartition(cores, *together) if splits and 2 * splits <= cores else rows
+    return rows.repartition(cores) if splits and 2 * splits <= cores else rows
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, *together: Column) -> DataFrame:
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table`` for jobs that work hard on every row before their first shuffle.
 
-    A lone file that can hardly be split would leave most cores idle. Its rows are dealt out
-    first, keeping those equal in ``together`` in one task. Every other table is read as it lies.
+    It only keeps cores from idling; neither results nor the layout of what is written depend on it.
     """
-    return spread_lone_file(read_table(spark, data_dir, name), data_dir, name, *together)
-
-
-def read_rides_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rides with few days to a task. A large table lies in order of landing anyway."""
-    return read_spread(spark, data_dir, "rides", utc_day("agent_timestamp"))
+    return spread_lone_file(read_table(spark, data_dir, name), data_dir, name)
 
 
 @dataclass(frozen=True)
