@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import assert_rows, data_files, offsets_in
 from tests.failures import outage
-from tests.samples import ABSENT, frame, record, request, topic
+from tests.samples import ABSENT, frame, record, request, topic, write_tables
 from tripflow.plans import pricing
 from tripflow.sources import stores
 
@@ -82,6 +82,18 @@ def test_files_load_once_and_blank_lines_are_not_rejects(spark, tmp_path):
     assert_rows(quarantine.read().select("reason", "line_text"), [("malformed", "not json")])
 
 
+@pytest.mark.parametrize("marks", [("\ufeff", ""), ("", "\ufeff")])
+def test_a_line_with_a_byte_order_mark_is_rejected_wherever_it_lies(spark, tmp_path, marks):
+    lines = [
+        {"line_id": n, "file_name": "a.json", "line_text": mark + json.dumps(request())}
+        for n, mark in enumerate(marks)
+    ]
+    data_dir = write_tables(tmp_path, request_lines=lines)
+    assert_rows(pricing.load_initial_requests(spark, data_dir, data_dir).select("copies"), [(1,)])
+    [rejected] = stores.line_quarantine(spark, f"{data_dir}/rejected_lines").read().collect()
+    assert rejected.line_text.startswith("\ufeff")
+
+
 def test_replay_publishes_once_and_the_rest_stay_in_quarantine(spark, outputs, tmp_path):
     results, quarantine = outputs
     recovered = stores.recovered_records(spark, str(tmp_path / "recovered"))

@@ -160,3 +160,10 @@ def test_the_stored_scaling_is_that_of_the_rides(spark, awkward, tmp_path):
 def test_a_constant_feature_scores_zero_however_the_rows_are_split(spark):
     rides = with_features(trips(spark, [ride(n) for n in range(343)]).repartition(7))
     assert Scaling.measure(rides).deviations == (0.0,) * len(FEATURES)
+
+
+@pytest.mark.parametrize("unit", [1e-200, 1.0, 1e200])
+def test_costs_of_any_magnitude_standardize_alike(spark, tmp_path, unit):
+    rides = [ride(n, travel_cost=cost * unit) for n, cost in enumerate([0, 0, 0, 4])]
+    features = clustering.trip_features(spark, write_tables(tmp_path, rides=rides))
+    assert_rows(features.select("ride_id", "z_cost"), [(0, -0.5), (1, -0.5), (2, -0.5), (3, 1.5)])

@@ -4,8 +4,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import mul
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripflow.functions.centers import Centers, Point
@@ -20,6 +21,8 @@ from tripflow.workspace import cached, side_by_side, small_table
 
 FEATURES = (*COORDINATES, "cost", "hour")
 SEGMENTS = 8
+# Sums of squares of larger numbers could overflow, and those of their inverses vanish.
+_SQUARABLE = 1e100
 
 _FIT = struct(
     cluster_id=LONG,
@@ -48,6 +51,21 @@ def with_features(trips: DataFrame) -> DataFrame:
     return usable.withColumns(derived)
 
 
+def _moments(trips: DataFrame, features: Sequence[str], units: Sequence[float]) -> Row:
+    """The features' means, deviations and largest magnitudes in ``units``, and the row count."""
+
+    def deviation(value: Column) -> Column:
+        # Merging partial results can leave a trace of rounding where nothing varies.
+        return F.when(F.min(value) < F.max(value), F.stddev_samp(value))
+
+    values = [F.col(name) / unit for name, unit in zip(features, units)]
+    statistics = (
+        F.array(*(F.coalesce(statistic(value), F.lit(0.0)) for value in values))
+        for statistic in (F.avg, deviation, lambda value: F.max(F.abs(value)))
+    )
+    return trips.select(*statistics, F.count("*")).first()
+
+
 @dataclass(frozen=True)
 class Scaling:
     """The mean and sample standard deviation of each feature, over so many trips."""
@@ -60,19 +78,15 @@ class Scaling:
     @classmethod
     def measure(cls, trips: DataFrame, features: Sequence[str] = FEATURES) -> "Scaling":
         """The scaling of the given feature columns over all ``trips``."""
-
-        def deviation(name: str) -> Column:
-            # Merging partial results can leave a trace of rounding where nothing varies.
-            return F.when(F.min(name) < F.max(name), F.stddev_samp(name))
-
-        statistics = (
-            F.array(*(F.coalesce(statistic(name), F.lit(0.0)) for name in features))
-            for statistic in (F.avg, deviation)
-        )
-        means, deviations, count = trips.select(*statistics, F.count("*")).first()
+        units = [1.0] * len(features)
+        means, deviations, magnitudes, count = _moments(trips, features, units)
+        if not all(size == 0 or 1 / _SQUARABLE < size < _SQUARABLE for size in magnitudes):
+            units = [size or 1.0 for size in magnitudes]
+            means, deviations, *_ = _moments(trips, features, units)
+        means, deviations = (tuple(map(mul, values, units)) for values in (means, deviations))
         if not all(map(math.isfinite, means + deviations)):
             raise ValueError(f"cannot standardize {features}: their deviations are {deviations}")
-        return cls(tuple(features), tuple(means), tuple(deviations), count)
+        return cls(tuple(features), means, deviations, count)
 
     @property
     def columns(self) -> list[str]:

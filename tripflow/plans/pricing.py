@@ -174,7 +174,10 @@ def load_initial_requests(
     root = output_folder(spark, output_dir)
     loaded = stores.loaded_requests(spark, f"{root}/loaded_requests")
     quarantine = stores.line_quarantine(spark, f"{root}/rejected_lines")
-    lines = read_table(spark, data_dir, "request_lines").select("file_name", "line_text")
+    # A byte-order mark at the very start of a file is not part of its first line. Blank lines are
+    # skipped, so one before each line keeps every line's bytes as they are.
+    spaced = F.concat(F.lit("\n"), "line_text")
+    lines = read_table(spark, data_dir, "request_lines").select("file_name", spaced)
     with Folder(spark, shared_folder(spark)).scratch() as path:
         lines.write.partitionBy("file_name").text(f"{path}/files")
         load_request_files(spark, f"{path}/files", loaded, quarantine)
