@@ -58,27 +58,40 @@ def _precision(examples: pd.DataFrame) -> float:
     return (share * len(examples) + 1) / (len(examples) + 2)
 
 
+def _cuts(examples: pd.DataFrame, feature: str) -> pd.DataFrame:
+    """Every test of one feature, with its information ``gain`` and the ``margin`` around it."""
+    ordered = examples.sort_values(feature, kind="stable")
+    values, targets, weights = (ordered[name].to_numpy() for name in (feature, "target", "weight"))
+    places = np.flatnonzero(np.diff(values))
+    so_far = np.column_stack([targets, weights * targets, weights]).cumsum(axis=0)
+    hits, hit_weight, weight = np.vstack([so_far[places], so_far[-1] - so_far[places]]).T
+    lift = np.maximum(hit_weight, 1e-12) / weight / np.average(targets, weights=weights)
+    spread = values[~targets].std() + 0.01 * values.std()
+    return pd.DataFrame(
+        {
+            "feature": feature,
+            "above": np.repeat([False, True], len(places)),
+            "threshold": np.tile((values[places] + values[places + 1]) / 2, 2),
+            "margin": np.tile(np.diff(values)[places] / spread, 2),
+            "hits": hits,
+            "gain": hit_weight * np.log2(lift),
+        }
+    )
+
+
 def _best_condition(examples: pd.DataFrame, features: Sequence[str]) -> Condition | None:
-    """The test of highest information gain. Of equal ones, that with the widest margin wins."""
-    best, best_merit = None, (0.0, np.inf)
-    weights = np.column_stack([examples["weight"] * examples["target"], examples["weight"]])
-    total = weights.sum(axis=0)
-    for feature in features:
-        order = np.argsort(examples[feature].to_numpy(), kind="stable")
-        values = examples[feature].to_numpy()[order]
-        cuts = np.flatnonzero(np.diff(values))
-        if not len(cuts):
-            continue
-        margins = np.diff(values)[cuts] / values.std()
-        below = weights[order].cumsum(axis=0)[cuts]
-        for above, (hit, covered) in ((False, below.T), (True, (total - below).T)):
-            lift = np.maximum(hit, 1e-12) / covered * total[1] / total[0]
-            gains = (hit * np.log2(lift)).round(6)
-            top = np.lexsort((margins, gains))[-1]
-            if (gains[top], margins[top]) > best_merit:
-                threshold = float(values[cuts[top] : cuts[top] + 2].mean())
-                best, best_merit = Condition(feature, above, threshold), (gains[top], margins[top])
-    return best
+    """Of the tests within a standard error of the highest gain, that with the widest margin.
+
+    The very best test tends to hug the other class, and would cut into it on unseen rows.
+    """
+    cuts = pd.concat([_cuts(examples, feature) for feature in features], ignore_index=True)
+    cuts = cuts[cuts["gain"] > 1e-6]
+    if cuts.empty:
+        return None
+    best = cuts.loc[cuts["gain"].idxmax()]
+    close = cuts[cuts["gain"] >= best["gain"] * (1 - (best["hits"] + 1) ** -0.5)]
+    chosen = close.loc[close["margin"].idxmax()]
+    return Condition(chosen["feature"], bool(chosen["above"]), float(chosen["threshold"]))
 
 
 def _grow(examples: pd.DataFrame, features: Sequence[str]) -> Rule:
@@ -95,27 +108,30 @@ def _prune(rule: Rule, examples: pd.DataFrame) -> Rule:
     return max(starts, key=lambda start: _precision(_covered(examples, start)), default=())
 
 
+def _saves_bits(rule: Rule, examples: pd.DataFrame, choices: int) -> bool:
+    """Whether stating the rule takes fewer bits than listing the targets that it covers."""
+    bits_per_target = -np.log2(np.average(examples["target"], weights=examples["weight"]))
+    return _covered(examples, rule)["target"].sum() * bits_per_target > len(rule) * np.log2(choices)
+
+
 def learn_rules(
-    examples: pd.DataFrame,
-    features: Sequence[str],
-    min_precision: float = 0.75,
-    min_support: int = 3,
+    examples: pd.DataFrame, features: Sequence[str], min_precision: float = 0.75
 ) -> list[Rule]:
     """Rules, to be tried in order, for the examples whose boolean ``target`` is set.
 
     ``examples`` lie in random order and have a ``weight`` and finite ``features``. Learning ends
-    at the first rule that covers fewer than ``min_support`` targets or is not precise enough.
+    at the first rule that is not precise enough, or too long for the little that it explains.
     """
     rules = []
     while examples["target"].any():
         set_aside = examples.groupby("target").cumcount() % 3 == 2
         rule = _prune(_grow(examples[~set_aside], features), examples[set_aside])
         covered = _covered(examples, rule)
-        if (
-            not rule
-            or covered["target"].sum() < min_support
-            or _precision(covered) < min_precision
-            or _precision(_covered(examples[set_aside], rule)) < 0.5
+        if not (
+            rule
+            and _saves_bits(rule, examples, choices=len(features) * len(examples))
+            and _precision(covered) >= min_precision
+            and _precision(_covered(examples[set_aside], rule)) >= 0.5
         ):
             break
         rules.append(rule)
