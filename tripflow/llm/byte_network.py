@@ -77,8 +77,7 @@ class ByteNetwork(NamedTuple):
             block = chunks[start : start + _CHUNKS_PER_PRODUCT]
             embedded = self.embedding.take(block, axis=0).reshape(len(block), -1)
             windows = sliding_window_view(embedded, len(self.filters), axis=1)[:, ::EMBEDDING_SIZE]
-            rows = windows.swapaxes(0, 1).copy().reshape(-1, len(self.filters))
-            yield (rows @ self.filters).reshape(-1, len(block), FILTERS)
+            yield windows.swapaxes(0, 1) @ self.filters
 
     def pooled(self, chunks: np.ndarray) -> np.ndarray:
         """The highest output of each filter in each chunk."""
