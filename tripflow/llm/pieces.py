@@ -29,7 +29,7 @@ _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 _PROBE = " Unbelievable  ﬁndings:\tcafé Ａ 12345 internationalization\n\U00010348 "
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class PieceModel:
     """A vocabulary: its ordinary pieces, its ids for single bytes, and what each id decodes to.
 
@@ -90,14 +90,18 @@ class PieceModel:
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Null ids are passed over, and a null list is empty."""
-        ids = lists.flatten()
-        shown = pc.greater(pc.binary_length(self.surfaces), 0).take(ids)
-        ids, owners = ids.filter(shown), pc.list_parent_indices(lists).filter(shown).to_numpy()
+        given = lists.flatten().is_valid()
+        ids = lists.flatten().filter(given)
+        shown = pc.binary_length(self.surfaces).take(ids).to_numpy() > 0
+        owners = pc.list_parent_indices(lists).filter(given).to_numpy()[shown]
         opens = np.diff(owners, prepend=-1) > 0
         either = pa.concat_arrays([self.surfaces, self.openings])
-        data, offsets = utf8_bytes(either.take(ids.to_numpy() + opens * len(self.surfaces)))
-        cuts = offsets[np.searchsorted(owners, np.arange(1, len(lists)))]
-        return pa.array([_as_text(part.tobytes()) for part in np.split(data, cuts)], pa.string())
+        data, offsets = utf8_bytes(either.take(ids.to_numpy()[shown] + opens * len(self.surfaces)))
+        # The bytes on the two sides of a control id never make one character.
+        starts = np.flatnonzero(opens | (np.diff(np.flatnonzero(shown), prepend=0) > 1))
+        runs = [_as_text(run.tobytes()) for run in np.split(data, offsets[starts])[1:]]
+        counts = np.bincount(owners[starts], minlength=len(lists))
+        return pc.binary_join(as_lists(pa.array(runs, pa.string()), counts), "")
 
 
 class _WordMemory(dict):
