@@ -9,6 +9,8 @@ either has from their first shared one on. That bound rules out most pairs, and
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.workspace import materialize
+
 
 def rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles of each set that can be the first it shares with a similar one.
@@ -18,7 +20,7 @@ def rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """
     size = F.size("shingles").cast("long")
     shingles = sets.select("doc_id", size.alias("size"), F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").count().where(F.col("count") > 1)
+    shared = materialize(shingles.groupBy("shingle").count().where(F.col("count") > 1))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
     return (
         shingles.join(shared, "shingle")
@@ -49,8 +51,8 @@ def likeliest_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
     """
     best = F.max(F.struct(_slack(percent), "doc_id", "size", "remaining"))
     pivots = prefixes.where(_slack(percent) >= 0).groupBy("shingle").agg(best.alias("other"))
-    joined = prefixes.join(pivots, "shingle").where(F.col("doc_id") != F.col("other.doc_id"))
-    return _pairs(joined.where(_can_be_similar(percent)))
+    possible = (F.col("doc_id") != F.col("other.doc_id")) & _can_be_similar(percent)
+    return _pairs(prefixes.join(materialize(pivots), "shingle").where(possible))
 
 
 def remaining_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
@@ -66,7 +68,7 @@ def remaining_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
     members = smaller.select("shingle", "target", member.alias("other"))
     possible = (F.col("other.size") <= F.col("size")) & _can_be_similar(percent)
     return _pairs(
-        prefixes.join(summaries, "shingle")
+        prefixes.join(materialize(summaries), "shingle")
         .where((F.col("component_id") != F.col("target")) & possible)
         .drop("other")
         .join(members, ["shingle", "target"])

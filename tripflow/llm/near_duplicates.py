@@ -3,11 +3,12 @@
 1. Each text gets a SuperMinHash signature, and documents with equal sets are reduced to one.
 2. Those that agree in a band of their signatures share a bucket.
 3. A bucket's members are compared with its pivot only, on their full sets.
-4. Where that leaves a bucket unsettled, ``crowded_buckets`` finds every pair that is still possible.
+4. Where that leaves a bucket unsettled, ``crowded_buckets`` finds all pairs still possible.
 5. Union-find turns the confirmed links into groups.
 
-Buckets and groups are never gathered in one place. They are aggregated within tasks first and then
-joined back, in joins whose large partitions Spark's adaptive execution splits.
+Buckets and groups are never gathered in one place. They are aggregated within tasks first, and the
+totals are stored before they are joined back: Spark's adaptive execution splits the large
+partitions of a join only if no aggregation shares its stage.
 """
 
 from dataclasses import dataclass
@@ -65,7 +66,7 @@ def _pivot_pairs(originals: DataFrame) -> DataFrame:
         F.min("doc_id").alias("pivot"), F.count("*").alias("size")
     )
     return (
-        members.join(pivots.where(F.col("size") > 1), "bucket")
+        members.join(materialize(pivots.where(F.col("size") > 1)), "bucket")
         .where(F.col("doc_id") != F.col("pivot"))
         .groupBy("doc_id", "pivot")
         .agg(F.bool_or(F.col("size") > 2).alias("crowded"))
