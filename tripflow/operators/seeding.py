@@ -1,45 +1,70 @@
-"""Starting points for k-means, chosen so well that few passes over all trips remain to be made.
+"""Starting points for k-means, by k-means|| (Bahmani et al., "Scalable K-Means++", 2012).
 
-Spark ML's own seeding takes several such passes and gets one try. Here one pass draws a few
-thousand weighted candidates, as in Bachem et al., "Scalable k-Means Clustering via Lightweight
-Coresets" (2018), and the best of several k-means++ tries on them becomes the start.
+A few passes draw candidates, each time favouring the points farthest from those drawn so far. Every
+point is then counted with its nearest candidate, and the best of several k-means++ tries on that
+summary of all points becomes the start. Spark ML seeds much the same way, but gets one try, and its
+draws change with the partitioning.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.centers import Point, sq_distance_to
+from tripflow.functions.centers import Point
 
-CANDIDATES = 3_000
-TRIES = 6
+TRIES = 20
 STEPS_PER_TRY = 12
 
 
+def _nearest(candidates: np.ndarray, features: Sequence[str]) -> Column:
+    """The ``number`` of the nearest candidate, and the ``sq_distance`` to it.
+
+    There are too many candidates for an expression, so a batch of points is one matrix product.
+    """
+
+    @F.arrow_udf("number long, sq_distance double")
+    def nearest(*axes: pa.Array) -> pa.Array:
+        points = np.column_stack(axes)
+        numbers = (points @ candidates.T - (candidates**2).sum(axis=1) / 2).argmax(axis=1)
+        sq_distances = ((points - candidates[numbers]) ** 2).sum(axis=1)
+        return pa.StructArray.from_arrays([numbers, sq_distances], ["number", "sq_distance"])
+
+    return nearest(*features)
+
+
 @dataclass(frozen=True)
 class Candidates:
-    """Points that stand in for all others, each with the number that it stands for."""
+    """The means of small groups that together hold every point, and the size of each group."""
 
     points: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def draw(
-        cls, points: DataFrame, count: int, mean: Point, variance: float, seed: int
+        cls, points: DataFrame, k: int, seed: int, oversampling: int = 8, passes: int = 3
     ) -> "Candidates":
-        """Draw from ``count`` points whose mean squared distance to ``mean`` is ``variance``.
+        """Summarize finite ``points`` for up to ``k`` clusters, whatever their partitioning.
 
-        The chances add up to at most ``CANDIDATES``. Half are even. The others grow with that
-        distance, so that a few far points, which may hold most of the error, are not overlooked.
+        Each of the ``passes`` draws ``oversampling * k`` candidates.
         """
-        remoteness = sq_distance_to(mean, points.columns) / (variance or 1.0)
-        chance = F.least((1 + remoteness) * (CANDIDATES / 2 / max(count, 1)), F.lit(1.0))
-        drawn = points.where(F.rand(seed) < chance).withColumn("weight", 1 / chance)
-        table = np.array(drawn.collect()).reshape(-1, len(drawn.columns))
-        return cls(table[:, :-1], table[:, -1])
+        features, drawn, chance = points.columns, [], F.lit(1.0)
+        for turn in range(passes):
+            # The first arrivals of a race at these rates are a draw in proportion to them.
+            uniform = F.xxhash64(F.lit(seed), F.lit(turn), *features) / 2.0**64 + 0.5
+            racing = points.withColumn("arrival", F.try_divide(-F.log(uniform), chance))
+            first = racing.orderBy(F.asc_nulls_last("arrival")).take(oversampling * k)
+            drawn += [row[:-1] for row in first]
+            if not drawn:
+                return cls(np.empty((0, len(features))), np.empty(0))
+            nearest = _nearest(np.unique(drawn, axis=0), features)
+            chance = nearest["sq_distance"]
+        groups = points.withColumn("number", nearest["number"]).groupBy("number")
+        table = np.array(sorted(groups.agg(F.count("*"), *map(F.avg, features)).collect()))
+        return cls(table[:, 2:], table[:, 1])
 
     def best_start(self, k: int, seed: int) -> list[Point]:
         """Up to ``k`` starting centres."""

@@ -123,8 +123,7 @@ class SegmentModel:
         """Learn ``k`` segments of trips whose ``features`` are finite columns."""
         scaling = Scaling.measure(trips, features)
         points = scaling.standardize(trips).select(scaling.columns)
-        origin, varying = (0.0,) * len(features), sum(map(bool, scaling.deviations))
-        start = Candidates.draw(points, scaling.trips, origin, varying, seed).best_start(k, seed)
+        start = Candidates.draw(points, k, seed).best_start(k, seed)
         return cls(scaling, kmeans.settle(points, scaling.columns, start, k).centers)
 
     def label(self, trips: DataFrame) -> DataFrame:
@@ -157,9 +156,7 @@ def compare_zone_counts(trips: DataFrame, counts: Sequence[int], seed: int = 0)
     """
     spark, axes = trips.sparkSession, ["client_lat", "client_lon"]
     with cached(trips.where(on_globe("client")).select(axes)) as points:
-        spread = Scaling.measure(points, axes)
-        variance = sum(deviation**2 for deviation in spread.deviations)
-        candidates = Candidates.draw(points, spread.trips, spread.means, variance, seed)
+        candidates = Candidates.draw(points, max(counts), seed)
 
         def learn(k: int) -> kmeans.Fit:
             return kmeans.settle(points, axes, candidates.best_start(k, seed), k)
