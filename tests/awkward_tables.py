@@ -175,6 +175,12 @@ def build() -> dict[str, list[dict]]:
             }
             for _ in range(200)
         ],
+        "index_responses": [
+            {"msg_partition": partition, "msg_offset": offset, "attempt": attempt, "status": status}
+            for partition, offset in sorted(indexed)
+            for attempt in pick.sample(range(1, 7), 4)
+            for status in pick.choices([200, 299, 300, 403, 429, 429, 500, 504, None])
+        ],
         "consumer_offsets": [
             {"group_name": "pricing", "msg_partition": 0, "next_offset": 2**22},
             {"group_name": "pricing", "msg_partition": 8, "next_offset": 5},

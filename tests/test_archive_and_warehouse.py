@@ -57,6 +57,17 @@ def test_compaction_replaces_days_and_keeps_unknown_keys(spark, uploads, unreada
     assert unreadable.read().count() == 1
 
 
+def test_a_late_upload_joins_what_its_day_holds(spark, uploads, unreadable, tmp_path):
+    compacted = stores.compacted_archive(spark, str(tmp_path / "packed"))
+    archive.compact_archive(uploads, compacted, unreadable)
+    for number, day in ((5, 1), (6, 2)):
+        late = frame(spark, "ride_archive", [upload(number, document(time=at(days=day)))])
+        archive.compact_archive(late, compacted, unreadable)
+    assert_rows(compacted.read().select("upload_id"), [(1,), (2,), (3,), (5,), (6,)])
+    lines = spark.read.text(compacted.read().inputFiles())
+    assert lines.where(lines.value.contains('"lot": 7')).count() == 1
+
+
 def test_compaction_that_loses_an_object_is_not_published(spark, uploads, unreadable, tmp_path):
     compacted = stores.compacted_archive(spark, str(tmp_path / "packed"))
     with mock.patch.object(unreadable, "append"), pytest.raises(archive.CountMismatchError):

@@ -1,13 +1,14 @@
 """The command line, from requests in a folder to the daily report."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.comparing import assert_rows, tuples
-from tests.samples import at, document, record, request, result, topic, upload
+from tests.comparing import assert_rows, data_files, tuples
+from tests.samples import at, document, frame, record, request, result, topic, upload
 from tripflow.cli import main
 from tripflow.plans.revenue import revenue_last_day
 from tripflow.schemas import UPLOAD_ID
@@ -55,6 +56,56 @@ def test_chain_and_rebuild_start_from_raw_requests(spark, run, saved, tmp_path):
     assert_rows(saved("report", "*"), [(at(days=1), "hight", 1, 1, 54.14)])
 
 
+def test_queries_and_views_read_what_the_chain_landed(spark, run, saved, tmp_path):
+    run(
+        "chain --requests @source --results @result --quarantine @rejects"
+        " --output-dir @stores --checkpoint @progress --destination @bulk"
+    )
+    assert spark.read.text(str(tmp_path / "bulk")).count() == 4
+    for query in ("revenue_by_comfort", "trip_grid", "kmeans_train", "archive_warehouse_reconcile"):
+        run(f"query {query} --data-dir @stores --save @{query}")
+    revenue = [("standard", 27.07), ("hight", 54.14)]
+    assert_rows(saved("revenue_by_comfort", "confort", "revenue_eur"), revenue)
+    assert_rows(saved("trip_grid", "*"), [(46 * 128, 0, 2, 81.21)])
+    assert_rows(saved("kmeans_train", "*"), [(0, 1, 0.0), (1, 2, 0.0)])
+    assert_rows(saved("archive_warehouse_reconcile", "*"), [])
+    run("publish-view --table @stores/warehouse --kind warehouse --view landed")
+    assert_rows(spark.sql("SELECT confort, travel_cost FROM landed"), revenue)
+
+
+def test_a_takeover_starts_at_the_commits_and_shows_both_panels(spark, run, saved, tmp_path):
+    commit = {"group_name": "pricing", "msg_partition": 0, "next_offset": 1}
+    frame(spark, "consumer_offsets", [commit]).write.parquet(str(tmp_path / "commits"))
+    run(
+        "take-over --requests @source --group pricing --commits @commits"
+        " --output-dir @stores --checkpoint @progress --save @panels"
+    )
+    panels = [("comfort", "hight", None, None, 1, 54.14), ("map", None, 46 * 128, 0, 1, 54.14)]
+    assert_rows(saved("panels", "*"), panels)
+
+
+def test_the_report_opens_only_the_last_day_of_both_tables(run, saved, tmp_path):
+    for _ in range(2):
+        run("segment-requests --requests @source --output-dir @all --k 1")
+    run("unused-files --table @all/segment_revenue --kind revenue --save @unused")
+    assert saved("unused", "path").count() == 2
+    for file in data_files(tmp_path / "all"):
+        if "2025-03-08" in str(file):
+            file.write_text("corrupted on purpose, so that reading it would fail")
+    run("report --archive @all/archive --lines --hourly @all/segment_revenue --save @report")
+    assert_rows(saved("report", "*"), [(at(days=1), "hight", 1, 54.14)])
+
+
+def test_a_kept_model_adds_days_and_a_new_one_starts_afresh(spark, run, tmp_path):
+    hourly = stores.revenue_table(spark, str(tmp_path / "out" / "segment_revenue"))
+    run("segment --archive @objects/0.json --output-dir @out")
+    run("segment --archive @objects/1.json --output-dir @out --model @out/segment_model")
+    assert_rows(hourly.read().select("window_start"), [(at(),), (at(days=1),)])
+    (tmp_path / "other.json").write_text(upload(9, document(time=at(hours=50)))["body"])
+    run("segment --archive @other.json --output-dir @out")
+    assert_rows(hourly.read().select("window_start"), [(at(hours=50),)])
+
+
 def test_other_ways_to_take_requests_in(run, saved, tmp_path):
     run(
         "price-group --requests @source --results @result --quarantine @rejects"
@@ -75,7 +126,8 @@ def test_a_retried_request_is_priced_once(spark, run, saved, tmp_path):
 
 def test_jobs_on_a_folder_of_json_objects(spark, run, saved, tmp_path):
     run("load-archive --archive @objects --warehouse @rides --quarantine @aside --checkpoint @seen")
-    run("load-archive --archive @objects --warehouse @rides --quarantine @aside")
+    shutil.copytree(tmp_path / "objects", tmp_path / "moved" / "copy")
+    run("load-archive --archive @moved/copy --warehouse @rides --quarantine @aside")
     assert stores.warehouse_table(spark, str(tmp_path / "rides"), UPLOAD_ID).read().count() == 2
     run("compact --archive @objects --compacted @packed --quarantine @aside --save @manifest")
     assert_rows(saved("manifest", "documents"), [(1,), (1,)])
@@ -88,16 +140,22 @@ def test_jobs_on_a_folder_of_json_objects(spark, run, saved, tmp_path):
 def test_jobs_on_the_result_topic(spark, run, saved, tmp_path):
     inputs = "--results @priced --centers @centers"
     run(f"close-hours {inputs} --hourly @hours --checkpoint @hours_progress")
-    assert_rows(saved("hours", "window_start", "revenue_eur"), [(at(), 1.0)])
+    hours = stores.revenue_table(spark, str(tmp_path / "hours")).read()
+    assert_rows(hours.select("window_start", "revenue_eur"), [(at(), 1.0)])
     run(f"tag {inputs} --tagged @tagged --quarantine @rejects --checkpoint @tag_progress")
     tagged = live_clusters.tagged_trips_table(spark, str(tmp_path / "tagged"))
     assert_rows(tagged.read().select("cluster_id"), [(1,), (1,)])
-    run("deliver --results @priced --destination @bulk --receipts @receipts")
+    run("deliver --results @priced --destination @bulk --receipts @receipts --quarantine @rejects")
     assert spark.read.text(str(tmp_path / "bulk")).count() == 4
     run(f"dashboard --requests @source {inputs} --output-dir @live --checkpoint @live_progress")
     totals = live_totals.comfort_totals(spark, str(tmp_path / "live" / "comfort_revenue"))
     assert_rows(totals.table.read().select("trips", "revenue_eur"), [(2, 3.0)])
 
+    run(f"close-hours {inputs} --hourly @on_time --corrections @late --checkpoint @late_progress")
+    for number, hourly in enumerate(["hours", "on_time", "live/hourly_revenue"]):
+        run(f"report --archive @objects/0.json --hourly @{hourly} --save @report{number}")
+        assert_rows(saved(f"report{number}", "*"), [(at(), "standard", 1, 1.0)])
+
 
 def test_a_query_takes_its_parameters_as_options(spark, awkward, capsys):
     main(["query", "ride_search", "--data-dir", awkward, "--fragment", "velma", "--shown", "1"])

@@ -9,6 +9,7 @@ from tests.failures import outage
 from tests.samples import ABSENT, frame, record, request, topic, write_tables
 from tripflow.plans import pricing
 from tripflow.sources import stores
+from tripflow.sources.topics import FolderTopic
 
 # Made up for the tests; the fourth value is corrupted on purpose.
 VALUES = [
@@ -57,7 +58,8 @@ def test_a_group_commits_only_after_publishing_and_moves_no_other_group(spark, o
     offsets = stores.committed_offsets(spark, str(tmp_path / "offsets"))
     rows = [dict(zip(offsets.layout.schema.names, commit)) for commit in commits]
     offsets.replace_all(frame(spark, "consumer_offsets", rows))
-    requests = topic(spark, [record(offset, request()) for offset in (1, 2, 5)])
+    requests = FolderTopic(spark, str(tmp_path / "requests"))
+    requests.publish(topic(spark, [record(offset, request()) for offset in (1, 2, 5)]))
 
     with outage(outputs[0], "publish"):
         pricing.price_backlog(requests, "pricing", offsets, *outputs)

@@ -2,16 +2,21 @@
 
 import json
 import uuid
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from tests import plain_python
-from tests.comparing import assert_rows, data_files, dicts
+from tests.comparing import assert_matches_sql, assert_rows, data_files, dicts, offsets_in
 from tests.samples import NAN, record, result, topic
 from tripflow.plans import search_delivery
 from tripflow.plans.landing import flatten_trips
-from tripflow.sources.search_index import HttpIndex, IndexUnavailableError
+from tripflow.sources.search_index import BulkFolder, HttpIndex, IndexUnavailableError
+from tripflow.sources.stores import TripStores, record_quarantine
+from tripflow.sources.topics import FolderTopic
+from tripflow.streaming import ingestion
+from tripflow.streaming.ingestion_sql import DELIVERY_OUTCOMES
 
 
 def scripted(*replies: int | list[int]) -> tuple[HttpIndex, list]:
@@ -47,11 +52,17 @@ def picky_index(folder: Path) -> HttpIndex:
 
 def test_only_the_documents_that_met_a_busy_index_are_sent_again():
     index, requests = scripted(503, [201, 429, 400], [200])
-    assert index.send_bulk({"a": "{}", "b": "{}", "c": "{}"}) == {"c": '"made up"'}
+    assert index.send_bulk({"a": "{}", "b": "{}", "c": "{}"}) == {"c": '400 "made up"'}
     assert requests[-1].data == b'{"index": {"_id": "b"}}\n{}\n'
 
 
-@pytest.mark.parametrize("replies", [[503, 503, 503], [401], [[403]]])
+def test_a_document_is_refused_when_forbidden_or_when_its_attempts_run_out():
+    index, requests = scripted([403, 429], [500], [429])
+    assert index.send_bulk({"a": "{}", "b": "{}"}) == {"a": '403 "made up"', "b": '429 "made up"'}
+    assert len(requests) == 3
+
+
+@pytest.mark.parametrize("replies", [[503, 503, 503], [401]])
 def test_an_index_that_is_down_or_locked_fails_the_delivery(replies):
     with pytest.raises(IndexUnavailableError):
         scripted(*replies)[0].send_bulk({"a": "{}"})
@@ -67,17 +78,21 @@ def test_an_absent_index_is_created_with_point_fields():
 
 def test_refused_documents_are_kept_and_nothing_is_sent_twice(spark, tmp_path):
     values = [result(), result(confort="van"), result(NAN), result(client=(91.0, 0.0)), {"a": 1}]
+    values.append('{"cut off on purpose')
     results = topic(spark, [record(offset, value) for offset, value in enumerate(values)] * 2)
     receipts = search_delivery.delivery_receipts(spark, str(tmp_path / "receipts"))
+    delivery = search_delivery.Delivery(picky_index(tmp_path), receipts)
+    quarantine = record_quarantine(spark, str(tmp_path / "rejected"))
     for _ in range(2):
-        search_delivery.deliver_results(results, picky_index(tmp_path), receipts)
+        search_delivery.deliver_results(results, delivery, quarantine)
+    assert offsets_in(quarantine.read()) == [5]
 
     assert sorted(path.read_text() for path in tmp_path.glob("*.sent")) == ["0-0", "0-1", "0-4"]
     refused = search_delivery.refused_documents(receipts)
     assert_rows(
         refused.select("msg_offset", "refusal"),
         [
-            (1, '"no vans"'),
+            (1, '400 "no vans"'),
             (2, "travel_cost: not finite"),
             (3, "client_location: not on the globe"),
         ],
@@ -108,4 +123,33 @@ def test_every_document_is_either_in_a_bulk_file_or_refused(spark, request, tabl
 
     delivered = sorted(json.loads(action)["index"]["_id"] for action in actions)
     assert delivered == ids(filter(fits_the_index, trips))
-    assert ids(refused) == ids(trip for trip in trips if not fits_the_index(trip))
+    unfit = [row for row in refused if row["refusal"] != "malformed"]
+    assert ids(unfit) == ids(trip for trip in trips if not fits_the_index(trip))
+    assert (len(refused) > len(unfit)) == bool(trips)
+
+
+def test_an_index_that_is_down_keeps_nothing_from_the_archive_and_catches_up(spark, tmp_path):
+    results, stores = FolderTopic(spark, f"{tmp_path}/in"), TripStores.under(spark, str(tmp_path))
+    results.publish(topic(spark, [record(1, result())]))
+    receipts = search_delivery.delivery_receipts(spark, f"{tmp_path}/receipts")
+    for index in (scripted(503, 503)[0], BulkFolder(f"{tmp_path}/bulk")):
+        follow = search_delivery.Delivery(index, receipts).follow
+        stream = ingestion.start_landing(results, f"{tmp_path}/progress", stores, follower=follow)
+        stream.awaitTermination()
+        assert offsets_in(stores.archive.read()) == [1]
+    [archived], [sent] = data_files(tmp_path / "archive"), data_files(tmp_path / "bulk")
+    document = json.loads(sent.read_text().splitlines()[1])
+    assert document.items() <= json.loads(archived.read_text()).items()
+
+
+@pytest.mark.parametrize("tables", ["generated", "awkward", "empty"])
+def test_index_and_archive_share_their_stamps_across_a_stop(spark, request, tables, tmp_path):
+    data_dir, started = request.getfixturevalue(tables), datetime.now(UTC)
+    rows = ingestion.stream_deliver_and_archive(spark, data_dir, str(tmp_path)).toArrow()
+    assert_matches_sql(rows.drop(["archive_stamp", "index_stamp"]), DELIVERY_OUTCOMES, data_dir)
+    for row in dicts(rows):
+        assert started <= row["archive_stamp"] <= datetime.now(UTC)
+        assert row["index_stamp"] == (row["archive_stamp"] if row["indexed"] else None)
+    receipts = search_delivery.delivery_receipts(spark, f"{tmp_path}/delivery_receipts")
+    refused = search_delivery.refused_documents(receipts)
+    assert refused.count() == rows["indexed"].to_pylist().count(False)

@@ -7,12 +7,23 @@ import pytest
 
 from tests.comparing import assert_rows, data_files, dicts, offsets_in, stored_rows, tuples
 from tests.failures import outage
-from tests.samples import CENTERS, at, record, request, result, ride, topic, trips
+from tests.samples import (
+    CENTERS,
+    at,
+    document,
+    frame,
+    record,
+    request,
+    result,
+    topic,
+    upload,
+    write_tables,
+)
 from tripflow.plans.archive import archive_external_table
 from tripflow.plans.pricing import pricing_outputs
 from tripflow.plans.revenue import latest_day_report
-from tripflow.schemas import COORDINATES, HOURLY_REVENUE, RECORD
-from tripflow.sources.stores import TripStores
+from tripflow.schemas import COORDINATES, RECORD, UPLOAD
+from tripflow.sources.stores import TripStores, committed_offsets, revenue_table
 from tripflow.sources.topics import FileFeed
 from tripflow.streaming import ingestion, live_clusters, live_totals
 from tripflow.streaming.runner import Schedule
@@ -94,8 +105,9 @@ def test_the_running_chain_carries_phones_to_the_log_but_no_further(spark, sourc
 
 def test_open_hours_outlive_a_stop_and_closed_hours_appear_once(spark, source, out):
     def closed_hours():
-        source.drain(live_totals.start_closed_hours, CENTERS, str(out))
-        return by_hour(spark.read.schema(HOURLY_REVENUE).parquet(str(out)))
+        hourly = revenue_table(spark, str(out))
+        source.drain(live_totals.start_closed_hours, CENTERS, hourly)
+        return by_hour(hourly.read())
 
     first = record(1, result(1.0), at(minutes=5))
     source.send(first, record(2, result(2.0), at(minutes=69, seconds=59)))
@@ -105,6 +117,40 @@ def test_open_hours_outlive_a_stop_and_closed_hours_appear_once(spark, source, o
     assert_rows(closed_hours(), [(at(), 2, 5.0)])
 
 
+def test_only_open_hours_are_kept_and_a_crash_after_closing_repeats_nothing(spark, source, out):
+    hourly = revenue_table(spark, str(out))
+    source.send(*(record(n, result(1.0), at(minutes=20 * n)) for n in range(30)))
+    with outage(hourly, "publish", afterwards=True):
+        source.drain(live_totals.start_closed_hours, CENTERS, hourly)
+    source.drain(live_totals.start_closed_hours, CENTERS, hourly)
+    assert offsets_in(live_totals.open_trips(hourly).read()) == [27, 28, 29]
+
+    source.send(record(30, result(), at(hours=11)), record(31, result(), at(hours=2)))
+    source.drain(live_totals.start_closed_hours, CENTERS, hourly)
+    assert_rows(by_hour(hourly.read()), [(at(hours=n), 3, 3.0) for n in range(10)])
+    assert offsets_in(live_totals.open_trips(hourly).read()) == [30]
+
+
+def test_a_batch_rewrites_only_its_own_hours_of_the_demand_map(spark, source, out):
+    totals = live_totals.demand_totals(spark, str(out))
+    source.send(*(record(n, request(), at(minutes=15 * n)) for n in range(90)))
+    source.drain(live_totals.start_demand_map, totals)
+    source.send(record(99, request(), at(hours=5, minutes=50)))
+    source.drain(live_totals.start_demand_map, totals)
+    rewritten = totals.table.read(after_version=1).select("window_start", "requests")
+    assert_rows(rewritten, [(at(hours=5, minutes=15 * n), 5) for n in range(4)])
+
+
+def test_a_takeover_on_a_grown_topic_counts_every_unread_trip_once(spark, tmp_path, out):
+    commits = [{"group_name": "pricing", "msg_partition": 0, "next_offset": 2}]
+    for count, unread in ((4, 2), (7, 5)):
+        records = [record(n, request(), at(days=-n)) for n in range(count)]
+        data_dir = write_tables(tmp_path, ride_requests=records * 2, consumer_offsets=commits)
+        panels = ingestion.stream_takeover_dashboard(spark, data_dir, str(out))
+        assert_rows(panels.select("panel", "trips"), [("comfort", unread), ("map", unread)])
+        assert_rows(committed_offsets(spark, f"{out}/offsets").read(), [("pricing", 0, count)])
+
+
 def test_totals_catch_up_after_a_crash_and_revise_hours_however_late(spark, source, out):
     totals = live_totals.hourly_totals(spark, str(out))
     early = record(1, result(1.0))
@@ -153,11 +199,11 @@ def test_late_routing_accounts_for_every_trip(spark, request, tables):
 
 def test_a_day_spread_over_batches_goes_to_the_centres_of_its_morning(spark, tmp_path):
     initial = {1: (0.0, 0.0, 0.0, 0.0), 2: (10.0, 0.0, 0.0, 0.0)}
-    source = Source(spark, tmp_path, trips(spark, []).schema)
+    source = Source(spark, tmp_path, UPLOAD)
     history = live_clusters.center_history(spark, str(tmp_path / "history"))
     for day, lat in ((0, 4.0), (0, 6.0), (1, 4.5)):
-        trip = ride(0, time=at(days=day), client=(lat, 0.0), driver=(0.0, 0.0))
-        source.deliver(trips(spark, [trip]))
+        trip = document(time=at(days=day), client=(lat, 0.0), driver=(0.0, 0.0))
+        source.deliver(frame(spark, "ride_archive", [upload(int(10 * lat), trip)]))
         source.drain(live_clusters.start_center_tracking, initial, history)
     first, second = date(2025, 3, 8), date(2025, 3, 9)
     assert_rows(
@@ -167,21 +213,29 @@ def test_a_day_spread_over_batches_goes_to_the_centres_of_its_morning(spark, tmp
 
 
 def test_a_batch_that_is_repeated_moves_the_centres_once(spark, tmp_path):
-    source = Source(spark, tmp_path, trips(spark, []).schema)
+    source = Source(spark, tmp_path, UPLOAD)
     history = live_clusters.center_history(spark, str(tmp_path / "history"))
-    source.deliver(trips(spark, [ride(0)]))
+    source.deliver(frame(spark, "ride_archive", [upload(0, document())]))
     with outage(history, "publish", afterwards=True):
         source.drain(live_clusters.start_center_tracking, CENTERS, history)
     source.drain(live_clusters.start_center_tracking, CENTERS, history)
     assert_rows(history.read().select("cluster_id", "trips"), [(1, 1), (2, 0), (9, 0)])
 
 
+def test_a_resumed_run_counts_same_day_and_late_uploads_once(spark, tmp_path, out):
+    uploads = [upload(n, document(time=at(days=day))) for n, day in enumerate([1, 1, 0, 2])]
+    for count in (1, 4, 4):
+        data_dir = write_tables(tmp_path, ride_archive=uploads[:count])
+        centers = live_clusters.stream_kmeans_update(spark, data_dir, str(out))
+        assert_rows(centers.select("cluster_id", "trips"), [(1, count), (2, 0), (9, 0)])
+
+
 def follow_day_by_day(documents: list[dict], centers: dict[int, list[float]]) -> list[tuple]:
     days: dict[date, list] = {}
-    for document in documents:
-        point = [document[name] for name in COORDINATES]
+    for trip in documents:
+        point = [trip[name] for name in COORDINATES]
         if None not in point and all(abs(x) <= limit for x, limit in zip(point, (90, 180) * 2)):
-            days.setdefault(document["agent_timestamp"].date(), []).append(point)
+            days.setdefault(trip["agent_timestamp"].date(), []).append(point)
 
     received = {key: [] for key in centers}
     for day in sorted(days):

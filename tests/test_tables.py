@@ -1,6 +1,7 @@
 """Output tables under retries, crashes and competing writers."""
 
 import json
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -48,8 +49,20 @@ def test_looking_for_stored_keys_reads_only_the_days_concerned(warehouse, rides,
     assert ids(warehouse.missing(rides((2, 1), (3, 1)))) == [3]
 
 
+def test_a_small_batch_meets_as_few_stored_keys_however_full_its_day_is(spark, warehouse):
+    def at_minutes(*minutes: int):
+        return frame(spark, "rides", [ride(n, time=at(minutes=n)) for n in minutes])
+
+    for start in (0, 700):
+        warehouse.append(at_minutes(*range(start, start + 700)))
+        assert ids(warehouse.around(at_minutes(3, 650, 1_439))) == [3, 650]
+    scattered = at_minutes(*range(0, 1_430, 11))
+    assert ids(warehouse.missing(scattered)) == [1_408, 1_419]
+
+
 def test_stored_keys_are_found_however_many_there_are(warehouse, rides, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 2)
+    monkeypatch.setattr(tables, "MAX_STRETCHES", 0)
     warehouse.append(rides((1, 0), (2, 0), (3, 0), (4, 0)))
     assert ids(warehouse.missing(rides((1, 0), (2, 0), (9, 0)))) == [9]
     assert ids(warehouse.missing(rides((1, 0), (2, 0), (3, 0), (4, 0), (9, 0)))) == [9]
@@ -98,6 +111,27 @@ def test_a_reader_keeps_its_version_and_the_old_folder_is_reported_unused(wareho
     assert snapshot.endswith("0001.json")
 
 
+def test_a_replaced_day_can_be_expired_while_the_rest_of_its_write_lives(warehouse, rides):
+    warehouse.append(rides((1, 0), (2, 1)))
+    warehouse.replace_parts(rides((3, 1)))
+    folder, _ = warehouse.unused_paths()
+    assert folder.endswith("2025-03-09")
+    shutil.rmtree(folder)
+    assert ids(warehouse.read()) == [1, 3]
+
+
+def test_the_view_follows_every_write_and_a_plain_read_never_counts_twice(spark, warehouse, rides):
+    warehouse.add_view("current_rides")
+    assert ids(spark.table("current_rides")) == []
+    warehouse.append(rides((1, 0), (2, 1)))
+    stores.warehouse_table(spark, warehouse.path).replace_parts(rides((2, 1), (3, 1)))
+    warehouse.stage(rides((9, 0)))
+    assert ids(spark.table("current_rides")) == [1, 2, 3]
+    assert ids(spark.sql("SELECT * FROM current_rides WHERE trip_date = '2025-03-09'")) == [2, 3]
+    with pytest.raises(Exception, match="publish-view"):
+        spark.read.schema(warehouse.layout.schema).parquet(warehouse.path).collect()
+
+
 def test_of_two_competing_writers_the_slower_one_fails(spark, warehouse, rides):
     draft = warehouse.stage(rides((1, 0)))
     stores.warehouse_table(spark, warehouse.path).append(rides((2, 0)))

@@ -1,11 +1,20 @@
 """Topic locations, and the conversion to and from the rows of Spark's Kafka connector."""
 
+import json
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.samples import at, record, topic
-from tripflow.sources.topics import ORIGIN_PARTITIONS, from_kafka_rows, open_topic, to_kafka_rows
+from tripflow.sources.topics import (
+    ORIGIN_PARTITIONS,
+    Backlog,
+    from_kafka_rows,
+    open_topic,
+    to_kafka_rows,
+)
 
 
 def test_a_kafka_location_names_brokers_topic_and_options(spark):
@@ -30,3 +39,16 @@ def test_a_record_keeps_its_origin_through_a_broker(spark):
 
     from_elsewhere = received.withColumn("headers", F.when(F.lit(False), F.col("headers")))
     assert_rows(from_kafka_rows(from_elsewhere), [(0, 99, at(), b"{}")])
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_backlog_is_fetched_from_the_committed_offsets():
+    session = mock.Mock()
+    source = open_topic(session, "kafka://one.invalid:9092/source?partitions=3")
+    backlog = Backlog(source, {1: 70, ORIGIN_PARTITIONS: 5})
+    backlog.read()
+    backlog.stream()
+    for reader in (session.read, session.readStream):
+        options = reader.load.call_args.kwargs
+        assert json.loads(options["startingOffsets"]) == {"source": {"0": -2, "1": 70, "2": -2}}
+        assert "partitions" not in options

@@ -1,17 +1,22 @@
 """Trained models have no fixed answer, so they are checked by what any good one satisfies."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_python
-from tests.comparing import assert_rows, dicts, stored_rows
+from tests.comparing import assert_rows, dicts, run_sql, stored_rows, tuples
 from tests.samples import at, document, ride, trips, upload, write_tables
 from tripflow.operators.documents import PARTIES
+from tripflow.operators.seeding import Candidates
 from tripflow.operators.segments import FEATURES, Scaling, SegmentModel, with_features
-from tripflow.plans import clustering
+from tripflow.plans import clustering, common_sql
 from tripflow.plans.archive import archive_external_table
+from tripflow.schemas import RECORD_KEY
 from tripflow.sources import models
+from tripflow.sources.inputs import read_trips
 
 TABLES = pytest.mark.parametrize("tables", ["generated", "awkward"])
 
@@ -101,6 +106,31 @@ def test_zones_of_every_count_are_settled_and_add_up(spark, request, tables):
         assert [zone["total_sq_error"] for zone in zones] == pytest.approx([errors.sum()] * k)
 
 
+@TABLES
+def test_landed_requests_fall_into_settled_segments_with_their_revenue(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = dicts(clustering.requests_to_segment_revenue(spark, data_dir).orderBy(*RECORD_KEY))
+    usable = f"isfinite(travel_cost) AND {common_sql.on_globe(*PARTIES)}"
+    priced = run_sql(
+        f"""SELECT msg_partition, msg_offset, confort, travel_cost, {common_sql.POINTS},
+        hour(msg_time) FROM {common_sql.PRICED_REQUESTS} WHERE {usable} ORDER BY 1, 2""",
+        data_dir,
+    )
+    assert_rows([tuple(row.values())[:4] for row in rows], [row[:4] for row in tuples(priced)])
+
+    raw = np.array([row[3:] for row in tuples(priced)])
+    points, labels = raw / raw.std(axis=0), np.array([row["cluster_id"] for row in rows])
+    means = np.array([points[labels == label].mean(axis=0) for label in range(1, 9)])
+    error = ((points - means[labels - 1]) ** 2).sum()
+    assert 0.97 * error < sq_distances(points, means).min(axis=1).sum()
+    assert error <= 0.7 * scatter(points)
+    totals = Counter()
+    for row in rows:
+        totals[row["cluster_id"], row["confort"]] += row["travel_cost"]
+    expected = [totals[row["cluster_id"], row["confort"]] for row in rows]
+    assert [row["segment_revenue_eur"] for row in rows] == pytest.approx(expected)
+
+
 def test_drift_is_measured_on_trips_that_came_after_training(spark, tmp_path):
     rides = [ride(n, travel_cost=cost) for n, cost in enumerate([10.0, 10.0, 10.0, 30.0])]
     archived = [(0, 10.0), (1, 40.0), (2, 50.0), (2, None)]
@@ -116,7 +146,14 @@ def test_drift_is_measured_on_trips_that_came_after_training(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name", ["kmeans_train", "segment_archive_revenue", "segment_drift", "kmeans_choose_k"]
+    "name",
+    [
+        "kmeans_train",
+        "segment_archive_revenue",
+        "segment_drift",
+        "kmeans_choose_k",
+        "requests_to_segment_revenue",
+    ],
 )
 def test_no_trips_give_no_clusters(spark, empty, name):
     assert getattr(clustering, name)(spark, empty).collect() == []
@@ -139,6 +176,13 @@ def test_neither_a_few_far_trips_nor_many_scattered_ones_mislead_training(spark)
     assert sizes == pytest.approx([2, *[50_000] * 6], rel=0.02)
 
 
+def test_seeding_counts_every_trip_and_the_model_ignores_partitioning(spark, generated):
+    rides = with_features(read_trips(spark, generated))
+    assert Candidates.draw(rides.select(*FEATURES), k=8, seed=0).weights.sum() == rides.count()
+    one, other = (SegmentModel.train(rows).centers for rows in (rides, rides.repartition(5)))
+    assert np.array(list(one.values())) == pytest.approx(np.array(list(other.values())))
+
+
 def test_a_model_of_chosen_features_labels_trips_it_has_not_seen(spark):
     def at_hours(*hours: int):
         rides = [ride(hour, time=at(hours=hour), travel_cost=99.0 * (hour % 2)) for hour in hours]

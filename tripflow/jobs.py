@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.centers import Centers
+from tripflow.functions.numbers import trips_and_revenue
 from tripflow.operators.clusters import collect_centers
 from tripflow.operators.decoding import archived_trips
-from tripflow.operators.recency import recent_trips
+from tripflow.operators.maps import dashboard_panels
 from tripflow.operators.segments import SEGMENTS
 from tripflow.plans import archive as archiving
 from tripflow.plans import clustering, landing, pricing, revenue, search_delivery
-from tripflow.schemas import UPLOAD_ID
+from tripflow.schemas import TEXT, UPLOAD_ID, struct
 from tripflow.sources import stores
-from tripflow.sources.inputs import TABLES, read_table
+from tripflow.sources.inputs import TABLES, has_table, read_table, read_trips
 from tripflow.sources.json_files import ObjectFolder
 from tripflow.sources.models import load_model
 from tripflow.sources.search_index import DEFAULT_INDEX, BulkFolder, HttpIndex
@@ -31,6 +32,7 @@ from tripflow.sources.tables import VersionedTable
 from tripflow.sources.topics import Feed, open_topic
 from tripflow.streaming import ingestion, live_clusters, live_totals
 from tripflow.streaming.runner import UNTIL_DRAINED, Schedule, start_batches
+from tripflow.workspace import small_table
 
 GRACE_MINUTES = live_totals.GRACE / timedelta(minutes=1)
 
@@ -45,10 +47,13 @@ def _run(
     return handle(source.read())
 
 
-def _own_or_plain(table: VersionedTable) -> DataFrame:
-    """A table that one of these jobs wrote, or else the plain Parquet files at its path."""
+def _own_or_plain(table: VersionedTable, part: str | None = None) -> DataFrame:
+    """A table that one of these jobs wrote, or else the plain Parquet files at its path.
+
+    Of the former, only ``part`` is read if that is given.
+    """
     if table.exists():
-        return table.read()
+        return table.read(part and [part])
     return table.spark.read.schema(table.layout.schema).parquet(table.path)
 
 
@@ -60,6 +65,33 @@ def _stamp(message_time: bool) -> landing.Stamp:
     return landing.message_stamp if message_time else landing.clock_stamp
 
 
+def _delivery(
+    spark: SparkSession, destination: str, receipts: str, index_name: str, headers_file: str | None
+) -> search_delivery.Delivery:
+    if destination.startswith(("http://", "https://")):
+        headers = json.loads(Path(headers_file).read_text()) if headers_file else {}
+        index = HttpIndex(destination, index_name, headers)
+    else:
+        index = BulkFolder(destination, index_name)
+    return search_delivery.Delivery(index, search_delivery.delivery_receipts(spark, receipts))
+
+
+def _follower(
+    spark: SparkSession, destination: str | None, output_dir: str, *index_options: str | None
+) -> landing.Follower | None:
+    receipts = f"{output_dir}/delivery_receipts"
+    return _delivery(spark, destination, receipts, *index_options).follow if destination else None
+
+
+def _versioned(spark: SparkSession, path: str, kind: str) -> VersionedTable:
+    if kind not in stores.VERSIONED_KINDS:
+        raise ValueError(f"the kind of table must be one of {', '.join(stores.VERSIONED_KINDS)}")
+    table = stores.VERSIONED_KINDS[kind](spark, path)
+    if not table.exists():
+        raise FileNotFoundError(f"{path} holds no versioned table")
+    return table
+
+
 def price(
     spark: SparkSession,
     requests: str,
@@ -82,7 +114,7 @@ def price_group(
 ) -> DataFrame:
     """Price what a consumer group has not read, and commit its new positions in ``offsets``."""
     return pricing.price_backlog(
-        open_topic(spark, requests).read(),
+        open_topic(spark, requests),
         group,
         stores.committed_offsets(spark, offsets),
         open_topic(spark, results),
@@ -109,6 +141,10 @@ def land(
     spark: SparkSession,
     results: str,
     output_dir: str,
+    archive: str | None = None,
+    destination: str | None = None,
+    index_name: str = DEFAULT_INDEX,
+    headers_file: str | None = None,
     message_time: bool = False,
     checkpoint: str | None = None,
     schedule: Schedule = UNTIL_DRAINED,
@@ -116,10 +152,18 @@ def land(
     """Land priced messages in the index, the JSON archive and the warehouse under one folder.
 
     Documents are stamped with the clock, or with their record's time if ``message_time`` is set.
+    ``archive`` puts the archive elsewhere. ``destination`` names an outside search index, as for
+    ``deliver``, which is sent the very documents that are landed.
     """
-    trip_stores = stores.TripStores.under(spark, output_dir)
-    handle = partial(landing.run_landing, stores=trip_stores, stamp=_stamp(message_time))
-    return _run(open_topic(spark, results), handle, checkpoint, schedule)
+    targets = {
+        "stores": stores.TripStores.under(spark, output_dir, archive),
+        "stamp": _stamp(message_time),
+        "follower": _follower(spark, destination, output_dir, index_name, headers_file),
+    }
+    source = open_topic(spark, results)
+    if checkpoint:
+        return ingestion.start_landing(source, checkpoint, schedule=schedule, **targets)
+    return _run(source, partial(landing.run_landing, **targets), None, schedule)
 
 
 def chain(
@@ -129,10 +173,26 @@ def chain(
     quarantine: str,
     output_dir: str,
     checkpoint: str,
+    group: str | None = None,
+    commits: str | None = None,
+    destination: str | None = None,
+    index_name: str = DEFAULT_INDEX,
+    headers_file: str | None = None,
     message_time: bool = False,
     schedule: Schedule = UNTIL_DRAINED,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Run pricing and landing as two streams, linked only by the topic ``results``."""
+    """Run pricing and landing as two streams, linked only by the topic ``results``.
+
+    To take over from another consumer, name its ``group`` and a Parquet table of its ``commits``.
+    The positions are kept under ``output_dir`` from then on. ``destination`` is as for ``land``.
+    """
+    if bool(group) != bool(commits):
+        raise ValueError("taking over needs both a group and its commits")
+    start = ingestion.start_pricing
+    if group:
+        taken_over = _own_or_plain(stores.committed_offsets(spark, commits))
+        offsets = pricing.adopt_offsets(taken_over, f"{output_dir}/offsets")
+        start = partial(ingestion.start_group_pricing, group=group, offsets=offsets)
     return ingestion.start_live_chain(
         open_topic(spark, requests),
         checkpoint,
@@ -141,14 +201,26 @@ def chain(
         stores.TripStores.under(spark, output_dir),
         _stamp(message_time),
         schedule,
+        _follower(spark, destination, output_dir, index_name, headers_file),
+        start,
     )
 
 
+def take_over(
+    spark: SparkSession, requests: str, group: str, commits: str, output_dir: str, checkpoint: str
+) -> DataFrame:
+    """Price and land what a consumer group has not read, and show the dashboard's chart and map."""
+    outputs = f"{output_dir}/results", f"{output_dir}/rejected_requests", output_dir
+    chain(spark, requests, *outputs, checkpoint, group, commits)[-1].awaitTermination()
+    return dashboard_panels(read_trips(spark, output_dir, "ride_index"))
+
+
 def deliver(
     spark: SparkSession,
     results: str,
     destination: str,
     receipts: str,
+    quarantine: str,
     index_name: str = DEFAULT_INDEX,
     headers_file: str | None = None,
     message_time: bool = False,
@@ -158,16 +230,12 @@ def deliver(
     """Send documents to an outside search index at a URL, or to a folder of bulk files for it.
 
     ``headers_file`` is a JSON object of HTTP headers, which keeps credentials off the command line.
+    To have the same stamps in the index and the archive, give ``land`` the destination instead.
     """
-    if destination.startswith(("http://", "https://")):
-        headers = json.loads(Path(headers_file).read_text()) if headers_file else {}
-        index = HttpIndex(destination, index_name, headers)
-    else:
-        index = BulkFolder(destination, index_name)
     handle = partial(
         search_delivery.deliver_results,
-        index=index,
-        receipts=search_delivery.delivery_receipts(spark, receipts),
+        delivery=_delivery(spark, destination, receipts, index_name, headers_file),
+        quarantine=stores.record_quarantine(spark, quarantine),
         stamp=_stamp(message_time),
     )
     return _run(open_topic(spark, results), handle, checkpoint, schedule)
@@ -225,33 +293,56 @@ def segment(
     ``model`` names a saved model to apply instead of learning a new one. Set ``lines`` for an
     archive of JSON-lines files, such as the one that landing writes.
     """
-    uploads = ObjectFolder(spark, archive, lines).read()
+    trips = archived_trips(ObjectFolder(spark, archive, lines).read())
     saved = load_model(spark, model) if model else None
-    return clustering.segment_archive(uploads, output_dir, k, saved)
+    return clustering.segment_revenue(*clustering.store_segments(trips, output_dir, k, saved))
+
+
+def segment_requests(
+    spark: SparkSession, requests: str, output_dir: str, k: int = SEGMENTS
+) -> DataFrame:
+    """Price and land raw requests, learn segments from the warehouse, and report their revenue."""
+    trips = clustering.segment_requests(open_topic(spark, requests).read(), output_dir, k)
+    return trips.groupBy("cluster_id", "confort").agg(*trips_and_revenue())
 
 
 def report(spark: SparkSession, archive: str, hourly: str, lines: bool = False) -> DataFrame:
     """The daily report: the revenue of an hourly table on the last day in a JSON archive.
 
-    Set ``lines`` for an archive of JSON-lines files, such as the one that landing writes.
+    Set ``lines`` for an archive of JSON-lines files, such as the one that landing writes. Of tables
+    that these jobs wrote, only the folders of that day are opened.
     """
-    uploads = ObjectFolder(spark, archive, lines).read()
-    # Passing over old documents takes a second scan, which is no gain if each is a file to open.
-    trips = recent_trips(uploads) if lines else archived_trips(uploads)
-    return revenue.daily_report(trips, _own_or_plain(stores.revenue_table(spark, hourly)))
+    day = revenue.last_archived_day(ObjectFolder(spark, archive, lines))
+    return revenue.daily_report(day, _own_or_plain(stores.revenue_table(spark, hourly), str(day)))
 
 
 def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """Run Spark SQL over a folder of the standard tables.
+    """Run Spark SQL over a folder of the standard tables, or over what landing wrote.
 
     Each table is a view of its name, and ``archived_rides`` has the archive's documents as columns.
     """
-    for name in TABLES:
+    present = [name for name in TABLES if has_table(spark, data_dir, name)]
+    for name in present:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
-    archiving.archive_view(spark.table("ride_archive"))
+    if "ride_archive" in present:
+        archiving.archive_view(spark.table("ride_archive"))
     return spark.sql(statement)
 
 
+def publish_view(spark: SparkSession, table: str, kind: str, view: str) -> None:
+    """Show a versioned table's current rows as a catalog view, which every later write refreshes.
+
+    ``kind`` is index, warehouse, uploads (of load-archive), rides or revenue.
+    """
+    _versioned(spark, table, kind).add_view(view)
+
+
+def unused_files(spark: SparkSession, table: str, kind: str) -> DataFrame:
+    """List the folders and snapshots that a versioned table no longer needs. Nothing is deleted."""
+    paths = _versioned(spark, table, kind).unused_paths()
+    return small_table(spark, ((path,) for path in paths), struct(path=TEXT))
+
+
 def tag(
     spark: SparkSession,
     results: str,
@@ -286,7 +377,7 @@ def track_centers(
     Set ``lines`` for an archive of JSON-lines files, such as the one that landing writes.
     """
     return live_clusters.start_center_tracking(
-        live_clusters.ArchivedTrips(ObjectFolder(spark, archive, lines)),
+        ObjectFolder(spark, archive, lines),
         checkpoint,
         _centers(spark, centers),
         live_clusters.center_history(spark, history),
@@ -311,7 +402,7 @@ def close_hours(
     source = open_topic(spark, results), checkpoint, _centers(spark, centers)
     timing = timedelta(minutes=grace_minutes), schedule
     if corrections is None:
-        return live_totals.start_closed_hours(*source, hourly, *timing)
+        return live_totals.start_closed_hours(*source, stores.revenue_table(spark, hourly), *timing)
     totals = live_totals.on_time_totals(spark, hourly)
     late = live_totals.corrections_table(spark, corrections)
     return live_totals.start_late_routing(*source, totals, late, *timing)

@@ -32,6 +32,14 @@ def grid_totals(trips: DataFrame, cells_per_degree: float = FINE_CELLS_PER_DEGRE
     return trips.where(on_globe("client")).groupBy(*cell).agg(*trips_and_revenue())
 
 
+def dashboard_panels(trips: DataFrame) -> DataFrame:
+    """Trips and revenue for each ``panel``: ``comfort`` by class, and ``map`` by grid cell."""
+    chart = trips.groupBy("confort").agg(*trips_and_revenue()).withColumn("panel", F.lit("comfort"))
+    grid = grid_totals(trips).withColumn("panel", F.lit("map"))
+    both = chart.unionByName(grid, allowMissingColumns=True)
+    return both.select("panel", "confort", *CELL, "trips", "revenue_eur")
+
+
 def tile_pyramid(trips: DataFrame, max_zoom: int = 14) -> DataFrame:
     """Trips, revenue and mean client position for each web map tile up to ``max_zoom``.
 

@@ -1,6 +1,6 @@
 """What goes on in the topics: repeats, drifting formats, rejects, lag and disorder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -110,7 +110,7 @@ def group_positions(commits: Sequence[Row], group: str) -> dict[int, int]:
     return {row.msg_partition: row.next_offset for row in commits if row.group_name == group}
 
 
-def is_unread(positions: dict[int, int]) -> Column:
+def is_unread(positions: Mapping[int, int]) -> Column:
     """Whether a record lies at or after a group's position, or in a partition without one."""
     # Plain comparisons, unlike a lookup, let the scan skip the files that have been read.
     tests = (f"(msg_partition <> {key:d} OR msg_offset >= {at:d})" for key, at in positions.items())

@@ -1,5 +1,7 @@
 """The JSON archive: reading it in place, exporting to it, compacting it and auditing it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tripflow.functions.numbers import money_sum
 from tripflow.operators.decoding import archived_trips, decode_uploads, is_valid, unreadable_body
 from tripflow.operators.documents import flatten_points
 from tripflow.operators.reconciliation import overwritten_uploads
-from tripflow.schemas import TEXT, TRIP_COLUMNS, struct
+from tripflow.schemas import TEXT, TRIP_COLUMNS, UPLOAD_ID, struct
 from tripflow.sources import stores
 from tripflow.sources.inputs import read_spread, read_table
 from tripflow.sources.tables import AppendTable, Draft, VersionedTable
@@ -62,24 +64,39 @@ def _compacted_line() -> Column:
     return append_members(one_line, origin)
 
 
+def _stored_lines(compacted: VersionedTable, days: Collection[str]) -> DataFrame:
+    """The lines of some days exactly as they were written, each with its upload and stamp."""
+    lines = compacted.spark.read.text(compacted.read(days).inputFiles(), recursiveFileLookup=True)
+    fields = F.from_json("value", struct(UPLOAD_ID, agent_timestamp=TEXT))
+    return lines.select(
+        fields["upload_id"].alias("upload_id"),
+        times.parse_stamp(fields["agent_timestamp"]).alias("agent_timestamp"),
+        F.col("value").alias("json_line"),
+    )
+
+
 def compact_archive(uploads: DataFrame, compacted: VersionedTable, unreadable: AppendTable) -> None:
-    """Pack one-document objects into daily JSON-lines files, replacing the days they fall on.
+    """Pack one-document objects into daily JSON-lines files, together with what those days hold.
 
-    ``uploads`` must therefore hold all objects of those days. What was written is counted first,
-    and the new files take effect only if no object is missing.
+    An upload that is packed again replaces its earlier line. What was written is counted first, and
+    the new files take effect only if no object is missing.
     """
     line = F.when(is_valid(), _compacted_line())
     rows = decode_uploads(uploads).withColumns({"json_line": line, "body": unreadable_body()})
 
     def pack(rows: DataFrame) -> tuple[Draft, int]:
-        draft = compacted.stage(rows.where(is_valid()))
-        return draft, compacted.read_draft(draft).count()
+        lines, kept = rows.where(is_valid()).select("upload_id", "agent_timestamp", "json_line"), 0
+        if compacted.exists():
+            stored = _stored_lines(compacted, compacted.parts_of(lines))
+            others = stored.join(lines.select("upload_id"), "upload_id", "left_anti")
+            lines, kept = lines.union(others), others.count()
+        draft = compacted.stage(lines)
+        return draft, compacted.read_draft(draft).count() - kept
 
     def set_aside(rows: DataFrame) -> int:
         broken = rows.where(~is_valid())
         unreadable.append_new(broken)
-        stored = unreadable.read(unreadable.parts_of(broken))
-        return stored.join(broken, "upload_id", "left_semi").count()
+        return broken.join(unreadable.around(broken), "upload_id", "left_semi").count()
 
     (draft, packed), aside, objects = fan_out(
         rows.select(*uploads.columns, "status", "agent_timestamp", "json_line"),

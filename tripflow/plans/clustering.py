@@ -1,25 +1,31 @@
 """Clustering: training models, labelling trips, and judging the centres in use."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.centers import Centers
 from tripflow.functions.geo import on_globe
-from tripflow.functions.numbers import merged_trips_and_revenue, trips_and_revenue
+from tripflow.functions.numbers import merged_trips_and_revenue, money_sum, trips_and_revenue
 from tripflow.operators import cluster_reports, kmeans, segments
 from tripflow.operators.clusters import with_cluster
 from tripflow.operators.decoding import archived_trips
+from tripflow.operators.documents import flatten_points
 from tripflow.operators.revenue import hourly_revenue
 from tripflow.operators.segments import FEATURES, SEGMENTS, Scaling, SegmentModel
-from tripflow.schemas import CENTER, COORDINATES, DOUBLE, LONG, RIDE_ID, struct
+from tripflow.operators.skew import with_group_totals
+from tripflow.plans.landing import message_stamp, run_landing
+from tripflow.plans.pricing import pricing_outputs, run_pricing
+from tripflow.schemas import CENTER, COORDINATES, DOUBLE, LONG, RECORD_KEY, RIDE_ID, struct
 from tripflow.sources import models, stores
 from tripflow.sources.inputs import read_centers, read_spread, read_trips
 from tripflow.sources.layouts import Layout
 from tripflow.sources.tables import VersionedTable
 from tripflow.workspace import cached, output_folder, side_by_side, small_table
 
+_MODEL_DIGEST = "model"
 _RELABELLED = Layout(
     struct(RIDE_ID, old_cluster_id=LONG, new_cluster_id=LONG, travel_cost=DOUBLE), ["ride_id"]
 )
@@ -29,25 +35,34 @@ def _positions(trips: DataFrame) -> DataFrame:
     return trips.where(on_globe("client", "driver")).select(*COORDINATES)
 
 
-def segment_archive(
-    uploads: DataFrame, root: str, k: int = SEGMENTS, model: SegmentModel | None = None
-) -> DataFrame:
-    """Learn trip segments from the archive; report revenue by segment and comfort, with centres.
+def store_segments(
+    trips: DataFrame, root: str, k: int = SEGMENTS, model: SegmentModel | None = None
+) -> tuple[SegmentModel, VersionedTable]:
+    """Learn segments of trips, and save the model and the hourly revenue by segment under ``root``.
 
-    The model and the hourly revenue by segment are saved under ``root``. Given an earlier
-    ``model``, nothing is learned, and the segments keep their numbers and meaning.
+    Given a ``model``, nothing is learned. If it is the one saved there, the days that ``trips`` fall
+    on are replaced and all others stay. Any other model numbers its segments differently, so it
+    starts the table afresh.
     """
-    spark = uploads.sparkSession
+    spark, path = trips.sparkSession, f"{root}/segment_model"
     hourly = stores.revenue_table(spark, f"{root}/segment_revenue")
     columns = ["agent_timestamp", "confort", "travel_cost", *FEATURES]
-    with cached(segments.with_features(archived_trips(uploads)).select(columns)) as trips:
-        model = model or SegmentModel.train(trips, k)
-        side_by_side(
+    with cached(segments.with_features(trips).select(columns)) as usable:
+        model = model or SegmentModel.train(usable, k)
+        _, draft = side_by_side(
             spark,
-            lambda: models.save_model(spark, f"{root}/segment_model", model),
-            # Segments are numbered afresh by each model, so no day of an earlier one may remain.
-            lambda: hourly.replace_all(hourly_revenue(model.label(trips))),
+            lambda: models.save_model(spark, path, model),
+            lambda: hourly.stage(hourly_revenue(model.label(usable))),
         )
+    stored, digest = hourly.snapshot(), sha256(repr(model).encode()).hexdigest()
+    replaced = draft.parts if stored.notes.get(_MODEL_DIGEST) == digest else stored.parts
+    hourly.publish(draft, replaced, {_MODEL_DIGEST: digest})
+    return model, hourly
+
+
+def segment_revenue(model: SegmentModel, hourly: VersionedTable) -> DataFrame:
+    """Revenue by segment and comfort class, with each segment's centre in the features' units."""
+    spark = hourly.spark
     centers = small_table(
         spark,
         ((key, *model.scaling.restore(point)) for key, point in model.centers.items()),
@@ -57,6 +72,18 @@ def segment_archive(
     return totals.join(centers, "cluster_id")
 
 
+def segment_requests(requests: DataFrame, root: str, k: int = SEGMENTS) -> DataFrame:
+    """Price, land and segment raw requests under ``root``; return the trips with their segments."""
+    spark = requests.sparkSession
+    results, quarantine = pricing_outputs(spark, root)
+    trip_stores = stores.TripStores.under(spark, root)
+    run_pricing(requests, results, quarantine)
+    run_landing(results.published(), trip_stores, message_stamp)
+    trips = flatten_points(trip_stores.warehouse.read())
+    model, _ = store_segments(trips, root, k)
+    return model.label(segments.with_features(trips))
+
+
 def relabel(trips: DataFrame, old: Centers, new: Centers) -> DataFrame:
     """Add each trip's ``old_cluster_id`` and ``new_cluster_id``."""
     for name, centers in (("old_cluster_id", old), ("new_cluster_id", new)):
@@ -113,8 +140,24 @@ def segment_archive_revenue(
     Each row carries its segment's centre in degrees, euros and hours, which is what analysts name
     the segment by.
     """
-    uploads = read_spread(spark, data_dir, "ride_archive")
-    return segment_archive(uploads, output_folder(spark, output_dir))
+    trips = archived_trips(read_spread(spark, data_dir, "ride_archive"))
+    return segment_revenue(*store_segments(trips, output_folder(spark, output_dir)))
+
+
+def requests_to_segment_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Price and land the raw requests, learn segments from the warehouse, and label its trips.
+
+    Each trip comes with the revenue of its segment and comfort class. Every stage reads what the one
+    before it stored, as in production, and a rerun adds nothing to any store.
+    """
+    requests = read_table(spark, data_dir, "ride_requests")
+    labelled = segment_requests(requests, output_folder(spark, output_dir))
+    columns = [*RECORD_KEY, "confort", "travel_cost", "cluster_id"]
+    trips = labelled.select(*columns, F.struct("cluster_id", "confort").alias("group"))
+    revenue = {"segment_revenue_eur": (money_sum, F.col("travel_cost"))}
+    return with_group_totals(trips, "group", revenue, spread_by="msg_offset").drop("group")
 
 
 def segment_drift(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> DataFrame:

@@ -22,6 +22,8 @@ from tripflow.sources.tables import FOLLOWED_UP_TO, AppendTable, VersionedTable
 from tripflow.workspace import fan_out, materialize, output_folder
 
 Stamp = Callable[[], Column]
+# Passes on what the index has gained since it was last called, to a place outside the stores.
+Follower = Callable[[VersionedTable], None]
 
 
 def clock_stamp() -> Column:
@@ -45,16 +47,8 @@ def result_outcomes(results: DataFrame, stamp: Stamp) -> DataFrame:
     return landing_outcomes(decode_results(distinct_records(results)), stamp)
 
 
-def store_documents(documents: DataFrame, stores: TripStores) -> None:
-    """Add each new document to all three stores, first completing any landing that broke off.
-
-    The index is written first and decides what is new. The other stores are then filled from
-    what the index has gained, so they hold the same stamps even if a retry reads the clock anew.
-    The warehouse is published last and notes, with its rows, how far the two have caught up.
-    """
+def _fill_from_index(stores: TripStores, broke_off: bool) -> None:
     caught_up_to = stores.warehouse.position_in(stores.index)
-    broke_off = stores.index.snapshot().version > caught_up_to
-    stores.index.append_new(documents)
     indexed_up_to = stores.index.snapshot().version
     if indexed_up_to == caught_up_to:
         return
@@ -71,11 +65,35 @@ def store_documents(documents: DataFrame, stores: TripStores) -> None:
     stores.warehouse.compact(settled_only=True)
 
 
-def run_landing(results: DataFrame, stores: TripStores, stamp: Stamp = clock_stamp) -> None:
+def store_documents(
+    documents: DataFrame, stores: TripStores, follower: Follower | None = None
+) -> None:
+    """Add each new document to all three stores, first completing any landing that broke off.
+
+    The index is written first and decides what is new. A ``follower`` and the other stores are then
+    filled from what the index has gained, so they hold the same stamps even if a retry reads the
+    clock anew. The warehouse is published last and notes, with its rows, how far it and the archive
+    have caught up. A follower's error is raised only after that, so it keeps nothing from them.
+    """
+    broke_off = stores.index.snapshot().version > stores.warehouse.position_in(stores.index)
+    stores.index.append_new(documents)
+    try:
+        if follower:
+            follower(stores.index)
+    finally:
+        _fill_from_index(stores, broke_off)
+
+
+def run_landing(
+    results: DataFrame,
+    stores: TripStores,
+    stamp: Stamp = clock_stamp,
+    follower: Follower | None = None,
+) -> None:
     """Land every well-formed priced message once, and quarantine the malformed ones."""
     fan_out(
         result_outcomes(results, stamp),
-        lambda outcomes: store_documents(outcomes.where(is_valid()), stores),
+        lambda outcomes: store_documents(outcomes.where(is_valid()), stores, follower),
         lambda outcomes: stores.quarantine.append_new(rejected_records(outcomes)),
     )
 

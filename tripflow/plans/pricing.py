@@ -21,10 +21,10 @@ from tripflow.operators.topic_health import content_id, group_positions, is_unre
 from tripflow.schemas import COMMITTED_OFFSET, DOUBLE, INT, LONG, RECORD_KEY, struct
 from tripflow.sources import stores
 from tripflow.sources.files import Folder
-from tripflow.sources.inputs import read_spread, read_table
+from tripflow.sources.inputs import TableFeed, read_spread, read_table
 from tripflow.sources.json_files import read_request_lines
 from tripflow.sources.tables import AppendTable, VersionedTable
-from tripflow.sources.topics import FolderTopic, Topic
+from tripflow.sources.topics import Backlog, Feed, FolderTopic, Topic
 from tripflow.workspace import (
     cached,
     collect_small,
@@ -73,30 +73,45 @@ def _progress_by_partition(outcomes: DataFrame) -> dict[int, tuple]:
     return {row[0]: row[1:] for row in collect_small(partitions, "topic partitions")}
 
 
-def price_backlog(
-    requests: DataFrame,
-    group: str,
-    offsets: VersionedTable,
-    results: Topic,
-    quarantine: AppendTable,
-) -> DataFrame:
-    """Price what a consumer group has not read, then commit; return the progress by partition.
+def read_positions(offsets: VersionedTable, group: str) -> dict[int, int]:
+    """The committed positions of a consumer group, by partition."""
+    return group_positions(collect_small(offsets.read(), "committed offsets"), group)
+
 
-    Positions move only after the results are written. A run that dies in between is repeated
-    from the old positions, and publishes nothing twice.
+def price_and_commit(
+    unread: DataFrame, group: str, offsets: VersionedTable, results: Topic, quarantine: AppendTable
+) -> dict[int, tuple]:
+    """Price records, then move a consumer group past them; return the totals of each partition.
+
+    Positions move only after the results are written, and never back. A run that dies in between
+    is repeated from the old positions, and publishes nothing twice.
     """
-    commits = collect_small(offsets.read(), "committed offsets")
-    start = group_positions(commits, group)
-    backlog = pricing.pricing_outcomes(requests.where(is_unread(start)))
-    read, *_ = fan_out(backlog, _progress_by_partition, *_routes(results, quarantine))
+    outcomes = pricing.pricing_outcomes(unread)
+    read, *_ = fan_out(outcomes, _progress_by_partition, *_routes(results, quarantine))
+    moved = ((group, partition, next_offset) for partition, (*_, next_offset) in read.items())
+    commits = offsets.read().union(small_table(offsets.spark, moved, COMMITTED_OFFSET))
+    furthest = F.max("next_offset").alias("next_offset")
+    offsets.replace_all(commits.groupBy(*offsets.layout.key).agg(furthest))
+    return read
+
 
+def price_backlog(
+    requests: Feed, group: str, offsets: VersionedTable, results: Topic, quarantine: AppendTable
+) -> DataFrame:
+    """Price what a consumer group has not read, then commit; return the progress by partition."""
+    start = read_positions(offsets, group)
+    read = price_and_commit(Backlog(requests, start).read(), group, offsets, results, quarantine)
     progress = {partition: (0, 0, None, offset) for partition, offset in start.items()} | read
-    others = [commit for commit in commits if commit.group_name != group]
-    moved = [(group, partition, next_offset) for partition, (*_, next_offset) in progress.items()]
-    spark = requests.sparkSession
-    offsets.replace_all(small_table(spark, others + moved, COMMITTED_OFFSET))
     rows = ((partition, start.get(partition), *totals) for partition, totals in progress.items())
-    return small_table(spark, rows, _PROGRESS)
+    return small_table(offsets.spark, rows, _PROGRESS)
+
+
+def adopt_offsets(commits: DataFrame, path: str) -> VersionedTable:
+    """The table of positions at ``path``. A new one starts from another system's ``commits``."""
+    offsets = stores.committed_offsets(commits.sparkSession, path)
+    if not offsets.exists():
+        offsets.replace_all(commits)
+    return offsets
 
 
 def load_request_files(
@@ -156,10 +171,8 @@ def price_from_committed_offsets(
     records count as read, so that they cannot hold a partition back.
     """
     root = output_folder(spark, output_dir)
-    offsets = stores.committed_offsets(spark, f"{root}/offsets")
-    if not offsets.exists():
-        offsets.replace_all(read_table(spark, data_dir, "consumer_offsets"))
-    requests = read_table(spark, data_dir, "ride_requests")
+    offsets = adopt_offsets(read_table(spark, data_dir, "consumer_offsets"), f"{root}/offsets")
+    requests = TableFeed(spark, data_dir, "ride_requests")
     return price_backlog(requests, group, offsets, *pricing_outputs(spark, root))
 
 

@@ -10,6 +10,7 @@ from tripflow.functions.numbers import merged_trips_and_revenue, money_sum
 from tripflow.operators import revenue
 from tripflow.operators.clusters import with_cluster
 from tripflow.operators.decoding import (
+    archived_trips,
     distinct_records,
     is_valid,
     once_per_record,
@@ -34,6 +35,7 @@ from tripflow.schemas import (
 )
 from tripflow.sources import stores
 from tripflow.sources.inputs import read_centers, read_spread, read_table, read_trips
+from tripflow.sources.json_files import ObjectFolder
 from tripflow.sources.layouts import Layout
 from tripflow.sources.tables import VersionedTable
 from tripflow.sources.totals import RunningTotals, Tally
@@ -61,10 +63,18 @@ def latest_day_report(hourly: VersionedTable) -> DataFrame:
     return revenue.day_report(hourly.read([last_day]), day, merged_trips_and_revenue())
 
 
-def daily_report(trips: DataFrame, postings: DataFrame) -> DataFrame:
-    """Posted revenue by hour, comfort class and cluster, on the last day of ``trips``."""
-    day = F.lit(revenue.last_trip_day(trips).first().latest_day).cast(DATE)
-    return revenue.day_report(postings, day, [money_sum("revenue_eur").alias("revenue_eur")])
+def last_archived_day(archive: ObjectFolder) -> date | None:
+    """The day of the latest readable document. Of daily folders, only the last are opened."""
+    for folder in archive.newest_days() or [archive]:
+        if day := revenue.last_trip_day(archived_trips(folder.read())).first().latest_day:
+            return day
+    return None
+
+
+def daily_report(day: date | None, postings: DataFrame) -> DataFrame:
+    """Posted revenue by hour, comfort class and cluster on one day."""
+    totals = [money_sum("revenue_eur").alias("revenue_eur")]
+    return revenue.day_report(postings, F.lit(day).cast(DATE), totals)
 
 
 def rebuild_from_requests(requests: DataFrame, centers: Centers, root: str) -> DataFrame:
@@ -121,8 +131,8 @@ def revenue_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
     The day is that of the latest readable document, not today's date or the revenue table's last
     day, so the report is empty until that day's revenue has been posted.
     """
-    archived = recent_trips(read_table(spark, data_dir, "ride_archive"))
-    return daily_report(archived, read_table(spark, data_dir, "revenue_postings"))
+    day = latest_day(spark, data_dir).first().latest_day
+    return daily_report(day, read_table(spark, data_dir, "revenue_postings"))
 
 
 def requests_to_revenue_report(

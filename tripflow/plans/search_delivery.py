@@ -1,21 +1,24 @@
 """Delivery to an outside search index, with a receipt for every document."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import on_globe
 from tripflow.functions.numbers import is_finite
-from tripflow.operators.decoding import is_valid
+from tripflow.operators.decoding import is_valid, rejected_records
 from tripflow.operators.documents import PARTIES, flatten_points
 from tripflow.plans.landing import Stamp, clock_stamp, message_stamp, result_outcomes
-from tripflow.schemas import DOCUMENT, DOUBLE, RECORD_ID, RECORD_KEY, TEXT, struct
+from tripflow.schemas import DOCUMENT, DOUBLE, RECORD_KEY, TEXT
 from tripflow.sources.inputs import read_table
-from tripflow.sources.layouts import BY_SEGMENT, JsonLinesLayout, Layout
-from tripflow.sources.search_index import BulkFolder, HttpIndex, SearchIndex
-from tripflow.sources.tables import VersionedTable
-from tripflow.workspace import cached, output_folder
+from tripflow.sources.layouts import JsonLinesLayout, record_layout
+from tripflow.sources.search_index import BulkFolder, HttpIndex, SearchIndex, document_id
+from tripflow.sources.stores import record_quarantine
+from tripflow.sources.tables import FOLLOWED_UP_TO, AppendTable, VersionedTable
+from tripflow.workspace import fan_out, output_folder
 
-_RECEIPTS = Layout(struct(RECORD_ID, refusal=TEXT, document=TEXT), RECORD_KEY, BY_SEGMENT)
+_RECEIPTS = record_layout(refusal=TEXT, document=TEXT)
 
 
 def delivery_receipts(spark: SparkSession, path: str) -> VersionedTable:
@@ -53,38 +56,69 @@ def _index_requests(documents: DataFrame) -> DataFrame:
     trips = flatten_points(documents).withColumns(points)
     return trips.select(
         *RECORD_KEY,
-        F.concat_ws("-", *RECORD_KEY).alias("document_id"),
+        document_id(),
         JsonLinesLayout(DOCUMENT, key=[]).json_line().alias("document"),
         mapping_violation().alias("refusal"),
     )
 
 
-def deliver_results(
-    results: DataFrame, index: SearchIndex, receipts: VersionedTable, stamp: Stamp = clock_stamp
-) -> None:
-    """Send the documents of priced messages that have no receipt yet, and keep the refused ones.
+@dataclass(frozen=True)
+class Delivery:
+    """An outside index, and the receipts for what it has been sent.
 
-    Receipts are written last. If the index is down the job fails, and the next run sends the same
-    documents under the same ids.
+    With ``screened``, documents that cannot fit the index's field types are refused unsent.
     """
-    refused = F.col("refusal").isNotNull()
-    with cached(result_outcomes(results, stamp).where(is_valid())) as documents:
-        requests = _index_requests(receipts.missing(documents))
-        answered = index.send(requests.where(~refused).drop("refusal"))
-        verdicts = answered.unionByName(requests.where(refused))
-        receipts.append(verdicts.withColumn("document", F.when(refused, F.col("document"))))
-    receipts.compact()
+
+    index: SearchIndex
+    receipts: VersionedTable
+    screened: bool = True
+
+    def send(self, documents: DataFrame, notes: dict | None = None) -> None:
+        """Send the documents that have no receipt yet, and keep the refused ones.
+
+        Receipts are written last. If the index is down this fails, and the next call sends the same
+        documents under the same ids.
+        """
+        refused = F.col("refusal").isNotNull()
+        requests = _index_requests(self.receipts.missing(documents))
+        unfit = refused & F.lit(self.screened)
+        answered = self.index.send(requests.where(~unfit).drop("refusal"))
+        verdicts = answered.unionByName(requests.where(unfit))
+        kept = F.when(refused, F.col("document"))
+        self.receipts.append(verdicts.withColumn("document", kept), notes=notes)
+        self.receipts.compact()
+
+    def follow(self, landed: VersionedTable) -> None:
+        """Send what a table of documents has gained since the last call, stamps and all."""
+        sent, latest = self.receipts.snapshot().notes.get(FOLLOWED_UP_TO, 0), landed.snapshot()
+        if latest.version > sent:
+            self.send(landed.read(after_version=sent), {FOLLOWED_UP_TO: latest.version})
+
+
+def deliver_results(
+    results: DataFrame, delivery: Delivery, quarantine: AppendTable, stamp: Stamp = clock_stamp
+) -> None:
+    """Deliver the documents of priced messages without landing them; quarantine malformed ones."""
+    fan_out(
+        result_outcomes(results, stamp),
+        lambda outcomes: delivery.send(outcomes.where(is_valid())),
+        lambda outcomes: quarantine.append_new(rejected_records(outcomes)),
+    )
 
 
 def index_rejected_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, index_url: str | None = None
 ) -> DataFrame:
-    """Deliver the result topic to a search index, and list the documents that it refuses.
+    """Deliver the result topic to a search index, and list the records that did not get in.
 
+    These are the documents that it refuses, and the malformed records, which have no document.
     Without ``index_url``, the documents that fit the index's field types become bulk files for it.
     """
     root = output_folder(spark, output_dir)
-    receipts = delivery_receipts(spark, f"{root}/delivery_receipts")
     index = HttpIndex(index_url) if index_url else BulkFolder(f"{root}/bulk_files")
-    deliver_results(read_table(spark, data_dir, "ride_results"), index, receipts, message_stamp)
-    return refused_documents(receipts)
+    delivery = Delivery(index, delivery_receipts(spark, f"{root}/delivery_receipts"))
+    quarantine = record_quarantine(spark, f"{root}/rejected_results")
+    results = read_table(spark, data_dir, "ride_results")
+    deliver_results(results, delivery, quarantine, message_stamp)
+    malformed = quarantine.read().select(*RECORD_KEY, F.col("reason").alias("refusal"))
+    return refused_documents(delivery.receipts).unionByName(malformed, allowMissingColumns=True)

@@ -6,14 +6,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Unlike the default INT96, this type has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method. With many centres, smaller pieces are far faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Keeps the state of open hours on disk, so that a large backlog does not fill the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every column operation slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

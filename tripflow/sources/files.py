@@ -29,6 +29,14 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(self._root, name) if name else self._root
 
+    def qualified_path(self) -> str:
+        """The folder's path with its file system, which means the same to every process."""
+        return self._files.makeQualified(self._root).toString()
+
+    def depth(self) -> int:
+        """How many names lead from the root of the file system to this folder."""
+        return self._files.makeQualified(self._root).depth()
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         self._files.mkdirs(self._root)
@@ -62,10 +70,10 @@ class Folder:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def parquet_splits(self, name: str) -> int | None:
-        """How many tasks can share a Parquet file at most, or None if the entry is a folder."""
-        status = self._files.getFileStatus(self._path(name))
-        if status.isDirectory():
+        """How many tasks can share a Parquet file at most, or None if the entry is no file."""
+        if not self._files.isFile(self._path(name)):
             return None
+        status = self._files.getFileStatus(self._path(name))
         input_file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
         reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         with closing(reader.open(input_file.fromStatus(status, self._files.getConf()))) as file:

@@ -1,14 +1,20 @@
-"""The standard input tables: one Parquet file or folder each, side by side in a data folder."""
+"""The standard input tables: one Parquet file or folder each, side by side in a data folder.
+
+The folder that landing writes to serves as a data folder too, for the tables of landed documents.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow import schemas
 from tripflow.functions.centers import Centers
 from tripflow.operators.clusters import collect_centers
 from tripflow.operators.documents import flatten_points
 from tripflow.sources.files import Folder
+from tripflow.sources.json_files import ObjectFolder
+from tripflow.sources.stores import TripStores
 from tripflow.sources.topics import FileFeed
 
 TABLES = {
@@ -26,11 +32,37 @@ TABLES = {
     # The cluster centres in use, and how far each consumer group has read the requests.
     "cluster_centers": schemas.CENTER,
     "consumer_offsets": schemas.COMMITTED_OFFSET,
+    # What an outside search index replied to each attempt to send it a record's document.
+    "index_responses": schemas.INDEX_RESPONSE,
 }
+# A landed ride is numbered by its record: the partition, followed by this many bits of offset.
+_OFFSET_BITS = 42
+
+
+def _landed(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The current rows of the store under ``root`` that holds a table, if there is one."""
+    stores = TripStores.under(spark, root)
+    if name == "ride_index" and stores.index.exists():
+        return stores.index.read()
+    if name == "ride_archive" and stores.archive.exists():
+        return ObjectFolder(spark, stores.archive.path, lines=True).read()
+    if name == "rides" and stores.warehouse.exists():
+        first = F.shiftleft(F.col("msg_partition").cast("long"), _OFFSET_BITS)
+        return stores.warehouse.read().withColumn("ride_id", first + F.col("msg_offset"))
+    return None
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds that one of ``TABLES``."""
+    in_files = Folder(spark, data_dir).exists(f"{name}.parquet")
+    return in_files or _landed(spark, data_dir, name) is not None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``TABLES``, with its declared schema."""
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        if (landed := _landed(spark, data_dir, name)) is not None:
+            return landed.select(TABLES[name].names)
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -7,7 +7,7 @@ aside with its name and content.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.sources.files import file_stream_reader
+from tripflow.sources.files import Folder, file_stream_reader
 
 
 def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -19,27 +19,37 @@ def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 class ObjectFolder:
-    """An archive of JSON files as a feed of uploads (``schemas.UPLOAD``)."""
+    """An archive of JSON files as a feed of uploads (``schemas.UPLOAD``).
+
+    An upload's id comes from its body and its name within the archive, so a copy of the archive in
+    another place holds the same uploads.
+    """
 
     def __init__(self, spark: SparkSession, path: str, lines: bool = False):
-        """A file is one document or, with ``lines``, one on each line under a common id."""
+        """A file is one document or, with ``lines``, has one on each line."""
         self.spark = spark
         self.path = path
+        self.lines = lines
         self._options = {"wholetext": not lines, "recursiveFileLookup": True}
 
     def read(self) -> DataFrame:
-        return _as_uploads(self.spark.read.text(self.path, **self._options))
+        return self._as_uploads(self.spark.read.text(self.path, **self._options))
 
     def stream(self, max_intake: int | None = None) -> DataFrame:
         reader = file_stream_reader(self.spark, max_intake)
-        return _as_uploads(reader.text(self.path, **self._options))
-
-
-def _as_uploads(files: DataFrame) -> DataFrame:
-    name, time = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    return files.select(
-        F.xxhash64(name, time).alias("upload_id"),
-        name.alias("object_name"),
-        time.alias("uploaded_at"),
-        F.col("value").alias("body"),
-    )
+        return self._as_uploads(reader.text(self.path, **self._options))
+
+    def newest_days(self) -> list["ObjectFolder"]:
+        """The daily folders of an archive that landing wrote, latest first; none for any other."""
+        days = Folder(self.spark, self.path).names("trip_date=[0-9]*")
+        return [ObjectFolder(self.spark, f"{self.path}/{day}", self.lines) for day in days[::-1]]
+
+    def _as_uploads(self, files: DataFrame) -> DataFrame:
+        name, depth = F.col("_metadata.file_path"), Folder(self.spark, self.path).depth()
+        within = F.regexp_replace(name, f"^[^/]*(//[^/]*)?(/[^/]*){{{depth}}}", "")
+        return files.select(
+            F.xxhash64(within, "value").alias("upload_id"),
+            name.alias("object_name"),
+            F.col("_metadata.file_modification_time").alias("uploaded_at"),
+            F.col("value").alias("body"),
+        )

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tripflow.functions.json_text import to_json_text
-from tripflow.functions.times import parse_stamp, stamp_text, utc_day
-from tripflow.schemas import DATE, TEXT, TIME, struct
+from tripflow.functions.times import HOUR_SECONDS, parse_stamp, period_number, stamp_text, utc_day
+from tripflow.schemas import DATE, LONG, RECORD_ID, RECORD_KEY, TEXT, TIME, struct
 
 SEGMENT_OFFSETS = 2**22
+_TIME_TYPE_SETTING = "spark.sql.parquet.outputTimestampType"
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,11 @@ def by_day(time: str, name: str = "trip_date") -> Split:
     return Split(name, DATE, lambda: utc_day(time))
 
 
+def by_hour(time: str, name: str) -> Split:
+    """One folder for each hour of a time column, numbered from the epoch."""
+    return Split(name, LONG, lambda: period_number(time, HOUR_SECONDS))
+
+
 def _segment() -> Column:
     block = F.floor(F.col("msg_offset") / SEGMENT_OFFSETS)
     return F.concat_ws("_", F.col("msg_partition"), block)
@@ -38,6 +44,26 @@ def _segment() -> Column:
 BY_SEGMENT = Split("segment", TEXT, _segment)
 
 
+@dataclass(frozen=True)
+class Order:
+    """The column that files are sorted by, and a way to cut its values into short stretches.
+
+    It must be the same in all rows with one key. Looking for keys then reads only the stretches of
+    the files in which they can lie.
+    """
+
+    column: str
+    stretch: Callable[[], Column]
+
+
+def by_time(time: str) -> Order:
+    """Files in order of a time column, searched minute by minute."""
+    return Order(time, lambda: period_number(time, 60))
+
+
+BY_OFFSET = Order("msg_offset", lambda: F.shiftright("msg_offset", 16))
+
+
 def parquet_options(schema: StructType) -> dict[str, str]:
     """Writer options that halve the size of trips on disk and write them a third faster.
 
@@ -55,6 +81,7 @@ class Layout:
     schema: StructType
     key: Sequence[str]
     split: Split | None = None
+    order: Order | None = None
 
     @property
     def folder_columns(self) -> dict[str, DataType]:
@@ -76,6 +103,8 @@ class Layout:
         That takes a shuffle. Turn ``regroup`` off for rows whose tasks already hold few parts
         each, such as those read from another table with the same split.
         """
+        # Unlike the default INT96, this type has statistics, so time filters skip row groups.
+        rows.sparkSession.conf.set(_TIME_TYPE_SETTING, "TIMESTAMP_MICROS")
         writer = self._arranged(rows, regroup, *self.schema.names)
         return writer.format("parquet").options(**parquet_options(self.schema))
 
@@ -85,9 +114,16 @@ class Layout:
         if regroup:
             # Unlike repartition, rebalance spreads a very large folder over many tasks.
             rows = rows.hint("rebalance", *self.folder_columns)
+        if self.order:
+            rows = rows.sortWithinPartitions(*self.folder_columns, self.order.column)
         return rows.write.partitionBy(*self.folder_columns)
 
 
+def record_layout(*parts: StructType, **fields: DataType) -> Layout:
+    """A table with a row for each topic record: its key, and the given columns."""
+    return Layout(struct(RECORD_ID, *parts, **fields), RECORD_KEY, BY_SEGMENT, BY_OFFSET)
+
+
 class JsonLinesLayout(Layout):
     """A table of JSON-lines files, with nulls kept, NaN bare and times as document stamps.
 

@@ -1,7 +1,7 @@
 """Delivering documents to an outside search index in the common ``_bulk`` format.
 
-Both destinations take rows with a ``document_id`` and a JSON ``document``, and return them with
-a ``refusal`` that is null for the accepted ones. Ids make every retry replace, never duplicate.
+A destination takes rows with a ``document_id`` and a JSON ``document``, and returns them with a
+``refusal`` that is null for the accepted ones. Ids make every retry replace, never duplicate.
 """
 
 import json
@@ -16,15 +16,16 @@ from typing import Protocol
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.schemas import TEXT, struct
+from tripflow.schemas import RECORD_KEY, TEXT, struct
 
 # Tasks carry this module's classes with them, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_INDEX = "taxi_rides"
+ATTEMPTS = 4
 
 Transport = Callable[[urllib.request.Request], tuple[int, bytes]]
 
@@ -41,31 +42,45 @@ class IndexUnavailableError(RuntimeError):
 
 
 def http_transport(request: urllib.request.Request) -> tuple[int, bytes]:
-    """Send a request and return the status and body of the response, whatever the status."""
+    """The status and body of the response to a request. A broken connection counts as a 503."""
     try:
         with urllib.request.urlopen(request, timeout=120) as response:
             return response.status, response.read()
     except urllib.error.HTTPError as error:
         return error.code, error.read()
+    except OSError as error:
+        return HTTPStatus.SERVICE_UNAVAILABLE, str(error).encode()
 
 
-def _is_temporary(status: int) -> bool:
-    return status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR
+def document_id() -> Column:
+    """The id of a record's document in the index."""
+    return F.concat_ws("-", *RECORD_KEY).alias("document_id")
+
+
+def is_accepted(status: int | Column) -> bool | Column:
+    """Whether an HTTP status says that a document was stored."""
+    return (status >= 200) & (status < 300)
+
+
+def is_temporary(status: int | Column) -> bool | Column:
+    """Whether an HTTP status says that the index was too busy or failed, so that a retry may help."""
+    return (status == 429) | (status >= 500)
 
 
 @dataclass(frozen=True)
 class HttpIndex:
     """An index behind a bulk API, which every task calls for its own documents.
 
-    A document that the index finds fault with is refused. One that it is too busy for is sent
-    again after a growing pause. Anything else fails the job, so that nothing is lost unnoticed.
+    A document that the index is too busy for is sent again after a growing pause, and refused when
+    the attempts run out. Any other error refuses it at once. An index that answers for no single
+    document, because it is down or locked, raises ``IndexUnavailableError`` instead.
     """
 
     url: str
     name: str = DEFAULT_INDEX
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     bulk_size: int = 1_000
-    attempts: int = 6
+    attempts: int = ATTEMPTS
     first_pause_seconds: float = 1.0
     transport: Transport = http_transport
 
@@ -84,22 +99,22 @@ class HttpIndex:
 
     def send_bulk(self, documents: Mapping[str, str]) -> dict[str, str]:
         """Deliver documents by id, and return the reason for each one that is refused."""
-        refusals = {}
+        refusals, answers = {}, None
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
-            postponed = {}
-            for document_id, answer in zip(documents, self._post(documents), strict=True):
-                if answer["status"] == HTTPStatus.BAD_REQUEST:
-                    refusals[document_id] = json.dumps(answer.get("error"))
-                elif _is_temporary(answer["status"]):
-                    postponed[document_id] = documents[document_id]
-                elif answer["status"] not in (HTTPStatus.OK, HTTPStatus.CREATED):
-                    raise IndexUnavailableError(f"index {self.name} answered {answer}")
-            if not postponed:
-                return refusals
-            documents = postponed
-        raise IndexUnavailableError(f"index {self.name} stayed busy for {self.attempts} attempts")
+            if (answers := self._post(documents)) is None:
+                continue
+            for key, answer in answers.items():
+                refusals[key] = f"{answer['status']} {json.dumps(answer.get('error'))}"
+                if is_accepted(answer["status"]):
+                    del refusals[key]
+            postponed = (key for key, answer in answers.items() if is_temporary(answer["status"]))
+            if not (documents := {key: documents[key] for key in postponed}):
+                break
+        if answers is None:
+            raise IndexUnavailableError(f"index {self.name} is down after {self.attempts} attempts")
+        return refusals
 
     def _send_batches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -108,17 +123,18 @@ class HttpIndex:
                 refusals = self.send_bulk(dict(zip(bulk["document_id"], bulk["document"])))
                 yield bulk.assign(refusal=[refusals.get(key) for key in bulk["document_id"]])
 
-    def _post(self, documents: Mapping[str, str]) -> list[dict]:
+    def _post(self, documents: Mapping[str, str]) -> dict[str, dict] | None:
         lines = (
             f"{json.dumps({'index': {'_id': document_id}})}\n{document}\n"
             for document_id, document in documents.items()
         )
         status, body = self._call("POST", "".join(lines), "/_bulk")
-        if _is_temporary(status):
-            return [{"status": status}] * len(documents)
+        if is_temporary(status):
+            return None
         if status != HTTPStatus.OK:
             raise IndexUnavailableError(f"index {self.name} answered {status} {body!r}")
-        return [item["index"] for item in json.loads(body)["items"]]
+        answers = (item["index"] for item in json.loads(body)["items"])
+        return dict(zip(documents, answers, strict=True))
 
     def _call(self, method: str, body: str = "", action: str = "") -> tuple[int, bytes]:
         address = f"{self.url.rstrip('/')}/{self.name}{action}"

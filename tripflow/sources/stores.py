@@ -1,13 +1,14 @@
 """The tables that the jobs write, each with its columns, key and folders."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tripflow import schemas
-from tripflow.schemas import DOCUMENT, DOUBLE, LONG, RECORD_ID, RECORD_KEY, TEXT, TIME, struct
-from tripflow.sources.layouts import BY_SEGMENT, JsonLinesLayout, Layout, by_day
+from tripflow.schemas import DOCUMENT, DOUBLE, LONG, RECORD_ID, TEXT, TIME, struct
+from tripflow.sources.layouts import JsonLinesLayout, Layout, by_day, by_time, record_layout
 from tripflow.sources.tables import AppendTable, VersionedTable
 
 BY_TRIP_DATE = by_day("agent_timestamp")
@@ -17,13 +18,12 @@ HOURLY_LAYOUT = Layout(schemas.HOURLY_REVENUE, schemas.REVENUE_KEY, BY_WINDOW_DA
 
 def record_quarantine(spark: SparkSession, path: str) -> AppendTable:
     """Topic records that could not be used, with the reason and their original bytes."""
-    layout = Layout(struct(schemas.RECORD, reason=TEXT), RECORD_KEY, BY_SEGMENT)
-    return AppendTable(spark, path, layout)
+    return AppendTable(spark, path, record_layout(schemas.RECORD, reason=TEXT))
 
 
 def recovered_records(spark: SparkSession, path: str) -> AppendTable:
     """The keys of the quarantined records that have since been repaired and published."""
-    return AppendTable(spark, path, Layout(RECORD_ID, RECORD_KEY, BY_SEGMENT))
+    return AppendTable(spark, path, record_layout())
 
 
 def line_quarantine(spark: SparkSession, path: str) -> AppendTable:
@@ -59,7 +59,7 @@ def committed_offsets(spark: SparkSession, path: str) -> VersionedTable:
 
 def index_table(spark: SparkSession, path: str) -> VersionedTable:
     """One document for each topic record, found and replaced by the record's key."""
-    return VersionedTable(spark, path, Layout(struct(RECORD_ID, DOCUMENT), RECORD_KEY, BY_SEGMENT))
+    return VersionedTable(spark, path, record_layout(DOCUMENT))
 
 
 def json_archive(spark: SparkSession, path: str, ids: StructType = schemas.RIDE_ID) -> AppendTable:
@@ -77,7 +77,8 @@ def warehouse_table(
     spark: SparkSession, path: str, ids: StructType = schemas.RIDE_ID
 ) -> VersionedTable:
     """Documents as Parquet in daily folders, identified by the columns ``ids``."""
-    return VersionedTable(spark, path, Layout(struct(ids, DOCUMENT), ids.names, BY_TRIP_DATE))
+    layout = Layout(struct(ids, DOCUMENT), ids.names, BY_TRIP_DATE, by_time("agent_timestamp"))
+    return VersionedTable(spark, path, layout)
 
 
 def revenue_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -90,6 +91,16 @@ def centers_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, Layout(schemas.CENTER, ["cluster_id"]))
 
 
+# The versioned tables that others read, by the names that the command line knows them by.
+VERSIONED_KINDS = {
+    "index": index_table,
+    "warehouse": partial(warehouse_table, ids=RECORD_ID),
+    "uploads": partial(warehouse_table, ids=schemas.UPLOAD_ID),
+    "rides": warehouse_table,
+    "revenue": revenue_table,
+}
+
+
 @dataclass(frozen=True)
 class TripStores:
     """The three stores that every landed trip goes to, and the quarantine for the rest."""
@@ -100,11 +111,11 @@ class TripStores:
     quarantine: AppendTable
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> "TripStores":
-        """The stores as four folders of ``root``."""
+    def under(cls, spark: SparkSession, root: str, archive: str | None = None) -> "TripStores":
+        """The stores as four folders of ``root``, unless the ``archive`` has a place of its own."""
         return cls(
             index=index_table(spark, f"{root}/index"),
-            archive=json_archive(spark, f"{root}/archive", RECORD_ID),
+            archive=json_archive(spark, archive or f"{root}/archive", RECORD_ID),
             warehouse=warehouse_table(spark, f"{root}/warehouse", RECORD_ID),
             quarantine=record_quarantine(spark, f"{root}/rejected_results"),
         )

@@ -6,15 +6,20 @@ a file, and each table has one writing job at a time. A *part* is a value of the
 
 import json
 import logging
+import re
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from itertools import accumulate, pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.sources.files import Folder
 from tripflow.sources.layouts import Layout
+from tripflow.sources.views import replace_view
 from tripflow.workspace import collect_small, small_table
 
 log = logging.getLogger(__name__)
@@ -22,14 +27,28 @@ log = logging.getLogger(__name__)
 MAX_PARTS = 1_000_000
 MAX_BROADCAST_KEYS = 100_000
 MAX_WRITES_PER_PART = 50
+# Rows that touch more stretches are compared with whole parts. Fewer are joined into a few ranges.
+MAX_STRETCHES, MAX_RANGES = 10_000, 16
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 _SNAPSHOT_FILES = "_snapshot-*.json"
+_VIEW_PREFIX = "_view-"
+# A versioned table hides its files, replaced ones among them, and shows only this note. A plain
+# read of its folder thus fails with the note's name, instead of counting rows twice.
+_DATA, _NOTE = "_data", "read-this-table-through-tripflow-publish-view.txt"
 # The notes with which one table keeps track of how far it has been filled from another.
 FOLLOWED_UP_TO = "followed_up_to"
 _COMPACTED_IN = "compacted_in"
 
 
+def _covering(ranges: Sequence[tuple]) -> list[tuple]:
+    """At most ``MAX_RANGES`` ranges that cover the sorted ones, leaving out their widest gaps."""
+    lows, reached = [low for low, _ in ranges], list(accumulate((high for _, high in ranges), max))
+    widest = sorted(range(1, len(lows)), key=lambda n: reached[n - 1] - lows[n])
+    cuts = [0, *sorted(widest[: MAX_RANGES - 1]), len(lows)]
+    return [(lows[start], reached[end - 1]) for start, end in pairwise(cuts) if start < end]
+
+
 class AppendTable:
     """Partitioned folders that only ever grow."""
 
@@ -39,6 +58,10 @@ class AppendTable:
         self.layout = layout
         self._folder = Folder(spark, path)
 
+    @property
+    def _base(self) -> str:
+        return self.path
+
     def exists(self) -> bool:
         """Whether anything has been written yet."""
         return self._folder.exists()
@@ -52,12 +75,25 @@ class AppendTable:
         """The parts that ``rows`` belong in."""
         if not self.layout.split:
             return [_WHOLE_TABLE]
-        values = rows.select(self.layout.split.value().alias("value")).distinct()
-        parts = values.select(F.coalesce(F.col("value").cast("string"), F.lit(_NULL_PART)))
+        parts = rows.select(self._part()).distinct()
         return [part for (part,) in collect_small(parts, "folders", MAX_PARTS)]
 
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could have keys of ``rows``: those in their parts and stretches."""
+        order = self.layout.order
+        if not order:
+            return self.read(self.parts_of(rows))
+        value = F.col(order.column)
+        stretches = rows.groupBy(self._part(), order.stretch()).agg(F.min(value), F.max(value))
+        touched = stretches.limit(MAX_STRETCHES + 1).toArrow()
+        if touched.num_rows > MAX_STRETCHES:
+            return self.read(self.parts_of(rows))
+        parts, _, lows, highs = (column.to_pylist() for column in touched.columns)
+        tests = (value.between(low, high) for low, high in _covering(sorted(zip(lows, highs))))
+        return self.read(set(parts)).where(reduce(or_, tests, F.lit(False)))
+
     def missing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored. Only the keys of the parts they touch are read.
+        """The rows whose key is not stored. Only the stored keys ``around`` them are read.
 
         Keys are matched on their own first. Few are stored already unless this is a rerun, and
         then the rows themselves need no shuffle.
@@ -65,7 +101,7 @@ class AppendTable:
         if not self.exists():
             return rows
         key = list(self.layout.key)
-        stored = self.read(self.parts_of(rows)).select(key)
+        stored = self.around(rows).select(key)
         known = stored.join(rows, key, "left_semi").limit(MAX_BROADCAST_KEYS + 1).toArrow()
         if known.num_rows == 0:
             return rows
@@ -87,14 +123,17 @@ class AppendTable:
         """
         self.append(self.missing(rows))
 
+    def _part(self) -> Column:
+        return F.coalesce(self.layout.split.value().cast("string"), F.lit(_NULL_PART))
+
     def _folder_name(self, part: str) -> str:
         return f"{self.layout.split.name}={part}" if self.layout.split else _WHOLE_TABLE
 
     def _load(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [f"{self._base}/{folder}" for folder in folders]
         if not paths:
             return small_table(self.spark, [], self.layout.full_schema)
-        return self.layout.load(self.spark.read.option("basePath", self.path), paths)
+        return self.layout.load(self.spark.read.option("basePath", self._base), paths)
 
 
 @dataclass(frozen=True)
@@ -131,6 +170,10 @@ class VersionedTable(AppendTable):
 
     _latest: Snapshot | None = None
 
+    @property
+    def _base(self) -> str:
+        return f"{self.path}/{_DATA}"
+
     def snapshot(self) -> Snapshot:
         """The latest published state. The folder is listed only if someone else has changed it."""
         if not (self._latest and self._is_latest(self._latest.version)):
@@ -147,13 +190,7 @@ class VersionedTable(AppendTable):
 
     def read(self, parts: Collection[str] | None = None, after_version: int = 0) -> DataFrame:
         """All rows, or those of some parts, or those written after some version."""
-        stored = self.snapshot().parts
-        return self._load(
-            self._write_folder(write, part)
-            for part in (stored if parts is None else parts)
-            for write in stored.get(part, [])
-            if _version_of(write) > after_version
-        )
+        return self._load(self._folders(parts, after_version))
 
     def append(self, rows: DataFrame, regroup: bool = True, notes: Mapping | None = None) -> None:
         draft = self.stage(rows, regroup)
@@ -203,10 +240,10 @@ class VersionedTable(AppendTable):
     def stage(self, rows: DataFrame, regroup: bool = True) -> Draft:
         """Write ``rows`` as a candidate for the next version."""
         write = f"{self.snapshot().version + 1:010d}_{uuid.uuid4().hex[:8]}"
-        self.layout.writer(rows, regroup).save(f"{self.path}/write={write}")
+        self.layout.writer(rows, regroup).save(f"{self._base}/write={write}")
         if not self.layout.split:
             return Draft(write, [_WHOLE_TABLE])
-        folders = self._folder.names(self._write_folder(write, "*"))
+        folders = self._folder.names(f"{_DATA}/{self._write_folder(write, '*')}")
         return Draft(write, [folder.partition("=")[2] for folder in folders])
 
     def read_draft(self, draft: Draft) -> DataFrame:
@@ -226,22 +263,47 @@ class VersionedTable(AppendTable):
         after = Snapshot(_version_of(draft.write), parts, {**before.notes, **(notes or {})})
         self._folder.create_text(_snapshot_file(after.version), json.dumps(asdict(after)))
         self._latest = after
+        if after.version == 1:
+            self._folder.create_text(_NOTE, f"{_DATA} also holds rows that have been replaced.\n")
+        self._refresh_views()
         log.info("%s: version %d, %d parts written", self.path, after.version, len(draft.parts))
 
+    def add_view(self, name: str) -> None:
+        """Show the current rows of a Parquet table as a catalog view, now and after every write."""
+        if not re.fullmatch(r"\w+(\.\w+)*", name):
+            raise ValueError(f"{name!r} is not a plain name for a view")
+        if not self._folder.exists(_VIEW_PREFIX + name):
+            self._folder.create_text(_VIEW_PREFIX + name, "")
+        self._refresh_views()
+
     def unused_paths(self) -> list[str]:
-        """Replaced or abandoned writes and earlier snapshots, for a retention policy to expire."""
-        snapshot = self.snapshot()
-        in_use = {write for writes in snapshot.parts.values() for write in writes}
-        written = (name.removeprefix("write=") for name in self._folder.names("write=*"))
-        unused = [
-            f"write={write}"
-            for write in written
-            if write not in in_use and _version_of(write) <= snapshot.version
-        ]
-        latest = _snapshot_file(snapshot.version)
+        """Replaced or abandoned folders and earlier snapshots, for a retention policy to expire."""
+        version, in_use = self.snapshot().version, set(self._folders())
+        live_writes, unused = {folder.partition("/")[0] for folder in in_use}, []
+        for write in self._folder.names(f"{_DATA}/write=*"):
+            if write in live_writes:
+                parts = (f"{write}/{name}" for name in self._folder.names(f"{_DATA}/{write}/*=*"))
+                unused += [f"{_DATA}/{folder}" for folder in parts if folder not in in_use]
+            elif _version_of(write.removeprefix("write=")) <= version:
+                unused.append(f"{_DATA}/{write}")
+        latest = _snapshot_file(version)
         unused += [name for name in self._folder.names(_SNAPSHOT_FILES) if name < latest]
         return [f"{self.path}/{name}" for name in unused]
 
+    def _folders(self, parts: Collection[str] | None = None, after_version: int = 0) -> list[str]:
+        stored = self.snapshot().parts
+        return [
+            self._write_folder(write, part)
+            for part in (stored if parts is None else parts)
+            for write in stored.get(part, [])
+            if _version_of(write) > after_version
+        ]
+
+    def _refresh_views(self) -> None:
+        for marker in self._folder.names(f"{_VIEW_PREFIX}*"):
+            name = marker.removeprefix(_VIEW_PREFIX)
+            replace_view(self.spark, name, self._base, self._folders(), self.layout.full_schema)
+
     def _is_latest(self, version: int) -> bool:
         this, following = (self._folder.exists(_snapshot_file(n)) for n in (version, version + 1))
         return this and not following

@@ -1,6 +1,8 @@
 """Message topics, on a Kafka broker or as a log of files, and other feeds of arriving files."""
 
+import json
 from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -8,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripflow.operators.topic_health import is_unread
 from tripflow.schemas import RECORD, RECORD_KEY
 from tripflow.sources.files import Folder, file_stream_reader
-from tripflow.sources.layouts import BY_SEGMENT, Layout
+from tripflow.sources.layouts import record_layout
 from tripflow.sources.tables import AppendTable
 
 KAFKA_SCHEME = "kafka://"
@@ -18,6 +21,7 @@ _ORIGIN_HEADER = "tripflow-origin"
 # Added to the partition of a record's origin, so that on a topic which others write to as well,
 # its key cannot be mistaken for that of a record without one.
 ORIGIN_PARTITIONS = 1_000_000
+_EARLIEST = -2  # How the connector's starting offsets name the start of a partition.
 
 
 class Feed(Protocol):
@@ -66,7 +70,7 @@ class FolderTopic(FileFeed):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, RECORD)
-        self._log = AppendTable(spark, path, Layout(RECORD, RECORD_KEY, BY_SEGMENT))
+        self._log = AppendTable(spark, path, record_layout(RECORD))
 
     def prepare(self) -> None:
         Folder(self.spark, self.path).create()
@@ -110,10 +114,29 @@ class KafkaTopic:
     def __init__(
         self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None
     ):
-        """``options`` go to the connector, for example ``minPartitions`` or security settings."""
+        """``options`` go to the connector, for example ``minPartitions`` or security settings.
+
+        The exception is ``partitions``, the topic's number of them, which ``starting_at`` needs.
+        """
         self.spark = spark
         self.name = name
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self.partitions = int(self.options.pop("partitions", 0))
+
+    def starting_at(self, positions: Mapping[int, int]) -> "KafkaTopic":
+        """This topic, fetched from the given offsets on, and wholly where a partition has none.
+
+        The connector wants every partition named, and fails if some are not. Give ``partitions``
+        if the last ones may have no position. Positions among records' origins are none of this
+        broker's, and are left out.
+        """
+        own = {key: offset for key, offset in positions.items() if key < ORIGIN_PARTITIONS}
+        if not own:
+            return self
+        numbers = range(max(self.partitions, max(own) + 1))
+        offsets = json.dumps({self.name: {n: own.get(n, _EARLIEST) for n in numbers}})
+        options = self.options | {"startingOffsets": offsets}
+        return KafkaTopic(self.spark, options["kafka.bootstrap.servers"], self.name, options)
 
     def read_options(self, max_intake: int | None = None) -> dict[str, str]:
         """The connector options that read the topic from its start."""
@@ -136,6 +159,27 @@ class KafkaTopic:
         to_kafka_rows(records).write.save(format="kafka", topic=self.name, **self.options)
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """The records of a topic from a consumer group's ``positions`` on.
+
+    A broker is asked for no earlier ones, and files of earlier ones are skipped by their statistics.
+    """
+
+    topic: Feed
+    positions: Mapping[int, int]
+
+    def read(self) -> DataFrame:
+        return self._source().read().where(is_unread(self.positions))
+
+    def stream(self, max_intake: int | None = None) -> DataFrame:
+        return self._source().stream(max_intake).where(is_unread(self.positions))
+
+    def _source(self) -> Feed:
+        on_broker = isinstance(self.topic, KafkaTopic)
+        return self.topic.starting_at(self.positions) if on_broker else self.topic
+
+
 def open_topic(spark: SparkSession, location: str) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``, or in a folder."""
     if not location.startswith(KAFKA_SCHEME):

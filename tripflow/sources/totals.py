@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripflow.schemas import RECORD_ID, RECORD_KEY, struct
-from tripflow.sources.layouts import BY_SEGMENT, Layout
+from tripflow.sources.layouts import Layout, record_layout
 from tripflow.sources.tables import FOLLOWED_UP_TO, VersionedTable
 from tripflow.workspace import cached
 
@@ -32,9 +31,9 @@ class RunningTotals:
     """
 
     def __init__(self, spark: SparkSession, path: str, tally: Tally):
-        entries = Layout(struct(RECORD_ID, tally.entry), RECORD_KEY, BY_SEGMENT)
-        self.ledger = VersionedTable(spark, f"{path}/ledger", entries)
-        self.table = VersionedTable(spark, f"{path}/totals", tally.layout)
+        """``path`` is that of the totals, which can be read like any other table of their layout."""
+        self.ledger = VersionedTable(spark, f"{path}/_ledger", record_layout(tally.entry))
+        self.table = VersionedTable(spark, path, tally.layout)
         self._tally = tally
 
     def add(self, entries: DataFrame) -> None:
@@ -49,14 +48,19 @@ class RunningTotals:
 
     def catch_up(self) -> None:
         """Add the pending entries to the parts that they touch. The ledger's notes go with them."""
-        ledger, layout = self.ledger.snapshot(), self.table.layout
+        ledger = self.ledger.snapshot()
         if ledger.version == self.table.position_in(self.ledger):
             return
-        partials = self._tally.partials(self.pending()).select(layout.schema.names)
-        if self.table.exists():
-            stored = self.table.read(self.table.parts_of(partials))
-            partials = partials.union(stored.select(layout.schema.names))
-        merged = [combine(name).alias(name) for name, combine in self._tally.merge.items()]
         notes = {**ledger.notes, FOLLOWED_UP_TO: ledger.version}
-        self.table.replace_parts(partials.groupBy(*layout.key).agg(*merged), notes=notes)
+        gains = self._merged(self._tally.partials(self.pending()))
+        if self.table.exists():
+            with cached(gains):
+                stored = self.table.read(self.table.parts_of(gains)).select(gains.columns)
+                self.table.replace_parts(self._merged(gains.union(stored)), notes=notes)
+        else:
+            self.table.replace_parts(gains, notes=notes)
         self.ledger.compact()
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        totals = (combine(name).alias(name) for name, combine in self._tally.merge.items())
+        return rows.groupBy(*self._tally.layout.key).agg(*totals)

@@ -4,6 +4,8 @@ Each batch runs the same code as the batch job of that name. The stores know whi
 hold, so a redelivery or a repeated batch adds nothing, and the jobs need no streaming state.
 """
 
+import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +13,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.numbers import money_sum
-from tripflow.functions.times import utc_day
-from tripflow.operators.decoding import published_trips
+from tripflow.functions.times import parse_stamp, utc_day
+from tripflow.operators.decoding import is_valid, published_trips
 from tripflow.operators.documents import flatten_points
+from tripflow.operators.maps import dashboard_panels
 from tripflow.operators.topic_health import content_id
 from tripflow.plans.archive import load_uploads, unreadable_uploads
-from tripflow.plans.landing import Stamp, clock_stamp, message_stamp, run_landing
-from tripflow.plans.pricing import pricing_outputs, run_pricing
+from tripflow.plans.landing import (
+    Follower,
+    Stamp,
+    clock_stamp,
+    message_stamp,
+    result_outcomes,
+    run_landing,
+)
+from tripflow.plans.pricing import (
+    adopt_offsets,
+    price_and_commit,
+    pricing_outputs,
+    read_positions,
+    run_pricing,
+)
+from tripflow.plans.search_delivery import Delivery, delivery_receipts
 from tripflow.schemas import LONG, RECORD, RECORD_KEY, TEXT, TRIP_COLUMNS, UPLOAD_ID, struct
-from tripflow.sources.inputs import read_spread
-from tripflow.sources.layouts import Layout, by_day
+from tripflow.sources.files import Folder
+from tripflow.sources.inputs import TableFeed, read_spread, read_table
+from tripflow.sources.layouts import Layout, by_day, by_time
+from tripflow.sources.recorded_index import RecordedIndex
 from tripflow.sources.stores import TripStores, warehouse_table
 from tripflow.sources.tables import AppendTable, VersionedTable
-from tripflow.sources.topics import Feed, Topic
+from tripflow.sources.topics import Backlog, Feed, Topic
 from tripflow.streaming.replay import replay, replay_topic
 from tripflow.streaming.runner import UNTIL_DRAINED, Schedule, start_batches
-from tripflow.workspace import cached, output_folder
+from tripflow.workspace import cached, output_folder, shared_folder
+
+logger = logging.getLogger(__name__)
 
 _UNIQUE_MESSAGES = Layout(
     struct(RECORD, content_id=TEXT),
     key=["msg_time", "content_id"],
     split=by_day("msg_time", "msg_date"),
+    order=by_time("msg_time"),
 )
 
 
@@ -48,17 +70,52 @@ def start_pricing(
     )
 
 
+def start_group_pricing(
+    requests: Feed,
+    checkpoint: str,
+    results: Topic,
+    quarantine: AppendTable,
+    schedule: Schedule = UNTIL_DRAINED,
+    *,
+    group: str,
+    offsets: VersionedTable,
+) -> StreamingQuery:
+    """``start_pricing`` from a consumer group's positions, which move on with every batch."""
+    backlog = Backlog(requests, read_positions(offsets, group))
+
+    def price(batch: DataFrame) -> None:
+        price_and_commit(batch, group, offsets, results, quarantine)
+
+    return start_batches(backlog, price, checkpoint, schedule)
+
+
+def _tolerating_failure(follower: Follower) -> Follower:
+    def follow(index: VersionedTable) -> None:
+        try:
+            follower(index)
+        except Exception:
+            logger.exception("documents were landed but not passed on; the next batch tries again")
+
+    return follow
+
+
 def start_landing(
     results: Feed,
     checkpoint: str,
     stores: TripStores,
     stamp: Stamp = clock_stamp,
     schedule: Schedule = UNTIL_DRAINED,
+    follower: Follower | None = None,
 ) -> StreamingQuery:
-    """Land priced messages as they arrive. A store that fails stops the job; a restart mends it."""
-    return start_batches(
-        results, lambda batch: run_landing(batch, stores, stamp), checkpoint, schedule
-    )
+    """Land priced messages as they arrive. A store that fails stops the job; a restart mends it.
+
+    A ``follower`` that fails does not stop it, and catches up at the next batch or start.
+    """
+    if follower:
+        follower = _tolerating_failure(follower)
+        follower(stores.index)
+    land = partial(run_landing, stores=stores, stamp=stamp, follower=follower)
+    return start_batches(results, land, checkpoint, schedule)
 
 
 def start_live_chain(
@@ -69,16 +126,20 @@ def start_live_chain(
     stores: TripStores,
     stamp: Stamp = clock_stamp,
     schedule: Schedule = UNTIL_DRAINED,
+    follower: Follower | None = None,
+    start: Callable[..., StreamingQuery] = start_pricing,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start pricing and landing: two jobs with their own progress, linked only by ``results``.
 
     When they run until drained, landing starts after pricing has ended, so that it sees it all.
+    ``start`` is the way to start pricing.
     """
-    pricing = start_pricing(requests, f"{checkpoint}/pricing", results, quarantine, schedule)
+    pricing = start(requests, f"{checkpoint}/pricing", results, quarantine, schedule)
     if not schedule.every:
         pricing.awaitTermination()
     results.prepare()
-    return pricing, start_landing(results, f"{checkpoint}/landing", stores, stamp, schedule)
+    landing = start_landing(results, f"{checkpoint}/landing", stores, stamp, schedule, follower)
+    return pricing, landing
 
 
 def unique_message_log(spark: SparkSession, path: str) -> AppendTable:
@@ -170,6 +231,70 @@ def stream_requests_to_stores(
     return flatten_points(stores.index.read()).select(*RECORD_KEY, *TRIP_COLUMNS)
 
 
+def stream_takeover_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, group: str = "pricing"
+) -> DataFrame:
+    """Take over a consumer group, land what it had not read, and serve the dashboard from that.
+
+    The result has the rows of both panels: revenue by comfort class, and the map. The group's stored
+    positions are the job's progress, so a later run on a grown topic adds just the new trips.
+    """
+    root = output_folder(spark, output_dir)
+    offsets = adopt_offsets(read_table(spark, data_dir, "consumer_offsets"), f"{root}/offsets")
+    stores = TripStores.under(spark, root)
+    with Folder(spark, shared_folder(spark)).scratch() as checkpoint:
+        _, landing = start_live_chain(
+            TableFeed(spark, data_dir, "ride_requests"),
+            checkpoint,
+            *pricing_outputs(spark, root),
+            stores,
+            start=partial(start_group_pricing, group=group, offsets=offsets),
+        )
+        landing.awaitTermination()
+    return dashboard_panels(flatten_points(stores.index.read()))
+
+
+def stream_deliver_and_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the result topic into the archive and a search index, and compare their copies.
+
+    The index's replies are those of ``index_responses``. Each document is stamped once, by the
+    clock, and archived whatever the index says. The first run stops between the two writes, so
+    equal stamps show that a redone batch does not read the clock again.
+    """
+    root = output_folder(spark, output_dir)
+    stores = TripStores.under(spark, root)
+    index = RecordedIndex(read_table(spark, data_dir, "index_responses"), f"{root}/outside_index")
+    receipts = delivery_receipts(spark, f"{root}/delivery_receipts")
+    delivery = Delivery(index, receipts, screened=False)
+
+    def stop_before_archiving(batch: DataFrame) -> None:
+        stores.index.append_new(result_outcomes(batch, clock_stamp).where(is_valid()))
+        delivery.follow(stores.index)
+
+    def start(results: Feed, checkpoint: str) -> StreamingQuery:
+        if not stores.index.exists():
+            lost = f"{checkpoint}-lost"
+            start_batches(results, stop_before_archiving, lost, UNTIL_DRAINED).awaitTermination()
+        return start_landing(results, checkpoint, stores, follower=delivery.follow)
+
+    replay_topic(spark, data_dir, "ride_results", start)
+    stamp = parse_stamp(F.from_json("document", struct(agent_timestamp=TEXT))["agent_timestamp"])
+    indexed = index.content.read().select(*RECORD_KEY, stamp.alias("index_stamp"))
+    both = stores.archive.read().join(indexed, RECORD_KEY, "left")
+    return both.select(
+        *RECORD_KEY,
+        "confort",
+        "client_nom",
+        "driver_nom",
+        "travel_cost",
+        F.col("index_stamp").isNotNull().alias("indexed"),
+        F.col("agent_timestamp").alias("archive_stamp"),
+        "index_stamp",
+    )
+
+
 def stream_dedupe_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

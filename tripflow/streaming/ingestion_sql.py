@@ -1,6 +1,15 @@
 """What the live chain leaves in its stores after a replay, in DuckDB SQL."""
 
-from tripflow.plans.common_sql import ARCHIVED, PRICED_REQUESTS, RESULTS, TRIP, finite_sum, records
+from tripflow.plans.common_sql import (
+    ARCHIVED,
+    PRICED_REQUESTS,
+    RESULTS,
+    TRIP,
+    TRIPS_AND_REVENUE,
+    finite_sum,
+    on_globe,
+    records,
+)
 
 STREAM_PRICE_TRIPS = f"""
     SELECT msg_partition, msg_offset, confort, client_nom, client_phone, driver_nom, driver_phone,
@@ -25,3 +34,25 @@ STREAM_DEDUPE_MESSAGES = f"""
 
 STREAM_ARCHIVE_TO_WAREHOUSE = f"""
     SELECT upload_id, agent_timestamp::DATE AS trip_date, {TRIP} FROM {ARCHIVED}"""
+
+STREAM_TAKEOVER_DASHBOARD = f"""
+    WITH trips AS (
+        SELECT * FROM {PRICED_REQUESTS}
+        LEFT JOIN (SELECT * FROM consumer_offsets WHERE group_name = 'pricing') USING (msg_partition)
+        WHERE next_offset IS NULL OR msg_offset >= next_offset)
+    SELECT 'comfort' AS panel, confort, NULL::BIGINT AS cell_lat, NULL::BIGINT AS cell_lon,
+        {TRIPS_AND_REVENUE}
+    FROM trips GROUP BY confort
+    UNION ALL
+    SELECT 'map', NULL, floor(client_lat * 128)::BIGINT, floor(client_lon * 128)::BIGINT,
+        {TRIPS_AND_REVENUE}
+    FROM trips WHERE {on_globe("client")} GROUP BY 3, 4"""
+
+# The documents that are delivered and archived, without their stamps, which the clock decides.
+DELIVERY_OUTCOMES = f"""
+    SELECT msg_partition, msg_offset, confort, client_nom, driver_nom, travel_cost,
+        coalesce(final_status BETWEEN 200 AND 299, false) AS indexed
+    FROM {RESULTS} LEFT JOIN (
+        SELECT msg_partition, msg_offset, arg_min(status, attempt) AS final_status
+        FROM index_responses WHERE attempt BETWEEN 1 AND 4 AND status <> 429 AND status < 500
+        GROUP BY ALL) USING (msg_partition, msg_offset)"""

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.centers import Centers
 from tripflow.functions.geo import on_globe
-from tripflow.functions.times import DAY_SECONDS, period_number, utc_day
 from tripflow.operators.clusters import with_cluster
 from tripflow.operators.decoding import (
     archived_trips,
@@ -21,38 +21,27 @@ from tripflow.operators.decoding import (
     rejected_records,
 )
 from tripflow.operators.kmeans import Members, gather_members
-from tripflow.schemas import (
-    CENTER,
-    COORDINATES,
-    DATE,
-    DOUBLE,
-    LONG,
-    RECORD_ID,
-    RECORD_KEY,
-    TEXT,
-    TIME,
-    struct,
-)
-from tripflow.sources.inputs import read_centers, read_spread
-from tripflow.sources.layouts import BY_SEGMENT, Layout
-from tripflow.sources.stores import record_quarantine
-from tripflow.sources.tables import AppendTable, VersionedTable
+from tripflow.schemas import CENTER, COORDINATES, DATE, DOUBLE, LONG, TEXT, TIME, UPLOAD_ID, struct
+from tripflow.sources.files import Folder
+from tripflow.sources.inputs import TableFeed, read_centers
+from tripflow.sources.layouts import Layout, by_time, record_layout
+from tripflow.sources.stores import BY_TRIP_DATE, record_quarantine
+from tripflow.sources.tables import FOLLOWED_UP_TO, AppendTable, VersionedTable
 from tripflow.sources.topics import Feed
-from tripflow.streaming.replay import replay, replay_topic
+from tripflow.streaming.replay import replay_topic
 from tripflow.streaming.runner import UNTIL_DRAINED, Schedule, start_batches
-from tripflow.workspace import (
-    cached,
-    collect_small,
-    fan_out,
-    materialize,
-    output_folder,
-    small_table,
-)
+from tripflow.workspace import cached, fan_out, output_folder, shared_folder, small_table
 
 _TAG = struct(
     msg_time=TIME, cluster_id=LONG, center_distance=DOUBLE, confort=TEXT, travel_cost=DOUBLE
 )
-_TAGGED = Layout(struct(RECORD_ID, _TAG), RECORD_KEY, BY_SEGMENT)
+_TAGGED = record_layout(_TAG)
+_FOLLOWED = Layout(
+    struct(UPLOAD_ID, dict.fromkeys(COORDINATES, DOUBLE), agent_timestamp=TIME),
+    key=["upload_id"],
+    split=BY_TRIP_DATE,
+    order=by_time("agent_timestamp"),
+)
 _HISTORY = Layout(struct({"trip_date": DATE}, CENTER, trips=LONG), ["trip_date", "cluster_id"])
 
 
@@ -88,19 +77,6 @@ def start_tagging(
     return start_batches(results, tag, checkpoint, schedule)
 
 
-@dataclass(frozen=True)
-class ArchivedTrips:
-    """The trips in a feed of uploads."""
-
-    uploads: Feed
-
-    def read(self) -> DataFrame:
-        return archived_trips(self.uploads.read())
-
-    def stream(self, max_intake: int | None = None) -> DataFrame:
-        return archived_trips(self.uploads.stream(max_intake))
-
-
 @dataclass(frozen=True)
 class DayEnd:
     """Where the centres stand after a day, and how many trips each is the mean of."""
@@ -136,39 +112,46 @@ def last_two_days(history: VersionedTable, initial: Centers) -> list[DayEnd]:
     return [start, start, *reversed(days.values())][-2:]
 
 
+def _absorb_new_points(ledger: VersionedTable, initial: Centers, history: VersionedTable) -> None:
+    """Move the centres by what the ledger has gained, and note how far in the same commit."""
+    followed, latest = history.position_in(ledger), ledger.snapshot().version
+    if followed == latest:
+        return
+    before, current = last_two_days(history, initial)
+    rows = {}
+    for part in sorted(ledger.parts_of(ledger.read(after_version=followed))):
+        day = max(date.fromisoformat(part), current.day or date.min)
+        if day != current.day:
+            before = current
+        current = current.absorb(day, gather_members(ledger.read([part], followed), before.centers))
+        rows[day] = current.rows()
+    changed = small_table(history.spark, chain(*rows.values()), _HISTORY.schema)
+    history.upsert(changed, notes={FOLLOWED_UP_TO: latest})
+    ledger.compact(settled_only=True)
+
+
 def start_center_tracking(
-    trips: Feed,
+    uploads: Feed,
     checkpoint: str,
     initial: Centers,
     history: VersionedTable,
     schedule: Schedule = UNTIL_DRAINED,
 ) -> StreamingQuery:
-    """Let centres follow a feed of trips one day at a time, never revisiting earlier trips.
+    """Let centres follow a feed of uploads one day at a time, never revisiting earlier trips.
 
     A day's trips go to the centres as they stood when that day began, even if the day is spread
-    over several batches. A trip of a day that is over counts with the current one.
+    over several batches. A trip of a day that is over counts with the current one. A ledger beside
+    the history knows which uploads have counted, so each does once, even under a new checkpoint.
     """
-    last_batch = f"last batch of {checkpoint}"
-
-    def follow(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= history.snapshot().notes.get(last_batch, -1):
-            return
-        before, current = last_two_days(history, initial)
-        counted_on = F.greatest(utc_day("agent_timestamp"), F.lit(current.day).cast(DATE))
-        placed = batch.where(on_globe("client", "driver"))
-        rows = []
-        with cached(placed.select(counted_on.alias("day"), *COORDINATES)) as points:
-            for (day,) in sorted(collect_small(points.select("day").distinct(), "days")):
-                if day != current.day:
-                    before = current
-                received = gather_members(points.where(F.col("day") == day), before.centers)
-                current = current.absorb(day, received)
-                rows += current.rows()
-        changed = small_table(batch.sparkSession, rows, _HISTORY.schema)
-        history.upsert(changed, notes={last_batch: batch_id})
-
-    writer = trips.stream(schedule.max_intake).writeStream.foreachBatch(follow)
-    return schedule.start(writer, checkpoint)
+    ledger = VersionedTable(history.spark, f"{history.path}/_ledger", _FOLLOWED)
+
+    def follow(batch: DataFrame) -> None:
+        placed = archived_trips(batch).where(on_globe("client", "driver"))
+        with cached(placed.select(_FOLLOWED.schema.names)) as points:
+            ledger.append_new(points)
+        _absorb_new_points(ledger, initial, history)
+
+    return start_batches(uploads, follow, checkpoint, schedule)
 
 
 def stream_assign_clusters(
@@ -187,20 +170,15 @@ def stream_assign_clusters(
 def stream_kmeans_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Let the centres follow the archived days that are new to them, and return where they end.
+    """Let the centres follow the uploads that are new to them, and return where they end.
 
     Each centre is the mean of all trips that it has received, so it keeps up without retraining on
-    history.
+    history. A later run with the same ``output_dir`` takes in all that the archive has gained,
+    whichever day it belongs to.
     """
     history = center_history(spark, f"{output_folder(spark, output_dir)}/center_history")
-    initial = read_centers(spark, data_dir)
-    archived = archived_trips(read_spread(spark, data_dir, "ride_archive"))
-    if history.exists() and (followed := last_two_days(history, initial)[-1].day):
-        archived = archived.where(utc_day("agent_timestamp") > followed)
-    replay(
-        materialize(archived.select("agent_timestamp", *COORDINATES)),
-        partial(start_center_tracking, initial=initial, history=history),
-        position=period_number("agent_timestamp", DAY_SECONDS),
-    )
+    uploads, initial = TableFeed(spark, data_dir, "ride_archive"), read_centers(spark, data_dir)
+    with Folder(spark, shared_folder(spark)).scratch() as checkpoint:
+        start_center_tracking(uploads, checkpoint, initial, history).awaitTermination()
     final = last_two_days(history, initial)[-1]
     return small_table(spark, final.rows(), _HISTORY.schema).drop("trip_date")

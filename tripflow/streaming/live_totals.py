@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.centers import Centers
 from tripflow.functions.geo import grid_cell, on_globe
-from tripflow.functions.numbers import finite, money_sum, trips_and_revenue
+from tripflow.functions.numbers import finite, money_sum
 from tripflow.functions.times import HOUR_SECONDS
 from tripflow.operators.clusters import with_cluster
 from tripflow.operators.decoding import decode_requests, is_valid, once_per_record, result_trips
@@ -28,20 +28,10 @@ from tripflow.plans.revenue import (
     latest_day_report,
     merge_results,
 )
-from tripflow.schemas import (
-    BOOLEAN,
-    DOUBLE,
-    HOURLY_REVENUE,
-    LONG,
-    RECORD_ID,
-    RECORD_KEY,
-    TEXT,
-    TIME,
-    struct,
-)
+from tripflow.schemas import BOOLEAN, DOUBLE, HOURLY_REVENUE, LONG, TEXT, TIME, struct
 from tripflow.sources.inputs import TableFeed, read_centers
-from tripflow.sources.layouts import BY_SEGMENT, Layout
-from tripflow.sources.stores import BY_WINDOW_DATE
+from tripflow.sources.layouts import Layout, by_hour, record_layout
+from tripflow.sources.stores import revenue_table
 from tripflow.sources.tables import AppendTable, VersionedTable
 from tripflow.sources.topics import Feed
 from tripflow.sources.totals import RunningTotals, Tally
@@ -89,7 +79,7 @@ _DEMAND_TALLY = Tally(
     layout=Layout(
         struct(window_start=TIME, window_end=TIME, cell_lat=LONG, cell_lon=LONG, requests=LONG),
         key=["window_start", "window_end", *CELL],
-        split=BY_WINDOW_DATE,
+        split=by_hour("window_start", "window_hour"),
     ),
     partials=_as_demand_rows,
     merge={"requests": F.sum},
@@ -117,44 +107,19 @@ def comfort_totals(spark: SparkSession, path: str) -> RunningTotals:
 
 
 def demand_totals(spark: SparkSession, path: str) -> RunningTotals:
-    """Requests by sliding window and map cell."""
+    """Requests by sliding window and map cell. A batch rewrites only the hours that it changes."""
     return RunningTotals(spark, path, _DEMAND_TALLY)
 
 
 def corrections_table(spark: SparkSession, path: str) -> AppendTable:
     """The trips that arrived after their hour had been reported."""
-    layout = Layout(struct(RECORD_ID, CLUSTERED_RESULT), RECORD_KEY, BY_SEGMENT)
-    return AppendTable(spark, path, layout)
-
+    return AppendTable(spark, path, record_layout(CLUSTERED_RESULT))
 
-def start_closed_hours(
-    results: Feed,
-    checkpoint: str,
-    centers: Centers,
-    path: str,
-    grace: timedelta = GRACE,
-    schedule: Schedule = UNTIL_DRAINED,
-) -> StreamingQuery:
-    """Append each hour's revenue to a Parquet table once, when trips are ``grace`` past its end.
 
-    Redeliveries are removed by a first aggregation within the hour, not by ``dropDuplicates``.
-    That collapses copies before the shuffle, and keeps a late trip for as long as its hour is
-    open. State is limited to the open hours.
-    """
-    trips = with_cluster(result_trips(results.stream(schedule.max_intake)), centers)
-    facts = [*RECORD_KEY, "cluster_id", "confort", "travel_cost"]
-    hours = (
-        trips.select("msg_time", *facts)
-        .withWatermark("msg_time", f"{grace // timedelta(milliseconds=1)} milliseconds")
-        .groupBy(F.window("msg_time", "1 hour"), *facts)
-        .count()
-        .groupBy("window", "cluster_id", "confort")
-        .agg(*trips_and_revenue())
-        .withColumn("window_start", F.col("window.start"))
-        .select(*HOURLY_REVENUE.names, BY_WINDOW_DATE.value().alias(BY_WINDOW_DATE.name))
-    )
-    writer = hours.writeStream.format("parquet").partitionBy(BY_WINDOW_DATE.name)
-    return schedule.start(writer.option("path", path), checkpoint)
+def open_trips(hourly: VersionedTable) -> VersionedTable:
+    """The trips that wait for their hour to close in a table of ``start_closed_hours``."""
+    layout = replace(record_layout(CLUSTERED_RESULT), split=by_hour("msg_time", "msg_hour"))
+    return VersionedTable(hourly.spark, f"{hourly.path}/_open_trips", layout)
 
 
 def start_hourly_revenue(
@@ -197,21 +162,56 @@ def start_demand_map(
 
 
 def is_closed(table: VersionedTable, time: str) -> Column:
-    """Whether, by a table of ``start_late_routing``, the hour of ``time`` can no longer change."""
+    """Whether, by a table whose hours close, the hour of ``time`` can no longer change."""
     closed_before = table.snapshot().notes.get(_CLOSED_BEFORE)
     return F.lit(False) if closed_before is None else F.unix_seconds(time) < closed_before
 
 
-def _closing_notes(trips: DataFrame, ledger: VersionedTable, grace: timedelta) -> dict:
+def _closing_notes(trips: DataFrame, table: VersionedTable, grace: timedelta) -> dict:
     """The note that closes the hours which ``trips`` are ``grace`` past, if any are still open."""
     latest = trips.select(F.max(F.unix_seconds("msg_time"))).first()[0]
     if latest is None:
         return {}
     closing = (latest - grace // timedelta(seconds=1)) // HOUR_SECONDS * HOUR_SECONDS
-    closed_before = ledger.snapshot().notes.get(_CLOSED_BEFORE)
+    closed_before = table.snapshot().notes.get(_CLOSED_BEFORE)
     return {_CLOSED_BEFORE: closing} if closed_before is None or closing > closed_before else {}
 
 
+def start_closed_hours(
+    results: Feed,
+    checkpoint: str,
+    centers: Centers,
+    hourly: VersionedTable,
+    grace: timedelta = GRACE,
+    schedule: Schedule = UNTIL_DRAINED,
+) -> StreamingQuery:
+    """Append each hour's revenue to a table once, when trips are ``grace`` past its end.
+
+    Only the trips of hours that stay open are kept, so a backlog is totalled without being stored.
+    The closing time moves in the same commit as the revenue. Trips from before it are passed over,
+    which also makes a repeated batch harmless.
+    """
+    waiting = open_trips(hourly)
+
+    def close(batch: DataFrame) -> None:
+        in_time = ~is_closed(hourly, "msg_time")
+        with cached(clustered_results(batch, centers).where(in_time)) as trips:
+            moved = _closing_notes(trips, hourly, grace)
+            closing = (moved or hourly.snapshot().notes).get(_CLOSED_BEFORE)
+            if closing is None:
+                return
+            over = [hour for hour in waiting.snapshot().parts if int(hour) * HOUR_SECONDS < closing]
+            is_over = F.unix_seconds("msg_time") < closing
+            if moved:
+                due = trips.where(is_over)
+                if over:
+                    due = due.union(waiting.read(over).where(in_time).select(due.columns)).distinct()
+                hourly.append(hourly_revenue(due, "msg_time"), notes=moved)
+            waiting.publish(waiting.stage(waiting.missing(trips.where(~is_over))), replacing=over)
+
+    return start_batches(results, close, checkpoint, schedule)
+
+
 def start_late_routing(
     results: Feed,
     checkpoint: str,
@@ -247,10 +247,10 @@ def stream_revenue_hour(
     Running again with the same ``output_dir`` resumes with the hours that were still open.
     """
     root = output_folder(spark, output_dir)
-    path, checkpoint = f"{root}/closed_hours", f"{root}/closed_hours_progress"
-    results = TableFeed(spark, data_dir, "ride_results")
-    start_closed_hours(results, checkpoint, read_centers(spark, data_dir), path).awaitTermination()
-    return spark.read.schema(HOURLY_REVENUE).parquet(path).select(HOURLY_REVENUE.names)
+    hourly = revenue_table(spark, f"{root}/closed_hours")
+    results, centers = TableFeed(spark, data_dir, "ride_results"), read_centers(spark, data_dir)
+    start_closed_hours(results, f"{root}/closed_hours_progress", centers, hourly).awaitTermination()
+    return hourly.read().select(HOURLY_REVENUE.names)
 
 
 def stream_revenue_last_day(
