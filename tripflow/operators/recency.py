@@ -32,8 +32,8 @@ def recent_trips(uploads: DataFrame) -> DataFrame:
     """Archived trips that include all those of the last day, and few from the days before.
 
     The newest uploads, found by their times alone, give a day that the last one cannot precede.
-    Every body is then glanced at once, which costs a fraction of parsing it, and passed over only if
-    it is certainly older.
+    Every body is then glanced at once, which costs a fraction of parsing it, and passed over only
+    if it is certainly older.
     """
     times = uploads.select("uploaded_at").orderBy(F.desc("uploaded_at")).limit(PROBED_UPLOADS)
     since = F.timestamp_micros(F.lit(times.select(F.unix_micros(F.min("uploaded_at"))).first()[0]))

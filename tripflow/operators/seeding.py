@@ -52,9 +52,11 @@ class Candidates:
         Each of the ``passes`` draws ``oversampling * k`` candidates.
         """
         features, drawn, chance = points.columns, [], F.lit(1.0)
+        # The last digits of a standardized value depend on the order in which sums were merged.
+        rounded = [F.col(name).cast("float") for name in features]
         for turn in range(passes):
             # The first arrivals of a race at these rates are a draw in proportion to them.
-            uniform = F.xxhash64(F.lit(seed), F.lit(turn), *features) / 2.0**64 + 0.5
+            uniform = F.xxhash64(F.lit(seed), F.lit(turn), *rounded) / 2.0**64 + 0.5
             racing = points.withColumn("arrival", F.try_divide(-F.log(uniform), chance))
             first = racing.orderBy(F.asc_nulls_last("arrival")).take(oversampling * k)
             drawn += [row[:-1] for row in first]

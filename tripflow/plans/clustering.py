@@ -20,7 +20,7 @@ from tripflow.plans.landing import message_stamp, run_landing
 from tripflow.plans.pricing import pricing_outputs, run_pricing
 from tripflow.schemas import CENTER, COORDINATES, DOUBLE, LONG, RECORD_KEY, RIDE_ID, struct
 from tripflow.sources import models, stores
-from tripflow.sources.inputs import read_centers, read_spread, read_trips
+from tripflow.sources.inputs import read_centers, read_spread, read_table, read_trips
 from tripflow.sources.layouts import Layout
 from tripflow.sources.tables import VersionedTable
 from tripflow.workspace import cached, output_folder, side_by_side, small_table
@@ -40,9 +40,9 @@ def store_segments(
 ) -> tuple[SegmentModel, VersionedTable]:
     """Learn segments of trips, and save the model and the hourly revenue by segment under ``root``.
 
-    Given a ``model``, nothing is learned. If it is the one saved there, the days that ``trips`` fall
-    on are replaced and all others stay. Any other model numbers its segments differently, so it
-    starts the table afresh.
+    Given a ``model``, nothing is learned. If it is the one saved there, the days that ``trips``
+    fall on are replaced and all others stay. Any other model numbers its segments differently, so
+    it starts the table afresh.
     """
     spark, path = trips.sparkSession, f"{root}/segment_model"
     hourly = stores.revenue_table(spark, f"{root}/segment_revenue")
@@ -149,8 +149,8 @@ def requests_to_segment_revenue(
 ) -> DataFrame:
     """Price and land the raw requests, learn segments from the warehouse, and label its trips.
 
-    Each trip comes with the revenue of its segment and comfort class. Every stage reads what the one
-    before it stored, as in production, and a rerun adds nothing to any store.
+    Each trip comes with the revenue of its segment and comfort class. Every stage reads what the
+    one before it stored, as in production, and a rerun adds nothing to any store.
     """
     requests = read_table(spark, data_dir, "ride_requests")
     labelled = segment_requests(requests, output_folder(spark, output_dir))

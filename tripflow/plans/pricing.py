@@ -17,7 +17,7 @@ from tripflow.operators.decoding import (
     rejected_records,
 )
 from tripflow.operators.repair import repair_requests
-from tripflow.operators.topic_health import content_id, group_positions, is_unread
+from tripflow.operators.topic_health import content_id, group_positions
 from tripflow.schemas import COMMITTED_OFFSET, DOUBLE, INT, LONG, RECORD_KEY, struct
 from tripflow.sources import stores
 from tripflow.sources.files import Folder

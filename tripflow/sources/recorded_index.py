@@ -11,7 +11,7 @@ from tripflow.workspace import materialize
 
 
 class RecordedIndex:
-    """Judges documents by ``schemas.INDEX_RESPONSE`` rows, and keeps the accepted in ``content``."""
+    """Judges documents by ``schemas.INDEX_RESPONSE`` rows, keeping the accepted in ``content``."""
 
     def __init__(self, responses: DataFrame, path: str, attempts: int = ATTEMPTS):
         self.content = AppendTable(responses.sparkSession, path, record_layout(document=TEXT))

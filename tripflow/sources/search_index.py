@@ -63,7 +63,7 @@ def is_accepted(status: int | Column) -> bool | Column:
 
 
 def is_temporary(status: int | Column) -> bool | Column:
-    """Whether an HTTP status says that the index was too busy or failed, so that a retry may help."""
+    """Whether an HTTP status says that the index was busy or failed, so a retry may help."""
     return (status == 429) | (status >= 500)
 
 

@@ -163,7 +163,7 @@ class KafkaTopic:
 class Backlog:
     """The records of a topic from a consumer group's ``positions`` on.
 
-    A broker is asked for no earlier ones, and files of earlier ones are skipped by their statistics.
+    A broker is asked for no earlier ones, and files of them are skipped by their statistics.
     """
 
     topic: Feed

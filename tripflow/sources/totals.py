@@ -31,7 +31,7 @@ class RunningTotals:
     """
 
     def __init__(self, spark: SparkSession, path: str, tally: Tally):
-        """``path`` is that of the totals, which can be read like any other table of their layout."""
+        """``path`` is that of the totals, which are read like any other table of their layout."""
         self.ledger = VersionedTable(spark, f"{path}/_ledger", record_layout(tally.entry))
         self.table = VersionedTable(spark, path, tally.layout)
         self._tally = tally

@@ -236,8 +236,8 @@ def stream_takeover_dashboard(
 ) -> DataFrame:
     """Take over a consumer group, land what it had not read, and serve the dashboard from that.
 
-    The result has the rows of both panels: revenue by comfort class, and the map. The group's stored
-    positions are the job's progress, so a later run on a grown topic adds just the new trips.
+    The result has the rows of both panels: revenue by comfort class, and the map. The group's
+    stored positions are the job's progress, so a later run on a grown topic adds only new trips.
     """
     root = output_folder(spark, output_dir)
     offsets = adopt_offsets(read_table(spark, data_dir, "consumer_offsets"), f"{root}/offsets")

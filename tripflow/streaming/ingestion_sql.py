@@ -38,7 +38,8 @@ STREAM_ARCHIVE_TO_WAREHOUSE = f"""
 STREAM_TAKEOVER_DASHBOARD = f"""
     WITH trips AS (
         SELECT * FROM {PRICED_REQUESTS}
-        LEFT JOIN (SELECT * FROM consumer_offsets WHERE group_name = 'pricing') USING (msg_partition)
+        LEFT JOIN (SELECT * FROM consumer_offsets WHERE group_name = 'pricing')
+            USING (msg_partition)
         WHERE next_offset IS NULL OR msg_offset >= next_offset)
     SELECT 'comfort' AS panel, confort, NULL::BIGINT AS cell_lat, NULL::BIGINT AS cell_lon,
         {TRIPS_AND_REVENUE}

@@ -17,7 +17,6 @@ from tripflow.functions.centers import Centers
 from tripflow.functions.geo import grid_cell, on_globe
 from tripflow.functions.numbers import finite, money_sum
 from tripflow.functions.times import HOUR_SECONDS
-from tripflow.operators.clusters import with_cluster
 from tripflow.operators.decoding import decode_requests, is_valid, once_per_record, result_trips
 from tripflow.operators.maps import CELL, COARSE_CELLS_PER_DEGREE
 from tripflow.operators.revenue import as_hourly_rows, hourly_revenue
@@ -205,7 +204,8 @@ def start_closed_hours(
             if moved:
                 due = trips.where(is_over)
                 if over:
-                    due = due.union(waiting.read(over).where(in_time).select(due.columns)).distinct()
+                    waited = waiting.read(over).where(in_time).select(due.columns)
+                    due = due.union(waited).distinct()
                 hourly.append(hourly_revenue(due, "msg_time"), notes=moved)
             waiting.publish(waiting.stage(waiting.missing(trips.where(~is_over))), replacing=over)
 
