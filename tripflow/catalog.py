@@ -38,7 +38,8 @@ QUERY_MODULES = (
 )
 
 
-def _functions_taking(modules: Iterable[ModuleType], *first: str) -> dict[str, Callable]:
+def functions_taking(modules: Iterable[ModuleType], *first: str) -> dict[str, Callable]:
+    """The public functions of some modules whose parameters begin with the given names."""
     return {
         name: function
         for module in modules
@@ -52,9 +53,9 @@ def _functions_taking(modules: Iterable[ModuleType], *first: str) -> dict[str, C
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every function of ``QUERY_MODULES`` that takes a session and a folder of input tables."""
-    return _functions_taking(QUERY_MODULES, "spark", "data_dir")
+    return functions_taking(QUERY_MODULES, "spark", "data_dir")
 
 
 def all_jobs() -> dict[str, Callable]:
     """Every entry point of ``tripflow.jobs``."""
-    return _functions_taking([jobs], "spark")
+    return functions_taking([jobs], "spark")

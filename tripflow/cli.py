@@ -39,7 +39,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=parse, default=parameter.default, help=shown)
 
 
-def _add_commands(commands: argparse.Action, functions: dict[str, Callable]) -> None:
+def add_commands(commands: argparse.Action, functions: dict[str, Callable]) -> None:
+    """Add a command for each function, with its parameters after the session as options."""
     for name, function in functions.items():
         signature, about = inspect.signature(function), inspect.getdoc(function).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
@@ -57,9 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripflow", description=tripflow.__doc__)
     parser.add_argument("--version", action="version", version=tripflow.__version__)
     jobs = parser.add_subparsers(metavar="JOB", required=True)
-    _add_commands(jobs, {name.replace("_", "-"): job for name, job in all_jobs().items()})
+    add_commands(jobs, {name.replace("_", "-"): job for name, job in all_jobs().items()})
     query = jobs.add_parser("query", help="Run a query on a folder of the standard tables.")
-    _add_commands(query.add_subparsers(metavar="QUERY", required=True), all_queries())
+    add_commands(query.add_subparsers(metavar="QUERY", required=True), all_queries())
     return parser
 
 
@@ -75,9 +76,11 @@ def await_streams(streams: Sequence[StreamingQuery]) -> None:
         stream.awaitTermination()
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run the command that ``arguments`` name, by default those of this process."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     function, save, rows = (options.pop(name, None) for name in ("function", "save", "rows"))
     if "every" in options:
         options["schedule"] = Schedule(options.pop("every"), options.pop("max_intake"))
