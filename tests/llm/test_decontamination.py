@@ -40,7 +40,8 @@ def test_windows_are_found_at_any_place_in_any_case_and_punctuation(spark, max_b
     long = "a b c d e f g h i j k l"
     items = [(9, long), (10, long), (10, long), (2, "Two, three"), (1, "ONE"), (3, "école")]
     items += [(4, None), (5, "?!"), (6, "a a a"), (7, "nul inside")]
-    texts = [*ODD_TEXTS, long, "x A-B_C d\ne f g h i J", "b c d e f g h i j", "c d e f g h i j k l z"]
+    texts = [*ODD_TEXTS, long, "x A-B_C d\ne f g h i J"]
+    texts += ["b c d e f g h i j", "c d e f g h i j k l z"]
     docs = with_strays(documents(spark, texts), "words", "start", "length", "n_words")
     benchmark = with_strays(table(spark, ITEM, items), "window", "doc_id")
     spans = benchmark_spans(docs, benchmark, max_broadcast_bytes=max_broadcast_bytes)

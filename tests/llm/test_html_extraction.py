@@ -54,14 +54,15 @@ def extracted(sources: list[str]) -> list[list[str]]:
 @pytest.mark.parametrize(
     "source, blocks",
     [
-        ("<p>a\n  <b>b</b>c &amp;&#233;&#x41;&lt;i&gt;&nbsp;d<P>e<br>f", ["a bc &éA<i> d", "e", "f"]),
+        ("<p>a\n  <b>b</b>c &amp;&#233;&#x41;&lt;i&gt;&nbsp;d", ["a bc &éA<i> d"]),
+        ("<p>a<P>b<br>c<li>d", ["a", "b", "c", "d"]),
         ('<title>t</title><script>x="</p><p>y"</script><style>p{}</style><!-- <p>z -->a', ["a"]),
         ("""<p title="a>b" id='c>d'>1 < 2 &amp;amp; <i""", ["1 < 2 &amp;"]),
         ("<p>a<span hidden>b<span>c</span>d</span><button>e</button><svg/>f", ["af"]),
         ("<div>a<p>b</div></div>c<div style='display: none'>d</div><script>e", ["a", "b", "c"]),
         ("<div>" * 5_000 + "deep&#" + "9" * 5_000, ["deep\ufffd"]),
     ],
-    ids=["text", "unshown", "brackets", "controls", "unbalanced", "extreme"],
+    ids=["text", "breaks", "unshown", "brackets", "controls", "unbalanced", "extreme"],
 )
 def test_blocks_of_text(source, blocks):
     assert [block.text for block in Page(source).blocks] == blocks

@@ -81,7 +81,8 @@ def test_the_bounds_for_crowded_buckets_rule_out_no_similar_pair(spark):
     draw = random.Random(0)
     sets = [set(draw.sample(range(14), draw.randint(1, 12))) for _ in range(120)]
     prefixes = crowded_buckets.rare_prefixes(table(spark, SET, enumerate(map(list, sets))), 80)
-    pairs = crowded_buckets.remaining_pairs(prefixes.withColumn("component_id", F.col("doc_id")), 80)
+    apart = prefixes.withColumn("component_id", F.col("doc_id"))
+    pairs = crowded_buckets.remaining_pairs(apart, 80)
     assert {tuple(sorted(pair)) for pair in tuples(pairs)} >= set(plain_links(sets)) > set()
 
 

@@ -1,31 +1,23 @@
 """Encoding and decoding against the sentencepiece library, and against plain merging."""
 
-import os
-
 import pyarrow as pa
 import pytest
-import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_strays
-from tripflow.llm.pieces import DEFAULT_MODEL, PieceModel, with_decoded_text, with_piece_ids
+from tripflow.llm.pieces import PieceModel, with_decoded_text, with_piece_ids
 from tripflow.llm.prefix_table import PrefixEncoder
 
 CASES = settings(max_examples=300, deadline=None, derandomize=True, database=None)
-TRICKY = [" ", "   ", "▁", "\n", "\r", "the", "ing", "=", "-", "0", "<s>", "<0x41>", "é", "\U00010348"]
+TRICKY = [" ", "   ", "▁", "\n", "\r", "the", "ing", "=", "-", "0"]
+TRICKY += ["<s>", "<0x41>", "é", "\U00010348"]
 TEXTS = st.text() | st.lists(st.sampled_from(TRICKY), max_size=40).map("".join)
 
 
 @pytest.fixture(scope="module")
-def library():
-    path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    return sentencepiece.SentencePieceProcessor(model_file=path)
-
-
-@pytest.fixture(scope="module")
-def model():
-    return PieceModel.load()
+def model(model_file):
+    return PieceModel.load(model_file)
 
 
 @pytest.fixture(scope="module")

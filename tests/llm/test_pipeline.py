@@ -7,6 +7,8 @@ from tests.comparing import dicts
 from tests.llm.corpus import documents, labelled, prose, spoiled, table, with_strays
 from tripflow.llm.pieces import PieceModel, with_decoded_text
 
+pytestmark = pytest.mark.usefixtures("model_file")
+
 ITEM = prose(900, 25)
 PLANTED = [
     (1_000, prose(1_000, 200)),

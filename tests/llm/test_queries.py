@@ -2,12 +2,10 @@
 
 import hashlib
 import html
-import os
 import re
 import zlib
 
 import pytest
-import sentencepiece
 
 from tests.comparing import assert_matches_sql, assert_rows, stored_rows
 from tests.llm.corpus import by_id
@@ -15,7 +13,7 @@ from tests.llm.test_quality_rules import BASE_COUNTS, plain_counts
 from tests.llm.test_sharding import assert_even_and_gapless
 from tests.llm.test_suffix_tree import PlainTree
 from tripflow.llm import queries, queries_sql
-from tripflow.llm.pieces import DEFAULT_MODEL
+from tripflow.llm.__main__ import main
 from tripflow.llm.suffix_tree import Growth
 
 
@@ -68,9 +66,7 @@ def test_rules_count_exactly_and_agree_with_the_labels(spark, generated, docs, q
     assert share([row["kept"] == quality[row["doc_id"]] for row in judged]) > 0.98
 
 
-def test_digests_are_those_of_the_library(spark, generated, docs):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    library = sentencepiece.SentencePieceProcessor(model_file=path)
+def test_digests_are_those_of_the_library(spark, generated, docs, library):
     expected = [
         (doc["doc_id"], len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
         for doc, ids in zip(docs, library.encode([doc["text"] or "" for doc in docs]))
@@ -91,7 +87,8 @@ def test_the_tree_predicts_held_out_texts_better_than_its_root(spark, generated,
     plain = PlainTree([doc["text"] for doc in docs if fold(doc, 7) != 2], Growth(max_depth=0))
     columns = ("doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score")
     expected = [
-        (doc["doc_id"], fold(doc, 7) == 2, plain.total, *plain.base_row(doc["text"])) for doc in docs
+        (doc["doc_id"], fold(doc, 7) == 2, plain.total, *plain.base_row(doc["text"]))
+        for doc in docs
     ]
     assert_rows(scored.select(*columns), expected)
     held_out = by_id(scored.where("held_out"))
@@ -106,3 +103,9 @@ def test_the_articles_of_the_sample_pages(spark, generated):
         text = "\n".join(filter(None, blocks))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_rows(queries.html_extraction(spark, generated), expected)
+
+
+def test_a_query_runs_from_the_command_line(spark, generated, tmp_path):
+    main(["url_filter", "--data-dir", generated, "--save", f"{tmp_path}/verdicts"])
+    saved = spark.read.parquet(f"{tmp_path}/verdicts").toArrow()
+    assert_matches_sql(saved, queries_sql.URL_FILTER, generated)

@@ -22,7 +22,7 @@ def test_nested_intervals_are_carried_across_ranges_and_a_hot_key_is_matched_who
         table(session, "number long, key binary", enumerate(points)),
         table(session, "key binary, prefix binary", zip(prefixes, prefixes)),
     )
-    pairs = {(n, start) for n, key in enumerate(points) for start in prefixes if key.startswith(start)}
+    pairs = {(n, own) for n, key in enumerate(points) for own in prefixes if key.startswith(own)}
     assert_rows(joined, list(pairs))
 
 
