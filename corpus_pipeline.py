@@ -6,6 +6,8 @@ columns. Both quality stages learn from the folder's labelled documents: after t
 poor ones are left to learn from.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tripflow.llm.pieces import PieceModel, with_piece_ids
 from tripflow.llm.quality_classifier import fit_quality_network, with_quality_score
 from tripflow.llm.quality_rules import learn_quality_rules, with_rule_verdict
 from tripflow.llm.selection import drop_listed, one_row_per_id
+from tripflow.session import build_session
 from tripflow.workspace import output_folder
 
 
@@ -83,3 +86,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True)
+    parser.add_argument("--output-dir", required=True, help="a new folder for the stages' tables")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir, options.output_dir)
