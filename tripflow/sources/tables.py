@@ -32,7 +32,7 @@ MAX_STRETCHES, MAX_RANGES = 10_000, 16
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 _SNAPSHOT_FILES = "_snapshot-*.json"
-_VIEW_PREFIX = "_view-"
+_VIEWS = "_views"  # an empty file for each view, under its name
 # A versioned table hides its files, replaced ones among them, and shows only this note. A plain
 # read of its folder thus fails with the note's name, instead of counting rows twice.
 _DATA, _NOTE = "_data", "read-this-table-through-tripflow-publish-view.txt"
@@ -272,8 +272,9 @@ class VersionedTable(AppendTable):
         """Show the current rows of a Parquet table as a catalog view, now and after every write."""
         if not re.fullmatch(r"\w+(\.\w+)*", name):
             raise ValueError(f"{name!r} is not a plain name for a view")
-        if not self._folder.exists(_VIEW_PREFIX + name):
-            self._folder.create_text(_VIEW_PREFIX + name, "")
+        views = Folder(self.spark, f"{self.path}/{_VIEWS}")
+        if not views.exists(name):
+            views.create_text(name, "")
         self._refresh_views()
 
     def unused_paths(self) -> list[str]:
@@ -300,8 +301,7 @@ class VersionedTable(AppendTable):
         ]
 
     def _refresh_views(self) -> None:
-        for marker in self._folder.names(f"{_VIEW_PREFIX}*"):
-            name = marker.removeprefix(_VIEW_PREFIX)
+        for name in self._folder.names(f"{_VIEWS}/*"):
             replace_view(self.spark, name, self._base, self._folders(), self.layout.full_schema)
 
     def _is_latest(self, version: int) -> bool:
