@@ -59,10 +59,11 @@ def extracted(sources: list[str]) -> list[list[str]]:
         ('<title>t</title><script>x="</p><p>y"</script><style>p{}</style><!-- <p>z -->a', ["a"]),
         ("""<p title="a>b" id='c>d'>1 < 2 &amp;amp; <i""", ["1 < 2 &amp;"]),
         ("<p>a<span hidden>b<span>c</span>d</span><button>e</button><svg/>f", ["af"]),
+        ("<p>a<span class=ad>b</span><pre><span class=comment>c</span></pre>", ["a", "c"]),
         ("<div>a<p>b</div></div>c<div style='display: none'>d</div><script>e", ["a", "b", "c"]),
         ("<div>" * 5_000 + "deep&#" + "9" * 5_000, ["deep\ufffd"]),
     ],
-    ids=["text", "breaks", "unshown", "brackets", "controls", "unbalanced", "extreme"],
+    ids=["text", "breaks", "unshown", "brackets", "controls", "spans", "unbalanced", "extreme"],
 )
 def test_blocks_of_text(source, blocks):
     assert [block.text for block in Page(source).blocks] == blocks
@@ -106,6 +107,11 @@ def test_copies_of_an_article_do_not_make_it_template():
     assert extracted([page("declared", n, lines) for n, lines in enumerate(versions)]) == versions
 
 
+def test_articles_that_reuse_one_anothers_paragraphs_keep_them():
+    stories = [[f"Part {n}", prose(n, 30), prose(n + 1, 30)] for n in range(12)]
+    assert extracted([page("declared", n, lines) for n, lines in enumerate(stories)]) == stories
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 10])
 def test_a_large_host_is_split_and_hosts_are_kept_apart(spark, max_broadcast):
     layouts = ["nameless"] * 120 + ["table"] * 5 + ["declared"]

@@ -74,8 +74,14 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+def _names(attributes: dict[str, str]) -> str:
+    return " ".join(attributes.get(name, "") for name in ("class", "id", "role")).strip()
+
+
+def _declares_furniture(attributes: dict[str, str]) -> bool:
+    words = map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", _names(attributes))))
+    hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
+    return bool(hidden) or not _FURNITURE_WORDS.isdisjoint(words)
 
 
 class Page:
@@ -134,12 +140,16 @@ class Page:
         elif self._muted:
             if tag == self._muted[-1]:
                 self._muted.append(tag)
-        elif tag in _MUTE_TAGS or tag == "span" and _is_hidden(_attributes(attributes)):
+        elif tag in _MUTE_TAGS or (tag == "span" and self._is_furniture_span(attributes)):
             if not attributes.endswith("/"):
                 self._muted.append(tag)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
 
+    def _is_furniture_span(self, source: str) -> bool:
+        """In a code listing, classes such as "comment" only colour the text."""
+        return self._open[-1].tag != "pre" and _declares_furniture(_attributes(source))
+
     def _start(self, tag: str, source: str) -> None:
         stack, ended = self._open, _IMPLIED_ENDS.get(tag, ())
         while stack[-1].tag == "p" or stack[-1].tag in ended or len(stack) > MAX_DEPTH:
@@ -147,10 +157,8 @@ class Page:
         element = Element(tag, parent=stack[-1], furniture=tag in _FURNITURE_TAGS)
         if source:
             attributes = _attributes(source)
-            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            words = map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names)))
-            element.furniture |= _is_hidden(attributes) or not _FURNITURE_WORDS.isdisjoint(words)
-            element.name = "".join(_NAME_WORD.findall(names.strip().partition(" ")[0]))
+            element.furniture |= _declares_furniture(attributes)
+            element.name = "".join(_NAME_WORD.findall(_names(attributes).partition(" ")[0]))
         if tag in ("h1", "main"):
             self._reclaim_ancestors(tag)
         stack[-1].children.append(element)

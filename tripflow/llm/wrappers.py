@@ -124,18 +124,21 @@ class Wrapper:
             page: [(self._slots[page][block.element], block) for block in page.blocks]
             for page in pages
         }
-        witnesses = self._without_copies(pages)
-        self._learn_template(witnesses)
+        main = self._fullest_slot()
+        self._learn_template(self._without_copies(pages, main), main)
         self._prose = self._mean_prose(pages)
 
-    def _without_copies(self, pages: Sequence[Page]) -> list[Page]:
-        """The pages that bring new text to the slot that holds the most."""
-        filled = ((slot, block.text) for page in pages for slot, block in self._filled[page])
+    def _fullest_slot(self) -> Slot | None:
+        """The slot that holds the most distinct text."""
+        filled = ((slot, block.text) for own in self._filled.values() for slot, block in own)
         volumes = Counter()
         for slot, text in dict.fromkeys(filled):
             volumes[slot] += len(text)
         weighed = {slot: chars * _weight(slot.parent or slot) for slot, chars in volumes.items()}
-        main = max(weighed, key=weighed.get, default=None)
+        return max(weighed, key=weighed.get, default=None)
+
+    def _without_copies(self, pages: Sequence[Page], main: Slot | None) -> list[Page]:
+        """The pages that bring new text to the ``main`` slot."""
         seen, witnesses = set(), []
         for page in pages:
             texts = {block.text for slot, block in self._filled[page] if slot is main}
@@ -144,7 +147,7 @@ class Wrapper:
             seen |= texts
         return witnesses
 
-    def _learn_template(self, pages: Sequence[Page]) -> None:
+    def _learn_template(self, pages: Sequence[Page], main: Slot | None) -> None:
         """Find the slots of recurring text or of links, and the fixed texts in other slots."""
         on_pages, slot_pages, excess_links, excess_repeats = (Counter() for _ in range(4))
         for page in pages:
@@ -154,11 +157,9 @@ class Wrapper:
                 excess_links[slot] += block.link_chars - MAX_LINK_SHARE * len(block.text)
         for (slot, _), count in on_pages.items():
             excess_repeats[slot] += count * (100 * (count > 1) - TEMPLATE_PERCENT)
-        self._template_slots = {
-            slot
-            for slot in slot_pages
-            if excess_repeats[slot] >= 0 or (excess_links[slot] > 0 and slot.tag != "h1")
-        }
+        recurring = {slot for slot in slot_pages if excess_repeats[slot] >= 0 and slot is not main}
+        menus = {slot for slot in slot_pages if excess_links[slot] > 0 and slot.tag != "h1"}
+        self._template_slots = recurring | menus
         self._template_texts = {
             (slot, text)
             for (slot, text), count in on_pages.items()
