@@ -9,6 +9,7 @@ from tripflow.llm.decision_lists import Rule, first_matching_rule, learn_rules
 from tripflow.llm.sampling import balanced_sample, collect_examples
 from tripflow.llm.text_statistics import with_text_statistics
 
+MIN_WORDS = 50
 # What rules can test: each is one count of a text divided by another.
 RATIOS = {
     "word_length": ("word_chars", "n_words"),
@@ -31,21 +32,23 @@ def _features() -> dict[str, Column]:
 
 
 def learn_quality_rules(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, min_words: int = MIN_WORDS
 ) -> list[Rule]:
     """Learn rules that reject the documents whose ``labels.quality`` is 0.
 
     The statistics of at most ``max_examples`` labelled documents are collected. Null labels are
-    passed over and repeated rows count once. Without examples of both kinds there are no rules.
+    passed over, as are texts under ``min_words``, whose ratios say little and which a fixed rule
+    rejects. Repeated rows count once. Without examples of both kinds there are no rules.
     """
     features = _features()
     sample = with_text_statistics(balanced_sample(docs, labels, "quality", max_examples))
-    examples = collect_examples(sample.withColumns(features), *features).to_pandas()
+    telling = sample.where(F.col("n_words") >= min_words).withColumns(features)
+    examples = collect_examples(telling, *features).to_pandas()
     return learn_rules(examples.assign(target=examples["label"] == 0), list(features))
 
 
 def with_rule_verdict(
-    docs: DataFrame, rules: Sequence[Rule], min_words: int = 50, max_repeat_percent: int = 50
+    docs: DataFrame, rules: Sequence[Rule], min_words: int = MIN_WORDS, max_repeat_percent: int = 50
 ) -> DataFrame:
     """Add the statistics of each whole ``text``, and ``base_failed``, ``rule`` and ``kept``.
 
