@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.centers import Centers
-from tripflow.functions.numbers import trips_and_revenue
 from tripflow.operators.clusters import collect_centers
 from tripflow.operators.decoding import archived_trips
 from tripflow.operators.maps import dashboard_panels
@@ -302,8 +301,8 @@ def segment_requests(
     spark: SparkSession, requests: str, output_dir: str, k: int = SEGMENTS
 ) -> DataFrame:
     """Price and land raw requests, learn segments from the warehouse, and report their revenue."""
-    trips = clustering.segment_requests(open_topic(spark, requests).read(), output_dir, k)
-    return trips.groupBy("cluster_id", "confort").agg(*trips_and_revenue())
+    trips = clustering.price_and_land(open_topic(spark, requests).read(), output_dir)
+    return clustering.segment_revenue(*clustering.store_segments(trips, output_dir, k))
 
 
 def report(spark: SparkSession, archive: str, hourly: str, lines: bool = False) -> DataFrame:

@@ -15,7 +15,6 @@ from tripflow.operators.decoding import archived_trips
 from tripflow.operators.documents import flatten_points
 from tripflow.operators.revenue import hourly_revenue
 from tripflow.operators.segments import FEATURES, SEGMENTS, Scaling, SegmentModel
-from tripflow.operators.skew import with_group_totals
 from tripflow.plans.landing import message_stamp, run_landing
 from tripflow.plans.pricing import pricing_outputs, run_pricing
 from tripflow.schemas import CENTER, COORDINATES, DOUBLE, LONG, RECORD_KEY, RIDE_ID, struct
@@ -23,7 +22,7 @@ from tripflow.sources import models, stores
 from tripflow.sources.inputs import read_centers, read_spread, read_table, read_trips
 from tripflow.sources.layouts import Layout
 from tripflow.sources.tables import VersionedTable
-from tripflow.workspace import cached, output_folder, side_by_side, small_table
+from tripflow.workspace import cached, materialize, output_folder, side_by_side, small_table
 
 _MODEL_DIGEST = "model"
 _RELABELLED = Layout(
@@ -72,16 +71,14 @@ def segment_revenue(model: SegmentModel, hourly: VersionedTable) -> DataFrame:
     return totals.join(centers, "cluster_id")
 
 
-def segment_requests(requests: DataFrame, root: str, k: int = SEGMENTS) -> DataFrame:
-    """Price, land and segment raw requests under ``root``; return the trips with their segments."""
+def price_and_land(requests: DataFrame, root: str) -> DataFrame:
+    """Price and land raw requests under ``root``, and return the trips of its warehouse."""
     spark = requests.sparkSession
     results, quarantine = pricing_outputs(spark, root)
     trip_stores = stores.TripStores.under(spark, root)
     run_pricing(requests, results, quarantine)
     run_landing(results.published(), trip_stores, message_stamp)
-    trips = flatten_points(trip_stores.warehouse.read())
-    model, _ = store_segments(trips, root, k)
-    return model.label(segments.with_features(trips))
+    return flatten_points(trip_stores.warehouse.read())
 
 
 def relabel(trips: DataFrame, old: Centers, new: Centers) -> DataFrame:
@@ -152,12 +149,15 @@ def requests_to_segment_revenue(
     Each trip comes with the revenue of its segment and comfort class. Every stage reads what the
     one before it stored, as in production, and a rerun adds nothing to any store.
     """
-    requests = read_table(spark, data_dir, "ride_requests")
-    labelled = segment_requests(requests, output_folder(spark, output_dir))
-    columns = [*RECORD_KEY, "confort", "travel_cost", "cluster_id"]
-    trips = labelled.select(*columns, F.struct("cluster_id", "confort").alias("group"))
-    revenue = {"segment_revenue_eur": (money_sum, F.col("travel_cost"))}
-    return with_group_totals(trips, "group", revenue, spread_by="msg_offset").drop("group")
+    root = output_folder(spark, output_dir)
+    trips = price_and_land(read_table(spark, data_dir, "ride_requests"), root)
+    model, hourly = store_segments(trips, root)
+    # Unlike the bare columns, a struct of them joins on a null comfort class too.
+    group = F.struct("cluster_id", "confort").alias("group")
+    totals = hourly.read().groupBy(group).agg(money_sum("revenue_eur").alias("segment_revenue_eur"))
+    labelled = model.label(segments.with_features(trips))
+    own = labelled.select(*RECORD_KEY, "confort", "travel_cost", "cluster_id", group)
+    return own.join(materialize(totals), "group").drop("group")
 
 
 def segment_drift(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> DataFrame:
