@@ -24,6 +24,8 @@ LAYOUTS = {
     "<div class='y has-sidebar'>{body}</div><div class=z><p>{fixed}</p></div>",
     "in a form": "<form><div class=menu>{one}</div><div><h1>{title}</h1>{body}</div></form>",
     "flat": f"<p>Welcome to our site</p>{LINKS}<h1>{{title}}</h1>{{body}}<p>Imprint</p>",
+    "numbered columns": "<div id=post-{number}><h1>{title}</h1><div class=col-8>{body}</div>"
+    "<div class=col-4><p>{one}</p></div></div>",
     "unmarked replies": "<div class=a><h1>{title}</h1>{body}</div><div class=b><h3>Replies</h3>"
     "<div class=c><p>{one}</p></div><div class=c><p>{two}</p></div>"
     "<div class=c><p>{long}</p></div></div>",
@@ -37,6 +39,7 @@ def article(number: int) -> list[str]:
 def page(layout: str, number: int, lines: list[str] | None = None) -> str:
     title, *paragraphs = lines or article(number)
     return LAYOUTS[layout].format(
+        number=number,
         title=title,
         body="".join(f"<p>{text}</p>" for text in paragraphs),
         one=prose(90_000 + number, 6),
@@ -92,6 +95,12 @@ def test_articles_are_found_in_every_layout(layout):
     assert extracted([page(layout, n) for n in range(8)]) == [article(n) for n in range(8)]
 
 
+def test_an_article_goes_on_after_an_interruption():
+    first = f"<div class=part><p>{prose(1)}</div>"
+    rest = "<div class=part><h2>More</h2><p>End</div>"
+    assert extracted([f"{first}<div class=x>Buy</div>{rest}"]) == [[prose(1), "More", "End"]]
+
+
 def test_one_host_can_have_several_layouts():
     sources = [page(["declared", "table"][n % 2], n) for n in range(12)]
     assert extracted(sources) == [article(n) for n in range(12)]

@@ -53,7 +53,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``name`` is its first class, or else its id, without digits."""
+    """A block element. ``name`` is its first class, or else its id."""
 
     tag: str
     name: str = ""
@@ -158,7 +158,7 @@ class Page:
         if source:
             attributes = _attributes(source)
             element.furniture |= _declares_furniture(attributes)
-            element.name = "".join(_NAME_WORD.findall(_names(attributes).partition(" ")[0]))
+            element.name = _names(attributes).partition(" ")[0]
         if tag in ("h1", "main"):
             self._reclaim_ancestors(tag)
         stack[-1].children.append(element)

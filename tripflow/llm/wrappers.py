@@ -5,6 +5,7 @@ added to it (Zhai and Liu, 2005). A slot whose text recurs from page to page is
 article is the part of the wrapper in which the text that varies is concentrated.
 """
 
+import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -19,7 +20,9 @@ COPY_SHARE = 0.6
 MAX_LINK_SHARE = 0.6
 # How much more text counts beside a headline, or in an element that calls itself the article.
 HEADLINE_WEIGHT = 3
-# A few nameless siblings of these kinds are different parts of a layout, not items of a list.
+# Numbers in names, as in "post-71", change from page to page.
+_NO_DIGITS = str.maketrans("", "", string.digits)
+# A few siblings of these kinds are parts of a layout, not items of a list, unless named alike.
 _LAYOUT_TAGS, _MAX_LAYOUT_PARTS = ("div", "section", "table", "td", "tr"), 4
 
 
@@ -91,9 +94,9 @@ def _like_children(element: Element, shapes: dict[Element, Shape]) -> list[list[
     children = [child for child in element.children if not child.furniture]
     sizes, groups = Counter(shapes[child] for child in children), {}
     for child in children:
-        layout = child.tag in _LAYOUT_TAGS and not child.name
-        alone = layout and sizes[shapes[child]] <= _MAX_LAYOUT_PARTS
-        groups.setdefault(child if alone else shapes[child], []).append(child)
+        layout = child.tag in _LAYOUT_TAGS and sizes[shapes[child]] <= _MAX_LAYOUT_PARTS
+        part = (child.name or child) if layout else None
+        groups.setdefault((shapes[child], part), []).append(child)
     return list(groups.values())
 
 
@@ -103,7 +106,7 @@ def _align(page: Page, root: Slot) -> dict[Element, Slot]:
     for element in reversed(elements):
         groups[element] = _like_children(element, shapes) if element.children else []
         below = tuple(shapes[group[0]] for group in groups[element])
-        shapes[element] = Shape((element.tag, element.name), below)
+        shapes[element] = Shape((element.tag, element.name.translate(_NO_DIGITS)), below)
     slots = {page.root: root}
     for element in filter(groups.get, elements):
         slot, shape = slots[element], shapes[element]
@@ -157,7 +160,11 @@ class Wrapper:
                 excess_links[slot] += block.link_chars - MAX_LINK_SHARE * len(block.text)
         for (slot, _), count in on_pages.items():
             excess_repeats[slot] += count * (100 * (count > 1) - TEMPLATE_PERCENT)
-        recurring = {slot for slot in slot_pages if excess_repeats[slot] >= 0 and slot is not main}
+        recurring = {
+            slot
+            for slot, count in slot_pages.items()
+            if excess_repeats[slot] >= 0 and slot is not main and (count > 2 or slot.tag != "h1")
+        }
         menus = {slot for slot in slot_pages if excess_links[slot] > 0 and slot.tag != "h1"}
         self._template_slots = recurring | menus
         self._template_texts = {
@@ -187,15 +194,24 @@ class Wrapper:
                 direct[holder] += len(block.text) - block.link_chars
         for holder, chars in direct.items():
             for distance, slot in enumerate(holder.lineage()):
-                prose[slot] += chars / 2**distance
-        return {slot: prose[slot] / count * _weight(slot) for slot, count in instances.items()}
+                prose[slot] += chars * _weight(holder) / 2**distance
+        return {slot: prose[slot] / count for slot, count in instances.items()}
+
+    def _parts(self, page: Page, region: Slot) -> set[Slot]:
+        """A region, and those beside it that continue it: further sections, or namesakes."""
+        slots = self._slots[page]
+        first = next(element for element, slot in slots.items() if slot is region)
+        if not (first.name or first.tag == "section"):
+            return {region}
+        alike = (other for other in first.parent.children if other.tag == first.tag)
+        return {slots[other] for other in alike if other.name == first.name and not other.furniture}
 
     def article(self, page: Page) -> list[str]:
         """The blocks of one of the pages that vary, and lie in its article or lead up to it."""
         region = max(self._slots[page].values(), key=self._prose.get)
         region = next((slot for slot in region.lineage() if slot.tag == "article"), region)
-        content = self._content(page)
-        inside = {slot for slot in {slot for slot, _ in content} if region in slot.lineage()}
+        content, parts = self._content(page), self._parts(page, region)
+        inside = {slot for slot in dict(content) if not parts.isdisjoint(slot.lineage())}
         body = [(slot, block) for slot, block in content if slot in inside]
         if body and all(slot.tag != "h1" for slot in inside):
             body = _lead(content[: content.index(body[0])], region) + body
@@ -203,8 +219,8 @@ class Wrapper:
 
 
 def _weight(slot: Slot) -> int:
-    headed = any(child.tag == "h1" for child in slot.children)
-    return HEADLINE_WEIGHT if slot.tag == "article" or (headed and slot.parent) else 1
+    headed = slot.parent and any(child.tag == "h1" for child in slot.children)
+    return HEADLINE_WEIGHT if headed or any(up.tag == "article" for up in slot.lineage()) else 1
 
 
 def _lead(before: list[tuple[Slot, Block]], region: Slot) -> list[tuple[Slot, Block]]:
