@@ -2,12 +2,18 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import topic
+from tests.comparing import data_files
+from tests.samples import at, record, topic
+from tripflow.operators.decoding import archived_trips
 from tripflow.operators.pricing import pricing_outcomes
+from tripflow.operators.recency import newest_uploads
+from tripflow.operators.topic_health import content_id
 from tripflow.plans import clustering, dashboard, maps, revenue, topics, warehouse
 from tripflow.sources.inputs import read_spread, read_table
+from tripflow.streaming.ingestion import unique_message_log
 
 
 @pytest.fixture
@@ -45,6 +51,22 @@ def test_the_daily_report_pushes_its_day_into_the_scan(spark, generated, plan_of
     assert "LessThan(window_start," in plan_of(revenue.revenue_last_day(spark, generated))
 
 
+def test_the_probe_for_the_last_day_skips_the_bodies_of_older_uploads(spark, generated, plan_of):
+    probe = newest_uploads(read_table(spark, generated, "ride_archive"))
+    assert "GreaterThanOrEqual(uploaded_at," in plan_of(archived_trips(probe))
+    assert plan_of(revenue.latest_day(spark, generated)).count("body:string") == 1
+
+
+def test_the_retry_filter_asks_its_log_only_for_the_times_of_the_batch(spark, tmp_path, plan_of):
+    log = unique_message_log(spark, str(tmp_path / "log"))
+    records = [record(n, "{}", at(minutes=-n)) for n in range(1, 600)]
+    log.append(topic(spark, records).withColumn("content_id", content_id()))
+    [file] = data_files(tmp_path)
+    assert pq.read_metadata(file).row_group(0).column(2).statistics.has_min_max
+    compared = log.around(topic(spark, [records[5], records[500]]))
+    assert "GreaterThanOrEqual(msg_time," in plan_of(compared) and compared.count() == 2
+
+
 @pytest.mark.parametrize("query", [revenue.top_clients_and_drivers, maps.map_point_sample])
 def test_leaders_are_picked_before_the_shuffle(spark, generated, plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, generated)))

@@ -28,17 +28,21 @@ def _may_be_stamped_since(day: date) -> Column:
     return body.rlike(recent_stamp) | body.rlike(_KEY_ESCAPE)
 
 
+def newest_uploads(uploads: DataFrame) -> DataFrame:
+    """The last few uploads. Their time is found first, so that the scan can skip older bodies."""
+    times = uploads.select("uploaded_at").orderBy(F.desc("uploaded_at")).limit(PROBED_UPLOADS)
+    since = F.timestamp_micros(F.lit(times.select(F.unix_micros(F.min("uploaded_at"))).first()[0]))
+    return uploads.where(F.col("uploaded_at") >= since).limit(PROBED_UPLOADS)
+
+
 def recent_trips(uploads: DataFrame) -> DataFrame:
     """Archived trips that include all those of the last day, and few from the days before.
 
-    The newest uploads, found by their times alone, give a day that the last one cannot precede.
-    Every body is then glanced at once, which costs a fraction of parsing it, and passed over only
-    if it is certainly older.
+    The newest uploads give a day that the last one cannot precede. Every body is then glanced at,
+    which costs a fraction of parsing it, and passed over only if it is certainly older.
     """
-    times = uploads.select("uploaded_at").orderBy(F.desc("uploaded_at")).limit(PROBED_UPLOADS)
-    since = F.timestamp_micros(F.lit(times.select(F.unix_micros(F.min("uploaded_at"))).first()[0]))
-    newest = uploads.where(F.col("uploaded_at") >= since).limit(PROBED_UPLOADS)
-    known_day = archived_trips(newest).select(utc_day(F.max("agent_timestamp"))).first()[0]
+    newest = archived_trips(newest_uploads(uploads))
+    known_day = newest.select(utc_day(F.max("agent_timestamp"))).first()[0]
     if known_day:
         uploads = uploads.where(_may_be_stamped_since(known_day))
     return archived_trips(uploads)
