@@ -60,6 +60,12 @@ def test_a_small_batch_meets_as_few_stored_keys_however_full_its_day_is(spark, w
     assert ids(warehouse.missing(scattered)) == [1_408, 1_419]
 
 
+def test_a_key_is_found_even_under_a_stamp_from_before_the_present_calendar(spark, warehouse):
+    ancient = frame(spark, "rides", [ride(1, time=at().replace(year=1_000))])
+    warehouse.append(ancient)
+    assert ids(warehouse.missing(ancient)) == []
+
+
 def test_stored_keys_are_found_however_many_there_are(warehouse, rides, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 2)
     monkeypatch.setattr(tables, "MAX_STRETCHES", 0)

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tripflow.functions.json_text import to_json_text
-from tripflow.functions.times import HOUR_SECONDS, parse_stamp, period_number, stamp_text, utc_day
+from tripflow.functions.times import (
+    HOUR_SECONDS,
+    SECOND_MICROS,
+    parse_stamp,
+    period_number,
+    stamp_text,
+    utc_day,
+)
 from tripflow.schemas import DATE, LONG, RECORD_ID, RECORD_KEY, TEXT, TIME, struct
 
 SEGMENT_OFFSETS = 2**22
@@ -46,22 +53,28 @@ BY_SEGMENT = Split("segment", TEXT, _segment)
 
 @dataclass(frozen=True)
 class Order:
-    """The column that files are sorted by, and a way to cut its values into short stretches.
+    """The column that files are sorted by, as whole numbers that are cut into stretches.
 
-    It must be the same in all rows with one key. Looking for keys then reads only the stretches of
-    the files in which they can lie.
+    It must not be null, and be the same in all rows with one key. Looking for keys then reads only
+    the stretches of the files in which they can lie.
     """
 
     column: str
-    stretch: Callable[[], Column]
+    stretch: int
+    to_number: Callable[[str], Column] = F.col
+    from_number: Callable[[Column], Column] = F.lit
+
+    def between(self, low: int, high: int) -> Column:
+        """A test of the stored column, which a Parquet scan can apply to its statistics."""
+        return F.col(self.column).between(*(self.from_number(F.lit(end)) for end in (low, high)))
 
 
 def by_time(time: str) -> Order:
     """Files in order of a time column, searched minute by minute."""
-    return Order(time, lambda: period_number(time, 60))
+    return Order(time, 60 * SECOND_MICROS, F.unix_micros, F.timestamp_micros)
 
 
-BY_OFFSET = Order("msg_offset", lambda: F.shiftright("msg_offset", 16))
+BY_OFFSET = Order("msg_offset", 2**16)
 
 
 def parquet_options(schema: StructType) -> dict[str, str]:

@@ -83,13 +83,13 @@ class AppendTable:
         order = self.layout.order
         if not order:
             return self.read(self.parts_of(rows))
-        value = F.col(order.column)
-        stretches = rows.groupBy(self._part(), order.stretch()).agg(F.min(value), F.max(value))
-        touched = stretches.limit(MAX_STRETCHES + 1).toArrow()
+        number = order.to_number(order.column)
+        stretches = rows.groupBy(self._part(), F.floor(number / order.stretch))
+        touched = stretches.agg(F.min(number), F.max(number)).limit(MAX_STRETCHES + 1).toArrow()
         if touched.num_rows > MAX_STRETCHES:
             return self.read(self.parts_of(rows))
         parts, _, lows, highs = (column.to_pylist() for column in touched.columns)
-        tests = (value.between(low, high) for low, high in _covering(sorted(zip(lows, highs))))
+        tests = (order.between(low, high) for low, high in _covering(sorted(zip(lows, highs))))
         return self.read(set(parts)).where(reduce(or_, tests, F.lit(False)))
 
     def missing(self, rows: DataFrame) -> DataFrame:
