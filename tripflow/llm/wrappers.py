@@ -9,6 +9,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 from tripflow.llm.dom import Block, Element, Page
@@ -132,11 +133,11 @@ class Wrapper:
         self._prose = self._mean_prose(pages)
 
     def _fullest_slot(self) -> Slot | None:
-        """The slot that holds the most distinct text."""
-        filled = ((slot, block.text) for own in self._filled.values() for slot, block in own)
+        """The slot that holds the most distinct text outside links."""
+        distinct = {(slot, block.text): block for slot, block in chain(*self._filled.values())}
         volumes = Counter()
-        for slot, text in dict.fromkeys(filled):
-            volumes[slot] += len(text)
+        for (slot, text), block in distinct.items():
+            volumes[slot] += len(text) - block.link_chars
         weighed = {slot: chars * _weight(slot.parent or slot) for slot, chars in volumes.items()}
         return max(weighed, key=weighed.get, default=None)
 
