@@ -25,6 +25,7 @@ from tripflow.llm.words import Words
 from tripflow.workspace import materialize
 
 END = "END"  # Words are in lower case, so none of them is this token.
+# A longer word is predicted through the root, like a rare one, which bounds the nodes in bytes.
 MAX_SYMBOL_BYTES = 64
 
 
@@ -215,7 +216,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
     known = (
         scored.select("row", F.explode("rare").alias("key"))
-        .join(tree.vocabulary.hint("shuffle_hash"), "key")
+        .join(tree.vocabulary, "key")
         .groupBy("row")
         .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
     )
