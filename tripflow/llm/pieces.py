@@ -5,7 +5,7 @@ The ``sentencepiece`` package only reads the model file. Tasks encode with ``Pre
 
 import os
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 REMEMBERED_BYTES = 80 * 2**20
 _BYTES_PER_ENTRY = 120
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 # What Python decodes stray bytes to with ``surrogateescape``, each mapped to U+FFFD.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 # Other kinds of model, and other normalizations, encode this differently.
@@ -33,7 +34,8 @@ _PROBE = " Unbelievable  ﬁndings:\tcafé Ａ 12345 internationalization\n\U00
 class PieceModel:
     """A vocabulary: its ordinary pieces, its ids for single bytes, and what each id decodes to.
 
-    ``openings`` holds what an id decodes to at the start of a text, without its space mark.
+    Space marks are held as the spaces that they stand for. ``openings`` holds what an id decodes to
+    at the start of a text, without the space that encoding puts there.
     """
 
     pieces: dict[int, tuple[str, float]]
@@ -58,33 +60,31 @@ class PieceModel:
             elif source.is_control(piece) or source.is_unknown(piece):
                 surface = opening = source.decode([piece]).encode()
             else:
+                text = text.replace(SPACE_MARK, " ")
                 pieces[piece] = text, source.get_score(piece)
-                surface = text.replace(SPACE_MARK, " ").encode()
-                opening = surface.removeprefix(b" ")
+                surface, opening = text.encode(), text.removeprefix(" ").encode()
             surfaces.append(surface)
             openings.append(opening)
         ordered = [piece for _, piece in sorted(byte_ids.items())]
         model = cls(pieces, ordered, pa.array(surfaces), pa.array(openings))
-        if (
-            len(byte_ids) != 256
-            or any(SPACE_MARK in text.lstrip(SPACE_MARK) for text, _ in pieces.values())
-            or model.encoder()(pa.array([_PROBE])).to_pylist() != [source.encode(_PROBE)]
-        ):
-            raise ValueError(f"{path} is no byte-pair model of plain words with byte fallback")
+        expected = [source.encode(_PROBE)]
+        if len(byte_ids) != 256 or model.encoder()(pa.array([_PROBE])).to_pylist() != expected:
+            raise ValueError(f"{path} is no byte-pair model of unchanged text with byte fallback")
         return model
 
     def encoder(self) -> Callable[[pa.Array], pa.Array]:
         """A function from texts to lists of ids, which remembers the words that it has met."""
         memory = _WordMemory(PrefixEncoder(self.pieces, self.byte_ids))
+        separable = _separable_pairs(text for text, _ in self.pieces.values())
 
         def encode(texts: pa.Array) -> pa.Array:
-            lists = _marked_words(texts)
-            words = lists.flatten().dictionary_encode()
+            words, first_words = _cut_words(texts, separable)
+            words = words.dictionary_encode()
             distinct = words.dictionary.to_numpy(zero_copy_only=False)
             packed = pa.array([memory[word] for word in distinct], pa.large_binary())
             data, offsets = utf8_bytes(packed.take(words.indices))
             ids = data.view(np.int32)
-            return as_lists(ids, np.diff(offsets[lists.offsets.to_numpy()]) // ids.itemsize)
+            return as_lists(ids, np.diff(offsets[first_words]) // ids.itemsize)
 
         return encode
 
@@ -119,15 +119,31 @@ class _WordMemory(dict):
         return packed
 
 
-def _marked_words(texts: pa.Array) -> pa.ListArray:
-    """Each text cut before every run of space marks, where no piece can span the cut.
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.intp) << 8 | data[1:]
 
-    A mark stands for each space, and for the start of any text but the empty one.
+
+def _separable_pairs(pieces: Iterable[str]) -> np.ndarray:
+    """For each pair of bytes, whether no character and no piece holds them side by side."""
+    separable = np.ones((256, 256), bool)
+    separable[:, _CONTINUATION_BYTES] = False
+    separable.flat[_byte_pairs(np.frombuffer(b"\xff".join(map(str.encode, pieces)), "u1"))] = False
+    return separable.ravel()
+
+
+def _cut_words(texts: pa.Array, separable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut wherever no piece can span the cut, and where each one's words begin.
+
+    Every text but the empty one gets a space in front.
     """
     started = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
-    spaced = pc.replace_substring(started, SPACE_MARK, " ")
-    marked = pc.replace_substring(spaced, " ", " " + SPACE_MARK)
-    return pc.split_pattern(pc.replace_substring(marked, SPACE_MARK + " ", SPACE_MARK), " ")
+    data, offsets = utf8_bytes(pc.replace_substring(started, SPACE_MARK, " "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = separable[_byte_pairs(data)]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, offsets)
 
 
 def _as_text(data: bytes) -> str:
