@@ -48,6 +48,14 @@ def test_shards_are_even_mixed_and_independent_of_partitioning(spark):
     assert rows != by_id(with_shard(docs, 7, seed=1, bucket_bytes=2_000))
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_scattered_too(spark):
+    rows = [*[(0, "again")] * 300, *((n, str(n)) for n in range(1, 601))]
+    placed = dicts(with_shard(table(spark, "doc_id long, text string", rows), 9, bucket_bytes=500))
+    assert_even_and_gapless(placed, 9)
+    repeats = Counter(row["shard"] for row in placed if row["doc_id"] == 0)
+    assert repeats.total() == 300 and max(repeats.values()) < 55
+
+
 def test_the_files_hold_every_odd_row_once_and_in_order(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (3, "one"), (None, None), (99, "long " * 600_000)]
     docs = with_strays(table(spark, "doc_id long, text string", rows), "shard", "bucket", "doc")

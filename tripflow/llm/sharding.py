@@ -18,6 +18,7 @@ from tripflow.workspace import materialize
 RECORD_OVERHEAD = 16
 BUCKET_BYTES = 16 * 2**20
 BUCKET_ROWS = 2**15
+MAX_REPEATS = 16
 # SQL arrays cannot be changed in place. Holding the deck in piles lets a swap copy only two.
 _PILE = 128
 
@@ -64,23 +65,45 @@ def fisher_yates(size: Column, seed: Column) -> Column:
     return F.aggregate(F.sequence(last, F.lit(0), F.lit(-1)), in_order, swap, F.flatten)
 
 
+def _with_draws(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``doc`` with its random ``draw``, and a stored table of just the draws and sizes.
+
+    Repeats of one row would all draw the same bucket. If there are many they are salted, and stored
+    so that a recomputation cannot salt them differently.
+    """
+    drawn = docs.select(
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+        record_size().alias("size"),
+        F.struct("*").alias("doc"),
+    )
+    draws = materialize(drawn.drop("doc"))
+    crowded = materialize(draws.groupBy("draw").count().where(F.col("count") > MAX_REPEATS))
+    if crowded.isEmpty():
+        return drawn, draws
+    salted = F.xxhash64("draw", F.monotonically_increasing_id())
+    repeats = materialize(drawn.join(crowded, "draw", "semi").withColumn("draw", salted))
+    drawn, draws = (rows.join(crowded, "draw", "anti") for rows in (drawn, draws))
+    return drawn.union(repeats), draws.union(repeats.drop("doc"))
+
+
 def with_shard(
     docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``: the document's place in it, from 0 without gaps.
 
-    The shards' row counts are at most one apart. The result depends on the parameters and on the
-    documents' ids and texts, but not on partitioning. Copies of a text scatter like any other
-    documents. Null ids and texts are placed too, and each repeat of a whole row gets its own slot.
+    The shards' row counts are at most one apart. Copies of a text scatter like any other documents.
+    Null ids and texts are placed too, and each repeat of a whole row gets its own slot. The result
+    depends on the parameters and on the documents' ids and texts, but not on partitioning, unless a
+    row is repeated more than ``MAX_REPEATS`` times.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    draws = materialize(docs.select(draw.alias("draw"), record_size().alias("size")))
+    drawn, draws = _with_draws(docs.drop("shard", "slot"), seed)
     rows, size = draws.agg(F.count("*"), F.sum("size")).first()
     buckets = max(math.ceil((size or 0) / bucket_bytes), math.ceil(rows / BUCKET_ROWS), 1)
 
-    counts = draws.groupBy(F.pmod("draw", F.lit(buckets)).alias("bucket")).count()
+    bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
+    counts = draws.groupBy(bucket).count()
     # Dealing the counts out first makes each bucket's own task work out its order.
     orders = (
         with_running_totals(counts, ["bucket"], {"end": F.col("count")})
@@ -91,15 +114,13 @@ def with_shard(
             fisher_yates(F.col("count"), F.xxhash64(F.lit(seed), "bucket")).alias("order"),
         )
     )
-    scattered = docs.drop("shard", "slot").select(
-        F.struct("*").alias("doc"), F.pmod(draw, F.lit(buckets)).alias("bucket")
-    )
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("doc.doc_id", "doc.text"))
     place = F.col("start") + F.element_at("order", F.col("arrival"))
     shard = _quotient(place * shards, max(rows, 1))
     first_place = _quotient(shard * rows + shards - 1, shards)
     return (
-        scattered.withColumn("arrival", arrival)
+        drawn.select("doc", bucket)
+        .withColumn("arrival", arrival)
         .join(orders.hint("shuffle_hash"), "bucket")
         .select("doc.*", shard.cast("int").alias("shard"), (place - first_place).alias("slot"))
     )
