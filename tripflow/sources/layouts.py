@@ -24,11 +24,12 @@ _TIME_TYPE_SETTING = "spark.sql.parquet.outputTimestampType"
 
 @dataclass(frozen=True)
 class Split:
-    """The derived column whose values name a table's folders."""
+    """The derived column whose values name a table's folders, which may be ``small`` by nature."""
 
     name: str
     data_type: DataType
     value: Callable[[], Column]
+    small: bool = False
 
 
 def by_day(time: str, name: str = "trip_date") -> Split:
@@ -36,9 +37,9 @@ def by_day(time: str, name: str = "trip_date") -> Split:
     return Split(name, DATE, lambda: utc_day(time))
 
 
-def by_hour(time: str, name: str) -> Split:
+def by_hour(time: str, name: str, small: bool = False) -> Split:
     """One folder for each hour of a time column, numbered from the epoch."""
-    return Split(name, LONG, lambda: period_number(time, HOUR_SECONDS))
+    return Split(name, LONG, lambda: period_number(time, HOUR_SECONDS), small)
 
 
 def _segment() -> Column:
@@ -123,13 +124,16 @@ class Layout:
 
     def _arranged(self, rows: DataFrame, regroup: bool, *columns: Column | str) -> DataFrameWriter:
         folder = [self.split.value().alias(self.split.name)] if self.split else []
-        rows = rows.select(*columns, *folder)
-        if regroup:
+        rows, names = rows.select(*columns, *folder), list(self.folder_columns)
+        if regroup and self.split and self.split.small:
+            # Opening files is most of the work here, and rebalance would leave it all to one task.
+            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *names)
+        elif regroup:
             # Unlike repartition, rebalance spreads a very large folder over many tasks.
-            rows = rows.hint("rebalance", *self.folder_columns)
+            rows = rows.hint("rebalance", *names)
         if self.order:
-            rows = rows.sortWithinPartitions(*self.folder_columns, self.order.column)
-        return rows.write.partitionBy(*self.folder_columns)
+            rows = rows.sortWithinPartitions(*names, self.order.column)
+        return rows.write.partitionBy(*names)
 
 
 def record_layout(*parts: StructType, **fields: DataType) -> Layout:

@@ -78,7 +78,7 @@ _DEMAND_TALLY = Tally(
     layout=Layout(
         struct(window_start=TIME, window_end=TIME, cell_lat=LONG, cell_lon=LONG, requests=LONG),
         key=["window_start", "window_end", *CELL],
-        split=by_hour("window_start", "window_hour"),
+        split=by_hour("window_start", "window_hour", small=True),
     ),
     partials=_as_demand_rows,
     merge={"requests": F.sum},
