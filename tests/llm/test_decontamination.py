@@ -48,13 +48,14 @@ def test_windows_are_found_at_any_place_in_any_case_and_punctuation(spark, max_b
     assert_rows(contamination_report(docs, spans), plain_report(texts, items))
 
 
+@pytest.mark.parametrize("max_bytes", [0, 2**20])
 @pytest.mark.parametrize("width, percent", [(3, 100), (1, 80), (2, 60)])
-def test_the_prefix_filter_loses_no_passage(spark, width, percent):
+def test_the_prefix_filter_loses_no_passage(spark, width, percent, max_bytes):
     draw = random.Random(percent)
     texts = [" ".join(draw.choices("aaabbcd", k=draw.randrange(40))) for _ in range(60)]
     items = [(n, " ".join(draw.choices("aaabbcd", k=draw.randint(4, 9)))) for n in range(12)]
     docs = documents(spark, texts)
-    spans = benchmark_spans(docs, table(spark, ITEM, items), 6, width, percent)
+    spans = benchmark_spans(docs, table(spark, ITEM, items), 6, width, percent, max_bytes)
     assert_rows(contamination_report(docs, spans), plain_report(texts, items, 6, width, percent))
 
 
@@ -66,9 +67,11 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found_without_python(spark)
     assert_rows(spans, [(0, 400_000, 10, ["1"])])
 
 
-def test_repeated_rows_and_null_ids(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
+def test_repeated_rows_and_null_ids(spark, max_broadcast_bytes):
     docs = table(spark, "doc_id long, text string", [(1, "a b c"), (1, "a b c"), (None, "x y")])
-    spans = benchmark_spans(docs, table(spark, ITEM, [(7, "a b"), (None, "y")]))
+    benchmark = table(spark, ITEM, [(7, "a b"), (None, "y")])
+    spans = benchmark_spans(docs, benchmark, max_broadcast_bytes=max_broadcast_bytes)
     expected = [(1, 3, 2, ["7"]), (1, 3, 2, ["7"]), (None, 2, 1, [])]
     assert_rows(contamination_report(docs, spans), expected)
 
@@ -78,3 +81,4 @@ def test_empty_tables(spark):
     untouched = contamination_report(docs, benchmark_spans(docs, benchmark.limit(0)))
     assert_rows(untouched, [(0, 2, 0, [])])
     assert_rows(benchmark_spans(docs.limit(0), benchmark), [])
+    assert_rows(benchmark_spans(docs.limit(0), benchmark, max_broadcast_bytes=0), [])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.columns import evaluated_once
 from tripflow.llm.columns import or_empty
+from tripflow.llm.key_filter import KeyFilter
 from tripflow.workspace import materialize
 
 # Words are made of ASCII letters and digits, and of all characters beyond ASCII.
@@ -84,6 +85,8 @@ def _prefixes(
     ).withColumn("shingle", F.coalesce(*of_width))
     if small:
         occurrences = occurrences.join(F.broadcast(shingles.select("shingle")), "shingle", "semi")
+    else:
+        occurrences = KeyFilter.of(shingles, "shingle").possible(occurrences.select("shingle"))
     rarity = Window.partitionBy("window").orderBy(F.col("count").asc_nulls_first(), "offset")
     return (
         shingles.join(occurrences.groupBy("shingle").count(), "shingle", "left")
@@ -93,6 +96,26 @@ def _prefixes(
     )
 
 
+def _candidates(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Each window at each ``start`` that one of its rare shingles and the text's length allow."""
+    return (
+        occurrences.join(prefixes, "shingle")
+        .withColumn("start", F.col("position") - F.col("offset"))
+        .where(F.col("start").between(0, F.col("n_words") - F.col("length")))
+    )
+
+
+def _shuffled_candidates(
+    worded: DataFrame, occurrences: DataFrame, prefixes: DataFrame
+) -> DataFrame:
+    """``_candidates`` for which only likely shingles, and then their documents, are shuffled."""
+    likely = KeyFilter.of(prefixes, "shingle").possible(occurrences.drop("words"))
+    found = materialize(_candidates(likely, prefixes.hint("merge")).distinct())
+    suspects = KeyFilter.of(found, "doc_id").possible(worded)
+    same = F.col("found_in").eqNullSafe(F.col("doc_id"))
+    return found.withColumnRenamed("doc_id", "found_in").join(suspects.hint("merge"), same)
+
+
 def _shared_shingles() -> Column:
     """How many shingles ``passage`` has at the same offsets as ``window``."""
 
@@ -119,7 +142,7 @@ def benchmark_spans(
     once, and an item with a null id is found but not listed.
 
     With a benchmark of up to ``max_broadcast_bytes``, documents are searched where they lie. A
-    larger one is joined through shuffles, with the same result.
+    larger one is joined through shuffles of what a ``KeyFilter`` lets pass, with the same result.
     """
     if not 0 < containment_percent <= 100 or min(window_words, shingle_words) < 1:
         raise ValueError("windows and shingles need words, and a containment of 1 to 100 percent")
@@ -130,15 +153,10 @@ def benchmark_spans(
     worded = docs.select("doc_id", evaluated_once(_words()).alias("words"))
     occurrences = _occurrences(worded, widths)
     prefixes = materialize(_prefixes(windows, occurrences, widths, small))
-    candidates = (
-        occurrences.join(F.broadcast(prefixes) if small else prefixes.hint("merge"), "shingle")
-        .withColumn("start", F.col("position") - F.col("offset"))
-        .where(F.col("start").between(0, F.col("n_words") - F.col("length")))
-    )
-    if not small:
-        # A document's words are fetched afterwards, not shuffled along with each of its shingles.
-        thin = candidates.drop("words").withColumnRenamed("doc_id", "found_in").distinct()
-        candidates = thin.join(worded, F.col("found_in").eqNullSafe(F.col("doc_id")))
+    if small:
+        candidates = _candidates(occurrences, F.broadcast(prefixes))
+    else:
+        candidates = _shuffled_candidates(worded, occurrences, prefixes)
     passage = evaluated_once(F.slice("words", F.col("start") + 1, F.col("length")))
     return (
         candidates.withColumn("passage", passage)
