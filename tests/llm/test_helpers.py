@@ -46,6 +46,8 @@ def test_short_and_long_lists_select_the_same_documents(spark, max_broadcast):
     assert kept.columns == dropped.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(2,), (2,)])
     assert_rows(dropped.select("doc_id"), [(1,), (3,), (None,)])
+    with_null = table(spark, "doc_id int", [(None,), (3,)])
+    assert_rows(drop_listed(docs, with_null, max_broadcast).select("doc_id"), [(1,), (2,), (2,)])
 
 
 def test_one_row_is_left_of_each_id(spark):

@@ -1,33 +1,50 @@
-"""Keeping or dropping documents by a table of their ids."""
+"""Keeping or dropping documents by a table of their ids.
+
+A short list goes to the documents. Of a long one only a ``KeyFilter`` does, and the documents that
+it lets pass are shuffled, but never sorted.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.key_filter import KeyFilter
 from tripflow.workspace import materialize
 
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def _joinable(ids: DataFrame, max_broadcast: int) -> DataFrame:
-    """A short list goes to the documents. For a long one they are shuffled, but never sorted."""
-    ids = materialize(ids.select("doc_id").distinct())
-    return F.broadcast(ids) if ids.count() <= max_broadcast else ids.hint("shuffle_hash")
+def _distinct_ids(ids: DataFrame) -> DataFrame:
+    return materialize(ids.select("doc_id").distinct())
+
+
+def _unlisted(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    same = F.col("docs.doc_id").eqNullSafe(F.col("listed.doc_id"))
+    return docs.alias("docs").join(ids.alias("listed"), same, "anti")
 
 
 def keep_listed(
     docs: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS
 ) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``."""
-    return docs.join(_joinable(ids, max_broadcast), "doc_id", "semi")
+    ids = _distinct_ids(ids)
+    if ids.count() <= max_broadcast:
+        return docs.join(F.broadcast(ids), "doc_id", "semi")
+    possible = KeyFilter.of(ids, "doc_id").possible(docs)
+    return possible.join(ids.hint("shuffle_hash"), "doc_id", "semi")
 
 
 def drop_listed(
     docs: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS
 ) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``. Null counts as an id."""
-    listed = _joinable(ids, max_broadcast).alias("listed")
-    same = F.col("docs.doc_id").eqNullSafe(F.col("listed.doc_id"))
-    return docs.alias("docs").join(listed, same, "anti")
+    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``. Null counts as an id.
+
+    For a long list, ``docs`` is read twice instead of being shuffled whole.
+    """
+    ids = _distinct_ids(ids)
+    if ids.count() <= max_broadcast:
+        return _unlisted(docs, F.broadcast(ids))
+    listed = KeyFilter.of(ids, "doc_id")
+    return listed.ruled_out(docs).union(_unlisted(listed.possible(docs), ids.hint("shuffle_hash")))
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
