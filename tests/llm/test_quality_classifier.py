@@ -5,7 +5,16 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, labelled, prose, spoiled, with_strays
-from tripflow.llm.byte_network import CHUNK_BYTES, FILTER_BYTES, ByteNetwork, cut_chunks
+from tripflow.llm.byte_network import (
+    CHUNK_BYTES,
+    ECHO,
+    ECHO_BYTES,
+    ECHO_REACH,
+    FILTER_BYTES,
+    ByteNetwork,
+    cut_chunks,
+    mark_echoes,
+)
 from tripflow.llm.quality_classifier import fit_quality_network, with_quality_score
 
 
@@ -27,6 +36,29 @@ def test_chunks_hold_every_run_of_their_own_text_and_no_other():
         assert len(own) and found == runs(text.encode())
 
 
+def test_echoes_are_those_that_a_plain_search_finds():
+    chunks, _ = cut_chunks(pa.array([prose(1), "one one two two été été", *ODD_TEXTS[1:]]))
+    for chunk, marked in zip(map(bytes, chunks), mark_echoes(chunks)):
+        expected = bytearray(chunk)
+        for end in range(ECHO_BYTES, len(chunk.rstrip(b"\xff")) + 1):
+            start = end - ECHO_BYTES
+            if chunk[start:end] in chunk[max(start - ECHO_REACH, 0) : end - 1]:
+                expected[end - 1] = ECHO
+        assert bytes(marked) == expected
+
+
+def test_texts_that_only_repeat_their_words_are_learned_as_poor(spark):
+    def doubled(text: str) -> str:
+        return " ".join(f"{word} {word}" for word in text.split())
+
+    # Made-up prose, in every other text of which each word is said twice.
+    docs = documents(spark, [prose(n) if n % 2 else doubled(prose(n, 40)) for n in range(160)])
+    labels = docs.where("doc_id < 100").selectExpr("doc_id", "doc_id % 2 AS quality")
+    taught = fit_quality_network(docs, labels, steps=100)
+    unseen = by_id(with_quality_score(docs.where("doc_id >= 100"), taught))
+    assert [row["predicted"] for row in unseen] == [0, 1] * 30
+
+
 def test_gradients_agree_with_finite_differences():
     draw = np.random.default_rng(0)
     start = ByteNetwork.untrained(draw, 0.5)

@@ -2,7 +2,8 @@
 
 A text is covered with overlapping chunks. Filters slide over the embedded bytes of a chunk and are
 max-pooled, a hidden layer turns the maxima into the chunk's log-odds, and the mean over all chunks
-gives the text's probability.
+gives the text's probability. A filter is too short to see a word being repeated, so bytes that only
+echo those just before them are marked for it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,7 +20,8 @@ FILTER_BYTES = 5
 EMBEDDING_SIZE, FILTERS, HIDDEN_UNITS = 8, 32, 16
 # Chunks overlap just enough for every run of FILTER_BYTES to lie wholly in one of them.
 _STRIDE = CHUNK_BYTES - FILTER_BYTES + 1
-_PADDING = 0xFF  # No UTF-8 text holds this byte.
+_PADDING, ECHO = 0xFF, 0xFE  # No UTF-8 text holds these bytes.
+ECHO_BYTES, ECHO_REACH = 4, 16
 _CHUNKS_PER_PRODUCT = 24
 
 
@@ -40,6 +42,20 @@ def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return chunks, counts
 
 
+def mark_echoes(chunks: np.ndarray) -> np.ndarray:
+    """``ECHO`` for each byte that ends a run of ``ECHO_BYTES`` seen within ``ECHO_REACH`` before.
+
+    Every chunk is looked at on its own, and its padding stays as it is.
+    """
+    runs = sliding_window_view(chunks, ECHO_BYTES, axis=1).view(f"u{ECHO_BYTES}")[:, :, 0].T.copy()
+    echoes = np.zeros(chunks.T.shape, bool)
+    for lag in range(1, ECHO_REACH + 1):
+        echoes[lag + ECHO_BYTES - 1 :] |= runs[lag:] == runs[:-lag]
+    marked = chunks.copy()
+    marked[echoes.T & (chunks != _PADDING)] = ECHO
+    return marked
+
+
 def _text_probabilities(log_odds: np.ndarray, counts: np.ndarray) -> np.ndarray:
     means = np.add.reduceat(log_odds.astype(float), offsets_of(counts)[:-1]) / counts
     return 0.5 + 0.5 * np.tanh(means / 2)

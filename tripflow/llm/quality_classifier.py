@@ -5,7 +5,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripflow.llm.batches import with_text_columns
-from tripflow.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks, train_network
+from tripflow.llm.byte_network import (
+    CHUNK_BYTES,
+    ByteNetwork,
+    cut_chunks,
+    mark_echoes,
+    train_network,
+)
 from tripflow.llm.sampling import balanced_sample, collect_examples
 
 
@@ -29,7 +35,7 @@ def fit_quality_network(
         middles = (np.arange(chunks_per_example) + 0.5) / chunks_per_example
         by_text = np.split(chunks, np.cumsum(counts)[:-1])
         picked = (own[np.unique((middles * len(own)).astype(int))] for own in by_text)
-        return {"chunks": [own.tobytes() for own in picked]}
+        return {"chunks": [mark_echoes(own).tobytes() for own in picked]}
 
     sample = balanced_sample(docs, labels, "quality", max_examples)
     examples = collect_examples(with_text_columns(sample, spaced_chunks, "chunks binary"), "chunks")
@@ -49,7 +55,8 @@ def with_quality_score(docs: DataFrame, network: ByteNetwork, threshold: float =
     """
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        scores = network.probabilities(*cut_chunks(texts))
+        chunks, counts = cut_chunks(texts)
+        scores = network.probabilities(mark_echoes(chunks), counts)
         return {"score": scores, "predicted": (scores >= threshold).astype(np.int32)}
 
     return with_text_columns(docs, score, "score double, predicted int")
