@@ -36,6 +36,14 @@ def test_a_scratch_folder_takes_nothing_else_with_it(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["kept"]
 
 
+def test_a_small_cached_batch_does_not_keep_all_shuffle_partitions(spark):
+    cluster_sized = spark.newSession()
+    cluster_sized.conf.set("spark.sql.shuffle.partitions", "1000")
+    with workspace.cached(cluster_sized.range(100).selectExpr("id % 50").distinct()) as batch:
+        assert batch.count() == 50
+        assert batch.select("*").rdd.getNumPartitions() == 1
+
+
 def test_a_table_that_is_not_small_is_refused_rather_than_cut_short(spark):
     assert len(workspace.collect_small(spark.range(5), "things", limit=5)) == 5
     with pytest.raises(ValueError, match="at most 5 things"):

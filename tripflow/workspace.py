@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_COLLECTED_ROWS = 100_000
+_MERGE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 T = TypeVar("T")
 
@@ -55,6 +56,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of one block. Lost partitions are recomputed."""
+    # By default a cache keeps every shuffle partition: thousands of tasks for the smallest batch.
+    rows.sparkSession.conf.set(_MERGE_CACHED_SETTING, "true")
     rows.persist()
     try:
         yield rows
