@@ -4,9 +4,10 @@ Rows are delivered unchanged and in their order of arrival, in instalments. Afte
 runs until it has drained its source and stops, as it does under a scheduler.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,31 +18,50 @@ from tripflow.sources.layouts import parquet_options
 from tripflow.sources.topics import Feed, FileFeed
 from tripflow.workspace import collect_small, shared_folder
 
+MAX_INTAKE = 50_000_000
+_MAX_FILES_PER_TASK = 8
 _ROW_GROUP_BYTES = 2 * 2**20
 
 # Starts a job on a feed, with its progress kept under a checkpoint folder.
 StartJob = Callable[[Feed, str], StreamingQuery]
 
 
-def _instalment(rows: DataFrame, count: int, position: Column, lane: Column) -> Column:
+def _measure_lanes(rows: DataFrame, position: Column, lane: Column) -> list[Row]:
+    """The ``key`` of each lane, its ``low`` and ``high`` position, and its ``size`` in rows."""
+    lanes = rows.groupBy(lane).agg(F.min(position), F.max(position), F.count("*"))
+    return collect_small(lanes.toDF("key", "low", "high", "size"), "topic partitions")
+
+
+def _instalment(lanes: Sequence[Row], count: int, position: Column, lane: Column) -> Column:
     """Which of ``count`` equal stretches of its lane's range of ``position`` a row lies in."""
-    position = position.cast("double")
-    ends = rows.groupBy(lane.alias("lane")).agg(F.min(position), F.max(position))
-    ranges = collect_small(ends, "topic partitions")
-    start = lookup({key: low for key, low, _ in ranges}, lane)
-    length = lookup({key: high - low + 1 for key, low, high in ranges}, lane)
+    start = lookup({own.key: own.low for own in lanes}, lane)
+    length = lookup({own.key: own.high - own.low + 1 for own in lanes}, lane)
     return F.least(F.floor((position - start) / length * count), F.lit(count - 1))
 
 
 def replay(
-    rows: DataFrame, start: StartJob, position: Column, lane: Column | None = None, runs: int = 2
+    rows: DataFrame,
+    start: StartJob,
+    position: Column,
+    lane: Column | None = None,
+    runs: int = 2,
+    max_intake: int = MAX_INTAKE,
 ) -> None:
-    """Feed ``rows`` to a job by rising ``position``, over several runs on one checkpoint."""
-    spark = rows.sparkSession
-    instalment = _instalment(rows, runs, position, F.lit("all") if lane is None else lane)
+    """Feed ``rows`` to a job by rising ``position``, over at least ``runs`` runs on one checkpoint.
+
+    A large table takes as many more as keep the mean batch within ``max_intake`` rows. Rows of one
+    position always arrive together.
+    """
+    spark, position = rows.sparkSession, position.cast("double")
+    lane = F.lit("all") if lane is None else lane
+    lanes = _measure_lanes(rows, position, lane)
+    runs = max(runs, math.ceil(sum(own.size for own in lanes) / max_intake))
+    staged = rows.withColumn("run", _instalment(lanes, runs, position, lane))
+    if runs > _MAX_FILES_PER_TASK:
+        staged = staged.hint("rebalance", "run")
     # Small row groups let many tasks share even the few files of a small instalment.
     options = parquet_options(rows.schema) | {"parquet.block.size": _ROW_GROUP_BYTES}
-    writer = rows.withColumn("run", instalment).write.options(**options).partitionBy("run")
+    writer = staged.write.options(**options).partitionBy("run")
 
     with Folder(spark, shared_folder(spark)).scratch() as path:
         writer.parquet(f"{path}/waiting")
