@@ -38,6 +38,18 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     assert sum(one.filter(one["label"])["weight"].to_pylist()) == pytest.approx(0.6)
 
 
+def test_repeated_labels_neither_crowd_a_sample_nor_weigh_more(spark):
+    docs = documents(spark, map(str, range(100)))
+    labels = docs.withColumn("rare", F.col("doc_id") < 10)
+    copies = labels.where("rare").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    once, often = (
+        collect_examples(balanced_sample(docs, rows, "rare", 40), "text")
+        for rows in (labels, labels.union(copies.drop("copy")))
+    )
+    assert len(often) == 40
+    assert often.equals(once)
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 10])
 def test_short_and_long_lists_select_the_same_documents(spark, max_broadcast):
     docs = with_strays(table(spark, "doc_id long", [(1,), (2,), (2,), (3,), (None,)]), "listed")

@@ -19,7 +19,7 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     ``class_rows`` (the size of the whole class) and ``draw``. In the order of ``draw``, which does
     not depend on partitioning, every leading part of the sample is balanced too.
     """
-    labels = labels.select("doc_id", F.col(label).alias("label")).dropna()
+    labels = labels.select("doc_id", F.col(label).alias("label")).dropna().distinct()
     sizes = dict(collect_small(labels.groupBy("label").count(), "classes", MAX_CLASSES))
     class_rows = lookup(sizes, "label").cast("long")
     # About the row's place in a shuffle of its class.
@@ -32,7 +32,7 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     )
     return (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen.distinct()), "doc_id")
+        .join(F.broadcast(chosen), "doc_id")
         .groupBy("draw", "label", "class_rows")
         .agg(F.max("text").alias("text"))
     )
