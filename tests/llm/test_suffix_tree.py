@@ -5,10 +5,9 @@ import random
 from collections import Counter
 from itertools import product
 
-import numpy as np
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose, table, with_strays
 from tripflow.llm.suffix_tree import Growth, fit_suffix_tree, score_documents
 
@@ -78,12 +77,35 @@ def test_scores_are_those_of_the_definition_whose_predictions_add_up_to_one(spar
 
 
 def test_only_contexts_that_tell_more_than_their_suffix_are_retained(tree):
-    words, (_, pairs, triples) = tree.contexts.symbols.to_pylist(), tree.contexts.levels
-    retained = np.divmod(pairs.runs[triples.retained], len(words))
-    contexts = {(words[first], words[second]) for first, second in zip(*retained)}
+    contexts = {tuple(key.split()) for (key,) in tuples(tree.contexts.select("key"))}
     assert {("a", "x"), ("c", "x")} <= contexts and not {("x", "b"), ("x", "d")} & contexts
 
 
+@pytest.mark.parametrize(
+    "first, filler",
+    [("a", ["f " * 100_000] * 30), ("a" * 100, ["f " * 1_000])],
+    ids=["large", "long word"],
+)
+def test_a_context_needs_only_its_fixed_count(spark, first, filler):
+    texts = [f"{first} x b", "c x d", f"{first} x d"]
+    corpus = texts[:2] * 4 + filler
+    fitted, plain = fit_suffix_tree(documents(spark, corpus), GROWTH), PlainTree(corpus)
+    rows = by_id(score_documents(documents(spark, texts), fitted))
+    assert [row["score"] for row in rows] == pytest.approx(list(map(plain.score, texts)))
+
+
+def test_neither_a_small_shortcut_nor_full_screens_change_a_score(spark, monkeypatch):
+    monkeypatch.setattr("tripflow.llm.runs.MAX_SCREEN_SLOTS", 1)
+    monkeypatch.setattr("tripflow.llm.suffix_tree._BUCKET_BYTES", 2_000)
+    growth = Growth(min_count=2, context_factor=2, prior=5.0)
+    corpus = [f"{patterned(seed)} {prose(seed % 15, 12)}" for seed in range(80)]
+    fitted, plain = fit_suffix_tree(documents(spark, corpus), growth), PlainTree(corpus, growth)
+    texts = [*corpus[:8], "a x d", "a unknown b", ""]
+    expected = [(n, *plain.base_row(text), plain.score(text)) for n, text in enumerate(texts)]
+    for shortcut_bytes in (0, 1_000):
+        assert_rows(score_documents(documents(spark, texts), fitted, shortcut_bytes), expected)
+
+
 def test_unseen_text_is_likelier_in_its_own_order_than_shuffled(spark, tree):
     words = patterned(500).split()
     ordered, backwards = by_id(

@@ -4,43 +4,45 @@ The root predicts a token from its count in the corpus alone. A deeper node stan
 tokens, and is retained only if what follows them diverges from what their suffix predicts. A token
 is scored by the longest retained suffix of the text before it.
 
-The root is a table as large as the vocabulary, and stays one. The nodes below it concern only runs
-of tokens with a least share of the corpus. There cannot be more of those at any depth than one over
-that share, so they travel to the tasks.
+Every level is a table that grows with the corpus. A retained context scales all that its suffix
+predicts, and each token that it tells apart has a further factor. So the log probability of a text
+is a sum of terms, one for each occurrence of such a run, and a join finds them. The most frequent
+terms travel to the tasks, which spares the join most of its rows and changes no score.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import TextFunction, as_lists, summarize_texts, with_text_columns
-from tripflow.llm.words import Words
-from tripflow.workspace import materialize
+from tripflow.llm.batches import as_lists, summarize_texts, with_text_columns
+from tripflow.llm.runs import SEPARATOR, Runs, Screen, count_runs, packed
+from tripflow.llm.words import Words, first_appearances, pair_ids
+from tripflow.workspace import materialize, materialize_and_release
 
 END = "END"  # Words are in lower case, so none of them is this token.
-# A longer word is predicted through the root, like a rare one, which bounds the nodes in bytes.
-MAX_SYMBOL_BYTES = 64
+SHORTCUT_BYTES = 12 * 2**20
+_BYTES_PER_TERM = 20
+_BUCKET_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
 class Growth:
     """How a tree is grown and smoothed.
 
-    A run of tokens is told apart if it occurs ``min_count`` times and makes up ``min_share`` of the
-    corpus; a context needs ``context_factor`` times as much. A context is retained if its count
-    times its divergence from its suffix is ``min_gain`` nats for each token that it tells apart.
+    A run of tokens is told apart if it occurs ``min_count`` times, however large the corpus is; a
+    context needs ``context_factor`` times as much. A context is retained if its count times its
+    divergence from its suffix is ``min_gain`` nats for each token that it tells apart.
     Counts are lowered by ``discount``, and the suffix's prediction counts as ``prior`` more.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 3
     context_factor: int = 10
     min_gain: float = 1.0
@@ -49,20 +51,19 @@ class Growth:
 
 
 @dataclass(frozen=True)
-class Level:
-    """The frequent runs of one length, each a context of the level above and one more symbol.
+class SuffixTree:
+    """A fitted tree: the ``count`` of each token (``key``), their totals, and the deeper nodes.
 
-    ``runs`` holds ``context * symbols + symbol``, and ``suffixes`` each run's place in the level
-    above without its first token. ``backoffs`` scales, for each context, its suffix's prediction of
-    all other tokens. A context that is not retained predicts just what its suffix does.
+    ``contexts`` has the retained contexts, and ``runs`` each of them followed by a token that it
+    tells apart. Both have ``key``, ``count`` and ``lift``, the log10 of the factor.
     """
 
-    runs: pd.Index
-    counts: np.ndarray
-    suffixes: np.ndarray
-    probabilities: np.ndarray
-    backoffs: np.ndarray
-    retained: np.ndarray
+    vocabulary: DataFrame
+    train_tokens: int
+    distinct_tokens: int
+    depth: int
+    contexts: DataFrame
+    runs: DataFrame
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -71,107 +72,56 @@ def _tokens(texts: pa.Array) -> Words:
     return Words.of(pc.binary_join_element_wise(lowered, end, space))
 
 
-@dataclass(frozen=True)
-class Contexts:
-    """The frequent tokens, called symbols, and the levels of their runs, from length 1 on."""
-
-    symbols: pa.Array
-    levels: tuple[Level, ...]
-
-    def _encode(self, tokens: Words) -> np.ndarray:
-        return pc.index_in(tokens.strings, self.symbols).fill_null(-1).to_numpy().astype(np.int64)
-
-    def _longer_runs(
-        self, tokens: Words, symbols: np.ndarray, runs: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Where two frequent runs overlap within a text, and the key of the run that they make."""
-        possible = (runs[:-1] >= 0) & (runs[1:] >= 0) & (tokens.owners[:-1] == tokens.owners[1:])
-        ends = np.flatnonzero(possible) + 1
-        return ends, runs[ends - 1] * len(self.symbols) + symbols[ends]
-
-    def _walk(self, tokens: Words) -> list[np.ndarray]:
-        """For each level, its run that ends at each token, or -1."""
-        found = [self._encode(tokens)]
-        for level in self.levels[1:]:
-            ends, keys = self._longer_runs(tokens, found[0], found[-1])
-            found.append(np.full(len(found[0]), -1))
-            found[-1][ends] = level.runs.get_indexer(keys)
-        return found
-
-    def count_next_level(self, texts: pa.Array, least_context: float) -> dict[str, np.ndarray]:
-        """Count the runs that can be frequent one level further down."""
-        tokens = _tokens(texts)
-        found = self._walk(tokens)
-        ends, keys = self._longer_runs(tokens, found[0], found[-1])
-        common = self.levels[-1].counts[found[-1][ends - 1]] >= least_context
-        return dict(zip(("key", "count"), np.unique(keys[common], return_counts=True)))
-
-    def score(self, texts: pa.Array) -> dict[str, object]:
-        """What can be said of each text without the root's table, and the tokens left for that.
-
-        ``lift`` is the log of how much likelier the tree finds the text than the root alone does.
-        """
-        tokens = _tokens(texts)
-        found, root = self._walk(tokens), self.levels[0]
-        symbols, frequent = found[0], found[0] >= 0
-        ratios = np.ones(len(symbols))
-        for level, contexts, runs in zip(self.levels[1:], found, found[1:]):
-            after = np.flatnonzero(contexts[:-1] >= 0)
-            ratios[after + 1] *= level.backoffs[contexts[after]]
-            told = np.flatnonzero(runs >= 0)
-            ratios[told] = level.probabilities[runs[told]] / root.probabilities[symbols[told]]
-        log_counts = np.log10(root.counts[symbols[frequent]] + 1)
-        return {
-            "n_tokens": tokens.counts,
-            "lift": np.bincount(tokens.owners, np.log10(ratios)),
-            "log_counts": np.bincount(tokens.owners[frequent], log_counts, len(texts)),
-            "rare": as_lists(tokens.strings.filter(~frequent), tokens.count_where(~frequent)),
-        }
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """A fitted tree: the ``count`` of each token (``key``), their totals, and the deeper nodes."""
-
-    vocabulary: DataFrame
-    train_tokens: int
-    distinct_tokens: int
-    contexts: Contexts
-
-
 def _count_tokens(texts: pa.Array) -> dict[str, pa.Array]:
     return dict(zip(("key", "count"), _tokens(texts).strings.value_counts().flatten()))
 
 
-def _totals(docs: DataFrame, count: TextFunction, key_type: str) -> DataFrame:
-    counts = summarize_texts(docs, count, f"key {key_type}, count long")
-    return counts.groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _frequent(totals: DataFrame, least: float) -> tuple[pa.Array, np.ndarray]:
-    table = totals.where(F.col("count") >= least).toArrow().sort_by("key")
-    return table["key"].combine_chunks(), table["count"].to_numpy()
-
+def _candidates(
+    texts: pa.Array, depth: int, contexts: Screen, suffixes: Screen
+) -> tuple[Runs, np.ndarray]:
+    """The runs that can be frequent at a depth, because both of their shorter parts may be."""
+    runs = Runs(_tokens(texts))
+    starts = runs.starts(depth + 1)
+    starts = starts[contexts.passes(runs.hashes(starts, depth))]
+    return runs, starts[suffixes.passes(runs.hashes(starts + 1, depth))]
 
-def _next_level(tree: Contexts, keys: np.ndarray, counts: np.ndarray, growth: Growth) -> Level:
-    """Smooth what follows each context, and test it against what the context's suffix predicts."""
-    above = tree.levels[-1]
-    contexts, symbols = np.divmod(keys, len(tree.symbols))
-    suffixes = above.runs.get_indexer(above.suffixes[contexts] * len(tree.symbols) + symbols)
-    inherited = above.probabilities[suffixes]
-    evidence = counts - growth.discount + growth.prior * inherited
-    own = evidence / (above.counts[contexts] + growth.prior)
 
-    def by_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(contexts, values, len(above.runs))
+def _next_level(
+    counts: DataFrame, contexts: DataFrame, suffixes: DataFrame, depth: int, growth: Growth
+) -> DataFrame:
+    """Smooth what follows each context, and test it against what the context's suffix predicts.
 
-    rest = 1 - by_context(own)
-    backoffs = rest / (1 - by_context(inherited))
-    divergence = by_context(own * np.log(own / inherited)) + rest * np.log(backoffs)
-    retained = above.counts * divergence > growth.min_gain * by_context(None)
-    probabilities = np.where(retained[contexts], own, inherited)
-    return Level(
-        pd.Index(keys), counts, suffixes, probabilities, np.where(retained, backoffs, 1), retained
+    Only the runs of retained contexts have a ``lift``, and only one of each the ``context_lift``.
+    """
+    inherited, seen = F.col("inherited"), F.col("seen")
+    own = (F.col("count") - growth.discount + growth.prior * inherited) / (seen + growth.prior)
+    siblings = Window.partitionBy("context")
+    compared = (
+        counts.withColumn("suffix", F.substring_index("key", " ", -depth))
+        .join(suffixes.selectExpr("key AS suffix", "probability AS inherited"), "suffix")
+        .withColumn("context", F.substring_index("key", " ", depth))
+        .join(contexts.selectExpr("key AS context", "count AS seen"), "context")
+        .withColumns(
+            {
+                "rest": 1 - F.sum(own).over(siblings),
+                "inherited_rest": 1 - F.sum(inherited).over(siblings),
+                "told_divergence": F.sum(own * F.log(own / inherited)).over(siblings),
+                "eldest": F.min("key").over(siblings) == F.col("key"),
+            }
+        )
+    )
+    backoff = F.col("rest") / F.col("inherited_rest")
+    divergence = F.col("told_divergence") + F.col("rest") * F.log(backoff)
+    retained = F.col("retained")
+    return compared.withColumn(
+        "retained", seen * divergence > growth.min_gain * F.count("*").over(siblings)
+    ).select(
+        "key",
+        "count",
+        "seen",
+        F.when(retained, own).otherwise(inherited).alias("probability"),
+        F.when(retained, F.log10(own / (inherited * backoff))).alias("lift"),
+        F.when(retained & F.col("eldest"), F.log10(backoff)).alias("context_lift"),
     )
 
 
@@ -181,56 +131,127 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     The tokens of a text are its words, with A to Z in lower case, and one end. Null is the empty
     text, and repeated rows count again. A tree of no documents finds every token unknown.
     """
-    vocabulary = materialize(_totals(docs, _count_tokens, "string"))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    least = max(growth.min_count, growth.min_share * total)
-
-    symbols, counts = _frequent(vocabulary.where(F.octet_length("key") <= MAX_SYMBOL_BYTES), least)
-    root = Level(
-        runs=pd.RangeIndex(len(symbols)),
-        counts=counts,
-        suffixes=np.zeros(len(symbols), np.int64),
-        probabilities=(counts + 1) / (total + distinct + 1),
-        backoffs=np.ones(1),
-        retained=np.ones(1, bool),
-    )
-    tree = Contexts(symbols, (root,))
-    for _ in range(growth.max_depth):
-        count = partial(tree.count_next_level, least_context=growth.context_factor * least)
-        keys, counts = _frequent(_totals(docs, count, "long"), least)
-        if not len(keys):
+    count = F.col("count")
+    tokens = summarize_texts(docs, _count_tokens, "key string, count long")
+    vocabulary = materialize(tokens.groupBy("key").agg(F.sum(count).alias("count")))
+    total, distinct, text_bytes = vocabulary.agg(
+        F.zeroifnull(F.sum(count)), F.count("*"), F.sum(count * (F.octet_length("key") + 1))
+    ).first()
+
+    level = vocabulary.where(count >= growth.min_count)
+    level = level.withColumn("probability", (count + 1) / (total + distinct + 1))
+    contexts, runs = [], []
+    for depth in range(1, growth.max_depth + 1):
+        common = level.where(count >= growth.context_factor * growth.min_count)
+        if common.isEmpty():
             break
-        tree = Contexts(symbols, (*tree.levels, _next_level(tree, keys.to_numpy(), counts, growth)))
-    return SuffixTree(vocabulary, total, distinct, tree)
-
-
-def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+        screens = {"contexts": Screen.of(common), "suffixes": Screen.of(level)}
+        choose = partial(_candidates, depth=depth, **screens)
+        buckets = math.ceil(text_bytes * (depth + 1) / _BUCKET_BYTES)
+        counts = count_runs(docs, choose, depth + 1, growth.min_count, buckets)
+        level = materialize_and_release(_next_level(counts, common, level, depth, growth))
+        contexts.append(level.select(F.substring_index("key", " ", depth), "seen", "context_lift"))
+        runs.append(level.select("key", "count", "lift"))
+
+    def retained(levels: list[DataFrame]) -> DataFrame:
+        none = vocabulary.withColumn("lift", F.lit(0.0)).limit(0)
+        united = reduce(lambda rows, more: rows.union(more), levels, none)
+        return united.where(F.col("lift").isNotNull())
+
+    return SuffixTree(vocabulary, total, distinct, len(runs), retained(contexts), retained(runs))
+
+
+def _split_terms(terms: DataFrame, shortcut_bytes: int) -> tuple[pa.Table, DataFrame]:
+    """The most frequent terms that fit in so many bytes, summed by key, and all the others."""
+    size = F.sum(F.octet_length("key") + _BYTES_PER_TERM).alias("size")
+    # A corpus of n tokens has fewer than the square root of 2n different counts at each level.
+    sizes = terms.groupBy("count").agg(size).toArrow().sort_by([("count", "descending")])
+    beyond = np.cumsum(sizes["size"].to_numpy()) > shortcut_bytes
+    frequent = F.col("count") > int(sizes["count"].to_numpy()[beyond].max(initial=0))
+    sums = (F.sum(name).alias(name) for name in ("log_count", "lift"))
+    shortcut = terms.where(frequent).groupBy("key").agg(*sums).toArrow().combine_chunks()
+    return shortcut, terms.where(~frequent).drop("count")
+
+
+def _score_frequent(
+    texts: pa.Array, depth: int, screen: Screen, shortcut: Broadcast
+) -> dict[str, object]:
+    """Each text's sums over the ``shortcut``, and its other runs with how often it has them."""
+    runs, terms = Runs(_tokens(texts)), shortcut.value
+    tokens = runs.words
+    keys, owners = [tokens.strings], [tokens.owners]
+    for length in range(2, depth + 2):
+        starts = runs.starts(length)
+        starts = starts[screen.passes(runs.hashes(starts, length))]
+        keys.append(runs.keys(starts, length))
+        owners.append(tokens.owners[starts])
+    encoded, owners = pa.concat_arrays(keys).dictionary_encode(), np.concatenate(owners)
+    ids = encoded.indices.to_numpy()
+    places = pc.index_in(terms["key"], encoded.dictionary).fill_null(-1).to_numpy()
+    present = places >= 0
+
+    def by_run(values: np.ndarray) -> np.ndarray:
+        by_key = np.zeros(len(encoded.dictionary), values.dtype)
+        by_key[places[present]] = values[present]
+        return by_key[ids]
+
+    rare = np.flatnonzero(~by_run(present))
+    rare = rare[np.argsort(owners[rare], kind="stable")]
+    pairs = pair_ids(owners[rare], ids[rare])
+    rare = rare[first_appearances(pairs)]
+    sizes = np.bincount(owners[rare], minlength=len(texts))
+    log_counts = by_run(terms["log_count"].to_numpy())
+    return {
+        "n_tokens": tokens.counts,
+        "known": np.bincount(owners[log_counts > 0], minlength=len(texts)),
+        "log_counts": np.bincount(owners, log_counts),
+        "lifts": np.bincount(owners, by_run(terms["lift"].to_numpy())),
+        "rare": packed(encoded.dictionary.take(ids[rare]), sizes),
+        "times": as_lists(np.bincount(pairs).astype(np.int32), sizes),
+    }
+
+
+def score_documents(
+    docs: DataFrame, tree: SuffixTree, shortcut_bytes: int = SHORTCUT_BYTES
+) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of each row of ``docs``.
 
     ``score`` is the tree's log10 probability of the whole text, and ``base_score`` the root's,
     which adds one to every count. ``n_known`` counts the tokens seen in training. A null or empty
-    text is just the end token. Rows are scored one by one, whatever their ids.
+    text is just the end token. Rows are scored one by one, whatever their ids. Up to
+    ``shortcut_bytes`` of the tree are sent to the tasks, and the rest of it is joined.
     """
-    columns = "n_tokens long, lift double, log_counts double, rare array<string>"
-    scored = with_text_columns(docs.select("doc_id", "text"), tree.contexts.score, columns)
+    deeper = tree.contexts.union(tree.runs).withColumn("log_count", F.lit(0.0))
+    root = tree.vocabulary.selectExpr("*", "0D AS lift", "log10(count + 1) AS log_count")
+    frequent, others = _split_terms(root.unionByName(deeper), shortcut_bytes)
+    shortcut = docs.sparkSession.sparkContext.broadcast(frequent)
+    score = partial(_score_frequent, depth=tree.depth, screen=Screen.of(deeper), shortcut=shortcut)
+    columns = (
+        "n_tokens long, known long, log_counts double, lifts double, rare string, times array<int>"
+    )
+    scored = with_text_columns(docs.select("doc_id", "text"), score, columns)
     scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    known = (
-        scored.select("row", F.explode("rare").alias("key"))
-        .join(tree.vocabulary, "key")
+    times = F.col("times")
+    rare = (
+        scored.where(F.size(times) > 0)
+        .select("row", F.inline(F.arrays_zip(F.split("rare", SEPARATOR).alias("key"), times)))
+        .join(others, "key")
         .groupBy("row")
-        .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(
+            F.sum(F.when(F.col("log_count") > 0, times)).alias("rare_known"),
+            F.sum(times * F.col("log_count")).alias("rare_log_counts"),
+            F.sum(times * F.col("lift")).alias("rare_lifts"),
+        )
+    )
+    known, log_counts, lifts = (
+        F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("known", "log_counts", "lifts")
     )
-    n_tokens = F.col("n_tokens")
     log_total = math.log10(tree.train_tokens + tree.distinct_tokens + 1)
-    base_score = F.col("log_counts") + F.zeroifnull("rare_logs") - n_tokens * log_total
-    return (
-        scored.withColumn("frequent", n_tokens - F.size("rare"))
-        .join(known, "row", "left")
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("frequent") + F.zeroifnull("known")).alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.col("lift")).alias("score"),
-        )
+    base_score = log_counts - F.col("n_tokens") * log_total
+    return scored.join(rare, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        known.alias("n_known"),
+        base_score.alias("base_score"),
+        (base_score + lifts).alias("score"),
     )

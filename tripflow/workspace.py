@@ -53,6 +53,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """``materialize``, then have Spark drop the shuffle output that it has just made for that.
+
+    Spark would keep it until some later garbage collection, so a chain of large steps piles it up.
+    """
+    own = rows.select("*")
+    result = materialize(own)
+    own._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of one block. Lost partitions are recomputed."""
