@@ -59,6 +59,16 @@ def test_texts_that_only_repeat_their_words_are_learned_as_poor(spark):
     assert [row["predicted"] for row in unseen] == [0, 1] * 30
 
 
+def test_a_defect_in_a_small_part_of_long_texts_is_learned(spark):
+    # Made-up prose, in every other text of which only the opening is spoiled, on purpose.
+    openings = [prose(n, 30) if n % 2 else spoiled(n + 1, 30) for n in range(160)]
+    docs = documents(spark, [f"{text} {prose(n + 500, 800)}" for n, text in enumerate(openings)])
+    labels = docs.where("doc_id < 100").selectExpr("doc_id", "doc_id % 2 AS quality")
+    taught = fit_quality_network(docs, labels, steps=100)
+    unseen = by_id(with_quality_score(docs.where("doc_id >= 100"), taught))
+    assert [row["predicted"] for row in unseen] == [0, 1] * 30
+
+
 def test_gradients_agree_with_finite_differences():
     draw = np.random.default_rng(0)
     start = ByteNetwork.untrained(draw, 0.5)

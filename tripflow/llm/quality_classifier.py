@@ -19,26 +19,23 @@ def fit_quality_network(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 8_000,
-    chunks_per_example: int = 6,
     steps: int = 400,
     seed: int = 0,
 ) -> ByteNetwork:
     """Learn ``labels.quality``, 0 or 1, from at most ``max_examples`` labelled documents.
 
-    Each gives up to ``chunks_per_example`` chunks, evenly spaced over its whole text, so the
-    training set is bounded in bytes too: 9 MB by default. Null labels are passed over and repeated
-    rows count once. Without any label, the network scores every text 0.5.
+    Each is learned from all of its chunks, just as it is scored, so the sample's texts must fit in
+    memory. Null labels are passed over and repeated rows count once. Without any label, the network
+    scores every text 0.5.
     """
 
-    def spaced_chunks(texts: pa.Array) -> dict[str, list[bytes]]:
+    def all_chunks(texts: pa.Array) -> dict[str, list[bytes]]:
         chunks, counts = cut_chunks(texts)
-        middles = (np.arange(chunks_per_example) + 0.5) / chunks_per_example
-        by_text = np.split(chunks, np.cumsum(counts)[:-1])
-        picked = (own[np.unique((middles * len(own)).astype(int))] for own in by_text)
-        return {"chunks": [mark_echoes(own).tobytes() for own in picked]}
+        by_text = np.split(mark_echoes(chunks), np.cumsum(counts)[:-1])
+        return {"chunks": [own.tobytes() for own in by_text]}
 
     sample = balanced_sample(docs, labels, "quality", max_examples)
-    examples = collect_examples(with_text_columns(sample, spaced_chunks, "chunks binary"), "chunks")
+    examples = collect_examples(with_text_columns(sample, all_chunks, "chunks binary"), "chunks")
     chunks = [
         np.frombuffer(own, np.uint8).reshape(-1, CHUNK_BYTES)
         for own in examples["chunks"].to_pylist()
