@@ -30,20 +30,21 @@ def model(spark):
 
 def test_features_multiply_to_the_blended_presence_kernel():
     texts = ["Banana", "bandana", "шока", "", "a"]
-    [rows] = Spectrum(longest=3, bits=20).blocks(pa.array(texts))
+    features = list(Spectrum(longest=3).features(pa.array(texts)))
+    ngrams = np.unique(np.concatenate(features))
+    rows = np.array([np.isin(ngrams, own) / len(own) ** 0.5 for own in features])
     expected = np.array([[kernel(a, b) for a in texts] for b in texts])
     assert rows @ rows.T == pytest.approx(expected, abs=1e-6)
 
 
 def test_with_every_example_as_a_landmark_it_is_exact_kernel_ridge_regression(spark):
-    spectrum, texts = Spectrum(longest=3, bits=20), [text for _, text, _ in EXAMPLES[:12]]
+    spectrum, texts = Spectrum(longest=3), [text for _, text, _ in EXAMPLES[:12]]
     fitted = fit_language_model(table(spark, COLUMNS, EXAMPLES[:12]), ridge=0.1, spectrum=spectrum)
     gram = np.array([[kernel(a, b) for a in texts] for b in texts])
     coefficients = np.linalg.solve(gram + 0.1 * np.eye(12), np.eye(3)[np.arange(12) % 3])
     unseen = prose(99, 10)
-    [features] = spectrum.blocks(pa.array([unseen]))
     expected = np.array([kernel(unseen, text) for text in texts]) @ coefficients
-    assert features[0] @ fitted.weights == pytest.approx(expected, abs=1e-3)
+    assert fitted.outputs(pa.array([unseen]))[0] == pytest.approx(expected, abs=1e-3)
 
 
 def test_unseen_texts_are_recognized_by_their_whole_length(spark, model):
@@ -54,6 +55,17 @@ def test_unseen_texts_are_recognized_by_their_whole_length(spark, model):
     assert model.languages == tuple(LANGUAGES)
 
 
+def test_the_many_ngrams_of_a_long_text_match_no_others(spark, model):
+    # Made-up noise, in a script that none of the examples has.
+    noise = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9FFF, 50_000)))
+    texts = [prose(200, 30, language) for language in LANGUAGES]
+    docs = documents(spark, texts + [f"{text} {noise}" for text in texts])
+    rows = by_id(with_language(docs, model))
+    assert [row["lang_pred"] for row in rows] == LANGUAGES * 2
+    scores = [row["score"] for row in rows]
+    assert scores[3:] == pytest.approx(scores[:3], abs=1e-3)
+
+
 def test_odd_rows_keep_their_columns_and_get_a_defined_answer(spark, model):
     docs = with_strays(documents(spark, ODD_TEXTS), "SCORE", "lang_pred")
     predicted = with_language(docs.union(docs), model)

@@ -6,11 +6,11 @@ function for each language against the rest, within the span of a few landmark t
 method of Williams and Seeger, 2001).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -22,56 +22,59 @@ from tripflow.workspace import cached
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
-_GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
-_TEXTS_PER_PRODUCT = 16
+_GOLDEN_RATIO_64 = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Spectrum:
-    """The kernel's features: n-grams of 1 to ``longest`` characters, hashed to ``bits`` bits."""
+    """The kernel's features: n-grams of 1 to ``longest`` characters, each known by 64 bits."""
 
     longest: int = 5
-    bits: int = 16
-
-    def blocks(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Matrices with a unit row for each text, positive where it has the feature."""
-        lowered = pc.utf8_lower(texts).to_pylist()
-        for start in range(0, len(lowered), _TEXTS_PER_PRODUCT):
-            block = lowered[start : start + _TEXTS_PER_PRODUCT]
-            rows = np.zeros((len(block), 2**self.bits), np.float32)
-            for row, text in zip(rows, block):
-                present = self._features(text)
-                row[present] = len(present) ** -0.5
-            yield rows
-
-    def _features(self, text: str) -> np.ndarray:
-        characters = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
-        present = np.zeros(2**self.bits, bool)
-        hashes = np.ones(len(characters) + 1, np.uint32)
-        for skipped in range(self.longest):
-            hashes = (hashes[:-1] ^ characters[skipped:]) * _GOLDEN_RATIO_32
-            present[(hashes >> (32 - self.bits)).astype(np.intp)] = True
-        return np.flatnonzero(present)
+
+    def features(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The distinct n-grams of each text."""
+        for text in pc.utf8_lower(texts).to_pylist():
+            characters = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
+            hashes = [np.full(len(characters) + 1, _GOLDEN_RATIO_64)]
+            for skipped in range(self.longest):
+                hashes.append((hashes[-1][:-1] ^ characters[skipped:]) * _GOLDEN_RATIO_64)
+            ordered = np.sort(np.concatenate(hashes[1:]))
+            yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
+
+
+def _rows_for(features: np.ndarray, ngrams: pd.Index, matrix: np.ndarray) -> np.ndarray:
+    """Of a matrix with a row for each of ``ngrams``, those that are among a text's ``features``."""
+    places = ngrams.get_indexer(features)
+    return matrix.take(places[places >= 0], axis=0)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. ``weights`` has a column for each language.
+    """A fitted model. ``weights`` has a row for each of ``ngrams`` and a column for each language.
 
-    It is the product of the landmarks' features and their coefficients, so that scoring needs one
-    matrix product instead of two.
+    It is the product of the landmarks' features and their coefficients, so that scoring need not
+    compare a text with each landmark.
     """
 
     spectrum: Spectrum
     languages: tuple[str, ...]
+    ngrams: pd.Index
     weights: np.ndarray
 
+    def outputs(self, texts: pa.Array) -> np.ndarray:
+        """The value of each language's function for each text."""
+        outputs = np.zeros((len(texts), len(self.languages)))
+        for output, features in zip(outputs, self.spectrum.features(texts)):
+            weights = _rows_for(features, self.ngrams, self.weights)
+            output[:] = np.full(len(weights), len(features) ** -0.5, np.float32) @ weights
+        return outputs
+
     def predict(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """The best language of each text, and its share of all positive outputs."""
         if not self.languages:
             return {"lang_pred": np.full(len(texts), UNDETERMINED), "score": np.zeros(len(texts))}
-        outputs = np.vstack([rows @ self.weights for rows in self.spectrum.blocks(texts)])
-        support = np.maximum(outputs.astype(float), 1e-9)
+        outputs = self.outputs(texts)
+        support = np.maximum(outputs, 1e-9)
         lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         best = np.array(self.languages)[outputs.argmax(axis=1)]
         return {
@@ -80,42 +83,40 @@ class LanguageModel:
         }
 
 
-def _landmark_bits(sample: DataFrame, spectrum: Spectrum, count: int) -> np.ndarray:
-    """The packed features of the sample's first texts. The texts stay on the executors."""
+def _first_features(sample: DataFrame, spectrum: Spectrum, count: int) -> list[np.ndarray]:
+    """The features of the sample's first texts. The texts stay on the executors."""
 
     def pack(texts: pa.Array) -> dict[str, list[bytes]]:
-        rows = (row for block in spectrum.blocks(texts) for row in block)
-        return {"bits": [np.packbits(row > 0).tobytes() for row in rows]}
+        return {"features": [own.tobytes() for own in spectrum.features(texts)]}
 
     last = sample.select("draw").orderBy("draw").limit(count).agg(F.max("draw")).first()[0]
-    packed = with_text_columns(sample.where(F.col("draw") <= last), pack, "bits binary")
-    joined = b"".join(collect_examples(packed, "bits")["bits"].to_pylist())
-    return np.frombuffer(joined, np.uint8).reshape(-1, 2**spectrum.bits // 8)
+    packed = with_text_columns(sample.where(F.col("draw") <= last), pack, "features binary")
+    collected = collect_examples(packed, "features")["features"].to_pylist()
+    return [np.frombuffer(own, np.uint64) for own in collected]
 
 
-@dataclass
 class _Landmarks:
-    """The landmark texts. They travel as bits, and are unpacked where they are used."""
+    """The n-grams of the landmark texts, each with a bit for every landmark that has it.
 
-    spectrum: Spectrum
-    bits: np.ndarray
-
-    @cached_property
-    def used(self) -> np.ndarray:
-        """The features that any landmark has; no others add to a kernel."""
-        return np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(self.bits)))
+    No other n-gram adds to a kernel.
+    """
 
-    @cached_property
-    def features(self) -> np.ndarray:
-        """A unit column over the ``used`` features for each landmark."""
-        rows = np.unpackbits(self.bits, axis=1).take(self.used, axis=1).astype(np.float32)
-        rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
-        return rows.T
+    def __init__(self, spectrum: Spectrum, features: Sequence[np.ndarray]):
+        self.spectrum = spectrum
+        self.ngrams = pd.Index(pd.unique(np.concatenate(features)))
+        self.scales = np.array([len(own) ** -0.5 for own in features])
+        self.bits = np.zeros((len(self.ngrams), -(-len(features) // 8)), np.uint8)
+        for number, own in enumerate(features):
+            self.bits[self.ngrams.get_indexer(own), number // 8] |= 0x80 >> number % 8
 
     def kernels(self, texts: pa.Array) -> dict[str, pa.Array]:
         """The kernel of each text with each landmark."""
-        blocks = (rows.take(self.used, axis=1) for rows in self.spectrum.blocks(texts))
-        return {"kernels": matrix_rows(np.vstack([rows @ self.features for rows in blocks]))}
+        kernels = np.zeros((len(texts), len(self.scales)), np.float32)
+        for row, features in zip(kernels, self.spectrum.features(texts)):
+            bits = _rows_for(features, self.ngrams, self.bits)
+            shared = np.unpackbits(bits, axis=1, count=len(row)).sum(axis=0, dtype=np.int32)
+            row[:] = shared * self.scales * len(features) ** -0.5
+        return {"kernels": matrix_rows(kernels)}
 
 
 def _ridge_coefficients(kernels: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
@@ -142,19 +143,20 @@ def fit_language_model(
     """
     sample = balanced_sample(docs, docs, "lang", max_examples).where(F.col("text").rlike(_LETTER))
     with cached(sample):
-        bits = _landmark_bits(sample, spectrum, landmarks)
-        if not len(bits):
-            return LanguageModel(spectrum, (), np.zeros((2**spectrum.bits, 0), np.float32))
-        chosen = _Landmarks(spectrum, bits)
+        features = _first_features(sample, spectrum, landmarks)
+        if not features:
+            return LanguageModel(spectrum, (), pd.Index([]), np.zeros((0, 0), np.float32))
+        chosen = _Landmarks(spectrum, features)
         compared = with_text_columns(sample, chosen.kernels, "kernels array<float>")
         examples = collect_examples(compared, "kernels")
 
     languages, classes = np.unique(examples["label"], return_inverse=True)
-    kernels = pc.list_flatten(examples["kernels"]).to_numpy().reshape(-1, len(bits))
+    kernels = pc.list_flatten(examples["kernels"]).to_numpy().reshape(-1, len(features))
     coefficients = _ridge_coefficients(kernels, np.eye(len(languages))[classes], ridge)
-    weights = np.zeros((2**spectrum.bits, len(languages)), np.float32)
-    weights[chosen.used] = chosen.features @ coefficients.astype(np.float32)
-    return LanguageModel(spectrum, tuple(languages), weights)
+    weights = np.zeros((len(chosen.ngrams), len(languages)), np.float32)
+    for own, scale, coefficient in zip(features, chosen.scales, coefficients):
+        weights[chosen.ngrams.get_indexer(own)] += scale * coefficient
+    return LanguageModel(spectrum, tuple(languages), chosen.ngrams, weights)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
