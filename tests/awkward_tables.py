@@ -152,6 +152,11 @@ def build() -> dict[str, list[dict]]:
     return {
         "ride_requests": _topic(pick, [*requests, *odd_values(request())]),
         "ride_results": ride_results,
+        "result_batches": [
+            {"batch_no": number, "msg_partition": partition, "end_offset": 2**22 + 100 * number}
+            for number in (0, 1)
+            for partition in (0, 3)
+        ],
         "request_lines": [
             {"line_id": n, "file_name": pick.choice(["a.json", "_b c.json"]), "line_text": line}
             for n, line in enumerate([*map(json.dumps, requests * 2), *odd_values(request())])

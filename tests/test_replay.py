@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import tuples
-from tripflow.streaming.replay import replay
+from tests.samples import record, topic
+from tripflow.streaming.replay import replay, replay_result_batches
 from tripflow.streaming.runner import UNTIL_DRAINED, start_batches
 
 
@@ -33,3 +34,14 @@ def test_unordered_rows_arrive_in_order_in_bounded_batches_and_few_files(
 
 def test_an_empty_table_gives_no_batch(spark):
     assert batches_of(spark.range(0)) == ([], 0)
+
+
+def test_results_without_recorded_batches_arrive_in_thirds(spark, tmp_path):
+    records, sizes = topic(spark, [record(n, None) for n in range(9)]), []
+    records.write.parquet(f"{tmp_path}/ride_results.parquet")
+
+    def start(feed, checkpoint):
+        return start_batches(feed, lambda own: sizes.append(own.count()), checkpoint, UNTIL_DRAINED)
+
+    replay_result_batches(spark, str(tmp_path), start)
+    assert sizes == [3, 3, 3]

@@ -197,6 +197,19 @@ def test_late_routing_accounts_for_every_trip(spark, request, tables):
     assert_rows(routed.groupBy("confort").sum("trips"), tuples(expected))
 
 
+def test_routes_follow_the_batches_in_which_the_records_arrived(spark, tmp_path):
+    hours = {0: 0, 1: 2, 2: 0, 900: 2}
+    records = [record(n, result(travel_cost=n + 1.0), at(hours=hour)) for n, hour in hours.items()]
+    ends = [
+        {"batch_no": number, "msg_partition": 0, "end_offset": end}
+        for number, end in ((7, 3), (4, 2), (5, 2))
+    ]
+    data_dir = write_tables(tmp_path, ride_results=records, result_batches=ends)
+    routed = live_totals.stream_late_record_routing(spark, data_dir)
+    expected = [("reported", 1.0), ("correction", 3.0), ("open", 903.0)]
+    assert_rows(routed.select("route", "revenue_eur"), expected)
+
+
 def test_a_day_spread_over_batches_goes_to_the_centres_of_its_morning(spark, tmp_path):
     initial = {1: (0.0, 0.0, 0.0, 0.0), 2: (10.0, 0.0, 0.0, 0.0)}
     source = Source(spark, tmp_path, UPLOAD)

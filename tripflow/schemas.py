@@ -74,5 +74,6 @@ REVENUE_KEY = REVENUE_GROUP.fieldNames()
 POSTING = struct(REVENUE_GROUP, revenue_eur=DOUBLE)
 HOURLY_REVENUE = struct(REVENUE_GROUP, trips=LONG, revenue_eur=DOUBLE)
 CENTER = struct({"cluster_id": LONG}, dict.fromkeys(COORDINATES, DOUBLE))
+BATCH_END = struct(batch_no=LONG, msg_partition=INT, end_offset=LONG)
 COMMITTED_OFFSET = struct(group_name=TEXT, msg_partition=INT, next_offset=LONG)
 INDEX_RESPONSE = struct(RECORD_ID, attempt=INT, status=INT, error_type=TEXT)

@@ -32,6 +32,8 @@ TABLES = {
     # The cluster centres in use, and how far each consumer group has read the requests.
     "cluster_centers": schemas.CENTER,
     "consumer_offsets": schemas.COMMITTED_OFFSET,
+    # The first offset of each partition that a reader of the results had not read after each batch.
+    "result_batches": schemas.BATCH_END,
     # What an outside search index replied to each attempt to send it a record's document.
     "index_responses": schemas.INDEX_RESPONSE,
 }

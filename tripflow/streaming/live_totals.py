@@ -34,7 +34,7 @@ from tripflow.sources.stores import revenue_table
 from tripflow.sources.tables import AppendTable, VersionedTable
 from tripflow.sources.topics import Feed
 from tripflow.sources.totals import RunningTotals, Tally
-from tripflow.streaming.replay import replay_topic
+from tripflow.streaming.replay import replay_result_batches, replay_topic
 from tripflow.streaming.runner import UNTIL_DRAINED, Schedule, start_batches
 from tripflow.workspace import cached, output_folder
 
@@ -294,14 +294,15 @@ def stream_late_record_routing(
     """Replay the result topic with late trips routed aside; return hourly revenue by ``route``.
 
     The route is ``reported`` for closed hours, ``open`` for the others, and ``correction`` for
-    trips that came after their hour had closed. Together they account for every trip.
+    trips that came after their hour had closed. Together they account for every trip. Hours close
+    between the batches of ``result_batches``, so no route depends on the size of the table.
     """
     root = output_folder(spark, output_dir)
     totals = on_time_totals(spark, f"{root}/reported_revenue")
     corrections = corrections_table(spark, f"{root}/corrections")
     centers = read_centers(spark, data_dir)
     start = partial(start_late_routing, centers=centers, totals=totals, corrections=corrections)
-    replay_topic(spark, data_dir, "ride_results", start, runs=3)
+    replay_result_batches(spark, data_dir, start)
     route = F.when(is_closed(totals.table, "window_start"), "reported").otherwise("open")
     counted = totals.table.read().select(*HOURLY_REVENUE.names, route.alias("route"))
     late = hourly_revenue(corrections.read(), "msg_time").withColumn("route", F.lit("correction"))

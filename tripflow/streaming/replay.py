@@ -5,6 +5,7 @@ runs until it has drained its source and stops, as it does under a scheduler.
 """
 
 import math
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.columns import lookup
 from tripflow.sources.files import Folder
-from tripflow.sources.inputs import read_spread
+from tripflow.sources.inputs import has_table, read_spread, read_table
 from tripflow.sources.layouts import parquet_options
 from tripflow.sources.topics import Feed, FileFeed
 from tripflow.workspace import collect_small, shared_folder
@@ -52,11 +53,16 @@ def replay(
     A large table takes as many more as keep the mean batch within ``max_intake`` rows. Rows of one
     position always arrive together.
     """
-    spark, position = rows.sparkSession, position.cast("double")
+    position = position.cast("double")
     lane = F.lit("all") if lane is None else lane
     lanes = _measure_lanes(rows, position, lane)
     runs = max(runs, math.ceil(sum(own.size for own in lanes) / max_intake))
-    staged = rows.withColumn("run", _instalment(lanes, runs, position, lane))
+    _deliver(rows, start, _instalment(lanes, runs, position, lane), runs)
+
+
+def _deliver(rows: DataFrame, start: StartJob, instalment: Column, runs: int) -> None:
+    """Run a job ``runs`` times, each time after adding that ``instalment`` to its feed."""
+    spark, staged = rows.sparkSession, rows.withColumn("run", instalment)
     if runs > _MAX_FILES_PER_TASK:
         staged = staged.hint("rebalance", "run")
     # Small row groups let many tasks share even the few files of a small instalment.
@@ -79,3 +85,24 @@ def replay_topic(
     """Replay a stored topic, with all of its partitions advancing side by side."""
     records = read_spread(spark, data_dir, table)
     replay(records, start, F.col("msg_offset"), lane=F.col("msg_partition"), runs=runs)
+
+
+def replay_result_batches(spark: SparkSession, data_dir: str, start: StartJob) -> None:
+    """Replay the result topic in the batches that it was read in, however large they are.
+
+    A record arrives in the first of ``result_batches`` that ends beyond it. Those that none reaches
+    arrive together at the end. Without that table, each partition's offsets are cut into thirds.
+    """
+    records = read_spread(spark, data_dir, "ride_results")
+    if not has_table(spark, data_dir, "result_batches"):
+        offset, partition = F.col("msg_offset"), F.col("msg_partition")
+        replay(records, start, offset, partition, runs=3, max_intake=sys.maxsize)
+        return
+    ends = {}
+    for end in collect_small(read_table(spark, data_dir, "result_batches"), "batch ends"):
+        ends.setdefault(end.batch_no, {})[end.msg_partition] = end.end_offset
+    reaching = (
+        F.when(F.col("msg_offset") < lookup(ends[number], "msg_partition"), run)
+        for run, number in enumerate(sorted(ends))
+    )
+    _deliver(records, start, F.coalesce(*reaching, F.lit(len(ends))), len(ends) + 1)
