@@ -5,10 +5,15 @@ import random
 from collections import Counter
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose, table, with_strays
+from tests.stages import stages_run
+from tripflow.llm.packs import in_blocks, pack, unpack
+from tripflow.llm.runs import KeyIndex, key_hashes
 from tripflow.llm.suffix_tree import Growth, fit_suffix_tree, score_documents
 
 GROWTH = Growth(max_depth=2, min_count=2, context_factor=2, prior=5.0)
@@ -106,6 +111,44 @@ def test_neither_a_small_shortcut_nor_full_screens_change_a_score(spark, monkeyp
         assert_rows(score_documents(documents(spark, texts), fitted, shortcut_bytes), expected)
 
 
+def test_rare_runs_are_not_shuffled_as_a_row_each(spark, tree):
+    texts = [prose(seed, 2_000) for seed in range(200)]
+    docs = documents(spark, texts)
+    with stages_run(spark) as stages:
+        assert len(by_id(score_documents(docs, tree))) == len(texts)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100 * len(texts)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, texts))
+
+
+def test_scoring_in_shares_gives_every_row_once(spark, tree, monkeypatch):
+    monkeypatch.setattr("tripflow.llm.suffix_tree._MIN_SHARE_BYTES", 1)
+    plain = PlainTree([patterned(seed) for seed in range(80)])
+    rows = [*((f"id{n}", patterned(n)) for n in range(12)), (None, "a x d"), ("id0", None)] * 2
+    expected = [(doc_id, *plain.base_row(text), plain.score(text)) for doc_id, text in rows]
+    docs = table(spark, "doc_id string, text string", rows)
+    assert_rows(score_documents(docs, tree, shortcut_bytes=0), expected)
+
+
+def test_packs_hold_every_row_of_every_block(monkeypatch):
+    monkeypatch.setattr("tripflow.llm.packs.BLOCK_BYTES", 200)
+    rows = [{"bucket": n % 7 * 2, "key": prose(n, 2), "row": n} for n in range(100)]
+    blocks = list(in_blocks(pa.Table.from_pylist(rows).to_batches(3)))
+    packs = pa.Table.from_batches(pack(pa.Table.from_batches(block)) for block in blocks)
+    unpacked = [
+        (bucket.as_py(), *row)
+        for bucket, value in zip(packs["bucket"], packs["pack"])
+        for row in tuples(unpack(value))
+    ]
+    assert len(blocks) > 1
+    assert_rows(unpacked, [tuple(row.values()) for row in rows])
+
+
+def test_keys_with_equal_hashes_are_told_apart(monkeypatch):
+    monkeypatch.setattr("tripflow.llm.runs.word_hashes", lambda own: np.zeros(len(own), np.uint64))
+    index, asked = KeyIndex(pa.array(["a", "a b", "c"])), pa.array(["c", "d", "a", "a b"])
+    assert index.find(asked, key_hashes(asked)).tolist() == [2, -1, 0, 1]
+
+
 def test_unseen_text_is_likelier_in_its_own_order_than_shuffled(spark, tree):
     words = patterned(500).split()
     ordered, backwards = by_id(

@@ -4,7 +4,7 @@ A run's key is its words with a space between them. Hashes only decide which run
 out and where they are counted, so a collision costs work and never changes a result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,24 +13,45 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripflow.llm.batches import as_lists, offsets_of, summarize_texts
+from tripflow.llm.batches import as_lists, limit_batches, offsets_of, readable, utf8_bytes
+from tripflow.llm.packs import in_blocks, pack, unpack
 from tripflow.llm.words import Words, first_appearances
 
-SEPARATOR = "\n"
 MAX_SCREEN_SLOTS = 2**22
 _KEYS_PER_SLOT = 4
+_SLOTS_PER_PART = 2**16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BITS = 1 << np.arange(64, dtype=np.int64)
+_TWO_BITS = np.bitwise_or.outer(_BITS, _BITS).ravel()
+
+# Distinct keys, their hashes, and how often each of them occurs.
+Tally = tuple[pa.Array, np.ndarray, np.ndarray]
+
+
+def _stirred(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> 32) * _MULTIPLIER
+    return values ^ values >> 29
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """64 bits for each word, none of them empty, from all of its bytes, eight at a time."""
+    data, offsets = utf8_bytes(words)
+    sizes = (np.diff(offsets) + 7) >> 3
+    firsts = offsets_of(sizes)
+    starts = np.repeat(offsets[:-1] - 8 * firsts[:-1], sizes) + np.arange(0, 8 * firsts[-1], 8)
+    left = (np.repeat(offsets[1:], sizes) - starts).view(np.uint64)
+    windows = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+    pieces = windows[starts] << (64 - 8 * np.minimum(left, 8))
+    return _stirred(np.add.reduceat(_stirred(pieces + left * _MULTIPLIER), firsts[:-1]))
 
 
 class Runs:
     """The runs in a batch of texts, each known by its length and the place of its first word."""
 
     def __init__(self, words: Words):
-        ids, distinct = words.encoded()
         self.words = words
-        self._hashes = pd.util.hash_array(distinct.to_numpy(False), categorize=False)[ids]
+        self._hashes = word_hashes(words.strings)
 
     def starts(self, length: int) -> np.ndarray:
         """Where the runs begin that lie within one text."""
@@ -41,7 +62,7 @@ class Runs:
         """64 bits for each run, which depend on its words alone."""
         hashes = self._hashes[starts]
         for place in range(1, length):
-            hashes = hashes * _MULTIPLIER + self._hashes[starts + place]
+            hashes = hashes * _MULTIPLIER + self._hashes[place:][starts]
         return hashes
 
     def keys(self, starts: np.ndarray, length: int) -> pa.Array:
@@ -50,19 +71,54 @@ class Runs:
         columns = (strings.take(starts + place) for place in range(length))
         return pc.binary_join_element_wise(*columns, pa.scalar(" ", strings.type))
 
+    def tally(self, starts: np.ndarray, length: int) -> Tally:
+        """The runs counted."""
+        encoded = self.keys(starts, length).dictionary_encode()
+        ids = encoded.indices.to_numpy()
+        hashes = self.hashes(starts[first_appearances(ids)], length)
+        return encoded.dictionary, hashes, np.bincount(ids)
+
 
-def packed(keys: pa.Array, sizes: np.ndarray) -> pa.Array:
-    """Consecutive groups of ``keys``, each as one text with ``SEPARATOR`` between them."""
-    return pc.binary_join(as_lists(keys, sizes), pa.scalar(SEPARATOR, keys.type))
+def key_hashes(keys: pa.Array) -> np.ndarray:
+    """The hashes of runs that are spelled out."""
+    runs = Runs(Words.of(keys))
+    lengths = runs.words.counts
+    starts, hashes = offsets_of(lengths)[:-1], np.empty(len(keys), np.uint64)
+    for length in np.unique(lengths):
+        hashes[lengths == length] = runs.hashes(starts[lengths == length], length)
+    return hashes
 
 
 def _places(hashes: np.ndarray, size: int) -> np.ndarray:
-    return (hashes >> 32).astype(np.int64) % size
+    return (hashes >> 32).view(np.int64) * size >> 32
 
 
 def _masks(hashes: np.ndarray) -> np.ndarray:
-    bits = [np.uint64(1) << (hashes >> shift & 63) for shift in (8, 14, 20, 26)]
-    return np.bitwise_or.reduce(bits).view(np.int64)
+    signed = hashes.view(np.int64)
+    return _TWO_BITS[signed >> 8 & 4095] | _TWO_BITS[signed >> 20 & 4095]
+
+
+def buckets_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Which of so many buckets each run belongs in, in the narrowest type, which sorts fastest."""
+    return _places(hashes, buckets).astype(np.min_scalar_type(buckets))
+
+
+class KeyIndex:
+    """Distinct keys, among which runs are found by their hashes and confirmed by their words."""
+
+    def __init__(self, keys: pa.Array):
+        hashes, places = np.unique(key_hashes(keys), return_index=True)
+        self._keys, self._hashes = keys, pd.Index(hashes)
+        self._places = np.append(places, -1)
+
+    def find(self, keys: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1 if it has none."""
+        places = self._places[self._hashes.get_indexer(hashes)]
+        likely = self._keys.take(pa.array(places, mask=places < 0))
+        mistaken = pc.indices_nonzero(pc.not_equal(keys, likely)).to_numpy()
+        if len(mistaken):
+            places[mistaken] = pc.index_in(keys.take(mistaken), self._keys).fill_null(-1)
+        return places
 
 
 @dataclass(frozen=True)
@@ -76,17 +132,30 @@ class Screen:
         """The screen for every ``key`` of a table."""
         size = min(table.count() // _KEYS_PER_SLOT + 1, MAX_SCREEN_SLOTS)
 
-        def mark(keys: pa.Array) -> dict[str, np.ndarray]:
-            runs = Runs(Words.of(keys))
-            lengths = runs.words.counts
-            starts = offsets_of(lengths)[:-1]
-            hashes = np.hstack([runs.hashes(starts[lengths == n], n) for n in np.unique(lengths)])
-            return {"slot": _places(hashes, size), "mask": _masks(hashes)}
-
-        marks = summarize_texts(table.selectExpr("key AS text"), mark, "slot long, mask long")
-        merged = marks.groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow()
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = np.zeros(size, np.int64)
+            for batch in batches:
+                hashes = key_hashes(batch["key"])
+                np.bitwise_or.at(own, _places(hashes, size), _masks(hashes))
+            marked = np.flatnonzero(own).astype(np.int32)
+            parts, sizes = np.unique(marked // _SLOTS_PER_PART, return_counts=True)
+            lists = {"slots": as_lists(marked, sizes), "masks": as_lists(own[marked], sizes)}
+            yield pa.record_batch({"part": parts, **lists})
+
+        def merge(marks: pa.Table) -> pa.Table:
+            first = marks["part"][0].as_py() * _SLOTS_PER_PART
+            own = np.zeros(min(size - first, _SLOTS_PER_PART), np.int64)
+            for places, masks in zip(marks["slots"], marks["masks"]):
+                own[places.values.to_numpy() - first] |= masks.values.to_numpy()
+            return pa.table({"first": [first], "masks": [own]})
+
+        limit_batches(table.sparkSession)
+        columns = "part int, slots array<int>, masks array<long>"
+        marks = table.select("key").mapInArrow(mark, columns)
+        merged = marks.groupBy("part").applyInArrow(merge, "first long, masks array<long>")
         slots = np.zeros(size, np.int64)
-        slots[merged["slot"].to_numpy()] = merged["mask"].to_numpy()
+        for first, masks in zip(*merged.toArrow().columns):
+            slots[first.as_py() :][: len(masks)] = masks.values.to_numpy()
         return cls(table.sparkSession.sparkContext.broadcast(slots))
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
@@ -96,37 +165,30 @@ class Screen:
 
 
 def count_runs(
-    docs: DataFrame,
-    choose: Callable[[pa.Array], tuple[Runs, np.ndarray]],
-    length: int,
-    min_count: int,
-    buckets: int,
+    docs: DataFrame, tally: Callable[[pa.Array], Tally], min_count: int, buckets: int
 ) -> DataFrame:
-    """``key`` and ``count`` of the runs whose start ``choose`` picks ``min_count`` times or more.
+    """``key`` and ``count`` of the runs that ``tally`` finds ``min_count`` times or more in all.
 
     Most runs occur once, and a row for each would cost more than its words do. They are shuffled in
-    packs instead, one for each batch and bucket, and one bucket at a time is added up.
+    packs instead, one for each block of batches and bucket, and one bucket at a time is added up.
     """
 
-    def deal(texts: pa.Array) -> dict[str, object]:
-        runs, starts = choose(texts)
-        encoded = runs.keys(starts, length).dictionary_encode()
-        ids = encoded.indices.to_numpy()
-        places = _places(runs.hashes(starts[first_appearances(ids)], length), buckets)
-        order = np.argsort(places)
-        filled, sizes = np.unique(places, return_counts=True)
-        return {
-            "bucket": filled,
-            "keys": packed(encoded.dictionary.take(order), sizes),
-            "counts": as_lists(np.bincount(ids).astype(np.int32)[order], sizes),
-        }
+    def place(batch: pa.RecordBatch) -> pa.Table:
+        keys, hashes, counts = tally(batch["text"])
+        places = buckets_of(hashes, buckets)
+        return pa.table({"bucket": places, "key": keys, "count": counts.astype(np.int32)})
 
-    def add_up(packs: pa.Table) -> pa.Table:
-        keys = pc.list_flatten(pc.split_pattern(packs["keys"], SEPARATOR))
-        counts = pa.table({"key": keys, "count": pc.list_flatten(packs["counts"])})
-        sums = counts.group_by("key", use_threads=False).aggregate([("count", "sum")])
-        totals = pa.table({"key": sums["key"], "count": sums["count_sum"]})
-        return totals.filter(pc.greater_equal(totals["count"], min_count))
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(filter(len, map(place, batches))):
+            yield pack(pa.concat_tables(block))
 
-    dealt = summarize_texts(docs, deal, "bucket long, keys string, counts array<int>")
+    def add_up(packs: pa.Table) -> pa.Table:
+        rows = pa.concat_tables(map(unpack, packs["pack"]))
+        encoded = rows["key"].combine_chunks().dictionary_encode()
+        sums = np.bincount(encoded.indices.to_numpy(), rows["count"].to_numpy()).astype(np.int64)
+        totals = pa.table({"key": encoded.dictionary.cast(pa.string()), "count": sums})
+        return totals.filter(sums >= min_count)
+
+    limit_batches(docs.sparkSession)
+    dealt = docs.select(readable("text").alias("text")).mapInArrow(deal, "bucket long, pack binary")
     return dealt.groupBy("bucket").applyInArrow(add_up, "key string, count long")

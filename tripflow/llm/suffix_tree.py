@@ -7,10 +7,14 @@ is scored by the longest retained suffix of the text before it.
 Every level is a table that grows with the corpus. A retained context scales all that its suffix
 predicts, and each token that it tells apart has a further factor. So the log probability of a text
 is a sum of terms, one for each occurrence of such a run, and a join finds them. The most frequent
-terms travel to the tasks, which spares the join most of its rows and changes no score.
+terms travel to the tasks, which spares the join most of its rows and changes no score. The other
+runs still take more space than their texts, so they are joined in compressed packs, and for one
+share of the documents at a time.
 """
 
 import math
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -21,15 +25,30 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import as_lists, summarize_texts, with_text_columns
-from tripflow.llm.runs import SEPARATOR, Runs, Screen, count_runs, packed
-from tripflow.llm.words import Words, first_appearances, pair_ids
+from tripflow.llm.batches import limit_batches, offsets_of, readable
+from tripflow.llm.packs import compress, decompress, in_blocks, pack, unpack
+from tripflow.llm.runs import (
+    KeyIndex,
+    Runs,
+    Screen,
+    Tally,
+    buckets_of,
+    count_runs,
+    key_hashes,
+    word_hashes,
+)
+from tripflow.llm.words import Words
 from tripflow.workspace import materialize, materialize_and_release
 
 END = "END"  # Words are in lower case, so none of them is this token.
 SHORTCUT_BYTES = 12 * 2**20
 _BYTES_PER_TERM = 20
-_BUCKET_BYTES = 4 * 2**20
+_BUCKET_BYTES = 16 * 2**20
+_BUCKETS_PER_CORE = 4
+_MIN_SHARE_BYTES = 32 * 2**20
+_MAX_SHARES = 4
+_SUMS = ("n_known", "log_counts", "lifts")
+_ANSWERS = pa.schema({"block": pa.string(), "asked": pa.int64(), "pack": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -72,18 +91,27 @@ def _tokens(texts: pa.Array) -> Words:
     return Words.of(pc.binary_join_element_wise(lowered, end, space))
 
 
-def _count_tokens(texts: pa.Array) -> dict[str, pa.Array]:
-    return dict(zip(("key", "count"), _tokens(texts).strings.value_counts().flatten()))
+def _count_tokens(texts: pa.Array) -> Tally:
+    ids, distinct = _tokens(texts).encoded()
+    return distinct, word_hashes(distinct), np.bincount(ids)
 
 
-def _candidates(
-    texts: pa.Array, depth: int, contexts: Screen, suffixes: Screen
-) -> tuple[Runs, np.ndarray]:
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+
+
+def _bucket_count(docs: DataFrame, size: float) -> int:
+    """Enough buckets that each has a bounded part of ``size`` bytes, and that no core is idle."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(size / _BUCKET_BYTES), _BUCKETS_PER_CORE * cores)
+
+
+def _candidates(texts: pa.Array, depth: int, contexts: Screen, suffixes: Screen) -> Tally:
     """The runs that can be frequent at a depth, because both of their shorter parts may be."""
     runs = Runs(_tokens(texts))
     starts = runs.starts(depth + 1)
     starts = starts[contexts.passes(runs.hashes(starts, depth))]
-    return runs, starts[suffixes.passes(runs.hashes(starts + 1, depth))]
+    return runs.tally(starts[suffixes.passes(runs.hashes(starts + 1, depth))], depth + 1)
 
 
 def _next_level(
@@ -131,12 +159,14 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     The tokens of a text are its words, with A to Z in lower case, and one end. Null is the empty
     text, and repeated rows count again. A tree of no documents finds every token unknown.
     """
-    count = F.col("count")
-    tokens = summarize_texts(docs, _count_tokens, "key string, count long")
-    vocabulary = materialize(tokens.groupBy("key").agg(F.sum(count).alias("count")))
-    total, distinct, text_bytes = vocabulary.agg(
-        F.zeroifnull(F.sum(count)), F.count("*"), F.sum(count * (F.octet_length("key") + 1))
-    ).first()
+    count, text_bytes = F.col("count"), _text_bytes(docs)
+
+    def counted(tally: Callable[[pa.Array], Tally], length: int, min_count: int) -> DataFrame:
+        buckets = _bucket_count(docs, text_bytes * length)
+        return materialize_and_release(count_runs(docs, tally, min_count, buckets))
+
+    vocabulary = counted(_count_tokens, length=1, min_count=1)
+    total, distinct = vocabulary.agg(F.zeroifnull(F.sum(count)), F.count("*")).first()
 
     level = vocabulary.where(count >= growth.min_count)
     level = level.withColumn("probability", (count + 1) / (total + distinct + 1))
@@ -146,9 +176,7 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
         if common.isEmpty():
             break
         screens = {"contexts": Screen.of(common), "suffixes": Screen.of(level)}
-        choose = partial(_candidates, depth=depth, **screens)
-        buckets = math.ceil(text_bytes * (depth + 1) / _BUCKET_BYTES)
-        counts = count_runs(docs, choose, depth + 1, growth.min_count, buckets)
+        counts = counted(partial(_candidates, depth=depth, **screens), depth + 1, growth.min_count)
         level = materialize_and_release(_next_level(counts, common, level, depth, growth))
         contexts.append(level.select(F.substring_index("key", " ", depth), "seen", "context_lift"))
         runs.append(level.select("key", "count", "lift"))
@@ -161,8 +189,8 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     return SuffixTree(vocabulary, total, distinct, len(runs), retained(contexts), retained(runs))
 
 
-def _split_terms(terms: DataFrame, shortcut_bytes: int) -> tuple[pa.Table, DataFrame]:
-    """The most frequent terms that fit in so many bytes, summed by key, and all the others."""
+def _split_terms(terms: DataFrame, shortcut_bytes: int) -> tuple[pa.Table, DataFrame, int]:
+    """The most frequent terms that fit in so many bytes, summed by key; the others; their size."""
     size = F.sum(F.octet_length("key") + _BYTES_PER_TERM).alias("size")
     # A corpus of n tokens has fewer than the square root of 2n different counts at each level.
     sizes = terms.groupBy("count").agg(size).toArrow().sort_by([("count", "descending")])
@@ -170,45 +198,107 @@ def _split_terms(terms: DataFrame, shortcut_bytes: int) -> tuple[pa.Table, DataF
     frequent = F.col("count") > int(sizes["count"].to_numpy()[beyond].max(initial=0))
     sums = (F.sum(name).alias(name) for name in ("log_count", "lift"))
     shortcut = terms.where(frequent).groupBy("key").agg(*sums).toArrow().combine_chunks()
-    return shortcut, terms.where(~frequent).drop("count")
+    other_bytes = int(sizes["size"].to_numpy()[beyond].sum())
+    return shortcut, terms.where(~frequent).drop("count"), other_bytes
+
+
+def _values_by_key(terms: pa.Table) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct keys, and what each adds to each of ``_SUMS``. Place -1 adds nothing."""
+    encoded = terms["key"].combine_chunks().dictionary_encode()
+    keys, log_counts = encoded.dictionary, terms["log_count"].to_numpy()
+    columns = (log_counts > 0, log_counts, terms["lift"].to_numpy())
+    return keys, [np.bincount(encoded.indices.to_numpy(), own, len(keys) + 1) for own in columns]
+
+
+def _pack_terms(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    placed = (
+        batch.append_column("bucket", pa.array(buckets_of(key_hashes(batch["key"]), buckets)))
+        for batch in batches
+    )
+    for block in in_blocks(placed):
+        yield pack(pa.Table.from_batches(block))
 
 
 def _score_frequent(
-    texts: pa.Array, depth: int, screen: Screen, shortcut: Broadcast
-) -> dict[str, object]:
-    """Each text's sums over the ``shortcut``, and its other runs with how often it has them."""
-    runs, terms = Runs(_tokens(texts)), shortcut.value
-    tokens = runs.words
-    keys, owners = [tokens.strings], [tokens.owners]
-    for length in range(2, depth + 2):
+    docs: pa.RecordBatch, depth: int, screen: Screen, shortcut: Broadcast, buckets: int
+) -> tuple[pa.Table, pa.Table]:
+    """Each document with its sums over the ``shortcut``, and its other runs with its ``row``."""
+    runs, (index, values) = Runs(_tokens(docs["text"])), shortcut.value
+    sums, others = np.zeros((len(_SUMS), len(docs))), []
+    for length in range(1, depth + 2):
         starts = runs.starts(length)
-        starts = starts[screen.passes(runs.hashes(starts, length))]
-        keys.append(runs.keys(starts, length))
-        owners.append(tokens.owners[starts])
-    encoded, owners = pa.concat_arrays(keys).dictionary_encode(), np.concatenate(owners)
-    ids = encoded.indices.to_numpy()
-    places = pc.index_in(terms["key"], encoded.dictionary).fill_null(-1).to_numpy()
-    present = places >= 0
-
-    def by_run(values: np.ndarray) -> np.ndarray:
-        by_key = np.zeros(len(encoded.dictionary), values.dtype)
-        by_key[places[present]] = values[present]
-        return by_key[ids]
-
-    rare = np.flatnonzero(~by_run(present))
-    rare = rare[np.argsort(owners[rare], kind="stable")]
-    pairs = pair_ids(owners[rare], ids[rare])
-    rare = rare[first_appearances(pairs)]
-    sizes = np.bincount(owners[rare], minlength=len(texts))
-    log_counts = by_run(terms["log_count"].to_numpy())
-    return {
-        "n_tokens": tokens.counts,
-        "known": np.bincount(owners[log_counts > 0], minlength=len(texts)),
-        "log_counts": np.bincount(owners, log_counts),
-        "lifts": np.bincount(owners, by_run(terms["lift"].to_numpy())),
-        "rare": packed(encoded.dictionary.take(ids[rare]), sizes),
-        "times": as_lists(np.bincount(pairs).astype(np.int32), sizes),
-    }
+        keys, hashes = runs.words.strings, runs.hashes(starts, length)
+        if length > 1:
+            passed = np.flatnonzero(screen.passes(hashes))
+            starts, hashes = starts[passed], hashes[passed]
+            keys = runs.keys(starts, length)
+        owners, places = runs.words.owners[starts], index.find(keys, hashes)
+        sums += [np.bincount(owners, own[places], len(docs)) for own in values]
+        rare = np.flatnonzero(places < 0)
+        asked = {"key": keys.take(rare), "row": docs["row"].take(owners[rare])}
+        others.append(pa.table({"bucket": buckets_of(hashes[rare], buckets), **asked}))
+    scored = {name: docs[name] for name in ("row", "doc_id", "text_hash")}
+    scored |= {"n_tokens": runs.words.counts, **dict(zip(_SUMS, sums))}
+    return pa.table(scored), pa.concat_tables(others)
+
+
+def _ask(
+    batches: Iterator[pa.RecordBatch],
+    score: Callable[[pa.RecordBatch], tuple[pa.Table, pa.Table]],
+    buckets: int,
+) -> Iterator[pa.RecordBatch]:
+    """For each ``block`` of documents, packs of its rare runs and one of its sums so far.
+
+    Only the pack of sums has ``asked``, the number of the others.
+    """
+    for parts in in_blocks(map(score, batches), lambda part: part[0].nbytes + part[1].nbytes):
+        sums, rare = map(pa.concat_tables, zip(*parts))
+        # Named by its texts too, so that a rerun which numbers them otherwise cannot pass for it.
+        block = f"{sums['row'][0]} {zlib.crc32(sums['text_hash'].to_numpy().tobytes())}"
+        packs = pack(rare).to_pylist() if len(rare) else []
+        bucket = zlib.crc32(block.encode()) % buckets
+        own = compress(sums.drop_columns("text_hash"))
+        packs.append({"bucket": bucket, "asked": len(packs), "pack": own})
+        yield pa.RecordBatch.from_pylist(
+            [{"block": block, **row} for row in packs],
+            _ANSWERS.append(pa.field("bucket", pa.int64())),
+        )
+
+
+def _answer(questions: pa.Table, term_packs: pa.Table) -> pa.Table:
+    """Replace each pack of a bucket's runs by what their terms add to each ``row``."""
+    none = pa.schema({"key": pa.string(), "lift": pa.float64(), "log_count": pa.float64()})
+    parts = [none.empty_table(), *map(unpack, term_packs["pack"])]
+    keys, values = _values_by_key(pa.concat_tables(parts, promote_options="permissive"))
+
+    def sums(packs: pa.ChunkedArray) -> Iterator[bytes]:
+        for block in in_blocks(map(unpack, packs)):
+            found = pc.index_in(pa.concat_tables(block)["key"], keys).fill_null(-1)
+            ends = offsets_of([len(runs) for runs in block])[1:]
+            for runs, places in zip(block, np.split(found.to_numpy(), ends)):
+                rows = runs["row"].combine_chunks().dictionary_encode()
+                totals = (np.bincount(rows.indices.to_numpy(), own[places]) for own in values)
+                yield compress(pa.table([rows.dictionary, *totals], ["row", *_SUMS]))
+
+    is_runs = pc.is_null(questions["asked"])
+    blocks, packs = (questions[name].filter(is_runs) for name in ("block", "pack"))
+    answers = {"block": blocks, "asked": [None] * len(packs), "pack": list(sums(packs))}
+    passed_on = questions.filter(pc.invert(is_runs)).select(_ANSWERS.names).cast(_ANSWERS)
+    return pa.concat_tables([pa.table(answers, _ANSWERS), passed_on])
+
+
+def _add_answers(packs: pa.Table) -> pa.Table:
+    """The documents of a block with their sums over all terms."""
+    if packs["asked"].drop_null().to_pylist() != [len(packs) - 1]:
+        raise RuntimeError("a rerun read the documents in another order; checkpoint them first")
+    is_answer = pc.is_null(packs["asked"])
+    docs = decompress(packs["pack"].filter(pc.invert(is_answer))[0])
+    rows, sums = docs["row"].to_numpy(), {name: docs[name].to_numpy().copy() for name in _SUMS}
+    for answer in map(decompress, packs["pack"].filter(is_answer)):
+        places = np.searchsorted(rows, answer["row"].to_numpy())
+        for name, totals in sums.items():
+            totals[places] += answer[name].to_numpy()
+    return pa.table({"doc_id": docs["doc_id"], "n_tokens": docs["n_tokens"], **sums})
 
 
 def score_documents(
@@ -223,35 +313,48 @@ def score_documents(
     """
     deeper = tree.contexts.union(tree.runs).withColumn("log_count", F.lit(0.0))
     root = tree.vocabulary.selectExpr("*", "0D AS lift", "log10(count + 1) AS log_count")
-    frequent, others = _split_terms(root.unionByName(deeper), shortcut_bytes)
-    shortcut = docs.sparkSession.sparkContext.broadcast(frequent)
-    score = partial(_score_frequent, depth=tree.depth, screen=Screen.of(deeper), shortcut=shortcut)
-    columns = (
-        "n_tokens long, known long, log_counts double, lifts double, rare string, times array<int>"
+    # The levels come in many small partitions, each of which would make small packs of its own.
+    tasks = _bucket_count(docs, tree.train_tokens * (tree.depth + 1))
+    every_term = root.unionByName(deeper).coalesce(tasks)
+    frequent, others, other_bytes = _split_terms(every_term, shortcut_bytes)
+    keys, values = _values_by_key(frequent)
+    shortcut = docs.sparkSession.sparkContext.broadcast((KeyIndex(keys), values))
+    limit_batches(docs.sparkSession)
+    text_bytes = _text_bytes(docs)
+    shares = min(text_bytes // _MIN_SHARE_BYTES + 1, _MAX_SHARES)
+    buckets = _bucket_count(docs, other_bytes + text_bytes / shares)
+    terms = others.mapInArrow(partial(_pack_terms, buckets=buckets), "bucket long, pack binary")
+    terms = materialize(terms)
+    screen = Screen.of(deeper.coalesce(tasks))
+    score = partial(
+        _score_frequent, depth=tree.depth, screen=screen, shortcut=shortcut, buckets=buckets
     )
-    scored = with_text_columns(docs.select("doc_id", "text"), score, columns)
-    scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    times = F.col("times")
-    rare = (
-        scored.where(F.size(times) > 0)
-        .select("row", F.inline(F.arrays_zip(F.split("rare", SEPARATOR).alias("key"), times)))
-        .join(others, "key")
-        .groupBy("row")
-        .agg(
-            F.sum(F.when(F.col("log_count") > 0, times)).alias("rare_known"),
-            F.sum(times * F.col("log_count")).alias("rare_log_counts"),
-            F.sum(times * F.col("lift")).alias("rare_lifts"),
+    ask = partial(_ask, score=score, buckets=buckets)
+    zeros = ("0L AS n_tokens", *(f"0D AS {name}" for name in _SUMS))
+    schema = docs.selectExpr("doc_id", *zeros).schema.toNullable()
+
+    def sums_of(share: int) -> DataFrame:
+        numbered = docs.where(F.pmod(F.xxhash64("doc_id", "text"), shares) == share).select(
+            "doc_id",
+            readable("text").alias("text"),
+            F.xxhash64("text").alias("text_hash"),
+            F.monotonically_increasing_id().alias("row"),
         )
-    )
-    known, log_counts, lifts = (
-        F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("known", "log_counts", "lifts")
-    )
+        return materialize_and_release(
+            numbered.mapInArrow(ask, "block string, asked long, pack binary, bucket long")
+            .groupBy("bucket")
+            .cogroup(terms.groupBy("bucket"))
+            .applyInArrow(_answer, "block string, asked long, pack binary")
+            .groupBy("block")
+            .applyInArrow(_add_answers, schema)
+        )
+
     log_total = math.log10(tree.train_tokens + tree.distinct_tokens + 1)
-    base_score = log_counts - F.col("n_tokens") * log_total
-    return scored.join(rare, "row", "left").select(
+    base_score = F.col("log_counts") - F.col("n_tokens") * log_total
+    return reduce(lambda rows, more: rows.union(more), map(sums_of, range(shares))).select(
         "doc_id",
         "n_tokens",
-        known.alias("n_known"),
+        F.col("n_known").cast("long").alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + lifts).alias("score"),
+        (base_score + F.col("lifts")).alias("score"),
     )
