@@ -28,6 +28,8 @@ from tripflow.operators.ordering import top_in_group
 from tripflow.operators.timelines import every_period
 from tripflow.workspace import materialize
 
+CUBE_TRIPS_PER_TASK = 200_000
+
 
 def hourly_revenue(trips: DataFrame, time: str = "agent_timestamp") -> DataFrame:
     """Trips and revenue by UTC hour, ``cluster_id`` and comfort class."""
@@ -96,7 +98,12 @@ def dashboard_cube(trips: DataFrame, centers: Centers) -> DataFrame:
     ``cube`` with a distinct count would shuffle eight rows for each trip. Here trips are totalled
     by client first, and each client's totals are brought together before they are multiplied, so
     the clients of a cell are told apart in place and only the cells themselves are shuffled.
+
+    A task holds every pair of a cell and one of its clients, many times the bytes by which Spark
+    would size it. So the trips are counted, and the number of tasks grows with them.
     """
+    cores = trips.sparkSession.sparkContext.defaultParallelism
+    tasks = max(trips.count() // CUBE_TRIPS_PER_TASK + 1, cores)
     flags = {"trip_date": "all_days", "cluster_id": "all_clusters", "confort": "all_comforts"}
     subsets = (
         F.struct(*(F.lit(is_summed).alias(flag) for flag, is_summed in zip(flags.values(), choice)))
@@ -108,7 +115,7 @@ def dashboard_cube(trips: DataFrame, centers: Centers) -> DataFrame:
         .withColumn("trip_date", utc_day("agent_timestamp"))
         .groupBy(*flags, "client_nom")
         .agg(*trips_and_revenue())
-        .repartition("client_nom")
+        .repartition(tasks, "client_nom")
         .select("*", F.inline(F.array(*subsets)))
         .withColumns({name: F.when(~F.col(flag), F.col(name)) for name, flag in flags.items()})
         .groupBy(*cell)
