@@ -111,7 +111,16 @@ def test_neither_a_small_shortcut_nor_full_screens_change_a_score(spark, monkeyp
         assert_rows(score_documents(documents(spark, texts), fitted, shortcut_bytes), expected)
 
 
-def test_rare_runs_are_not_shuffled_as_a_row_each(spark, tree):
+@pytest.fixture
+def no_broadcast_joins(spark):
+    """Have a small tree joined as a large one would be."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_rare_runs_are_not_shuffled_as_a_row_each(spark, tree, no_broadcast_joins):
     texts = [prose(seed, 2_000) for seed in range(200)]
     docs = documents(spark, texts)
     with stages_run(spark) as stages:
